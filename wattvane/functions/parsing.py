@@ -22,8 +22,10 @@ def iso_to_date(text: ColumnOrName) -> Column:
 def parse_hour(text: ColumnOrName) -> Column:
     """The start of the hour named by ``yyyyMMddHH``, without a time zone."""
     text = as_column(text)
-    day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_HOUR), F.concat_ws(" ", day, text.substr(9, 2)).try_cast("timestamp_ntz"))
+    digits = text.try_cast("long")
+    parts = (digits / 1_000_000, digits % 1_000_000 / 10_000, digits % 10_000 / 100, digits % 100)
+    start = F.try_make_timestamp_ntz(*[part.try_cast("int") for part in parts], F.lit(0), F.lit(0))
+    return F.when(text.rlike(_HOUR), start)
 
 
 def parse_number(text: ColumnOrName) -> Column:

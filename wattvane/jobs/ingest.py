@@ -17,7 +17,7 @@ from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import daily_weather
 from wattvane.sources.fetch import ReplySource, fetch_payloads
 from wattvane.sources.payloads import read_daily_energy, read_hourly_series, read_observations
-from wattvane.sources.requests import DAILY, HOURLY, WEATHER, Feed, shared_requests
+from wattvane.sources.requests import DAILY, HOURLY, WEATHER, Feed, feed_requests
 from wattvane.sources.tables import write_csv_table
 from wattvane.sources.versioned import VersionedTable
 from wattvane.workspace import pin, run_together, spread
@@ -75,5 +75,5 @@ def ingest_energy(
 def land_answers(sites: DataFrame, feed: Feed, source: ReplySource, out_dir: str, window: DateWindow) -> DataFrame:
     """Fetch one feed for these sites and return its answered pages from the landing table."""
     landing = VersionedTable(sites.sparkSession, f"{out_dir}/landed/{window.label}/{feed.name}")
-    outcomes = fetch_payloads(shared_requests(sites, feed, window), source, landing)
+    outcomes = fetch_payloads(feed_requests(sites, feed, window), source, landing)
     return spread(outcomes.where("succeeded"), "feed_key")

@@ -41,10 +41,12 @@ def refresh_dashboard(
     out_dir: str,
     selection: Selection | None = None,
     as_of: date | None = None,
+    focus_city: str | None = None,
 ) -> DataFrame:
     """Write the five panel tables and return the ``row_count`` of each.
 
-    Freshness describes the whole tables, whatever is selected. No panel is replaced until all are ready.
+    Freshness describes the whole tables, whatever is selected. With ``focus_city`` the series panel holds that
+    city's own rows. No panel is replaced until all are ready.
     """
     spark = sites.sparkSession
     selection = selection or Selection()
@@ -53,7 +55,7 @@ def refresh_dashboard(
     builders = {
         "freshness": lambda: quality.freshness_summary(weather, energy, as_of),
         "map": lambda: panels.geo_overview(*chosen, sites),
-        "series": lambda: panels.time_series(weather, energy, selection),
+        "series": lambda: panels.time_series(weather, energy, selection, focus_city),
         "scatter": lambda: correlation_points(*chosen),
         "heatmap": lambda: panels.usage_matrix(*chosen),
     }

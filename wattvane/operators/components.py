@@ -1,11 +1,15 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass every
-node joins the neighbour that comes first in a fresh hash order, and the graph is rewritten on the merged
-nodes. It shrinks by a constant factor per pass, so a chain of any length takes logarithmically many passes.
-A hub needs no special care: choosing its first neighbour is an aggregate that combines on the map side.
+node joins the first node, in a fresh hash order, that it is known to reach, and the graph is rewritten on the
+merged nodes. It shrinks by a constant factor per pass, so a chain of any length takes logarithmically many
+passes. A hub needs no special care: its edges stay spread out, and its choice is an ordinary aggregate.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from wattvane.workspace import pin
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(a, b)`` links to another node.
 
-    The component is named after one of its nodes, the same one on every run.
+    The component is named after any one of its nodes.
     """
     edges = pin(_simplified(edges))
     merges: list[DataFrame] = []
@@ -38,16 +42,34 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the first of itself and its neighbours, then follow that node's pointer too."""
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("id")) for end in "ab"])
-    pointers = (
-        edges.select(first_end.alias("first"), F.explode(F.array("a", "b")).alias("node"))
+    """Point each node at the first node that any batch of edges links it to, then follow that node's pointer."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    ordered = edges.withColumns({f"order_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    pointers = pin(
+        ordered.mapInPandas(_link_within_batches, f"node {node_type}, first_order long, first {node_type}")
         .groupBy("node")
-        .agg(F.min("first")["id"].alias("component"))
+        .agg(F.min_by("first", "first_order").alias("component"))
     )
     return _follow(pointers, "component", pointers)
 
 
+def _link_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of an Arrow batch, the first node that it reaches by that batch's edges alone."""
+    for batch in batches:
+        ends, nodes = pd.factorize(np.concatenate([batch["a"], batch["b"]]))
+        order = np.empty(len(nodes), np.int64)
+        order[ends] = np.concatenate([batch["order_a"], batch["order_b"]])
+        by_order = np.argsort(order)
+        a, b = np.split(np.argsort(by_order)[ends], 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        first = by_order[root]
+        yield pd.DataFrame({"node": nodes[by_order], "first_order": order[first], "first": nodes[first]})
+
+
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its label, where it has one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))

@@ -5,7 +5,7 @@ Delivery is at least once, and copies of a record are equal in every column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.parsing import iso_to_date, parse_hour, parse_number
@@ -17,6 +17,14 @@ DEMAND_TYPE = "D"
 REVISION_ORDER = ["received_at", "record_id"]
 
 
+def where_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a parsed column and drop the rows where it is null.
+
+    Spark would copy the parser into the filter and run it twice. It does not move filters below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+
+
 def dated_readings(station_readings: DataFrame) -> DataFrame:
     """Station readings with ``obs_date``, which is null if their date is not valid."""
     return station_readings.withColumn("obs_date", iso_to_date("date_text"))
@@ -24,9 +32,9 @@ def dated_readings(station_readings: DataFrame) -> DataFrame:
 
 def temperature_readings(station_readings: DataFrame) -> DataFrame:
     """The highest and lowest temperatures that have a station, a valid date and a value. Copies stay."""
-    readings = dated_readings(station_readings.where(F.col("datatype").isin(*TEMPERATURE_TYPES)))
-    usable = F.col("station_id").isNotNull() & F.col("reading").isNotNull() & F.col("obs_date").isNotNull()
-    return readings.where(usable).select("reading_id", "station_id", "obs_date", "datatype", "reading")
+    usable = F.col("datatype").isin(*TEMPERATURE_TYPES) & F.col("station_id").isNotNull() & F.col("reading").isNotNull()
+    readings = where_parsed(station_readings.where(usable), "obs_date", iso_to_date("date_text"))
+    return readings.select("reading_id", "station_id", "obs_date", "datatype", "reading")
 
 
 def typed_grid_records(grid_records: DataFrame) -> DataFrame:
@@ -36,7 +44,8 @@ def typed_grid_records(grid_records: DataFrame) -> DataFrame:
 
 def figure_records(grid_records: DataFrame) -> DataFrame:
     """The typed grid records that belong to a figure: those with a respondent and a valid date."""
-    return typed_grid_records(grid_records).where(F.col("respondent").isNotNull() & F.col("obs_date").isNotNull())
+    dated = where_parsed(grid_records.where(F.col("respondent").isNotNull()), "obs_date", iso_to_date("period_text"))
+    return dated.withColumn("amount", parse_number("value_text"))
 
 
 def latest_figures(records: DataFrame) -> DataFrame:
@@ -52,9 +61,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def timed_points(hourly_points: DataFrame) -> DataFrame:
     """The hourly points that have a series and a valid hour, as ``hour_start``. Copies stay."""
-    points = hourly_points.withColumn("hour_start", parse_hour("hour_text"))
-    usable = F.col("series_id").isNotNull() & F.col("hour_start").isNotNull()
-    return points.where(usable).select("point_id", "series_id", "hour_start", "demand")
+    points = where_parsed(hourly_points.where(F.col("series_id").isNotNull()), "hour_start", parse_hour("hour_text"))
+    return points.select("point_id", "series_id", "hour_start", "demand")
 
 
 def load_points(hourly_points: DataFrame) -> DataFrame:

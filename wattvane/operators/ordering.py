@@ -1,7 +1,7 @@
 """Exact ranks and quantiles within groups of any size.
 
 A window sorts each group inside one task. That is the fastest way for ordinary groups, and a bottleneck for
-a group that holds a large share of the table. ``in_group_order`` counts the groups first and runs the
+a group that holds a large share of the table. ``in_group_order`` sizes the groups first and runs the
 caller's logic twice: with windows on the ordinary ones, and on the oversized ones with operations that cut
 each group into value ranges, sort these side by side and add up their sizes. Both give the same answers.
 """
@@ -20,6 +20,7 @@ MAX_GROUP_ROWS_SETTING = "spark.wattvane.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 # The keys of oversized groups are broadcast up to this number. Beyond it, all groups are cut into ranges.
 MAX_LISTED_GROUPS = 50_000
+_PROBED_ROWS_AT_LIMIT = 400
 
 
 def with_running_total(
@@ -141,11 +142,13 @@ def in_group_order(
 ) -> DataFrame:
     """Apply ``work`` to all groups of ``rows``, handing it the operations that suit their size.
 
-    This runs one counting job straight away. Without ``keys`` the whole table is one group.
+    One job runs straight away to estimate the sizes. They only choose between two exact methods, so every row
+    is processed and no result depends on them. Without ``keys`` the whole table is one group.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    share = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
     oversized = sizes.where(F.col("_size") > limit).limit(MAX_LISTED_GROUPS + 1).toArrow()
     if oversized.num_rows == 0:
         return work(rows, Groups(keys))

@@ -64,9 +64,13 @@ def daily_mean_demand(energy: DataFrame) -> DataFrame:
     return without_nan(energy).groupBy("obs_date").agg(F.avg("demand").alias("demand"))
 
 
-def time_series(weather: DataFrame, energy: DataFrame, selection: Selection | None = None) -> DataFrame:
-    """Daily means over the selected cities, for every date that either table has."""
+def time_series(
+    weather: DataFrame, energy: DataFrame, selection: Selection | None = None, city: str | None = None
+) -> DataFrame:
+    """Daily means over the selected cities, or the ``raw_series`` of one, for every date that either table has."""
     weather, energy = (selection or Selection()).apply(weather, energy)
+    if city is not None:
+        return raw_series(city_series(weather, city, ["tmax", "tmin"]), city_series(energy, city, ["seq", "demand"]))
     return daily_mean_temperature(weather).join(daily_mean_demand(energy), "obs_date", "full")
 
 
@@ -120,8 +124,7 @@ def usage_matrix(weather: DataFrame, energy: DataFrame) -> DataFrame:
 def saved_filter_heatmaps(weather: DataFrame, energy: DataFrame, filters: DataFrame) -> DataFrame:
     """The heatmap cells of every saved selection, from one pass over the tables.
 
-    Selections of all cities read totals per date, and the others totals per city-day. An open bound needs no
-    lookup, since every pair lies within the weather table's dates.
+    Selections of all cities read totals per date, matched by year, and the others totals per city-day.
     """
     days = _binned_totals(weather, energy)
     per_date = days.groupBy("obs_date", "temp_bin", "day_name").agg(

@@ -35,7 +35,7 @@ def filter_feed(
 
 def city_series(rows: DataFrame, city: str, columns: Sequence[str]) -> DataFrame:
     """One city's rows by date, not aggregated."""
-    return filter_cities(without_nan(rows), [city]).select("obs_date", *columns)
+    return filter_cities(without_nan(rows), [city]).select("city", "obs_date", *columns)
 
 
 def distinct_cities(weather: DataFrame) -> DataFrame:

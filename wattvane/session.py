@@ -11,12 +11,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine the tables are small: split them finely enough to use every core, and allocate in small pages.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("wattvane").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("wattvane").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

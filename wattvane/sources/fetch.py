@@ -1,6 +1,8 @@
 """Fetch pages with retries and land each answer once."""
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from wattvane.schemas import PAGE
 from wattvane.sources.payloads import is_answer
 from wattvane.sources.versioned import VersionedTable
+from wattvane.workspace import pin
 
 OUTCOME_SCHEMA = (
     "feed string, feed_key string, page_offset long, attempts int, succeeded boolean, "
@@ -36,6 +39,8 @@ class ReplySource(Protocol):
     """Where replies come from: the live services or a recording of them."""
 
     policy: RetryPolicy
+    # How many pages a stopped run may have to fetch again; ``None`` if fetching again costs nothing.
+    pages_per_commit: int | None
 
     def first_pages(self, requests: DataFrame) -> DataFrame:
         """The pages known to exist for these requests before anything is fetched."""
@@ -53,6 +58,7 @@ class RecordedReplies:
 
     responses: DataFrame
     policy: RetryPolicy = RetryPolicy()
+    pages_per_commit: int | None = None
 
     def all_pages(self) -> DataFrame:
         return self.responses.select(*PAGE)
@@ -80,7 +86,7 @@ class RecordedReplies:
 
 
 def fetch_payloads(requests: DataFrame, source: ReplySource, landing: VersionedTable) -> DataFrame:
-    """The outcome of every page of the requests, each one a distinct ``(feed, feed_key)`` with its dates."""
+    """The outcome of every page of the requests. A request that several sites make is fetched once."""
     outcomes = fetch_pages(source.first_pages(requests), source, landing)
     later = source.later_pages(requests, outcomes)
     return outcomes if later is None else outcomes.unionByName(fetch_pages(later, source, landing))
@@ -91,8 +97,24 @@ def fetch_pages(pages: DataFrame, source: ReplySource, landing: VersionedTable)
 
     Pages that an earlier run landed are not fetched again; those that failed then get new attempts.
     """
-    landed = landing.read().where("succeeded") if landing.exists() else None
-    pending = pages if landed is None else pages.join(landed, PAGE, "left_anti")
-    outcomes = source.fetch(pending).withColumn("backoff_s", source.policy.total_wait(F.col("attempts")))
-    fetched = landing.append(outcomes.withColumn("payload_chars", F.length("payload").cast("long")))
-    return fetched if landed is None else fetched.unionByName(landed.join(pages, PAGE, "left_semi"))
+    outcomes = []
+    if landing.exists():
+        landed = landing.read().where("succeeded")
+        outcomes.append(landed.join(pages, PAGE, "left_semi"))
+        pages = pages.join(landed, PAGE, "left_anti")
+    figures = {
+        "backoff_s": source.policy.total_wait(F.col("attempts")),
+        "payload_chars": F.length("payload").cast("long"),
+    }
+    for wave in _waves(pages, source.pages_per_commit):
+        outcomes.append(landing.append(source.fetch(wave).withColumns(figures)))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def _waves(pages: DataFrame, size: int | None) -> list[DataFrame]:
+    """All the pages, dealt into parts of about ``size``."""
+    if size is None:
+        return [pages]
+    pages = pin(pages)
+    count = max(1, math.ceil(pages.count() / size))
+    return [pages.where(F.pmod(F.xxhash64(*PAGE), count) == wave) for wave in range(count)]

@@ -73,11 +73,12 @@ class LiveServices:
     endpoints: Mapping[str, Endpoint] = field(default_factory=PUBLIC_ENDPOINTS.copy)
     policy: RetryPolicy = RetryPolicy()
     connections: int = 4
+    pages_per_commit: int | None = 10_000
     get: Callable[[str, Mapping[str, str], int], str] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def first_pages(self, requests: DataFrame) -> DataFrame:
-        return requests.withColumn("page_offset", F.lit(0).cast("long"))
+        return requests.distinct().withColumn("page_offset", F.lit(0).cast("long"))
 
     def later_pages(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         """A first page states the total of records, so all further pages can be fetched side by side."""
@@ -89,7 +90,7 @@ class LiveServices:
                 announced = (F.col("feed") == feed) & (total > length)
                 offsets = F.when(announced, F.sequence(length, total - 1, length)).otherwise(offsets)
         pages = outcomes.select("feed", "feed_key", F.explode(offsets).alias("page_offset"))
-        return pages.join(requests, ["feed", "feed_key"])
+        return pages.join(requests.distinct(), ["feed", "feed_key"])
 
     def fetch(self, pages: DataFrame) -> DataFrame:
         return pages.repartition(self.connections, *PAGE).mapInPandas(self._fetch_batches, OUTCOME_SCHEMA)

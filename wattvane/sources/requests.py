@@ -80,11 +80,13 @@ def plan_requests(sites: DataFrame, window: DateWindow) -> DataFrame:
     return sites.select("city", F.inline(F.array(*requests))).where(F.col("feed_key").isNotNull())
 
 
-def shared_requests(sites: DataFrame, feed: Feed, window: DateWindow) -> DataFrame:
-    """``(feed_key, feed, start_date, end_date)`` once per key, however many sites share it."""
-    keys = sites.select(F.col(feed.key_column).alias("feed_key")).where(F.col("feed_key").isNotNull())
-    return keys.distinct().withColumns(
-        {"feed": F.lit(feed.name), "start_date": F.lit(window.start), "end_date": F.lit(window.end)}
+def feed_requests(sites: DataFrame, feed: Feed, window: DateWindow) -> DataFrame:
+    """``(feed, feed_key, start_date, end_date)`` for each site that has a key for this feed."""
+    return sites.where(F.col(feed.key_column).isNotNull()).select(
+        F.lit(feed.name).alias("feed"),
+        F.col(feed.key_column).alias("feed_key"),
+        F.lit(window.start).alias("start_date"),
+        F.lit(window.end).alias("end_date"),
     )
 
 
