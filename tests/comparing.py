@@ -21,15 +21,15 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
-    with duckdb_over(folder) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """Names, types and nulls must agree exactly, and doubles up to the order of summation."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]

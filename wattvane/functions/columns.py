@@ -1,6 +1,6 @@
 """Small helpers for numeric columns."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -24,10 +24,10 @@ def clip_lower(value: ColumnOrName, lowest: float = 0.1) -> Column:
     return F.when(value < lowest, lowest).otherwise(value)
 
 
-def varies(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """An aggregate, or with ``over`` a window function: whether the values differ by more than rounding."""
-    lowest, highest = (extreme if over is None else extreme.over(over) for extreme in (F.min(value), F.max(value)))
-    return highest - lowest > F.abs(highest) * ROUNDING_NOISE
+def varies(value: ColumnOrName) -> Column:
+    """An aggregate: whether the values differ by more than rounding."""
+    highest = F.max(value)
+    return highest - F.min(value) > F.abs(highest) * ROUNDING_NOISE
 
 
 def clamp(value: Column, limit: float) -> Column:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.dates import month_start
 from wattvane.functions.temperature import cooling_degrees, heating_degrees
-from wattvane.operators.regression import fitted_value, least_squares, with_least_squares
+from wattvane.operators.daily import with_degree_days
+from wattvane.operators.joins import shuffled
+from wattvane.operators.regression import fitted_value, least_squares
+from wattvane.schemas import CITY_DAY
 
 MIN_DAYS = 60
 _WEATHER_TERMS = {"hdd": "heating_slope", "cdd": "cooling_slope"}
@@ -21,10 +24,13 @@ def _is_sound() -> Column:
     return F.col("target_varies") & F.col("is_unique")
 
 
+def _sound_fits(days: DataFrame) -> DataFrame:
+    return least_squares(days, ["city"], "demand", _TERMS).where(_is_sound() & (F.col("n") >= MIN_DAYS))
+
+
 def fit_degree_day_model(days: DataFrame) -> DataFrame:
     """One row of coefficients per city with enough days, varying demand and a unique fit."""
-    fits = least_squares(days, ["city"], "demand", _TERMS).where(_is_sound() & (F.col("n") >= MIN_DAYS))
-    return fits.select(
+    return _sound_fits(days).select(
         "city",
         F.col("n").alias("day_count"),
         F.col("intercept").alias("base_load"),
@@ -34,7 +40,9 @@ def fit_degree_day_model(days: DataFrame) -> DataFrame:
 
 
 def _fitted_days(days: DataFrame) -> DataFrame:
-    return with_least_squares(days, ["city"], "demand", _TERMS).where(_is_sound() & (F.col("n") >= MIN_DAYS))
+    """The days of the fitted cities with their coefficients. One shuffle by city serves the fit and the join."""
+    days = with_degree_days(days.select(*CITY_DAY, "mean_temp", "demand").repartition("city"))
+    return days.join(shuffled(_sound_fits(days)), "city")
 
 
 def weather_normalized_demand(days: DataFrame) -> DataFrame:

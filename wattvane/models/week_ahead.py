@@ -8,13 +8,14 @@ made there set the width of the bands.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.columns import clamp
 from wattvane.functions.dates import day_of, hour_at, is_weekend
-from wattvane.functions.temperature import DEGREE_DAY_BASE, cooling_degrees, heating_degrees, plausible
+from wattvane.functions.temperature import DEGREE_DAY_BASE, plausible
 from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, with_baseline
+from wattvane.operators.daily import with_degree_days
 from wattvane.operators.hourly import hourly_loads, in_megawatt_hours
 from wattvane.operators.landed import temperature_readings
 from wattvane.operators.weather import in_fahrenheit, pivot_observations
@@ -126,17 +127,9 @@ def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
     ahead = F.explode(F.sequence("origin", F.date_add("origin", HORIZON_DAYS - 1)))
     future = levels.groupBy(*_KEYS).count().where(F.col("count") >= MIN_HISTORY_DAYS).select(*_KEYS, ahead.alias("obs_date"))
     calendar = levels.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
-    days = pin(
-        _with_expectation(calendar, "mean_temp", "expected_temp")
-        .withColumn("mean_temp", F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE)))
-        .withColumns(
-            {
-                "hdd": heating_degrees("mean_temp"),
-                "cdd": cooling_degrees("mean_temp"),
-                "weekend": is_weekend("obs_date").cast("double"),
-            }
-        )
-    )
+    filled = F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE))
+    calendar = _with_expectation(calendar, "mean_temp", "expected_temp").withColumn("mean_temp", filled)
+    days = pin(with_degree_days(calendar))
     modelled = with_baseline(days, fit_baseline(days, _KEYS), _KEYS)
     carried = _with_expectation(modelled, "residual", "expected_residual").where(F.col("obs_date") >= F.col("origin"))
     return carried.withColumn("log_level", F.col("baseline") + clamp(F.col("expected_residual"), FAULT_LOG_RATIO))
@@ -145,7 +138,7 @@ def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
 def _with_expectation(days: DataFrame, value: str, name: str) -> DataFrame:
     """Add the recent mean of ``value``, plus its last departure from that mean, fading with distance."""
     region = Window.partitionBy(*_KEYS)
-    distance: Column = F.abs(F.datediff("obs_date", "last_known"))
+    distance = F.abs(F.datediff("obs_date", "last_known"))
     recent = F.avg(F.when(distance < RECENT_DAYS, F.col(value))).over(region)
     last = F.max(F.when(distance == 0, F.col(value))).over(region)
     return (

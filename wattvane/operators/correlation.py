@@ -62,12 +62,13 @@ def scatter_sample(weather: DataFrame, energy: DataFrame, size: int = 200, seed:
     """
 
     def draw(rows: DataFrame, groups: Groups) -> DataFrame:
-        ticket = F.shiftrightunsigned(F.xxhash64("city", "seq", F.lit(seed)), 1)
-        points = groups.with_count(_points(weather, rows), "points").withColumn("ticket", ticket)
-        points = points.withColumn("digits", F.length(F.hex("ticket")))
-        return groups.leading(points, ["digits", "ticket", "seq", "obs_date"], size, "place")
+        ticket = F.shiftrightunsigned(F.xxhash64("city", "seq", "obs_date", F.lit(seed)), 1)
+        points = _points(weather, rows).withColumn("ticket", ticket).withColumn("bits", F.floor(F.log2("ticket")))
+        return groups.leading(points, ["bits", "ticket", "seq", "obs_date"], size, "place")
 
-    drawn = in_group_order(energy.select("seq", *CITY_DAY, "demand"), ["city"], draw)
+    days = city_days(weather, energy, points=F.count("demand")).where(F.col("tmax").isNotNull())
+    totals = days.groupBy("city").agg(F.sum("points").alias("points"))
+    drawn = in_group_order(energy.select("seq", *CITY_DAY, "demand"), ["city"], draw).join(totals, "city")
     numbered = Groups(["city"]).numbered(drawn, ["seq", "obs_date"], "sample_no")
     weight = F.col("points") / F.least("points", F.lit(size))
     return numbered.select("city", "sample_no", "seq", "obs_date", "tmax", "demand", weight.alias("weight"))
@@ -83,7 +84,7 @@ def rank_correlation(weather: DataFrame, energy: DataFrame) -> DataFrame:
     keys = ["city", "type_code"]
 
     def correlate_ranks(rows: DataFrame, groups: Groups) -> DataFrame:
-        points = complete_pairs(merge_inner(weather, rows)).select(*keys, "tmax", "demand")
+        points = groups.for_reuse(complete_pairs(merge_inner(weather, rows)).select(*keys, "tmax", "demand"))
         ranked = groups.with_mid_rank(groups.with_mid_rank(points, "tmax", "tmax_rank"), "demand", "demand_rank")
         return ranked.groupBy(*keys).agg(
             F.count("*").alias("pair_count"), correlation_of("tmax_rank", "demand_rank").alias("rho")

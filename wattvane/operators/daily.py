@@ -29,11 +29,6 @@ def _mean_of_type(type_code: str) -> Column:
     return F.avg(F.when(F.col("type_code") == type_code, F.col("demand")))
 
 
-def _days_of_city() -> Window:
-    """A window over one city's days, whose range frames count calendar days."""
-    return Window.partitionBy("city").orderBy(F.unix_date("obs_date"))
-
-
 def daily_demand(energy: DataFrame) -> DataFrame:
     """``(city, obs_date, demand)`` for every city-day that has a daily demand."""
     dated = _positive(energy, DEMAND_TYPE).where(F.col("obs_date").isNotNull())
@@ -47,8 +42,13 @@ def demand_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 
 def with_degree_days(days: DataFrame) -> DataFrame:
-    """Add ``weekend`` as 0 or 1, and ``mean_temp``, ``hdd`` and ``cdd`` where both temperatures are plausible."""
-    return days.withColumn("mean_temp", (plausible("tmax") + plausible("tmin")) / 2).withColumns(
+    """Add ``weekend`` as 0 or 1, and ``mean_temp``, ``hdd`` and ``cdd`` where both temperatures are plausible.
+
+    Days that already have a ``mean_temp`` keep it.
+    """
+    if "mean_temp" not in days.columns:
+        days = days.withColumn("mean_temp", (plausible("tmax") + plausible("tmin")) / 2)
+    return days.withColumns(
         {
             "hdd": heating_degrees("mean_temp"),
             "cdd": cooling_degrees("mean_temp"),
@@ -187,7 +187,7 @@ def lagged_correlation(weather: DataFrame, energy: DataFrame, max_lag: int = 7)
 
 def year_over_year(weather: DataFrame, energy: DataFrame, days_back: int = 364) -> DataFrame:
     """Monthly demand and ``tmax`` against the same weekdays 52 weeks earlier, over days usable in both years."""
-    partner = _days_of_city().rangeBetween(-days_back, -days_back)
+    partner = Window.partitionBy("city").orderBy(F.unix_date("obs_date")).rangeBetween(-days_back, -days_back)
     matched = (
         demand_days(weather, energy)
         .where(F.col("demand").isNotNull() & is_plausible("tmax"))

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Helpers for joins."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is sorted and merged, which can spill to disk.
+
+    Spark would judge it by its compressed size, and broadcast millions of city-days that fit in a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null matches null."""
     twins = {key: f"_right_{key}" for key in keys}

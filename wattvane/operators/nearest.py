@@ -27,8 +27,8 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
     """Each query's ``count`` nearest eligible targets, ties going to the least name.
 
     Both inputs have a unique ``name``, valid ``lat`` and ``lon``, and a ``tag``. A target is eligible unless
-    it has the query's tag; only queries may have a null tag. The result has ``name``, ``neighbour``,
-    ``neighbour_tag`` and ``distance_km``.
+    it has the query's tag; only queries may have a null tag. The result has ``name``, ``place`` from 1,
+    ``neighbour``, ``neighbour_tag`` and ``distance_km``.
     """
     targets = pin(_thin_shared_positions(targets, count).withColumns(unit_vector()))
     in_cells = _in_every_level(targets)
@@ -56,19 +56,19 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
     if within_km is not None:
         pairs = pairs.where(F.col("distance_km") <= within_km)
     nearest = _first_rows(pairs, ["name"], ["distance_km", "neighbour"], count)
-    return nearest.select("name", "neighbour", "neighbour_tag", "distance_km")
+    return nearest.select("name", "place", "neighbour", "neighbour_tag", "distance_km")
 
 
 def _first_rows(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
     """Spark applies a small row-number limit before the shuffle as well, so large groups stay spread out."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _thin_shared_positions(targets: DataFrame, count: int) -> DataFrame:
     """Of targets at one position, keep those that can be among the first ``count`` with any one tag barred."""
     per_tag = _first_rows(targets, ["lat", "lon", "tag"], ["name"], count)
-    return _first_rows(per_tag, ["lat", "lon"], ["name"], 2 * count)
+    return _first_rows(per_tag, ["lat", "lon"], ["name"], 2 * count).drop("place")
 
 
 def _index(coordinate: Column, level: Column) -> Column:

@@ -55,6 +55,10 @@ class Groups:
 
     keys: Sequence[str]
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that are costly to compute for several of the operations below."""
+        return rows
+
     def with_count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of rows in the group."""
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
@@ -88,10 +92,17 @@ class Groups:
 
 
 class OversizedGroups(Groups):
-    """The same operations, with each group spread over many tasks."""
+    """The same operations, with each group spread over many tasks.
+
+    Summaries are pinned before they are joined back. The planner then knows their size and broadcasts them if
+    they are small, in place of shuffling the rows by their hot key.
+    """
+
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return pin(rows)
 
     def with_count(self, rows: DataFrame, name: str) -> DataFrame:
-        return join_nulls_equal(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), self.keys)
+        return join_nulls_equal(rows, pin(rows.groupBy(*self.keys).agg(F.count("*").alias(name))), self.keys)
 
     def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         return with_running_total(rows, self.keys, order, F.lit(1), name)
@@ -113,7 +124,7 @@ class OversizedGroups(Groups):
         counts = histogram(rows, self.keys, value)
         placed = with_running_total(counts, self.keys, [value], F.col("count"), "_last")
         ranks = placed.select(*self.keys, value, (F.col("_last") - (F.col("count") - 1) / 2).alias(name))
-        return join_nulls_equal(rows, ranks, [*self.keys, value])
+        return join_nulls_equal(rows, pin(ranks), [*self.keys, value])
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = self.quantiles(histogram(rows, self.keys, value), value, {name: 0.5})

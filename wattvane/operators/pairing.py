@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.columns import named, nan_to_null
 from wattvane.functions.dates import OUTDATED_AFTER_DAYS
+from wattvane.operators.joins import shuffled
 from wattvane.schemas import CITY_DAY
 
 _MEASURES = ("tmax", "tmin", "demand")
@@ -24,7 +25,7 @@ def without_nan(rows: DataFrame) -> DataFrame:
 def merge_inner(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Each energy row with the weather of its city and date. Rows without a partner drop out."""
     weather, energy = _ready_to_merge(weather, energy)
-    return energy.join(weather, CITY_DAY)
+    return energy.join(shuffled(weather), CITY_DAY)
 
 
 def merge_outer(weather: DataFrame, energy: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def merge_outer(weather: DataFrame, energy: DataFrame) -> DataFrame:
     This is a full outer join in two halves, because Spark cannot split a skewed key of a full join.
     """
     weather, energy = _ready_to_merge(weather, energy)
-    unmatched = weather.join(energy.select(*CITY_DAY).distinct(), CITY_DAY, "left_anti")
-    return energy.join(weather, CITY_DAY, "left").unionByName(unmatched, allowMissingColumns=True)
+    unmatched = weather.join(shuffled(energy.select(*CITY_DAY).distinct()), CITY_DAY, "left_anti")
+    return energy.join(shuffled(weather), CITY_DAY, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
 def _ready_to_merge(weather: DataFrame, energy: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +93,7 @@ def with_latest_weather(weather: DataFrame, energy: DataFrame, outdated_after: i
     age = F.datediff("obs_date", "weather_date")
     return (
         without_nan(energy)
-        .join(latest, CITY_DAY, "left")
+        .join(shuffled(latest), CITY_DAY, "left")
         .withColumns({"age_days": age, "outdated": age > outdated_after})
         .select("seq", *CITY_DAY, "demand", "weather_date", "tmax", "age_days", "outdated")
     )

@@ -8,7 +8,7 @@ from wattvane.functions.dates import DAY_NAMES, day_name, weekday_index
 from wattvane.functions.temperature import BIN_LABELS, RANGE_LABELS, temp_bin, temp_range
 from wattvane.operators.ordering import exact_quantiles, sort_categories
 from wattvane.operators.pairing import merge_outer, paired_days, without_nan
-from wattvane.operators.selection import Selection, with_default_dates
+from wattvane.operators.selection import Selection, city_series, date_bounds, distinct_cities, with_default_dates
 from wattvane.operators.sites import attach_coordinates
 from wattvane.schemas import CITY_DAY
 from wattvane.workspace import pin
@@ -83,10 +83,10 @@ def focus_city_series(weather: DataFrame, energy: DataFrame, filters: DataFrame)
     """The ``raw_series`` of each saved selection's focus city, provided that the selection includes it."""
     included = F.col("cities").isNull() | F.array_contains("cities", F.col("focus_city"))
     focused = with_default_dates(filters, weather).where(included).withColumnRenamed("focus_city", "city")
-    focus_weather = weather.join(focused, "city", "left_semi")
-    known = focus_weather.select("city", F.lit(True).alias("has_weather")).distinct()
-    views = focused.join(known, "city", "left").where(F.col("cities").isNotNull() | F.col("has_weather"))
-    series = raw_series(focus_weather, energy.join(focused, "city", "left_semi"))
+    known = distinct_cities(weather.join(focused, "city", "left_semi")).withColumn("has_weather", F.lit(True))
+    # Pinned, the few views are known to be small, so a city's rows are not shuffled to meet them.
+    views = pin(focused.join(known, "city", "left").where(F.col("cities").isNotNull() | F.col("has_weather")))
+    series = raw_series(weather.join(views, "city", "left_semi"), energy.join(views, "city", "left_semi"))
     in_range = F.col("obs_date").between(F.col("start_date"), F.col("end_date"))
     return series.join(views, "city").where(in_range).select("filter_id", *series.columns)
 
@@ -124,22 +124,18 @@ def usage_matrix(weather: DataFrame, energy: DataFrame) -> DataFrame:
 def saved_filter_heatmaps(weather: DataFrame, energy: DataFrame, filters: DataFrame) -> DataFrame:
     """The heatmap cells of every saved selection, from one pass over the tables.
 
-    Selections of all cities read totals per date, matched by year, and the others totals per city-day.
+    Selections of all cities read totals per date, and the others totals per city-day.
     """
     days = _binned_totals(weather, energy)
     per_date = days.groupBy("obs_date", "temp_bin", "day_name").agg(
         F.sum("total").alias("total"), F.sum("pairs").alias("pairs")
     )
-    bounded = with_default_dates(filters, weather).where(F.col("start_date") <= F.col("end_date"))
-    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
-    everywhere = bounded.where(F.col("cities").isNull()).withColumn("year", years)
-    listed = bounded.withColumn("city", F.explode(F.array_distinct("cities")))
-    selected = (
-        per_date.withColumn("year", F.year("obs_date"))
-        .join(everywhere, "year")
-        .unionByName(days.join(listed, "city"), allowMissingColumns=True)
-        .where(F.col("obs_date").between(F.col("start_date"), F.col("end_date")))
-    )
+    bounds = date_bounds(weather).first()
+    start, end = F.greatest("start_date", F.lit(bounds.first_date)), F.least("end_date", F.lit(bounds.latest_date))
+    everywhere = filters.where(F.col("cities").isNull() & (start <= end))
+    by_date = per_date.join(everywhere.withColumn("obs_date", F.explode(F.sequence(start, end))), "obs_date")
+    by_city = days.join(filters.withColumn("city", F.explode(F.array_distinct("cities"))), "city")
+    selected = by_date.unionByName(by_city.where(F.col("obs_date").between(start, end)), allowMissingColumns=True)
     return selected.groupBy("filter_id", "temp_bin", "day_name").agg(
         F.sum("pairs").alias("pair_count"), _mean_demand().alias("avg_energy")
     )

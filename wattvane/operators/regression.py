@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.columns import clip_lower, named, varies
@@ -111,29 +111,18 @@ def pooled_least_squares(
     return _solve(moments.withColumns(blended), list(coefficients.values()))
 
 
-def with_least_squares(rows: DataFrame, keys: Sequence[str], target: str, coefficients: Mapping[str, str]) -> DataFrame:
-    """Give every row its group's ``least_squares`` columns.
-
-    This needs no second scan and no join, but groups must be small, such as one row per day.
-    """
-    moments = rows.withColumns(_covariances([*coefficients, target], Window.partitionBy(*keys)))
-    return _solve(moments, list(coefficients.values()))
-
-
 def fitted_value(coefficients: Mapping[str, str]) -> Column:
     """The value of a fit at a row that holds both its predictors and its coefficients."""
     return sum((F.col(name) * F.col(predictor) for predictor, name in coefficients.items()), F.col("intercept"))
 
 
-def _covariances(names: Sequence[str], over: WindowSpec | None = None) -> dict[str, Column]:
+def _covariances(names: Sequence[str]) -> dict[str, Column]:
     variables = [F.col(name) for name in names]
     moments = {"n": F.count("*")}
     for i, variable in enumerate(variables):
-        moments[f"_mean{i}"] = F.avg(variable)
+        moments |= {f"_mean{i}": F.avg(variable), f"_varies{i}": varies(variable)}
         moments |= {f"_cov{i}{j}": F.covar_pop(variable, variables[j]) for j in range(i, len(variables))}
-    if over is not None:
-        moments = {name: moment.over(over) for name, moment in moments.items()}
-    return moments | {f"_varies{i}": varies(variable, over) for i, variable in enumerate(variables)}
+    return moments
 
 
 def _solve(moments: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -99,14 +99,29 @@ def nearest_backup_station(sites: DataFrame) -> DataFrame:
 def neighbour_temperature_check(
     weather: DataFrame, sites: DataFrame, neighbours: int = 5, within_km: float = 200.0, tolerance: float = 15.0
 ) -> DataFrame:
-    """City-days whose plausible ``tmax`` is over ``tolerance`` from the median of two or more nearby sites."""
+    """City-days whose plausible ``tmax`` is over ``tolerance`` from the median of two or more nearby sites.
+
+    A site's readings travel to those that it is a neighbour of as one array, which the calendar bounds.
+    """
     placed = _placed(sites, tag="city")
-    links = pin(nearest_sites(placed, placed, neighbours, within_km).select("name", "neighbour"))
-    readings = weather.where(is_plausible("tmax")).select(*CITY_DAY, "tmax")
-    nearby = (
-        readings.join(links, F.col("city") == F.col("neighbour"))
+    itself = placed.select("name", F.lit(0).alias("place"), F.col("name").alias("neighbour"))
+    links = pin(itself.unionByName(nearest_sites(placed, placed, neighbours, within_km).select(*itself.columns)))
+    series = (
+        weather.where(is_plausible("tmax"))
+        .repartition("city")
+        .groupBy(F.col("city").alias("neighbour"))
+        .agg(F.collect_list(F.struct("obs_date", "tmax")).alias("readings"))
+    )
+    own, *others = (F.max(F.when(F.col("place") == place, F.col("tmax"))) for place in range(neighbours + 1))
+    days = (
+        series.join(links, "neighbour")
+        .repartition("name")
+        .select("name", "place", F.inline("readings"))
         .groupBy(F.col("name").alias("city"), "obs_date")
-        .agg(F.median("tmax").alias("neighbour_tmax"), F.count("*").cast("int").alias("neighbour_count"))
+        .agg(own.alias("tmax"), F.sort_array(F.array(*others), asc=False).alias("nearby"), F.count("*").alias("n"))
     )
-    disagrees = F.round(F.abs(F.col("tmax") - F.col("neighbour_tmax")), 6) > tolerance
-    return readings.join(nearby, CITY_DAY).where((F.col("neighbour_count") >= 2) & disagrees)
+    count = (F.col("n") - 1).cast("int")
+    median = (F.get("nearby", F.shiftright(count - 1, 1)) + F.get("nearby", F.shiftright(count, 1))) / 2
+    compared = days.select(*CITY_DAY, "tmax", median.alias("neighbour_tmax"), count.alias("neighbour_count"))
+    gap = F.abs(F.col("tmax") - F.col("neighbour_tmax"))
+    return compared.where((F.col("neighbour_count") >= 2) & (F.round(gap, 6) > tolerance))

@@ -58,13 +58,14 @@ degree_days AS (
     FROM weather WHERE tmax BETWEEN -50 AND 130 AND tmin BETWEEN -50 AND 130),
 usable AS (SELECT * FROM degree_days JOIN daily USING (city, obs_date))"""
 
+MEAN_TEMPERATURES = f"""
+    {fahrenheit("avg(reading) FILTER (datatype = 'TMAX')")} AS tmax,
+    {fahrenheit("avg(reading) FILTER (datatype = 'TMIN')")} AS tmin"""
+
 READINGS = f"""
 readings AS (SELECT DISTINCT *, {valid_date("date_text")} AS obs_date FROM station_readings),
 fresh_weather AS (
-    SELECT city, obs_date,
-        {fahrenheit("avg(reading) FILTER (datatype = 'TMAX')")} AS tmax,
-        {fahrenheit("avg(reading) FILTER (datatype = 'TMIN')")} AS tmin,
-        count(*) AS reading_count
+    SELECT city, obs_date, {MEAN_TEMPERATURES}, count(*) AS reading_count
     FROM readings JOIN sites USING (station_id)
     WHERE datatype IN ('TMAX', 'TMIN') AND obs_date IS NOT NULL AND reading IS NOT NULL
     GROUP BY ALL)"""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane.jobs.reports import refresh_dashboard
-from wattvane.operators import panels, selection
+from wattvane.operators import pairing, panels, selection
 from wattvane.plans.defaults import DASHBOARD_VIEWED
 from wattvane.sources.catalog import Catalog
 from wattvane.workspace import new_folder
@@ -26,6 +26,18 @@ def dashboard_refresh(
     return refresh_dashboard(weather, energy, tables.sites, out_dir, selection.Selection(cities, start, end), as_of)
 
 
+def merge_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every energy row that has weather for its city and date, with that weather: the rows behind the charts."""
+    tables = Catalog(spark, data_dir)
+    return pairing.merge_inner(tables.weather, tables.energy)
+
+
+def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's latest paired date and last known temperatures and demand. It needs no site list."""
+    tables = Catalog(spark, data_dir)
+    return panels.latest_per_city(tables.weather, tables.energy)
+
+
 def geo_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map: each city's latest joint reading with its coordinates, demand class and marker size."""
     tables = Catalog(spark, data_dir)

@@ -15,6 +15,8 @@ selections AS (
         coalesce(end_date, (SELECT max(obs_date) FROM weather)) AS last_day
     FROM view_filters)"""
 
+PAIRED_ROWS = f"WITH {PAIRS} SELECT city, obs_date, * EXCLUDE (city, obs_date) FROM pairs"
+
 LATEST_PER_CITY = f"""
 WITH {PAIRS}
 SELECT city, max(obs_date) AS obs_date,

@@ -3,16 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, trailing_window
 from wattvane.jobs import ingest, landing, nightly
-from wattvane.operators import energy, landed, selection
+from wattvane.operators import energy, landed, selection, weather
+from wattvane.operators.pairing import without_nan
 from wattvane.operators.sites import resolve_series
 from wattvane.plans.defaults import FEEDS_CAPTURED
 from wattvane.schemas import CITY_DAY, PAGE
-from wattvane.sources import requests
+from wattvane.sources import payloads, requests
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.fetch import RecordedReplies, fetch_pages
+from wattvane.sources.tables import write_csv_table
 from wattvane.sources.versioned import VersionedTable
 from wattvane.workspace import new_folder
 
@@ -88,6 +91,26 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return outcomes.select(*PAGE, "attempts", "succeeded", "backoff_s", "response_id", "payload_chars")
 
 
+def _answered_pages(spark: SparkSession, data_dir: str, feed: requests.Feed) -> DataFrame:
+    source = RecordedReplies(Catalog(spark, data_dir).feed_responses.where(F.col("feed") == feed.name))
+    return source.fetch(source.all_pages()).where("succeeded")
+
+
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station reading in the weather service's answers, before any filter or averaging."""
+    return payloads.read_observations(_answered_pages(spark, data_dir, requests.WEATHER))
+
+
+def read_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record in the daily grid feed's answers, by region and with its position in the feed."""
+    return payloads.read_daily_energy(_answered_pages(spark, data_dir, requests.DAILY)).drop("other_fields")
+
+
+def read_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the first series in the hourly feed's answers."""
+    return payloads.read_hourly_series(_answered_pages(spark, data_dir, requests.HOURLY))
+
+
 def flatten_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record in every answer of the three feeds, typed and with a verdict."""
     responses = Catalog(spark, data_dir).feed_responses
@@ -108,6 +131,18 @@ def load_energy_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return landing.load_exports(files, "energy", out_dir or new_folder(spark, "exports"))
 
 
+def export_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the stored weather history as a headed CSV table, and return it as read back."""
+    path = f"{out_dir or new_folder(spark, 'export')}/weather"
+    return write_csv_table(without_nan(Catalog(spark, data_dir).weather), path)
+
+
+def export_energy_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the stored energy history as a headed CSV table, and return it as read back."""
+    path = f"{out_dir or new_folder(spark, 'export')}/energy"
+    return write_csv_table(without_nan(Catalog(spark, data_dir).energy), path)
+
+
 def filter_landed_readings(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_WINDOW_DAYS, as_of: date = FEEDS_CAPTURED
 ) -> DataFrame:
@@ -118,6 +153,12 @@ def filter_landed_readings(
     return kept.select("reading_id", "station_id", "obs_date", "datatype", "reading").distinct()
 
 
+def pivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily highest and lowest °F of every station with landed readings, configured or not."""
+    readings = landed.temperature_readings(Catalog(spark, data_dir).station_readings).distinct()
+    return weather.in_fahrenheit(weather.pivot_observations(readings))
+
+
 def resample_hourly_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of every hourly series, with an empty row for each day without data."""
     return energy.resample_daily(landed.timed_points(Catalog(spark, data_dir).hourly_points).distinct())

@@ -5,9 +5,9 @@ from wattvane.plans.common_sql import (
     IN_WINDOW,
     IS_ANSWER,
     LINE_STATISTICS,
+    MEAN_TEMPERATURES,
     READINGS,
     STORED,
-    fahrenheit,
     numeric,
     records_of,
     valid_date,
@@ -19,7 +19,7 @@ answers AS MATERIALIZED (
     SELECT * FROM feed_responses WHERE attempt_no BETWEEN 1 AND 3 AND {IS_ANSWER}
     QUALIFY 1 = row_number() OVER (PARTITION BY feed, feed_key, page_offset ORDER BY attempt_no))"""
 
-PARSED_PAGES = f"""{_PAGE_ANSWERS},
+_PARSED_PAGES = f"""{_PAGE_ANSWERS},
 with_units AS (SELECT *, coalesce(payload ->> '$.series[0].units', '') AS units FROM answers),
 records AS MATERIALIZED {records_of("with_units")},
 observations AS (
@@ -37,11 +37,17 @@ hourly_records AS (
         {numeric("(record ->> 1)")} AS demand
     FROM records WHERE feed = 'hourly')"""
 
-_INGESTED = f"""{PARSED_PAGES},
+OBSERVATIONS = f"WITH {_PARSED_PAGES} SELECT * FROM observations"
+
+DAILY_RECORDS = f"""
+WITH {_PARSED_PAGES}
+SELECT region_code, obs_date, seq, demand, subregion, type_code, report_zone, value_units FROM daily_records"""
+
+HOURLY_RECORDS = f"WITH {_PARSED_PAGES} SELECT * FROM hourly_records"
+
+_INGESTED = f"""{_PARSED_PAGES},
 new_weather AS (
-    SELECT city, obs_date,
-        {fahrenheit("avg(reading) FILTER (datatype = 'TMAX')")} AS tmax,
-        {fahrenheit("avg(reading) FILTER (datatype = 'TMIN')")} AS tmin
+    SELECT city, obs_date, {MEAN_TEMPERATURES}
     FROM observations JOIN sites USING (station_id)
     WHERE datatype IN ('TMAX', 'TMIN') AND reading IS NOT NULL AND {IN_WINDOW}
     GROUP BY ALL),
@@ -164,6 +170,16 @@ SELECT file_id, {valid_date(_field("date"))} AS obs_date, {_field("city")} AS ci
     {_field("value_units")} AS value_units
 FROM headed WHERE obs_date IS NOT NULL AND city IS NOT NULL"""
 
+STORED_WEATHER = f"WITH {STORED} SELECT obs_date, city, tmax, tmin FROM weather"
+
+STORED_ENERGY = f"WITH {STORED} SELECT * FROM energy"
+
+STATION_DAYS = f"""
+WITH {READINGS}
+SELECT station_id, obs_date, {MEAN_TEMPERATURES} FROM readings
+WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND reading IS NOT NULL AND datatype IN ('TMAX', 'TMIN')
+GROUP BY ALL"""
+
 LANDED_READINGS_IN_WINDOW = f"""
 WITH {READINGS}
 SELECT reading_id, station_id, obs_date, datatype, reading FROM readings

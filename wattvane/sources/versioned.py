@@ -66,13 +66,13 @@ class Contents:
 
 
 def month_label(day: str) -> Column:
-    """The name of the monthly folder that holds this day."""
-    return F.coalesce(F.col(day).cast("string").substr(1, 7), F.lit("undated"))
+    """The monthly folder of this day, as ``yyyyMM``; 0 for no day. A number sorts faster than text."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def months_of(rows: DataFrame, day: str = "obs_date") -> list[str]:
     """The monthly folders that ``rows`` belong to. The calendar bounds how many there are."""
-    return [row[0] for row in rows.select(month_label(day)).distinct().collect()]
+    return [str(row[0]) for row in rows.select(month_label(day)).distinct().collect()]
 
 
 class VersionedTable:

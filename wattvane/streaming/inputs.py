@@ -14,9 +14,8 @@ from wattvane.streaming.runner import StreamSettings
 from wattvane.workspace import run_together
 
 REPLAY_BATCHES = 3
-_ROWS_PER_REPLAY_FILE = 100_000
-# Stored bytes that are worth a state partition while cores are idle, and the most that one should get.
-_MIN_BYTES_PER_PARTITION = 512 * 1024
+# Stored bytes that are worth a partition while cores are idle, and the most that one should get.
+_MIN_BYTES_PER_PARTITION = 384 * 1024
 _MAX_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
@@ -33,7 +32,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, copy_dir: str, ba
     """
     stored = spark.read.schema(schema).parquet(path)
     if len(stored.inputFiles()) < batches:
-        rows_per_file = min(math.ceil(stored.count() / batches), _ROWS_PER_REPLAY_FILE)
+        rows_per_file = math.ceil(stored.count() / (batches * _partitions_for(spark, path)))
         copy = VersionedTable(spark, copy_dir, Layout(rows_per_file=rows_per_file))
         stored = copy.read() if copy.exists() else copy.replace(stored)
         (path,) = copy.locations()
@@ -47,7 +46,10 @@ def replay_tables(tables: Catalog, out_dir: str, *names: str) -> tuple[list[Data
     """
     spark, paths = tables.spark, {name: tables.path(name) for name in names}
     replays = [partial(replay, spark, paths[name], schemas.TABLES[name], f"{out_dir}/replay/{name}") for name in names]
-    size = sum(Location(spark, path).size() for path in paths.values())
+    return run_together(spark, *replays), StreamSettings(state_partitions=_partitions_for(spark, *paths.values()))
+
+
+def _partitions_for(spark: SparkSession, *paths: str) -> int:
+    size = sum(Location(spark, path).size() for path in paths)
     busy = min(math.ceil(size / _MIN_BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    partitions = max(busy, math.ceil(size / _MAX_BYTES_PER_PARTITION), 1)
-    return run_together(spark, *replays), StreamSettings(state_partitions=partitions)
+    return max(busy, math.ceil(size / _MAX_BYTES_PER_PARTITION), 1)
