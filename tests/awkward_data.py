@@ -186,7 +186,7 @@ def _body(random: Random, feed: str, key: str) -> str:
     dates = _days(date(2024, 7, 11), 3) if key == "R3" else _days(date(2024, 7, 13), 3) + _days(date(2024, 10, 11), 4)
     if feed == "weather":
         kinds = ("TMAX", "TMAX", "TMIN", "PRCP")
-        readings = [{"date": _date_text(random, d), "datatype": kind, "value": value()} for d in dates for kind in kinds]
+        readings = [{"date": _date_text(random, d), "datatype": k, "value": value()} for d in dates for k in kinds]
         return json.dumps({"results": misshapen + readings + [{"date": "2024-08-01", "datatype": "TMAX", "Value": 1}]})
     if feed == "daily":
         extras = [{}, {"value_units": ""}, {"value_units": 'M"W,h', "timezone": "East", "note": {"é": [None]}}]
@@ -242,7 +242,8 @@ def _exports(random: Random) -> list[dict]:
         writer.writerow(columns)
         for _ in range(60):
             line = [random.choice({"date": dates, "city": names}.get(name.lower(), ODD_NUMBERS)) for name in columns]
-            writer.writerows(_mostly(random, [line], [[line, line], [line[:-1]], [[*line, "x"]], [columns], [[]]], 0.25))
+            damaged = [[line, line], [line[:-1]], [[*line, "x"]], [columns], [[]]]
+            writer.writerows(_mostly(random, [line], damaged, 0.25))
         texts.append((dataset, out.getvalue().rstrip("\r\n") if random.random() < 0.5 else out.getvalue()))
     return [
         {"file_id": number, "dataset": dataset, "file_name": f"{number}.csv", "file_text": text}

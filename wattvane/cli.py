@@ -17,14 +17,35 @@ from wattvane.operators.ordering import sort_keys
 from wattvane.operators.selection import Selection
 from wattvane.plans.registry import named_queries
 from wattvane.session import build_session
+from wattvane.sources.catalog import Catalog
 from wattvane.sources.exports import EXPORT_SCHEMAS, read_export_folder
 from wattvane.sources.fetch import RecordedReplies, ReplySource
 from wattvane.sources.live import LiveServices
 from wattvane.sources.sites import read_series_map, read_sites
 from wattvane.sources.tables import read_table, write_table
+from wattvane.streaming.grid import keep_latest_figures, keep_weather_demand_pairs
+from wattvane.streaming.hourly import keep_daily_means, keep_sessions, keep_sliding_load
+from wattvane.streaming.inputs import read_arrivals
+from wattvane.streaming.landing import land_responses
+from wattvane.streaming.monitoring import monitor_freshness, raise_alerts
+from wattvane.streaming.runner import StreamSettings
+from wattvane.streaming.weather import keep_daily_weather
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# Each streaming job with the tables that it reads as streams, and those that it reads once.
+_STREAMS = {
+    "responses": (land_responses, ["feed_responses"], []),
+    "daily-weather": (keep_daily_weather, ["station_readings"], ["sites"]),
+    "daily-means": (keep_daily_means, ["hourly_points"], ["series_map"]),
+    "sliding-load": (keep_sliding_load, ["hourly_points"], []),
+    "sessions": (keep_sessions, ["hourly_points"], []),
+    "figures": (keep_latest_figures, ["grid_records"], []),
+    "pairs": (keep_weather_demand_pairs, ["station_readings", "grid_records"], ["sites"]),
+    "alerts": (raise_alerts, ["station_readings", "grid_records"], []),
+    "freshness": (monitor_freshness, ["station_readings", "grid_records"], ["sites"]),
+}
+
 
 def _feed_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, ReplySource]:
     sites, series_map = read_sites(spark, args.sites), read_series_map(spark, args.series_map)
@@ -60,6 +81,16 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return landing.load_exports(read_export_folder(spark, args.folder, args.dataset), args.dataset, args.out)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files that arrive in a data folder's feed tables."""
+    job, arriving, static = _STREAMS[args.job]
+    tables = Catalog(spark, args.data)
+    streams = [read_arrivals(spark, tables.path(name), schemas.TABLES[name]) for name in arriving]
+    settings = StreamSettings(args.interval, args.state_partitions, args.forget_after)
+    dated = {"as_of": args.as_of} if job is monitor_freshness else {}
+    return job(*streams, *map(tables.read, static), args.out, settings, **dated)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a data folder."""
     query = named_queries()[args.name]
@@ -112,6 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
     load_csv.add_argument("dataset", choices=list(EXPORT_SCHEMAS))
     load_csv.add_argument("folder")
 
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=list(_STREAMS))
+    stream.add_argument("--data", required=True, help="data folder whose feed tables are folders")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, take in what has arrived and stop")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
+    stream.add_argument("--forget-after", help="such as '45 days'; older state is released and older rows ignored")
+
     query = add("query", _query, needs_out=False, epilog=_query_list())
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="data folder")

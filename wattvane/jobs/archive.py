@@ -16,7 +16,9 @@ from wattvane.sources.versioned import MONTHLY, VersionedTable, months_of
 from wattvane.workspace import pin, run_together
 
 
-def upsert_weather_archive(weather: DataFrame, station_readings: DataFrame, sites: DataFrame, out_dir: str) -> DataFrame:
+def upsert_weather_archive(
+    weather: DataFrame, station_readings: DataFrame, sites: DataFrame, out_dir: str
+) -> DataFrame:
     """Merge landed readings into ``weather_archive``, which the first run starts from ``weather``.
 
     A day's value is the mean of the readings given, so pass all that have landed for that day.

@@ -36,9 +36,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 3, seed
     on their keys and their number, which makes reruns agree on any cluster.
     """
     shapes = pin(shapes)
-    count = shapes.count()
-    if count == 0:
-        return shapes.limit(0).withColumn("cluster_no", F.lit(0))
+    count, differ = shapes.agg(F.count("*"), F.min("shape") != F.max("shape")).first()
+    if not differ:
+        return pin(shapes.withColumn("cluster_no", F.lit(0)))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     keys = ["series_id", "obs_date"]
     training = vectors.repartition(math.ceil(count / _SHAPES_PER_PARTITION), *keys).sortWithinPartitions(*keys)

@@ -125,7 +125,8 @@ def _profiles(hours: DataFrame) -> DataFrame:
 def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
     """``log_level`` and ``expected_temp`` for the seven days from each origin."""
     ahead = F.explode(F.sequence("origin", F.date_add("origin", HORIZON_DAYS - 1)))
-    future = levels.groupBy(*_KEYS).count().where(F.col("count") >= MIN_HISTORY_DAYS).select(*_KEYS, ahead.alias("obs_date"))
+    known_well = levels.groupBy(*_KEYS).count().where(F.col("count") >= MIN_HISTORY_DAYS)
+    future = known_well.select(*_KEYS, ahead.alias("obs_date"))
     calendar = levels.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
     filled = F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE))
     calendar = _with_expectation(calendar, "mean_temp", "expected_temp").withColumn("mean_temp", filled)

@@ -31,10 +31,11 @@ def in_megawatt_hours(hourly_points: DataFrame) -> DataFrame:
 
 def load_profile(hourly_points: DataFrame) -> DataFrame:
     """Each series' typical load by hour of day, for working days and weekends; 1 is its overall mean."""
+    weekend = is_weekend(day_of("hour_start"))
     cells = (
         hourly_loads(hourly_points)
         .repartition("series_id")
-        .groupBy("series_id", is_weekend(day_of("hour_start")).alias("is_weekend"), F.hour("hour_start").alias("hour_no"))
+        .groupBy("series_id", weekend.alias("is_weekend"), F.hour("hour_start").alias("hour_no"))
         .agg(
             F.count("*").alias("hour_count"),
             F.avg("load").alias("mean_load"),

@@ -166,5 +166,5 @@ def resample_hourly_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_page_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of each city's energy rows, in the order and at the length of the daily feed."""
-    page = selection.first_rows_per_site(Catalog(spark, data_dir).energy.select("seq", *CITY_DAY, "type_code", "demand"))
-    return page.select("city", "row_no", "seq", "obs_date", "type_code", "demand")
+    rows = Catalog(spark, data_dir).energy.select("seq", *CITY_DAY, "type_code", "demand")
+    return selection.first_rows_per_site(rows).select("city", "row_no", "seq", "obs_date", "type_code", "demand")

@@ -138,7 +138,8 @@ FROM raw"""
 
 def _export_lines(dataset: str) -> str:
     return rf'''
-texts AS (SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS lines FROM csv_files WHERE dataset = '{dataset}'),
+texts AS (
+    SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS lines FROM csv_files WHERE dataset = '{dataset}'),
 lines AS (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM texts),
 split AS (
     SELECT file_id, line_no, [

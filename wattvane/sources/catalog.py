@@ -31,7 +31,7 @@ class Catalog:
                     return path
         raise MissingTableError(f"Table {table} not found in {self.folder}")
 
-    def _read(self, table: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         path, schema = self.path(table), schemas.TABLES[table]
         if path.endswith(".parquet"):
             return self.spark.read.schema(schema).parquet(path)
@@ -39,40 +39,40 @@ class Catalog:
 
     @cached_property
     def sites(self) -> DataFrame:
-        return self._read("sites")
+        return self.read("sites")
 
     @cached_property
     def series_map(self) -> DataFrame:
-        return self._read("series_map")
+        return self.read("series_map")
 
     @cached_property
     def feed_responses(self) -> DataFrame:
-        return self._read("feed_responses")
+        return self.read("feed_responses")
 
     @cached_property
     def station_readings(self) -> DataFrame:
-        return self._read("station_readings")
+        return self.read("station_readings")
 
     @cached_property
     def grid_records(self) -> DataFrame:
-        return self._read("grid_records")
+        return self.read("grid_records")
 
     @cached_property
     def hourly_points(self) -> DataFrame:
-        return self._read("hourly_points")
+        return self.read("hourly_points")
 
     @cached_property
     def weather(self) -> DataFrame:
-        return self._read("weather_days")
+        return self.read("weather_days")
 
     @cached_property
     def energy(self) -> DataFrame:
-        return self._read("energy_days")
+        return self.read("energy_days")
 
     @cached_property
     def csv_files(self) -> DataFrame:
-        return self._read("csv_files")
+        return self.read("csv_files")
 
     @cached_property
     def view_filters(self) -> DataFrame:
-        return self._read("view_filters")
+        return self.read("view_filters")

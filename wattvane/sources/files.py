@@ -43,7 +43,3 @@ class Location:
         finally:
             stream.close()
         return not self.exists() and self._files.rename(draft, self._path)
-
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this run created removed when the application ends."""
-        self._files.deleteOnExit(self._path)

@@ -29,7 +29,9 @@ _FEED_DAY = ["feed", "feed_key", "obs_date"]
 _MEASURE = [*_FEED_DAY, "subregion", "report_zone"]
 
 
-def keep_latest_figures(grid_records: DataFrame, out_dir: str, settings: StreamSettings = DEFAULT_SETTINGS) -> DataFrame:
+def keep_latest_figures(
+    grid_records: DataFrame, out_dir: str, settings: StreamSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Upsert each figure's newest record into ``figures`` and return that table.
 
     The table ranks rows by receipt, not by when they were written, so the stream needs no state. Deliveries
@@ -108,6 +110,7 @@ def _pair_changes(changed: DataFrame, measures: DataFrame, feeds: DataFrame) ->
     )
     sides = {"tmax": "weather", "demand": "daily"}
     values = [F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(name) for name, feed in sides.items()]
-    city_days = feed_days.join(feeds, ["feed", "feed_key"]).groupBy(*CITY_DAY).agg(*values, F.max("touched").alias("touched"))
+    per_site = feed_days.join(feeds, ["feed", "feed_key"])
+    city_days = per_site.groupBy(*CITY_DAY).agg(*values, F.max("touched").alias("touched"))
     incomplete = F.col("tmax").isNull() | F.col("demand").isNull()
     return city_days.where("touched").select(*CITY_DAY, *sides, incomplete.alias("incomplete"))

@@ -24,7 +24,9 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, copy_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, schema: StructType, copy_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` micro-batches, every row as it is.
 
     A table of many files is streamed where it lies. One with too few is cut into smaller files under

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattvane.sources.versioned import VersionedTable
+from wattvane.workspace import pinned
 
 # State lives on disk and only its changes are checkpointed, so it can outgrow the executors' memory.
 _STATE_SETTINGS = {
@@ -69,12 +70,8 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
     """
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with pinned(batch) as computed:
+            handle(computed, batch_id)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle_computed)
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,13 +38,41 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives lost executors and gives the planner the true size of the result.
-    The folder is created here under a random name and removed when the application ends.
+    The files are removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "pinned")
-    rows.write.parquet(folder)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored, folder = _write_scratch(rows)
+    folder.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``pin``, but the files are removed when the block ends, since a stream may run for months."""
+    stored, folder = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        folder.remove()
+
+
+class _ScratchFolder(Location):
+    """A folder that this run creates under a random name. It is the only thing that the library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "pinned")
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, _ScratchFolder]:
+    folder = _ScratchFolder(rows.sparkSession)
+    rows.write.mode("errorifexists").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
