@@ -26,8 +26,10 @@ def three_days(spark):
 
 
 def test_pooled_line_and_fitted_points(three_days):
-    assert list(correlation.demand_correlation(*three_days).first()) == pytest.approx([3, 0.5, 0.25, 0.5, 72.5])
-    assert tuples(correlation.correlation_points(*three_days), "fitted") == [(102.5,), (105.0,), (107.5,)]
+    days = pairing.paired_days(*three_days)
+    assert list(correlation.demand_correlation(days).first()) == pytest.approx([3, 0.5, 0.25, 0.5, 72.5])
+    points = correlation.correlation_points(*three_days, correlation.ols_by_city(days))
+    assert tuples(points, "fitted") == [(102.5,), (105.0,), (107.5,)]
 
 
 @pytest.mark.parametrize(
@@ -39,26 +41,29 @@ def test_pooled_line_and_fitted_points(three_days):
     ],
 )
 def test_degenerate_lines(spark, tmax, demand, expected):
-    assert tuples(correlation.ols_by_city(*one_city(spark, tmax, demand))) == [("A", *expected)]
+    days = pairing.paired_days(*one_city(spark, tmax, demand))
+    assert tuples(correlation.ols_by_city(days)) == [("A", *expected)]
 
 
 def test_a_line_stays_accurate_for_large_steady_demand(spark):
-    fit = correlation.demand_correlation(*one_city(spark, [60.0, 65.0, 70.0], [1e12, 1e12 + 10, 1e12 + 5])).first()
+    days = pairing.paired_days(*one_city(spark, [60.0, 65.0, 70.0], [1e12, 1e12 + 10, 1e12 + 5]))
+    fit = correlation.demand_correlation(days).first()
     assert (fit.r, fit.slope) == pytest.approx((0.5, 0.5))
 
 
 def test_the_city_heatmap_is_dense_and_the_pooled_one_is_not(three_days):
-    cells = tuples(panels.demand_heatmap(*three_days), "avg_energy temp_range weekday_no")
+    days = pairing.paired_days(*three_days)
+    cells = tuples(panels.demand_heatmap(days), "avg_energy temp_range weekday_no")
     assert len(cells) == 18
     assert cells[15:] == [(100.0, "50-60", 2), (105.0, "60-70", 4), (110.0, "60-70", 3)]
-    assert [tuple(row) for row in panels.usage_matrix(*three_days).collect()] == [
+    assert [tuple(row) for row in panels.usage_matrix(days).collect()] == [
         ("50-60°F", 2, None, None, None, 100.0, None, None, None),
         ("60-70°F", 3, None, None, None, None, 110.0, 105.0, None),
     ]
 
 
 def test_the_latest_reading_takes_each_measure_from_its_own_last_day(spark):
-    latest = panels.latest_per_city(*one_city(spark, [60.0, 70.0, 80.0], [5.0, float("nan")]))
+    latest = panels.latest_per_city(pairing.paired_days(*one_city(spark, [60.0, 70.0, 80.0], [5.0, float("nan")])))
     assert tuples(latest) == [("A", day(2), 70.0, None, 5.0)]
 
 
@@ -107,6 +112,7 @@ def test_a_selection_reaches_the_scans(spark, awkward_folder):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     tables, selection = Catalog(session, awkward_folder), Selection(["Hub", "Pole"], start=day(1))
-    plan = plan_of(panels.usage_matrix(selection.narrow(tables.weather), selection.narrow(tables.energy)))
+    days = pairing.paired_days(selection.narrow(tables.weather), selection.narrow(tables.energy))
+    plan = plan_of(panels.usage_matrix(days))
     assert plan.count("In(city, [Hub,Pole])") == plan.count("GreaterThanOrEqual(obs_date,2025-01-01)") == 2
     assert "ReadSchema: struct<obs_date:date,city:string,demand:double>" in plan

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattvane import schemas
 from wattvane.errors import ConfigurationError, WattvaneError
-from wattvane.functions.dates import DEFAULT_WINDOW_DAYS
+from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, DateWindow, trailing_window
 from wattvane.jobs import ingest, landing, nightly, reports
 from wattvane.operators.ordering import sort_keys
 from wattvane.operators.selection import Selection
@@ -31,6 +31,8 @@ from wattvane.streaming.monitoring import monitor_freshness, raise_alerts
 from wattvane.streaming.runner import StreamSettings
 from wattvane.streaming.weather import keep_daily_weather
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 # Each streaming job with the tables that it reads as streams, and those that it reads once.
@@ -54,15 +56,25 @@ def _feed_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFra
     return sites, series_map, LiveServices(connections=args.connections)
 
 
+def _warn_of_failures(spark: SparkSession, out_dir: str, window: DateWindow) -> None:
+    for feed, error, count in ingest.fetch_failures(spark, out_dir, window).collect():
+        log.warning("%d page(s) of the %s feed failed: %s", count, feed, error)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch both feeds for every site and replace the weather and energy tables."""
-    ingested = ingest.ingest(*_feed_inputs(spark, args), args.out, args.days, args.as_of)
+    window = trailing_window(args.as_of, args.days)
+    ingested = ingest.ingest(*_feed_inputs(spark, args), args.out, args.days, window.end)
+    _warn_of_failures(spark, args.out, window)
     return write_table(ingested.audit, f"{args.out}/audit")
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest, then write each city's quality counts and trend line."""
-    return nightly.nightly_refresh(*_feed_inputs(spark, args), args.out, args.days, args.as_of)
+    window = trailing_window(args.as_of, args.days)
+    summary = nightly.nightly_refresh(*_feed_inputs(spark, args), args.out, args.days, window.end)
+    _warn_of_failures(spark, args.out, window)
+    return summary
 
 
 def _quality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -6,8 +6,10 @@ raw answers. A rerun for the same window asks only for the pages that have not l
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvane import schemas
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, DateWindow, trailing_window
@@ -17,9 +19,9 @@ from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import daily_weather
 from wattvane.sources.fetch import ReplySource, fetch_payloads
 from wattvane.sources.payloads import read_daily_energy, read_hourly_series, read_observations
-from wattvane.sources.requests import DAILY, HOURLY, WEATHER, Feed, feed_requests
+from wattvane.sources.requests import DAILY, FEEDS, HOURLY, WEATHER, Feed, feed_requests
 from wattvane.sources.tables import write_csv_table
-from wattvane.sources.versioned import VersionedTable
+from wattvane.sources.versioned import LARGE_ROWS, VersionedTable
 from wattvane.workspace import pin, run_together, spread
 
 
@@ -74,6 +76,17 @@ def ingest_energy(
 
 def land_answers(sites: DataFrame, feed: Feed, source: ReplySource, out_dir: str, window: DateWindow) -> DataFrame:
     """Fetch one feed for these sites and return its answered pages from the landing table."""
-    landing = VersionedTable(sites.sparkSession, f"{out_dir}/landed/{window.label}/{feed.name}")
-    outcomes = fetch_payloads(feed_requests(sites, feed, window), source, landing)
-    return spread(outcomes.where("succeeded"), "feed_key")
+    landing = _landing(sites.sparkSession, out_dir, window, feed)
+    fetch_payloads(feed_requests(sites, feed, window), source, landing)
+    return spread(landing.read().where("succeeded"), "feed_key")
+
+
+def fetch_failures(spark: SparkSession, out_dir: str, window: DateWindow) -> DataFrame:
+    """After an ingest: the ``count`` of pages that no run for this window could get, per feed and error."""
+    outcomes = reduce(DataFrame.unionByName, [_landing(spark, out_dir, window, feed).read() for feed in FEEDS.values()])
+    pages = outcomes.groupBy(*schemas.PAGE).agg(F.max("succeeded").alias("succeeded"), F.max("error").alias("error"))
+    return pages.where(~F.col("succeeded")).groupBy("feed", "error").count()
+
+
+def _landing(spark: SparkSession, out_dir: str, window: DateWindow, feed: Feed) -> VersionedTable:
+    return VersionedTable(spark, f"{out_dir}/landed/{window.label}/{feed.name}", LARGE_ROWS)

@@ -11,6 +11,7 @@ from wattvane import schemas
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, trailing_window
 from wattvane.jobs.ingest import ingest
 from wattvane.operators.correlation import ols_by_city
+from wattvane.operators.pairing import paired_days
 from wattvane.operators.quality import city_counts
 from wattvane.sources.fetch import ReplySource
 from wattvane.sources.files import Location
@@ -44,7 +45,7 @@ def nightly_refresh(
     stages: dict[str, Callable[[], object]] = {
         "ingest": lambda: ingest(sites, series_map, source, out_dir, days, window.end),
         "quality_counts": lambda: write_table(city_counts(*tables()), f"{out_dir}/quality_counts"),
-        "trend_lines": lambda: write_table(ols_by_city(*tables()), f"{out_dir}/trend_lines"),
+        "trend_lines": lambda: write_table(ols_by_city(paired_days(*tables())), f"{out_dir}/trend_lines"),
     }
     for name, stage in stages.items():
         marker = Location(spark, f"{out_dir}/stages/{window.label}/{name}.done")

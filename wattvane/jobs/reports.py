@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.operators import panels, quality
-from wattvane.operators.correlation import correlation_points
+from wattvane.operators.correlation import correlation_points, ols_by_city
+from wattvane.operators.pairing import paired_days
 from wattvane.operators.selection import Selection
 from wattvane.sources.tables import read_energy, read_weather, write_tables
-from wattvane.workspace import run_together
+from wattvane.workspace import pin, run_together
 
 
 def quality_report(
@@ -52,12 +53,13 @@ def refresh_dashboard(
     selection = selection or Selection()
     weather, energy = read_weather(spark, weather_path), read_energy(spark, energy_path)
     chosen = selection.narrow(weather), selection.narrow(energy)
+    days = pin(paired_days(*chosen))
     builders = {
         "freshness": lambda: quality.freshness_summary(weather, energy, as_of),
-        "map": lambda: panels.geo_overview(*chosen, sites),
+        "map": lambda: panels.geo_overview(days, sites),
         "series": lambda: panels.time_series(weather, energy, selection, focus_city),
-        "scatter": lambda: correlation_points(*chosen),
-        "heatmap": lambda: panels.usage_matrix(*chosen),
+        "scatter": lambda: correlation_points(*chosen, ols_by_city(days)),
+        "heatmap": lambda: panels.usage_matrix(days),
     }
     written = write_tables(dict(zip(builders, run_together(spark, *builders.values()), strict=True)), out_dir)
     counts = [rows.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count")) for name, rows in written.items()]

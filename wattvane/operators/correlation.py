@@ -3,55 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.functions.columns import varies
+from wattvane.functions.columns import named, varies
+from wattvane.operators.joins import lookup
 from wattvane.operators.ordering import Groups, in_group_order
-from wattvane.operators.pairing import city_days, complete_pairs, merge_inner
-from wattvane.operators.regression import merge_moments, ols_fit, pearson, point_moments
+from wattvane.operators.pairing import complete_pairs, merge_inner, paired_days
+from wattvane.operators.regression import merge_moments, ols_fit, pearson
 from wattvane.schemas import CITY_DAY
-from wattvane.workspace import pin
 
 
-def _city_moments(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """All points of a city-day share one temperature, so a summary of their demands stands in for them."""
-    days = city_days(
-        weather,
-        energy,
-        points=F.count("demand"),
-        mean=F.avg("demand"),
-        variance=F.var_pop("demand"),
-        least=F.min("demand"),
-        greatest=F.max("demand"),
-    ).where(F.col("tmax").isNotNull() & (F.col("points") > 0))
-    moments = point_moments("tmax", "points", "mean", "variance", "least", "greatest")
-    return merge_moments(days.select("city", *moments), ["city"])
+def _city_moments(days: DataFrame) -> DataFrame:
+    """All points of a city-day share one temperature, so the summary of their demands stands in for them."""
+    count = F.col("demand_count")
+    moments = {
+        "n": count,
+        **dict.fromkeys(["mean_x", "min_x", "max_x"], F.col("tmax")),
+        **dict.fromkeys(["sxx", "sxy"], F.lit(0.0)),
+        "mean_y": F.col("demand_sum") / count,
+        "min_y": F.col("demand_min"),
+        "max_y": F.col("demand_max"),
+        "syy": F.col("demand_variance") * count,
+    }
+    return merge_moments(days.where(F.col("tmax").isNotNull() & (count > 0)).select("city", *named(moments)), ["city"])
 
 
 def _statistics() -> list[Column]:
     return [F.coalesce("n", F.lit(0)).alias("pair_count"), pearson().alias("r"), *ols_fit()]
 
 
-def ols_by_city(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """Each city's correlation and least-squares line of demand on ``tmax``."""
-    return _city_moments(weather, energy).select("city", *_statistics())
+def ols_by_city(days: DataFrame) -> DataFrame:
+    """Each city's correlation and least-squares line of demand on ``tmax``, from ``paired_days``."""
+    return _city_moments(days).select("city", *_statistics())
 
 
-def demand_correlation(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """One row: the correlation and least-squares line of demand on ``tmax``, all cities pooled."""
-    return merge_moments(_city_moments(weather, energy), []).select(*_statistics())
+def demand_correlation(days: DataFrame) -> DataFrame:
+    """One row from ``paired_days``: the correlation and line of demand on ``tmax``, all cities pooled."""
+    return merge_moments(_city_moments(days), []).select(*_statistics())
 
 
-def _points(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    return complete_pairs(merge_inner(weather, energy)).select("seq", *CITY_DAY, "tmax", "demand")
-
-
-def correlation_points(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """Every point with ``fitted``, the value of its city's line.
+def correlation_points(weather: DataFrame, energy: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every point with ``fitted``, the value of its city's line in ``lines`` from ``ols_by_city``.
 
     The line is evaluated on the weather side, so that energy rows are never shuffled by city alone.
     """
-    lines = pin(ols_by_city(weather, energy).select("city", "slope", "intercept"))
     fitted = F.col("intercept") + F.col("slope") * F.col("tmax")
-    on_line = weather.join(lines, "city").select(*CITY_DAY, "tmax", fitted.alias("fitted"))
+    with_lines = weather.join(lookup(lines.select("city", "slope", "intercept")), "city")
+    on_line = with_lines.select(*CITY_DAY, "tmax", fitted.alias("fitted"))
     return complete_pairs(merge_inner(on_line, energy)).select("seq", *CITY_DAY, "tmax", "demand", "fitted")
 
 
@@ -63,11 +59,12 @@ def scatter_sample(weather: DataFrame, energy: DataFrame, size: int = 200, seed:
 
     def draw(rows: DataFrame, groups: Groups) -> DataFrame:
         ticket = F.shiftrightunsigned(F.xxhash64("city", "seq", "obs_date", F.lit(seed)), 1)
-        points = _points(weather, rows).withColumn("ticket", ticket).withColumn("bits", F.floor(F.log2("ticket")))
+        points = complete_pairs(merge_inner(weather, rows))
+        points = points.withColumn("ticket", ticket).withColumn("bits", F.floor(F.log2("ticket")))
         return groups.leading(points, ["bits", "ticket", "seq", "obs_date"], size, "place")
 
-    days = city_days(weather, energy, points=F.count("demand")).where(F.col("tmax").isNotNull())
-    totals = days.groupBy("city").agg(F.sum("points").alias("points"))
+    days = paired_days(weather, energy).where(F.col("tmax").isNotNull())
+    totals = days.groupBy("city").agg(F.sum("demand_count").alias("points"))
     drawn = in_group_order(energy.select("seq", *CITY_DAY, "demand"), ["city"], draw).join(totals, "city")
     numbered = Groups(["city"]).numbered(drawn, ["seq", "obs_date"], "sample_no")
     weight = F.col("points") / F.least("points", F.lit(size))

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.workspace import pin
+
+
+def lookup(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows whose key may be hot.
+
+    Spark cannot split a skewed join if one side comes straight from an aggregation on the join key. Once that
+    side is stored, Spark knows its size: it broadcasts a small one, and splits the skewed join with a large one.
+    """
+    return pin(summary)
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that it is sorted and merged, which can spill to disk.

@@ -7,11 +7,13 @@ sub-cells and the reach tightens. Dense and sparse areas therefore cost about th
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
+from wattvane.operators.joins import lookup
 from wattvane.workspace import pin
 
 _AXES = ("x", "y", "z")
@@ -31,9 +33,10 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
     ``neighbour``, ``neighbour_tag`` and ``distance_km``.
     """
     targets = pin(_thin_shared_positions(targets, count).withColumns(unit_vector()))
-    in_cells = _in_every_level(targets)
-    cells = pin(
-        in_cells.groupBy("cell").agg(
+    cells = lookup(
+        _in_cells(targets)
+        .groupBy("cell")
+        .agg(
             F.count("*").alias("targets"),
             F.count_distinct("tag").alias("tags"),
             F.min("tag").alias("first_tag"),
@@ -43,7 +46,8 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
         )
     )
     visits = _cells_to_search(_first_visits(queries.withColumns(unit_vector()), cells, count, within_km), cells, count)
-    candidates = in_cells.select(
+    visited_levels = visits.agg(F.collect_set("cell.level")).first()[0]
+    candidates = _in_cells(targets, visited_levels).select(
         "cell",
         F.col("name").alias("neighbour"),
         *[F.col(name).alias(f"neighbour_{name}") for name in ("tag", "lat", "lon")],
@@ -79,9 +83,10 @@ def _cell(level: Column, indexes: list[Column]) -> Column:
     return F.struct(level.cast("int").alias("level"), *[i.alias(a) for a, i in zip(_AXES, indexes, strict=True)])
 
 
-def _in_every_level(points: DataFrame) -> DataFrame:
+def _in_cells(points: DataFrame, levels: Sequence[int] = range(FINEST_LEVEL + 1)) -> DataFrame:
+    """Each point once per level, with the ``cell`` that it lies in."""
     level = F.col("_level")
-    repeated = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))))
+    repeated = points.withColumn("_level", F.explode(F.lit(list(levels)).cast("array<int>")))
     return repeated.withColumn("cell", _cell(level, [_index(F.col(a), level) for a in _AXES])).drop("_level")
 
 
@@ -109,7 +114,7 @@ def _first_visits(queries: DataFrame, cells: DataFrame, count: int, within_km: f
     angle = math.pi if within_km is None else min(within_km / EARTH_RADIUS_KM, math.pi)
     longest = F.lit(2 * math.sin(angle / 2) + _ROUNDING_MARGIN)
     bounded = (
-        _in_every_level(queries)
+        _in_cells(queries)
         .join(cells, "cell", "left")
         .groupBy(*queries.columns)
         .agg(F.least(F.min(_sure_reach(count)), longest).alias("reach"))
@@ -143,6 +148,7 @@ def _cells_to_search(visits: DataFrame, cells: DataFrame, count: int) -> DataFra
     visits = visits.select(*columns)
     if crowded.isEmpty():
         return visits
+    crowded = lookup(crowded)
     finer = F.least(cell["level"] + LEVELS_PER_SPLIT, F.lit(FINEST_LEVEL))
     deeper = _visit(visits.join(crowded, "cell", "left_semi"), finer, inside=cell)
     return visits.join(crowded, "cell", "left_anti").unionByName(_cells_to_search(deeper, cells, count))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.columns import named
-from wattvane.operators.joins import join_nulls_equal
+from wattvane.operators.joins import join_nulls_equal, lookup
 from wattvane.workspace import pin
 
 MAX_GROUP_ROWS_SETTING = "spark.wattvane.maxGroupRows"
@@ -28,24 +28,25 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's rows up to this one. ``order`` must have no ties.
 
-    No task sees more than one range partition: each sums its own rows, and starts from the total of the
-    partitions before it. The partitions are pinned, because their sampled bounds differ from run to run.
+    No task sees more than one range partition: each sums its own rows, after an opening row that holds the
+    total of the partitions before it. They are pinned, because their sampled bounds differ from run to run.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     if not keys:
         sliced, keys = sliced.withColumn("_all", F.lit(0)), ["_all"]
-    sliced = pin(sliced)
+    sliced = pin(sliced).withColumns({"_weight": weight, "_is_row": F.lit(True)})
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    openers = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(weight).alias("_offset"))
-        .withColumn("_offset", F.coalesce(F.sum("_offset").over(earlier_slices), F.lit(0)))
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumns({"_weight": F.sum("_weight").over(earlier_slices), "_is_row": F.lit(False)})
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
     return (
-        join_nulls_equal(sliced, offsets, [*keys, "_slice"])
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_all", "_slice", "_offset")
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, F.sum("_weight").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_is_row")
+        .drop("_all", "_slice", "_weight", "_is_row")
     )
 
 
@@ -92,17 +93,13 @@ class Groups:
 
 
 class OversizedGroups(Groups):
-    """The same operations, with each group spread over many tasks.
-
-    Summaries are pinned before they are joined back. The planner then knows their size and broadcasts them if
-    they are small, in place of shuffling the rows by their hot key.
-    """
+    """The same operations, with each group spread over many tasks."""
 
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return pin(rows)
 
     def with_count(self, rows: DataFrame, name: str) -> DataFrame:
-        return join_nulls_equal(rows, pin(rows.groupBy(*self.keys).agg(F.count("*").alias(name))), self.keys)
+        return join_nulls_equal(rows, lookup(rows.groupBy(*self.keys).agg(F.count("*").alias(name))), self.keys)
 
     def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         return with_running_total(rows, self.keys, order, F.lit(1), name)
@@ -112,7 +109,7 @@ class OversizedGroups(Groups):
         coarse = order[0]
         before = F.sum("count").over(Window.partitionBy(*self.keys).orderBy(coarse)) - F.col("count")
         counts = rows.groupBy(*self.keys, coarse).count().withColumn("_before", before)
-        reached = pin(counts.where(F.col("_before") < count).select(*self.keys, coarse))
+        reached = lookup(counts.where(F.col("_before") < count).select(*self.keys, coarse))
         candidates = join_nulls_equal(rows, reached, [*self.keys, coarse], "left_semi")
         return super().leading(candidates, order, count, name)
 
@@ -124,17 +121,17 @@ class OversizedGroups(Groups):
         counts = histogram(rows, self.keys, value)
         placed = with_running_total(counts, self.keys, [value], F.col("count"), "_last")
         ranks = placed.select(*self.keys, value, (F.col("_last") - (F.col("count") - 1) / 2).alias(name))
-        return join_nulls_equal(rows, pin(ranks), [*self.keys, value])
+        return join_nulls_equal(rows, lookup(ranks), [*self.keys, value])
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = self.quantiles(histogram(rows, self.keys, value), value, {name: 0.5})
-        return join_nulls_equal(rows, pin(medians), self.keys, "left")
+        return join_nulls_equal(rows, lookup(medians), self.keys, "left")
 
     def quantiles(self, counts: DataFrame, value: str, levels: Mapping[str, float]) -> DataFrame:
         placed = with_running_total(counts, self.keys, [value], F.col("count"), "_last")
         sizes = placed.groupBy(*self.keys).agg(F.sum("count").alias("_size"))
         if self.keys:
-            placed = join_nulls_equal(placed, sizes, self.keys)
+            placed = join_nulls_equal(placed, lookup(sizes), self.keys)
         else:
             placed = placed.withColumn("_size", sizes.scalar())
 

@@ -73,9 +73,26 @@ def city_days(weather: DataFrame, energy: DataFrame, **measures: Column) -> Data
     )
 
 
-def paired_days(weather: DataFrame, energy: DataFrame, **measures: Column) -> DataFrame:
-    """The ``city_days`` that occur in both tables."""
-    return city_days(weather, energy, **measures).where(F.col("has_weather") & (F.col("energy_rows") > 0))
+def last_known(value: str, order: str) -> Column:
+    """An aggregate: the non-null ``value`` that comes last by ``order``."""
+    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+
+
+def paired_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """``merge_inner`` in brief: each city-day of both tables, with its weather and a summary of its demands.
+
+    The map, the heatmaps and the trend lines all start here. Spark computes only the columns that they use.
+    """
+    summary = {
+        "demand_count": F.count("demand"),
+        "demand_sum": F.sum("demand"),
+        "demand_variance": F.var_pop("demand"),
+        "demand_min": F.min("demand"),
+        "demand_max": F.max("demand"),
+        "demand_last": last_known("demand", "seq"),
+    }
+    days = city_days(weather, energy, **summary).where(F.col("has_weather") & (F.col("energy_rows") > 0))
+    return days.select(*CITY_DAY, "tmax", "tmin", *summary)
 
 
 def with_latest_weather(weather: DataFrame, energy: DataFrame, outdated_after: int = OUTDATED_AFTER_DAYS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables behind the dashboard's map, time series and heatmaps."""
+"""The tables behind the dashboard's map, time series and heatmaps. ``days`` are ``paired_days``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,9 @@ from wattvane.functions.columns import clip_lower
 from wattvane.functions.dates import DAY_NAMES, day_name, weekday_index
 from wattvane.functions.temperature import BIN_LABELS, RANGE_LABELS, temp_bin, temp_range
 from wattvane.operators.ordering import exact_quantiles, sort_categories
-from wattvane.operators.pairing import merge_outer, paired_days, without_nan
+from wattvane.operators.pairing import last_known, merge_outer, paired_days, without_nan
 from wattvane.operators.selection import Selection, city_series, date_bounds, distinct_cities, with_default_dates
 from wattvane.operators.sites import attach_coordinates
-from wattvane.schemas import CITY_DAY
 from wattvane.workspace import pin
 
 # Map markers run from 10 up to 60; the epsilon keeps the scale defined when all values are equal.
@@ -19,15 +18,11 @@ MARKER_RANGE = 50
 MARKER_EPSILON = 1e-6
 
 
-def _last_known(value: str, order: str) -> Column:
-    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
-
-
-def latest_per_city(weather: DataFrame, energy: DataFrame) -> DataFrame:
+def latest_per_city(days: DataFrame) -> DataFrame:
     """Each city's latest paired date and its last known value of each measure, which may be from earlier days."""
-    days = paired_days(weather, energy, demand=_last_known("demand", "seq"))
-    measures = [_last_known(name, "obs_date").alias(name) for name in ("tmax", "tmin", "demand")]
-    return days.groupBy("city").agg(F.max("obs_date").alias("obs_date"), *measures)
+    measures = [last_known(name, "obs_date").alias(name) for name in ("tmax", "tmin", "demand")]
+    by_city = days.withColumnRenamed("demand_last", "demand").groupBy("city")
+    return by_city.agg(F.max("obs_date").alias("obs_date"), *measures)
 
 
 def low_or_high(value: Column, median: Column) -> Column:
@@ -46,9 +41,9 @@ def minmax_scale(rows: DataFrame, value: Column) -> Column:
     return (value - span["low"]) / (span["high"] - span["low"] + MARKER_EPSILON) * MARKER_RANGE + SMALLEST_MARKER
 
 
-def geo_overview(weather: DataFrame, energy: DataFrame, sites: DataFrame) -> DataFrame:
+def geo_overview(days: DataFrame, sites: DataFrame) -> DataFrame:
     """The map: each city's latest joint reading with its coordinates, demand class and marker size."""
-    latest = pin(latest_per_city(weather, energy))
+    latest = pin(latest_per_city(days))
     return attach_coordinates(latest, sites).withColumns(
         {"demand_level": median_split(latest, "demand"), "marker_size": minmax_scale(latest, clip_lower("demand"))}
     )
@@ -91,31 +86,24 @@ def focus_city_series(weather: DataFrame, energy: DataFrame, filters: DataFrame)
     return series.join(views, "city").where(in_range).select("filter_id", *series.columns)
 
 
-def _demand_totals(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    days = paired_days(weather, energy, total=F.sum("demand"), pairs=F.count("demand"))
-    return days.select(*CITY_DAY, "tmax", "total", "pairs")
+def _binned(days: DataFrame) -> DataFrame:
+    labelled = days.withColumns({"temp_bin": temp_bin("tmax"), "day_name": day_name("obs_date")})
+    return labelled.where(F.col("temp_bin").isNotNull() & (F.col("demand_count") > 0))
 
 
-def _binned_totals(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    days = _demand_totals(weather, energy).withColumns(
-        {"temp_bin": temp_bin("tmax"), "day_name": day_name("obs_date")}
-    )
-    return days.where(F.col("temp_bin").isNotNull() & (F.col("pairs") > 0))
-
-
-def _mean_demand(within: Column | None = None) -> Column:
-    total, pairs = (F.col(name) if within is None else F.when(within, F.col(name)) for name in ("total", "pairs"))
-    return F.try_divide(F.sum(total), F.sum(pairs))
+def _mean_demand(within: Column | bool = True) -> Column:
+    total, count = (F.sum(F.when(F.lit(within), F.col(name))) for name in ("demand_sum", "demand_count"))
+    return F.try_divide(total, count)
 
 
 def pivot_bin_day(binned: DataFrame) -> DataFrame:
-    """Mean demand per ``temp_bin`` with one column per day of the week, from daily totals and pair counts."""
+    """Mean demand per ``temp_bin``, always with one column for each day of the week."""
     return binned.groupBy("temp_bin").agg(*[_mean_demand(F.col("day_name") == d).alias(d.lower()) for d in DAY_NAMES])
 
 
-def usage_matrix(weather: DataFrame, energy: DataFrame) -> DataFrame:
+def usage_matrix(days: DataFrame) -> DataFrame:
     """The heatmap: mean demand by temperature bin, cold to hot, and day of the week, all cities pooled."""
-    matrix = pivot_bin_day(_binned_totals(weather, energy))
+    matrix = pivot_bin_day(_binned(days))
     bin_no = F.array_position(F.lit(list(BIN_LABELS)), F.col("temp_bin")).cast("int")
     numbered = matrix.select("temp_bin", bin_no.alias("bin_no"), *matrix.columns[1:])
     return sort_categories(numbered, "temp_bin", BIN_LABELS)
@@ -126,10 +114,9 @@ def saved_filter_heatmaps(weather: DataFrame, energy: DataFrame, filters: DataFr
 
     Selections of all cities read totals per date, and the others totals per city-day.
     """
-    days = _binned_totals(weather, energy)
-    per_date = days.groupBy("obs_date", "temp_bin", "day_name").agg(
-        F.sum("total").alias("total"), F.sum("pairs").alias("pairs")
-    )
+    days = _binned(paired_days(weather, energy))
+    totals = [F.sum(name).alias(name) for name in ("demand_sum", "demand_count")]
+    per_date = days.groupBy("obs_date", "temp_bin", "day_name").agg(*totals)
     bounds = date_bounds(weather).first()
     start, end = F.greatest("start_date", F.lit(bounds.first_date)), F.least("end_date", F.lit(bounds.latest_date))
     everywhere = filters.where(F.col("cities").isNull() & (start <= end))
@@ -137,7 +124,7 @@ def saved_filter_heatmaps(weather: DataFrame, energy: DataFrame, filters: DataFr
     by_city = days.join(filters.withColumn("city", F.explode(F.array_distinct("cities"))), "city")
     selected = by_date.unionByName(by_city.where(F.col("obs_date").between(start, end)), allowMissingColumns=True)
     return selected.groupBy("filter_id", "temp_bin", "day_name").agg(
-        F.sum("pairs").alias("pair_count"), _mean_demand().alias("avg_energy")
+        F.sum("demand_count").alias("pair_count"), _mean_demand().alias("avg_energy")
     )
 
 
@@ -160,9 +147,7 @@ def mean_by_bin_weekday(ranged: DataFrame) -> DataFrame:
     )
 
 
-def demand_heatmap(weather: DataFrame, energy: DataFrame) -> DataFrame:
+def demand_heatmap(days: DataFrame) -> DataFrame:
     """Each city's mean demand by temperature range and weekday, empty cells included."""
-    ranged = _demand_totals(weather, energy).withColumns(
-        {"temp_range": temp_range("tmax"), "weekday_no": weekday_index("obs_date")}
-    )
+    ranged = days.withColumns({"temp_range": temp_range("tmax"), "weekday_no": weekday_index("obs_date")})
     return mean_by_bin_weekday(ranged)

@@ -12,27 +12,12 @@ from wattvane.workspace import pin
 COLLINEAR_BELOW = 1e-10
 
 
-def point_moments(x: str, y_count: str, y_mean: str, y_variance: str, y_min: str, y_max: str) -> list[Column]:
-    """The line moments of a set of points that share one ``x``, from a summary of their ``y`` values."""
-    return named(
-        {
-            "n": F.col(y_count),
-            "mean_x": F.col(x),
-            "mean_y": F.col(y_mean),
-            "sxx": F.lit(0.0),
-            "sxy": F.lit(0.0),
-            "syy": F.col(y_variance) * F.col(y_count),
-            "min_x": F.col(x),
-            "max_x": F.col(x),
-            "min_y": F.col(y_min),
-            "max_y": F.col(y_max),
-        }
-    )
-
-
 def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine rows of line moments per group, or all of them without ``keys``.
 
+    The moments of a set of points are ``n``, the ``mean_``, ``min_`` and ``max_`` of ``x`` and ``y``, and the
+    centred sums ``sxx``, ``sxy`` and ``syy``.
+
     Sums of squares are taken around the common mean, which keeps them accurate for large, steady values.
     With ``keys`` a group's rows pass through one task, so there must be few, such as one per day.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.functions.dates import DateWindow
+from wattvane.operators.joins import lookup
 from wattvane.operators.ordering import in_group_order, with_running_total
 from wattvane.operators.pairing import without_nan
 from wattvane.sources.requests import DAILY_PAGE_LENGTH
@@ -30,7 +31,7 @@ def filter_feed(
     wanted = records.where(window.contains("obs_date"))
     if datatypes is not None:
         wanted = wanted.where(F.col("datatype").isin(list(datatypes)))
-    return wanted.join(sites.select(key).distinct(), key, "left_semi")
+    return wanted.join(lookup(sites.select(key).distinct()), key, "left_semi")
 
 
 def city_series(rows: DataFrame, city: str, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +63,7 @@ class Selection:
             bounds = date_bounds(weather).first()
             start, end = start or bounds.first_date, end or bounds.latest_date
         if self.cities is None:
-            energy = energy.join(distinct_cities(weather), "city", "left_semi")
+            energy = energy.join(lookup(distinct_cities(weather)), "city", "left_semi")
         else:
             weather, energy = filter_cities(weather, self.cities), filter_cities(energy, self.cities)
         return filter_dates(weather, start, end), filter_dates(energy, start, end)

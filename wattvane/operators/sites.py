@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.functions.geo import is_placed
 from wattvane.functions.temperature import is_plausible
 from wattvane.operators.components import connected_components
+from wattvane.operators.joins import lookup
 from wattvane.operators.nearest import nearest_sites
 from wattvane.schemas import CITY_DAY
 from wattvane.workspace import pin
@@ -45,9 +46,12 @@ def attach_state(rows: DataFrame, sites: DataFrame) -> DataFrame:
 def check_sites(sites: DataFrame, series_map: DataFrame) -> DataFrame:
     """Per site: its fallback series, who shares its feeds, look-alike names, and whether it is usable."""
     sites = sites.withColumn("plain_name", F.lower(F.trim("city")))
+    counted = {"station_id": "station_sites", "region_code": "region_sites", "plain_name": "namesakes"}
+    counts = lookup(sites.unpivot([], list(counted), "kind", "key").groupBy("kind", "key").count())
     checked = resolve_series(sites, series_map)
-    for key, name in (("station_id", "station_sites"), ("region_code", "region_sites"), ("plain_name", "namesakes")):
-        checked = checked.join(sites.groupBy(key).agg(F.count("*").alias(name)), key, "left")
+    for key, name in counted.items():
+        sharing = counts.where(F.col("kind") == key).select(F.col("key").alias(key), F.col("count").alias(name))
+        checked = checked.join(sharing, key, "left")
     return checked.select(
         "city",
         "series_id",
@@ -77,7 +81,7 @@ def shared_feed_groups(sites: DataFrame) -> DataFrame:
         F.count_distinct("station_id").alias("station_count"),
         F.count_distinct("region_code").alias("region_count"),
     )
-    return labelled.select("city", "component").join(groups, "component").drop("component")
+    return labelled.select("city", "component").join(lookup(groups), "component").drop("component")
 
 
 def _placed(sites: DataFrame, tag: str) -> DataFrame:

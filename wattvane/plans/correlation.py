@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane.operators import correlation
+from wattvane.operators.pairing import paired_days
 from wattvane.sources.catalog import Catalog
 
 
 def demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One correlation and least-squares line of demand on the highest temperature, all cities pooled."""
     tables = Catalog(spark, data_dir)
-    return correlation.demand_correlation(tables.weather, tables.energy)
+    return correlation.demand_correlation(paired_days(tables.weather, tables.energy))
 
 
 def city_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's correlation and least-squares line of demand on the highest temperature."""
     tables = Catalog(spark, data_dir)
-    return correlation.ols_by_city(tables.weather, tables.energy)
+    return correlation.ols_by_city(paired_days(tables.weather, tables.energy))
 
 
 def correlation_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature and demand point with the value of its city's trend line."""
     tables = Catalog(spark, data_dir)
-    return correlation.correlation_points(tables.weather, tables.energy)
+    return correlation.correlation_points(tables.weather, tables.energy, city_trend_lines(spark, data_dir))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,13 @@ def merge_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest paired date and last known temperatures and demand. It needs no site list."""
     tables = Catalog(spark, data_dir)
-    return panels.latest_per_city(tables.weather, tables.energy)
+    return panels.latest_per_city(pairing.paired_days(tables.weather, tables.energy))
 
 
 def geo_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map: each city's latest joint reading with its coordinates, demand class and marker size."""
     tables = Catalog(spark, data_dir)
-    return panels.geo_overview(tables.weather, tables.energy, tables.sites)
+    return panels.geo_overview(pairing.paired_days(tables.weather, tables.energy), tables.sites)
 
 
 def time_series_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def time_series_one_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand by temperature bin and day of the week, all cities pooled."""
     tables = Catalog(spark, data_dir)
-    return panels.usage_matrix(tables.weather, tables.energy)
+    return panels.usage_matrix(pairing.paired_days(tables.weather, tables.energy))
 
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean demand by temperature range and weekday, empty cells included."""
     tables = Catalog(spark, data_dir)
-    return panels.demand_heatmap(tables.weather, tables.energy)
+    return panels.demand_heatmap(pairing.paired_days(tables.weather, tables.energy))
 
 
 def saved_filter_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wattvane.sources import payloads, requests
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.fetch import RecordedReplies, fetch_pages
 from wattvane.sources.tables import write_csv_table
-from wattvane.sources.versioned import VersionedTable
+from wattvane.sources.versioned import LARGE_ROWS, VersionedTable
 from wattvane.workspace import new_folder
 
 
@@ -86,7 +86,7 @@ def plan_requests(
 def fetch_with_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetch and land every recorded page, and report the attempts and waiting that each one took."""
     source = RecordedReplies(Catalog(spark, data_dir).feed_responses)
-    landed_pages = VersionedTable(spark, f"{out_dir or new_folder(spark, 'fetch')}/landed_pages")
+    landed_pages = VersionedTable(spark, f"{out_dir or new_folder(spark, 'fetch')}/landed_pages", LARGE_ROWS)
     outcomes = fetch_pages(source.all_pages(), source, landed_pages)
     return outcomes.select(*PAGE, "attempts", "succeeded", "backoff_s", "response_id", "payload_chars")
 

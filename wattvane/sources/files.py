@@ -1,6 +1,7 @@
 """File metadata on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,16 +18,20 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def names(self) -> Iterator[str]:
+        """The names in this folder, fetched as they are asked for. A file gives its own name."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
     def size(self) -> int:
         """Bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """Files at or below this path, markers included."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

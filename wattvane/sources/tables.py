@@ -42,13 +42,12 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path)
     if not location.exists():
         raise MissingTableError(f"Input table not found: {path}")
-    names = location.names()
-    if "_versions" in names or names == ["data"]:
-        return VersionedTable(spark, path).read()
-    data_names = [name for name in names if not name.startswith(("_", "."))]
-    if not data_names:
+    first_name = next((name for name in location.names() if not name.startswith(("_", "."))), None)
+    if first_name is None:
         raise MissingTableError(f"Input folder holds no data files: {path}")
-    suffixes = data_names[0].lower().split(".")[1:]
+    if first_name == "data":
+        return VersionedTable(spark, path).read()
+    suffixes = first_name.lower().split(".")[1:]
     if "csv" in suffixes:
         # Files of one folder must agree on their header; Spark would otherwise bind columns by position.
         return spark.read.csv(path, header=True, escape='"', enforceSchema=False)

@@ -8,8 +8,9 @@ Nothing is ever deleted: ``superseded`` lists what a retention job may remove. A
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,15 @@ class Layout:
     month_column: str | None = None
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    rows_per_file: int | None = None
+    write_options: Mapping[str, int | str] = field(default_factory=dict)
 
 
 PARQUET = Layout()
 # Quoted line breaks keep Spark from splitting a CSV file, so files are kept small.
-CSV = Layout(file_format="csv", rows_per_file=1_000_000)
+CSV = Layout(file_format="csv", write_options={"maxRecordsPerFile": 1_000_000})
 MONTHLY = Layout(month_column="obs_date")
+# A reader holds thousands of a row group's rows in memory at once, which is too many for whole pages of JSON.
+LARGE_ROWS = Layout(write_options={"parquet.block.size": 4 * 1024 * 1024})
 
 
 @dataclass(frozen=True)
@@ -122,9 +125,8 @@ class VersionedTable:
         """Write ``rows`` to a new folder that stays invisible until it is committed."""
         name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{name}"
-        options = {"format": self.layout.file_format, **_WRITE_OPTIONS[self.layout.file_format]}
-        if self.layout.rows_per_file:
-            options["maxRecordsPerFile"] = self.layout.rows_per_file
+        file_format = self.layout.file_format
+        options = {"format": file_format, **_WRITE_OPTIONS[file_format], **self.layout.write_options}
         if self.layout.month_column is None:
             rows.write.save(path, **options)
             return Contents(rows.schema, {_WHOLE: [name]})
@@ -170,7 +172,7 @@ class VersionedTable:
         return self._scan(staged)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None, delete_flag: str | None = None) -> None:
-        """Insert or update one row per key; rows whose ``delete_flag`` column is true remove their key.
+        """Insert or update rows by key; those whose ``delete_flag`` column is true remove their key.
 
         Only the changes are written, so a micro-batch costs the same however large the table has grown.
         """
@@ -203,8 +205,11 @@ class VersionedTable:
         return Location(self.spark, f"{self.root}/_versions/{version:08d}.json")
 
     def _load_latest(self) -> None:
-        names = Location(self.spark, f"{self.root}/_versions").names()
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        """Versions have no gaps, so doubling and bisecting finds the last one without listing them all."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        self.version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda v: not self._manifest(v).exists())
         if self.exists():
             manifest = json.loads(self._manifest(self.version).read_text())
             self.layout = Layout(**manifest["layout"])

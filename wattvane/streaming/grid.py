@@ -8,7 +8,6 @@ from wattvane.operators.landed import (
     DEMAND_TYPE,
     REVISION_ORDER,
     figure_records,
-    latest_figures,
     temperature_readings,
     typed_grid_records,
 )
@@ -43,7 +42,7 @@ def keep_latest_figures(
     layout = Layout(month_column="obs_date", keys=FIGURE, precedence=REVISION_ORDER)
     table = VersionedTable(spark, f"{out_dir}/figures", layout)
     writers = {
-        "figures": upserts(records, table, latest_figures),
+        "figures": upserts(records, table),
         "quarantine": appends(unusable.select(*grid_records.columns), f"{out_dir}/quarantine"),
     }
     run_streams(spark, writers, out_dir, settings)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wattvane import schemas
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.files import Location
-from wattvane.sources.versioned import Layout, VersionedTable
+from wattvane.sources.versioned import LARGE_ROWS, Layout, VersionedTable
 from wattvane.streaming.runner import StreamSettings
 from wattvane.workspace import run_together
 
@@ -32,13 +32,16 @@ def replay(
     A table of many files is streamed where it lies. One with too few is cut into smaller files under
     ``copy_dir``, once, because a resumed stream knows by their names which files it has already read.
     """
-    stored = spark.read.schema(schema).parquet(path)
-    if len(stored.inputFiles()) < batches:
+    if Location(spark, path).file_count() <= batches:
+        stored = spark.read.schema(schema).parquet(path)
         rows_per_file = math.ceil(stored.count() / (batches * _partitions_for(spark, path)))
-        copy = VersionedTable(spark, copy_dir, Layout(rows_per_file=rows_per_file))
-        stored = copy.read() if copy.exists() else copy.replace(stored)
+        layout = Layout(write_options={**LARGE_ROWS.write_options, "maxRecordsPerFile": rows_per_file})
+        copy = VersionedTable(spark, copy_dir, layout)
+        if not copy.exists():
+            copy.replace(stored)
         (path,) = copy.locations()
-    return read_arrivals(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))
+    files_besides_marker = Location(spark, path).file_count() - 1
+    return read_arrivals(spark, path, schema, max(1, math.ceil(files_besides_marker / batches)))
 
 
 def replay_tables(tables: Catalog, out_dir: str, *names: str) -> tuple[list[DataFrame], StreamSettings]:
