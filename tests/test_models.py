@@ -188,11 +188,14 @@ def test_incomplete_or_spiky_days_have_no_shape_and_equal_shapes_share_a_cluster
 
 
 def test_the_week_ahead_beats_last_week_and_its_bands_hold(tables):
-    origin, keys = date(2024, 10, 3), ["region_code", "hour_start"]
+    origin, keys = date(2024, 10, 2), ["region_code", "hour_start"]
     loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
     temperatures = week_ahead.region_temperatures(tables.station_readings, tables.sites)
-    forecast, actual = frame(week_ahead.forecast_week(loads, temperatures, origin), keys), frame(loads, keys)
-    assert set(forecast.groupby("region_code").size()) == {168} and forecast["hour_start"].min().date() == origin
+    week = week_ahead.forecast_week(loads, temperatures, origin)
+    forecast, actual = frame(week.forecast, keys), frame(loads, keys)
+    assert set(forecast.groupby("region_code").size()) == {168}
+    assert forecast["hour_start"].min() == pd.Timestamp("2024-10-03")
+    assert tuples(week.backtest, "lead_days") == [(lead,) for lead in range(1, 8)]
     assert ((0 < forecast["lower"]) & forecast["predicted"].between(forecast["lower"], forecast["upper"])).all()
     last_week = actual.assign(hour_start=actual["hour_start"] + timedelta(7)).rename(columns={"load": "naive"})
     scored = forecast.merge(actual, on=keys).merge(last_week, on=keys)
@@ -200,4 +203,4 @@ def test_the_week_ahead_beats_last_week_and_its_bands_hold(tables):
     assert 0.8 < scored["load"].between(scored["lower"], scored["upper"]).mean() < 0.98
 
     past = loads.where(F.to_date("hour_start") < origin), temperatures.where(F.col("obs_date") < origin)
-    pd.testing.assert_frame_equal(frame(week_ahead.forecast_week(*past, origin), keys), forecast)
+    pd.testing.assert_frame_equal(frame(week_ahead.forecast_week(*past, origin).forecast, keys), forecast)

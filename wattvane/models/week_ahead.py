@@ -6,9 +6,10 @@ to their recent mean. The same forecast is made from earlier origins too, in the
 made there set the width of the bands.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.columns import clamp
@@ -17,6 +18,7 @@ from wattvane.functions.temperature import DEGREE_DAY_BASE, plausible
 from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, with_baseline
 from wattvane.operators.daily import with_degree_days
 from wattvane.operators.hourly import hourly_loads, in_megawatt_hours
+from wattvane.operators.joins import lookup
 from wattvane.operators.landed import temperature_readings
 from wattvane.operators.weather import in_fahrenheit, pivot_observations
 from wattvane.workspace import pin
@@ -29,6 +31,8 @@ MIN_HOURS_PER_DAY = 20
 BACKTEST_WEEKS = 2
 # The share of a departure from the recent mean that is left after one day.
 DAILY_PERSISTENCE = 0.7
+# Log errors are capped at this when they are averaged, since larger ones are meter faults.
+_MAX_TYPICAL_ERROR = 0.5
 
 _KEYS = ["region_code", "origin"]
 
@@ -50,37 +54,68 @@ def region_temperatures(station_readings: DataFrame, sites: DataFrame) -> DataFr
     )
 
 
-def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, coverage: float = 0.9) -> DataFrame:
-    """168 hours per region from midnight of ``origin``, using only data dated before it.
+@dataclass(frozen=True)
+class WeekAhead:
+    """The ``forecast``, and the ``backtest`` scores of the same method in the weeks before, by lead day."""
 
-    The band from ``lower`` to ``upper`` should hold the share ``coverage`` of actual loads. It is null if the
-    history is too short for any backtest. Regions with under a week of nearly complete days are left out.
+    forecast: DataFrame
+    backtest: DataFrame
+
+
+def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, coverage: float = 0.9) -> WeekAhead:
+    """Forecast the 168 hours of the seven days after ``origin``, from the complete days before it.
+
+    The band from ``lower`` to ``upper`` should hold the share ``coverage`` of actual loads. It is null if no
+    region has history enough for a backtest. Regions with under a week of nearly complete days are left out.
     """
-    origins = [origin - timedelta(weeks=weeks) for weeks in range(BACKTEST_WEEKS + 1)]
+    origins = [origin - timedelta(weeks * (HORIZON_DAYS + 1)) for weeks in range(BACKTEST_WEEKS + 1)]
     loads = loads.withColumn("obs_date", day_of("hour_start"))
     loads = pin(loads.where(F.col("obs_date").between(origins[-1] - timedelta(HISTORY_DAYS), origin - timedelta(1))))
     forecasts = pin(_point_forecasts(_seen_from(loads, origins), _seen_from(temperatures, origins)))
+    tested = pin(_beside_actuals(forecasts.where(F.col("origin") < origin), loads))
 
-    # Rounding bounds the distinct errors, and with them the memory that the exact percentile needs.
-    error = F.round(F.abs(F.log(F.col("load") / F.col("predicted"))), 3)
-    widths = (
-        forecasts.join(loads.select("region_code", "hour_start", "load"), ["region_code", "hour_start"])
-        .groupBy("lead_days")
-        .agg(F.exp(F.percentile(error, coverage)).alias("factor"))
-    )
-    return (
+    factor = F.exp(F.col("width") * F.coalesce("unsteadiness", F.lit(1.0)))
+    unsteadiness, widths = _band_parts(tested, coverage)
+    forecast = (
         forecasts.where(F.col("origin") == origin)
+        .join(unsteadiness, "region_code", "left")
         .join(F.broadcast(widths), "lead_days", "left")
-        .select(
-            "region_code",
-            "hour_start",
-            "lead_days",
-            "expected_temp",
-            "predicted",
-            (F.col("predicted") / F.col("factor")).alias("lower"),
-            (F.col("predicted") * F.col("factor")).alias("upper"),
-        )
+        .withColumns({"lower": F.col("predicted") / factor, "upper": F.col("predicted") * factor})
+        .select("region_code", "hour_start", "lead_days", "expected_temp", "predicted", "lower", "upper")
     )
+    scores = [
+        F.count("*").alias("hour_count"),
+        *[_rounded_percentile(F.col(name), 0.5).alias(f"median_{name}") for name in ("error", "naive_error")],
+    ]
+    return WeekAhead(forecast, tested.groupBy("lead_days").agg(*scores))
+
+
+def _beside_actuals(forecasts: DataFrame, loads: DataFrame) -> DataFrame:
+    """The absolute log ``error`` of each past forecast, and that of repeating the same hour a week earlier."""
+    hour = ["region_code", "hour_start"]
+    week_later = F.col("hour_start") + F.lit(timedelta(weeks=1))
+    repeated = loads.select("region_code", week_later.alias("hour_start"), F.col("load").alias("naive"))
+    error, naive_error = (F.abs(F.log(F.col("load") / F.col(name))) for name in ("predicted", "naive"))
+    joined = forecasts.join(loads, hour).join(repeated, hour, "left")
+    return joined.select("region_code", "lead_days", error.alias("error"), naive_error.alias("naive_error"))
+
+
+def _band_parts(tested: DataFrame, coverage: float) -> tuple[DataFrame, DataFrame]:
+    """Each region's ``unsteadiness`` relative to all regions, and the log ``width`` for each of the lead days.
+
+    Two weeks say little about one region, so its own typical error counts half and the common one half.
+    """
+    typical = F.avg(F.least("error", F.lit(_MAX_TYPICAL_ERROR))).alias("typical")
+    relative = F.coalesce(F.try_divide("typical", tested.agg(typical).scalar()), F.lit(1.0))
+    per_region = tested.groupBy("region_code").agg(typical)
+    unsteadiness = lookup(per_region.select("region_code", ((relative + 1) / 2).alias("unsteadiness")))
+    width = _rounded_percentile(F.col("error") / F.col("unsteadiness"), coverage)
+    return unsteadiness, tested.join(unsteadiness, "region_code").groupBy("lead_days").agg(width.alias("width"))
+
+
+def _rounded_percentile(error: Column, level: float) -> Column:
+    """Rounding bounds the distinct errors, and with them the memory that an exact percentile needs."""
+    return F.percentile(F.rint(error * 1000) / 1000, level)
 
 
 def _seen_from(rows: DataFrame, origins: list[date]) -> DataFrame:
@@ -108,7 +143,7 @@ def _point_forecasts(loads: DataFrame, temperatures: DataFrame) -> DataFrame:
         .select(
             *_KEYS,
             hour_at(F.unix_date("obs_date") * 24 + F.col("hour_no")).alias("hour_start"),
-            (F.datediff("obs_date", "origin") + 1).alias("lead_days"),
+            F.datediff("obs_date", "origin").alias("lead_days"),
             "expected_temp",
             F.exp(F.col("log_level") + F.col("offset")).alias("predicted"),
         )
@@ -123,8 +158,8 @@ def _profiles(hours: DataFrame) -> DataFrame:
 
 
 def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """``log_level`` and ``expected_temp`` for the seven days from each origin."""
-    ahead = F.explode(F.sequence("origin", F.date_add("origin", HORIZON_DAYS - 1)))
+    """``log_level`` and ``expected_temp`` for the seven days after each origin."""
+    ahead = F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", HORIZON_DAYS)))
     known_well = levels.groupBy(*_KEYS).count().where(F.col("count") >= MIN_HISTORY_DAYS)
     future = known_well.select(*_KEYS, ahead.alias("obs_date"))
     calendar = levels.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
@@ -132,7 +167,7 @@ def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
     calendar = _with_expectation(calendar, "mean_temp", "expected_temp").withColumn("mean_temp", filled)
     days = pin(with_degree_days(calendar))
     modelled = with_baseline(days, fit_baseline(days, _KEYS), _KEYS)
-    carried = _with_expectation(modelled, "residual", "expected_residual").where(F.col("obs_date") >= F.col("origin"))
+    carried = _with_expectation(modelled, "residual", "expected_residual").where(F.col("obs_date") > F.col("origin"))
     return carried.withColumn("log_level", F.col("baseline") + clamp(F.col("expected_residual"), FAULT_LOG_RATIO))
 
 

@@ -17,6 +17,9 @@ from wattvane.operators.joins import lookup
 from wattvane.workspace import pin
 
 _AXES = ("x", "y", "z")
+# A cell is its level and its index along each axis.
+_CELL = ["level", *[f"cell_{axis}" for axis in _AXES]]
+_QUERY = ["name", "tag", "lat", "lon", *_AXES, "reach"]
 # A cell at level L has sides of 2 / 2**L Earth radii: about 20 cm at the finest level.
 FINEST_LEVEL = 26
 LEVELS_PER_SPLIT = 2
@@ -32,34 +35,23 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
     it has the query's tag; only queries may have a null tag. The result has ``name``, ``place`` from 1,
     ``neighbour``, ``neighbour_tag`` and ``distance_km``.
     """
-    targets = pin(_thin_shared_positions(targets, count).withColumns(unit_vector()))
-    cells = lookup(
-        _in_cells(targets)
-        .groupBy("cell")
-        .agg(
-            F.count("*").alias("targets"),
-            F.count_distinct("tag").alias("tags"),
-            F.min("tag").alias("first_tag"),
-            F.max("tag").alias("last_tag"),
-            *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
-            *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
-        )
-    )
-    visits = _cells_to_search(_first_visits(queries.withColumns(unit_vector()), cells, count, within_km), cells, count)
-    visited_levels = visits.agg(F.collect_set("cell.level")).first()[0]
-    candidates = _in_cells(targets, visited_levels).select(
-        "cell",
+    targets = _thin_shared_positions(targets, count).withColumns(unit_vector())
+    cells = lookup(_describe_cells(targets))
+    first_visits = _first_visits(queries.withColumns(unit_vector()), cells, count, within_km)
+    visits, levels = _cells_to_search(first_visits.join(cells, _CELL), cells, count)
+    candidates = _in_cells(targets, levels).select(
+        *_CELL,
         F.col("name").alias("neighbour"),
         *[F.col(name).alias(f"neighbour_{name}") for name in ("tag", "lat", "lon")],
     )
     pairs = (
-        visits.join(candidates, "cell")
+        visits.join(candidates, _CELL)
         .where(~F.col("tag").eqNullSafe(F.col("neighbour_tag")))
         .withColumn("distance_km", great_circle_km("lat", "lon", "neighbour_lat", "neighbour_lon"))
     )
-    if within_km is not None:
-        pairs = pairs.where(F.col("distance_km") <= within_km)
     nearest = _first_rows(pairs, ["name"], ["distance_km", "neighbour"], count)
+    if within_km is not None:
+        nearest = nearest.where(F.col("distance_km") <= within_km)
     return nearest.select("name", "place", "neighbour", "neighbour_tag", "distance_km")
 
 
@@ -75,34 +67,42 @@ def _thin_shared_positions(targets: DataFrame, count: int) -> DataFrame:
     return _first_rows(per_tag, ["lat", "lon"], ["name"], 2 * count).drop("place")
 
 
-def _index(coordinate: Column, level: Column) -> Column:
-    return F.floor(coordinate * F.pow(2.0, level - 1))
+def _index(coordinate: Column) -> Column:
+    return F.floor(coordinate * F.pow(2.0, F.col("level") - 1))
 
 
-def _cell(level: Column, indexes: list[Column]) -> Column:
-    return F.struct(level.cast("int").alias("level"), *[i.alias(a) for a, i in zip(_AXES, indexes, strict=True)])
+def _in_cells(points: DataFrame, levels: Sequence[int] = range(FINEST_LEVEL + 1)) -> DataFrame:
+    """Each point once per level, with the cell that it lies in."""
+    repeated = points.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
+    return repeated.withColumns({f"cell_{axis}": _index(F.col(axis)) for axis in _AXES})
 
 
-def _in_cells(points: DataFrame, levels: Sequence[int] = range(FINEST_LEVEL + 1)) -> DataFrame:
-    """Each point once per level, with the ``cell`` that it lies in."""
-    level = F.col("_level")
-    repeated = points.withColumn("_level", F.explode(F.lit(list(levels)).cast("array<int>")))
-    return repeated.withColumn("cell", _cell(level, [_index(F.col(a), level) for a in _AXES])).drop("_level")
+def _describe_cells(targets: DataFrame) -> DataFrame:
+    """Per occupied cell: how many targets it has, their tags in brief, and the box around them."""
+    summary = [
+        F.count("*").alias("targets"),
+        F.count_distinct("tag").alias("tags"),
+        F.min("tag").alias("first_tag"),
+        F.max("tag").alias("last_tag"),
+        *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
+    ]
+    return _in_cells(targets).groupBy(*_CELL).agg(*summary)
 
 
 def _length(sides: list[Column]) -> Column:
     return F.sqrt(sum((side * side for side in sides), F.lit(0.0)))
 
 
-def _least_distance() -> Column:
-    """Straight-line distance from the query to the box around a cell's targets."""
-    return _length(
-        [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in _AXES]
-    )
+def _is_worth_visiting() -> Column:
+    """Whether the cell has any eligible target, and the box around its targets is within the query's reach."""
+    gaps = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in _AXES]
+    only_own_tag = (F.col("tags") == 1) & F.col("tag").eqNullSafe(F.col("first_tag"))
+    return ~only_own_tag & (_length(gaps) <= F.col("reach"))
 
 
 def _sure_reach(count: int) -> Column:
-    """A distance within which this cell surely offers the query ``count`` eligible targets, else null."""
+    """A straight-line distance within which the cell surely has ``count`` eligible targets, else null."""
     may_hold_own_tag = F.col("tag").between(F.col("first_tag"), F.col("last_tag"))
     eligible = F.col("tags") - F.when(may_hold_own_tag, 1).otherwise(0)
     farthest = _length([F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES])
@@ -110,45 +110,39 @@ def _sure_reach(count: int) -> Column:
 
 
 def _first_visits(queries: DataFrame, cells: DataFrame, count: int, within_km: float | None) -> DataFrame:
-    """Give each query a ``reach`` and send it to the at most eight cells that cover it."""
+    """Give each query a ``reach`` and send it to the few cells, at least twice as wide, that cover it."""
     angle = math.pi if within_km is None else min(within_km / EARTH_RADIUS_KM, math.pi)
-    longest = F.lit(2 * math.sin(angle / 2) + _ROUNDING_MARGIN)
-    bounded = (
+    longest, reach = F.lit(2 * math.sin(angle / 2) + _ROUNDING_MARGIN), F.col("reach")
+    visits = (
         _in_cells(queries)
-        .join(cells, "cell", "left")
+        .join(cells, _CELL, "left")
         .groupBy(*queries.columns)
         .agg(F.least(F.min(_sure_reach(count)), longest).alias("reach"))
+        .withColumn("level", F.greatest(F.lit(0), F.least(F.floor(-F.log2(reach)).cast("int"), F.lit(FINEST_LEVEL))))
     )
-    level = F.greatest(F.lit(0), F.least(F.floor(-F.log2("reach")), F.lit(FINEST_LEVEL)))
-    return _visit(bounded, level)
+    for axis in _AXES:
+        touched = F.sequence(_index(F.col(axis) - reach), _index(F.col(axis) + reach))
+        visits = visits.withColumn(f"cell_{axis}", F.explode(touched))
+    return visits
 
 
-def _visit(queries: DataFrame, level: Column, inside: Column | None = None) -> DataFrame:
-    """One row per cell of ``level`` that a query's reach touches, optionally only ``inside`` a larger cell."""
-    visits = queries.withColumn("_level", level)
-    level, reach = F.col("_level"), F.col("reach")
-    for axis in _AXES:
-        first, last = _index(F.col(axis) - reach, level), _index(F.col(axis) + reach, level)
-        if inside is not None:
-            parts = F.pow(2.0, level - inside["level"]).cast("long")
-            first, last = F.greatest(first, inside[axis] * parts), F.least(last, (inside[axis] + 1) * parts - 1)
-        visits = visits.withColumn(f"_{axis}", F.explode(F.when(first <= last, F.sequence(first, last))))
-    indexes = [f"_{axis}" for axis in _AXES]
-    return visits.withColumn("cell", _cell(level, [F.col(name) for name in indexes])).drop("_level", *indexes)
-
-
-def _cells_to_search(visits: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Drop visits to cells out of reach, and split crowded cells until every one can be searched directly."""
-    columns, cell = visits.columns, F.col("cell")
+def _cells_to_search(visits: DataFrame, cells: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
+    """Drop needless visits and split crowded cells until all can be searched directly; list their levels too."""
+    is_worthwhile = _is_worth_visiting()
     tightest = F.least("reach", F.min(_sure_reach(count)).over(Window.partitionBy("name")))
-    in_reach = visits.join(cells, "cell").withColumn("reach", tightest).where(_least_distance() <= F.col("reach"))
-    visits = pin(in_reach.select(*columns, "targets"))
-    splittable = visits.where((F.col("targets") > DIRECT_SEARCH_LIMIT) & (cell["level"] < FINEST_LEVEL))
-    crowded = splittable.groupBy("cell").count().where(F.col("count") > DIRECT_SEARCH_LIMIT)
-    visits = visits.select(*columns)
-    if crowded.isEmpty():
-        return visits
-    crowded = lookup(crowded)
-    finer = F.least(cell["level"] + LEVELS_PER_SPLIT, F.lit(FINEST_LEVEL))
-    deeper = _visit(visits.join(crowded, "cell", "left_semi"), finer, inside=cell)
-    return visits.join(crowded, "cell", "left_anti").unionByName(_cells_to_search(deeper, cells, count))
+    tightened = visits.where(is_worthwhile).withColumn("reach", tightest).where(is_worthwhile)
+    visits = pin(tightened.select(*_QUERY, *_CELL, "targets"))
+
+    level = F.col("level")
+    is_crowded = (F.least("targets", "count") > DIRECT_SEARCH_LIMIT) & (level + LEVELS_PER_SPLIT <= FINEST_LEVEL)
+    visited = visits.groupBy(*_CELL, "targets").count()
+    has_crowds = dict(visited.groupBy("level").agg(F.max(is_crowded)).collect())
+    if not any(has_crowds.values()):
+        return visits, list(has_crowds)
+
+    crowded = lookup(visited.where(is_crowded))
+    around = [level - LEVELS_PER_SPLIT, *[F.shiftright(index, LEVELS_PER_SPLIT) for index in _CELL[1:]]]
+    descending = visits.join(crowded, _CELL, "left_semi").select(*_QUERY, F.array(*_CELL).alias("parent"))
+    sub_visits = descending.join(cells.withColumn("parent", F.array(*around)), "parent")
+    deeper, deeper_levels = _cells_to_search(sub_visits, cells, count)
+    return visits.join(crowded, _CELL, "left_anti").unionByName(deeper), sorted({*has_crowds, *deeper_levels})

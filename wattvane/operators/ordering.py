@@ -92,14 +92,22 @@ class Groups:
         )
 
 
+@dataclass(frozen=True)
 class OversizedGroups(Groups):
     """The same operations, with each group spread over many tasks."""
 
+    # Whether there are known to be at most MAX_LISTED_GROUPS, so that a row per group can be broadcast.
+    are_few: bool = False
+
+    def _attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        per_group = lookup(per_group)
+        return join_nulls_equal(rows, F.broadcast(per_group) if self.are_few else per_group, self.keys, "left")
+
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return pin(rows)
 
     def with_count(self, rows: DataFrame, name: str) -> DataFrame:
-        return join_nulls_equal(rows, lookup(rows.groupBy(*self.keys).agg(F.count("*").alias(name))), self.keys)
+        return self._attach(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)))
 
     def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         return with_running_total(rows, self.keys, order, F.lit(1), name)
@@ -124,16 +132,12 @@ class OversizedGroups(Groups):
         return join_nulls_equal(rows, lookup(ranks), [*self.keys, value])
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = self.quantiles(histogram(rows, self.keys, value), value, {name: 0.5})
-        return join_nulls_equal(rows, lookup(medians), self.keys, "left")
+        return self._attach(rows, self.quantiles(histogram(rows, self.keys, value), value, {name: 0.5}))
 
     def quantiles(self, counts: DataFrame, value: str, levels: Mapping[str, float]) -> DataFrame:
         placed = with_running_total(counts, self.keys, [value], F.col("count"), "_last")
         sizes = placed.groupBy(*self.keys).agg(F.sum("count").alias("_size"))
-        if self.keys:
-            placed = join_nulls_equal(placed, lookup(sizes), self.keys)
-        else:
-            placed = placed.withColumn("_size", sizes.scalar())
+        placed = self._attach(placed, sizes) if self.keys else placed.withColumn("_size", sizes.scalar())
 
         def quantile(level: float) -> Column:
             position = (F.col("_size") - 1) * level
@@ -163,8 +167,8 @@ def in_group_order(
     if not keys or oversized.num_rows > MAX_LISTED_GROUPS:
         return work(rows, OversizedGroups(keys))
     listed = F.broadcast(spark.createDataFrame(oversized).select(*keys))
-    ordinary = work(join_nulls_equal(rows, listed, keys, "left_anti"), Groups(keys))
-    return ordinary.unionByName(work(join_nulls_equal(rows, listed, keys, "left_semi"), OversizedGroups(keys)))
+    ordinary, large = (join_nulls_equal(rows, listed, keys, how) for how in ("left_anti", "left_semi"))
+    return work(ordinary, Groups(keys)).unionByName(work(large, OversizedGroups(keys, are_few=True)))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

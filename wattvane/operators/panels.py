@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.functions.columns import clip_lower
 from wattvane.functions.dates import DAY_NAMES, day_name, weekday_index
 from wattvane.functions.temperature import BIN_LABELS, RANGE_LABELS, temp_bin, temp_range
+from wattvane.operators.joins import shuffled
 from wattvane.operators.ordering import exact_quantiles, sort_categories
 from wattvane.operators.pairing import last_known, merge_outer, paired_days, without_nan
 from wattvane.operators.selection import Selection, city_series, date_bounds, distinct_cities, with_default_dates
@@ -16,6 +17,8 @@ from wattvane.workspace import pin
 SMALLEST_MARKER = 10
 MARKER_RANGE = 50
 MARKER_EPSILON = 1e-6
+# Saved selections are broadcast up to this number, so that a large city's rows need not move to meet them.
+MAX_BROADCAST_VIEWS = 100_000
 
 
 def latest_per_city(days: DataFrame) -> DataFrame:
@@ -78,10 +81,12 @@ def focus_city_series(weather: DataFrame, energy: DataFrame, filters: DataFrame)
     """The ``raw_series`` of each saved selection's focus city, provided that the selection includes it."""
     included = F.col("cities").isNull() | F.array_contains("cities", F.col("focus_city"))
     focused = with_default_dates(filters, weather).where(included).withColumnRenamed("focus_city", "city")
-    known = distinct_cities(weather.join(focused, "city", "left_semi")).withColumn("has_weather", F.lit(True))
-    # Pinned, the few views are known to be small, so a city's rows are not shuffled to meet them.
-    views = pin(focused.join(known, "city", "left").where(F.col("cities").isNotNull() | F.col("has_weather")))
-    series = raw_series(weather.join(views, "city", "left_semi"), energy.join(views, "city", "left_semi"))
+    mark = F.broadcast if filters.count() <= MAX_BROADCAST_VIEWS else shuffled
+    focused = focused.select("filter_id", "city", "start_date", "end_date", F.isnotnull("cities").alias("is_listed"))
+    weather = weather.join(mark(focused), "city", "left_semi")
+    known = distinct_cities(weather).withColumn("has_weather", F.lit(True))
+    views = mark(focused.join(known, "city", "left").where(F.col("is_listed") | F.col("has_weather")))
+    series = raw_series(weather, energy.join(mark(focused), "city", "left_semi"))
     in_range = F.col("obs_date").between(F.col("start_date"), F.col("end_date"))
     return series.join(views, "city").where(in_range).select("filter_id", *series.columns)
 

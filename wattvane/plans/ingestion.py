@@ -148,9 +148,9 @@ def filter_landed_readings(
 ) -> DataFrame:
     """The landed temperature readings of configured stations within the window, each once."""
     tables = Catalog(spark, data_dir)
-    readings, window = landed.dated_readings(tables.station_readings), trailing_window(as_of, days)
-    kept = selection.filter_feed(readings, tables.sites, "station_id", window, landed.TEMPERATURE_TYPES)
-    return kept.select("reading_id", "station_id", "obs_date", "datatype", "reading").distinct()
+    columns, window = ["reading_id", "station_id", "obs_date", "datatype", "reading"], trailing_window(as_of, days)
+    readings = landed.dated_readings(tables.station_readings).select(*columns).distinct()
+    return selection.filter_feed(readings, tables.sites, "station_id", window, landed.TEMPERATURE_TYPES).select(columns)
 
 
 def pivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:

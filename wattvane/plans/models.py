@@ -9,7 +9,7 @@ from wattvane.models import degree_days, imputation, panel_effect, slopes, smoot
 from wattvane.operators.daily import daily_demand, demand_days, usable_days, with_degree_days
 from wattvane.plans.defaults import CLASSIFIER_TRAINED_UNTIL, FEEDS_CAPTURED, FORECAST_TRAINED_UNTIL
 from wattvane.sources.catalog import Catalog
-from wattvane.sources.tables import write_table
+from wattvane.sources.tables import write_table, write_tables
 from wattvane.workspace import new_folder
 
 # Days of the month whose demand is withheld from imputation, so that its error can be measured.
@@ -91,8 +91,12 @@ def load_shape_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
     return training.find_load_shapes(Catalog(spark, data_dir).hourly_points, out_dir or new_folder(spark, "model"))
 
 
-def week_ahead_hourly_forecast(spark: SparkSession, data_dir: str, as_of: date = FEEDS_CAPTURED) -> DataFrame:
-    """Each region's hourly load for the seven days from ``as_of``, with a 90% band."""
-    tables = Catalog(spark, data_dir)
+def week_ahead_hourly_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = FEEDS_CAPTURED
+) -> DataFrame:
+    """Write each region's hourly load for the seven days after the run, with a 90% band and a backtest."""
+    tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "model")
     loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
-    return week_ahead.forecast_week(loads, week_ahead.region_temperatures(tables.station_readings, tables.sites), as_of)
+    temperatures = week_ahead.region_temperatures(tables.station_readings, tables.sites)
+    week = week_ahead.forecast_week(loads, temperatures, as_of)
+    return write_tables({"forecast": week.forecast, "backtest": week.backtest}, out_dir)["forecast"]
