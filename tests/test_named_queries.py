@@ -49,6 +49,8 @@ STATEMENTS = {
     "dataset_freshness": quality_sql.DATASET_FRESHNESS,
     "freshness_by_entity": quality_sql.FRESHNESS_BY_ENTITY,
     "city_quality_profile": quality_sql.CITY_QUALITY_PROFILE,
+    "daily_quality_trend": quality_sql.QUALITY_BY_DATE,
+    "energy_balance_check": quality_sql.BALANCE_VIOLATIONS,
     "demand_anomalies": quality_sql.DEMAND_ANOMALIES,
     "interpolate_weather_gaps": quality_sql.INTERPOLATED_WEATHER,
     "dashboard_refresh": dashboard_sql.PANEL_ROW_COUNTS,
@@ -105,6 +107,7 @@ STATEMENTS = {
     "degree_day_model": models_sql.DEGREE_DAY_COEFFICIENTS,
     "balance_point_fit": models_sql.BALANCE_POINTS,
     "weather_normalized_demand": models_sql.NORMALIZED_DEMAND,
+    "warming_scenario_demand": models_sql.WARMING_SCENARIOS,
     "demand_level_shifts": models_sql.LEVEL_SHIFTS,
     "smoothed_demand": models_sql.SMOOTHED_DEMAND,
 }

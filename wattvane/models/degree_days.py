@@ -3,6 +3,8 @@
 All functions take ``usable_days``, which has one row per city-day, so a city's rows fit one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def weather_normalized_demand(days: DataFrame) -> DataFrame:
     ).withColumn("normalized_demand", F.col("mean_demand") - F.col("heating_part") - F.col("cooling_part"))
 
 
+def warming_scenarios(days: DataFrame, degrees: Sequence[int] = (2, 4, 6)) -> DataFrame:
+    """How each fitted city's mean and peak daily demand would change were all its days ``degrees`` °F warmer."""
+    warmer = F.col("mean_temp") + F.col("warming")
+    heating = (heating_degrees(warmer) - F.col("hdd")) * F.col("heating_slope")
+    cooling = (cooling_degrees(warmer) - F.col("cdd")) * F.col("cooling_slope")
+    fitted = fitted_value(_TERMS)
+    scenarios = _fitted_days(days).withColumn("warming", F.explode(F.lit(list(degrees))))
+    return scenarios.groupBy("city", "warming").agg(
+        F.avg(heating).alias("heating_change"),
+        F.avg(cooling).alias("cooling_change"),
+        (F.avg(heating + cooling) / F.avg("demand")).alias("change_share"),
+        (F.max(fitted + heating + cooling) - F.max(fitted)).alias("peak_change"),
+    )
+
+
 def level_shifts(days: DataFrame, min_side: int = 30) -> DataFrame:
     """The date that best splits each city's residuals into two levels, and the step between them.
 

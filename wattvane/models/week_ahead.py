@@ -2,7 +2,7 @@
 
 An hour's load is a daily level times a profile by hour and kind of day. The level comes from the region's
 weather baseline. No weather forecast is at hand, so temperatures are taken to drift from their last value back
-to their recent mean. The same forecast is made from earlier origins too, in the same plan, and the errors it
+to the season's trend. The same forecast is made from earlier origins too, in the same plan, and the errors it
 made there set the width of the bands.
 """
 
@@ -25,12 +25,13 @@ from wattvane.workspace import pin
 
 HORIZON_DAYS = 7
 HISTORY_DAYS = 56
-RECENT_DAYS = 14
+RECENT_DAYS = 21
+MIN_TREND_DAYS = 42
 MIN_HISTORY_DAYS = 7
 MIN_HOURS_PER_DAY = 20
 BACKTEST_WEEKS = 2
 # The share of a departure from the recent mean that is left after one day.
-DAILY_PERSISTENCE = 0.7
+DAILY_PERSISTENCE = 0.6
 # Log errors are capped at this when they are averaged, since larger ones are meter faults.
 _MAX_TYPICAL_ERROR = 0.5
 
@@ -164,21 +165,29 @@ def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
     future = known_well.select(*_KEYS, ahead.alias("obs_date"))
     calendar = levels.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
     filled = F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE))
-    calendar = _with_expectation(calendar, "mean_temp", "expected_temp").withColumn("mean_temp", filled)
-    days = pin(with_degree_days(calendar))
+    calendar = _with_expectation(calendar, "mean_temp", "expected_temp", follow_trend=True)
+    days = pin(with_degree_days(calendar.withColumn("mean_temp", filled)))
     modelled = with_baseline(days, fit_baseline(days, _KEYS), _KEYS)
     carried = _with_expectation(modelled, "residual", "expected_residual").where(F.col("obs_date") > F.col("origin"))
     return carried.withColumn("log_level", F.col("baseline") + clamp(F.col("expected_residual"), FAULT_LOG_RATIO))
 
 
-def _with_expectation(days: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the recent mean of ``value``, plus its last departure from that mean, fading with distance."""
-    region = Window.partitionBy(*_KEYS)
-    distance = F.abs(F.datediff("obs_date", "last_known"))
-    recent = F.avg(F.when(distance < RECENT_DAYS, F.col(value))).over(region)
-    last = F.max(F.when(distance == 0, F.col(value))).over(region)
+def _with_expectation(days: DataFrame, value: str, name: str, follow_trend: bool = False) -> DataFrame:
+    """Add the recent mean of ``value``, plus its last departure from that mean, fading with distance.
+
+    With ``follow_trend`` the mean moves along the slope of the whole history, if that is long enough to show one.
+    """
+    region, known = Window.partitionBy(*_KEYS), F.col(value)
+    offset = F.datediff("obs_date", "last_known")
+    is_recent = known.isNotNull() & (offset > -RECENT_DAYS)
+    slope = F.lit(0.0)
+    if follow_trend:
+        has_trend = F.count(known).over(region) >= MIN_TREND_DAYS
+        slope = F.when(has_trend, F.regr_slope(known, offset).over(region)).otherwise(slope)
+    usual = F.avg(F.when(is_recent, known)).over(region) - slope * F.avg(F.when(is_recent, offset)).over(region)
+    departure = F.max(F.when(offset == 0, known)).over(region) - usual
     return (
-        days.withColumn("last_known", F.max(F.when(F.col(value).isNotNull(), F.col("obs_date"))).over(region))
-        .withColumn(name, recent + (last - recent) * F.pow(DAILY_PERSISTENCE, distance))
+        days.withColumn("last_known", F.max(F.when(known.isNotNull(), F.col("obs_date"))).over(region))
+        .withColumn(name, usual + slope * offset + departure * F.pow(DAILY_PERSISTENCE, F.abs(offset)))
         .drop("last_known")
     )

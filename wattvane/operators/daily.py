@@ -4,31 +4,24 @@ The energy table mixes measures, zones and subregions. A city's *daily demand* i
 values of type ``D`` on that date, which leaves out forecasts, flipped signs and zeros.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.dates import is_weekend, month_start
 from wattvane.functions.temperature import cooling_degrees, heating_degrees, is_plausible, plausible, temp_range
 from wattvane.operators.correlation import correlation_of
-from wattvane.operators.energy import FALLBACK
-from wattvane.operators.landed import DEMAND_TYPE
+from wattvane.operators.energy import FALLBACK, mean_of_type
+from wattvane.operators.landed import DEMAND_TYPE, MEASURE_TYPES
 from wattvane.operators.pairing import city_days
 from wattvane.operators.runs import group_by_run
 from wattvane.operators.sites import attach_state
 from wattvane.schemas import CITY_DAY
 
-# The grid's measures and their type codes.
-MEASURE_TYPES = {"demand": DEMAND_TYPE, "forecast": "DF", "generation": "NG", "net_export": "TI"}
-
 
 def _positive(energy: DataFrame, *type_codes: str) -> DataFrame:
     return energy.where(F.col("type_code").isin(*type_codes) & (F.col("demand") > 0) & ~F.isnan("demand"))
 
 
-def _mean_of_type(type_code: str) -> Column:
-    return F.avg(F.when(F.col("type_code") == type_code, F.col("demand")))
-
-
 def daily_demand(energy: DataFrame) -> DataFrame:
     """``(city, obs_date, demand)`` for every city-day that has a daily demand."""
     dated = _positive(energy, DEMAND_TYPE).where(F.col("obs_date").isNotNull())
@@ -65,7 +58,7 @@ def usable_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 def city_day_panel(weather: DataFrame, energy: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per city-day with its weather and the mean of each grid measure in a column of its own."""
-    measures = {name: _mean_of_type(type_code) for name, type_code in MEASURE_TYPES.items()}
+    measures = {name: mean_of_type(type_code) for name, type_code in MEASURE_TYPES.items()}
     measures["fallback_demand"] = F.avg(F.when(F.col("feed_source") == FALLBACK, F.col("demand")))
     days = attach_state(city_days(weather, energy, **measures), sites)
     return days.select(*CITY_DAY, "state_name", "tmax", "tmin", *measures, "energy_rows")
@@ -207,7 +200,7 @@ def year_over_year(weather: DataFrame, energy: DataFrame, days_back: int = 364)
 def forecast_accuracy(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Errors of the grid's own day-ahead forecast per city and temperature range."""
     types = {"actual": DEMAND_TYPE, "forecast": MEASURE_TYPES["forecast"]}
-    means = {name: _mean_of_type(type_code) for name, type_code in types.items()}
+    means = {name: mean_of_type(type_code) for name, type_code in types.items()}
     error = F.col("forecast") - F.col("actual")
     days = city_days(weather, _positive(energy, *types.values()), **means)
     return (

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.dates import day_of
@@ -12,6 +12,11 @@ from wattvane.operators.sites import tag_site
 PRIMARY, FALLBACK = "primary", "fallback"
 
 
+def mean_of_type(type_code: str) -> Column:
+    """An aggregate: the mean value of the energy rows of one type."""
+    return F.avg(F.when(F.col("type_code") == type_code, F.col("demand")))
+
+
 def resample_daily(points: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Each series' mean ``demand`` and ``point_count`` for every day from its first point to its last."""
     days = points.groupBy(*keys, day_of("hour_start").alias("reported")).agg(

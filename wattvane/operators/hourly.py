@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wattvane.functions.dates import day_of, hour_index, is_weekend, month_start
 from wattvane.operators.landed import DEMAND_TYPE, figure_records, latest_figures, load_points
 from wattvane.operators.runs import group_by_run
-from wattvane.workspace import pin
 
 DURATION_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99, 100)
 
@@ -88,7 +87,7 @@ def load_duration_curve(hourly_points: DataFrame, percents: Sequence[int] = DURA
 def coincident_peaks(hourly_points: DataFrame) -> DataFrame:
     """Each month's hour of greatest total load, and what every series contributed to it."""
     loads = hourly_loads(in_megawatt_hours(hourly_points))
-    loads = pin(loads.withColumn("month_start", month_start(day_of("hour_start"))))
+    loads = loads.withColumn("month_start", month_start(day_of("hour_start")))
     peaks = (
         loads.groupBy("month_start", "hour_start")
         .agg(F.sum("load").alias("total"))

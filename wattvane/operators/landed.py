@@ -3,16 +3,17 @@
 Delivery is at least once, and copies of a record are equal in every column.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.functions.parsing import iso_to_date, parse_hour, parse_number
+from wattvane.operators.ordering import last_per_key
 from wattvane.schemas import FIGURE
 
 TEMPERATURE_TYPES = ("TMAX", "TMIN")
 DEMAND_TYPE = "D"
+# The grid's measures and their type codes.
+MEASURE_TYPES = {"demand": DEMAND_TYPE, "forecast": "DF", "generation": "NG", "net_export": "TI"}
 # Of two records of one figure, the one that is greater in these columns is the newer.
 REVISION_ORDER = ["received_at", "record_id"]
 
@@ -53,12 +54,6 @@ def latest_figures(records: DataFrame) -> DataFrame:
     return last_per_key(records, FIGURE, REVISION_ORDER)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``. Every task drops its own losers first, so a hot key is cheap."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def timed_points(hourly_points: DataFrame) -> DataFrame:
     """The hourly points that have a series and a valid hour, as ``hour_start``. Copies stay."""
     points = where_parsed(hourly_points.where(F.col("series_id").isNotNull()), "hour_start", parse_hour("hour_text"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
 from wattvane.operators.joins import lookup
+from wattvane.operators.ordering import Groups
 from wattvane.workspace import pin
 
 _AXES = ("x", "y", "z")
@@ -49,22 +50,19 @@ def nearest_sites(queries: DataFrame, targets: DataFrame, count: int, within_km:
         .where(~F.col("tag").eqNullSafe(F.col("neighbour_tag")))
         .withColumn("distance_km", great_circle_km("lat", "lon", "neighbour_lat", "neighbour_lon"))
     )
-    nearest = _first_rows(pairs, ["name"], ["distance_km", "neighbour"], count)
+    nearest = Groups(["name"]).leading(pairs, ["distance_km", "neighbour"], count, "place")
     if within_km is not None:
         nearest = nearest.where(F.col("distance_km") <= within_km)
     return nearest.select("name", "place", "neighbour", "neighbour_tag", "distance_km")
 
 
-def _first_rows(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
-    """Spark applies a small row-number limit before the shuffle as well, so large groups stay spread out."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def _thin_shared_positions(targets: DataFrame, count: int) -> DataFrame:
-    """Of targets at one position, keep those that can be among the first ``count`` with any one tag barred."""
-    per_tag = _first_rows(targets, ["lat", "lon", "tag"], ["name"], count)
-    return _first_rows(per_tag, ["lat", "lon"], ["name"], 2 * count).drop("place")
+    """Of targets at one position, keep those that can be among the first ``count`` with any one tag barred.
+
+    Spark applies so small a limit before the shuffle as well, so a crowded position stays spread out.
+    """
+    per_tag = Groups(["lat", "lon", "tag"]).leading(targets, ["name"], count, "place")
+    return Groups(["lat", "lon"]).leading(per_tag, ["name"], 2 * count, "place").drop("place")
 
 
 def _index(coordinate: Column) -> Column:

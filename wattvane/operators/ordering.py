@@ -26,7 +26,7 @@ _PROBED_ROWS_AT_LIMIT = 400
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the group's rows up to this one. ``order`` must have no ties.
+    """Add the sum of ``weight`` over the group's rows up to this one. Only equal rows may tie in ``order``.
 
     No task sees more than one range partition: each sums its own rows, after an opening row that holds the
     total of the partitions before it. They are pinned, because their sampled bounds differ from run to run.
@@ -65,11 +65,11 @@ class Groups:
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
 
     def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-        """Add each row's place in its group, from 1. ``order`` must have no ties."""
+        """Add each row's place in its group, from 1. Only equal rows may tie in ``order``."""
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)))
 
     def leading(self, rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
-        """The first ``count`` rows of each group, numbered. ``order[0]`` must have few distinct values."""
+        """The first ``count`` rows of each group, numbered."""
         return self.numbered(rows, order, name).where(F.col(name) <= count)
 
     def with_neighbour(self, rows: DataFrame, place: str, value: str, step: int, name: str) -> DataFrame:
@@ -113,7 +113,7 @@ class OversizedGroups(Groups):
         return with_running_total(rows, self.keys, order, F.lit(1), name)
 
     def leading(self, rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
-        # Counting by the first order column shows where the wanted rows end; the rest are never sorted.
+        """Counts by ``order[0]``, which must have few values, show where the wanted rows end, before any sort."""
         coarse = order[0]
         before = F.sum("count").over(Window.partitionBy(*self.keys).orderBy(coarse)) - F.col("count")
         counts = rows.groupBy(*self.keys, coarse).count().withColumn("_before", before)
@@ -182,6 +182,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Ma
     return in_group_order(counts, keys, lambda part, groups: groups.quantiles(part, value, levels))
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``order``. Every task drops its own losers first, so a hot key is cheap."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def sort_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Ascending key order for display, nulls last. Use it only as the last step."""
     return rows.orderBy(*[F.asc_nulls_last(key) for key in keys])

@@ -12,7 +12,8 @@ from wattvane import schemas
 from wattvane.functions.columns import named
 from wattvane.functions.dates import OUTDATED_AFTER_DAYS, STALE_AFTER_DAYS, age_days, is_stale, month_start
 from wattvane.functions.flags import energy_outlier, row_missing, temp_outlier
-from wattvane.operators.energy import FALLBACK, PRIMARY
+from wattvane.operators.energy import FALLBACK, PRIMARY, mean_of_type
+from wattvane.operators.landed import MEASURE_TYPES
 from wattvane.operators.ordering import Groups, in_group_order
 from wattvane.operators.pairing import merge_outer, without_nan
 from wattvane.operators.selection import date_bounds
@@ -89,19 +90,23 @@ def _blank_cells(rows: DataFrame, names: Sequence[str]) -> Column:
     return row_missing(F.nullif(name, F.lit("")) if is_text[name] else name for name in names)
 
 
-def quality_summary(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """One row: null or empty cells in both tables together, and each table's outliers, before any pairing."""
+def quality_counts(weather: DataFrame, energy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per value of ``keys``: each table's rows and outliers, and the null or empty cells of both, unpaired."""
+
+    def counted(rows: DataFrame, name: str, cells: Sequence[str], outliers: Column) -> DataFrame:
+        missing = _blank_cells(rows, cells).alias("total_missing")
+        return without_nan(rows).select(*keys, F.lit(1).alias(name), missing, outliers)
+
     return add_up(
-        [],
-        without_nan(weather).select(
-            _blank_cells(weather, WEATHER_CELLS).alias("total_missing"),
-            temp_outlier().cast("int").alias("temp_outliers"),
-        ),
-        without_nan(energy).select(
-            _blank_cells(energy, ENERGY_CELLS).alias("total_missing"),
-            energy_outlier().cast("int").alias("energy_outliers"),
-        ),
-    )
+        keys,
+        counted(weather, "weather_rows", WEATHER_CELLS, temp_outlier().cast("int").alias("temp_outliers")),
+        counted(energy, "energy_rows", ENERGY_CELLS, energy_outlier().cast("int").alias("energy_outliers")),
+    ).select(*keys, "weather_rows", "energy_rows", "total_missing", "temp_outliers", "energy_outliers")
+
+
+def quality_summary(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """One row: the missing cells and outliers of the whole tables."""
+    return quality_counts(weather, energy, []).drop("weather_rows", "energy_rows")
 
 
 def total_missing(weather: DataFrame, energy: DataFrame) -> DataFrame:
@@ -114,11 +119,7 @@ def outlier_counts(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 def city_counts(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Rows and outliers per city found in either table."""
-    return add_up(
-        ["city"],
-        weather.select("city", F.lit(1).alias("weather_rows"), temp_outlier().cast("int").alias("temp_outliers")),
-        energy.select("city", F.lit(1).alias("energy_rows"), energy_outlier().cast("int").alias("energy_outliers")),
-    ).select("city", "weather_rows", "energy_rows", "temp_outliers", "energy_outliers")
+    return quality_counts(weather, energy, ["city"]).drop("total_missing")
 
 
 def ingest_audit(sites: DataFrame, weather: DataFrame, energy: DataFrame) -> DataFrame:
@@ -164,6 +165,22 @@ def city_quality_profile(sites: DataFrame, weather: DataFrame, energy: DataFrame
     return profile.withColumn("listed", F.col("listed") > 0)
 
 
+def balance_violations(energy: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Reports in which demand is not generation minus net export, to within ``tolerance`` of the largest figure.
+
+    Net export is often rightly negative, so only this identity shows that its sign has been flipped.
+    """
+    measures = ["demand", "generation", "net_export"]
+    reports = (
+        without_nan(energy)
+        .where(F.col("obs_date").isNotNull() & F.col("type_code").isin([MEASURE_TYPES[name] for name in measures]))
+        .groupBy(*CITY_DAY, "subregion", "report_zone")
+        .agg(*[mean_of_type(MEASURE_TYPES[name]).alias(name) for name in measures])
+        .withColumn("imbalance", F.col("demand") - F.col("generation") + F.col("net_export"))
+    )
+    return reports.where(F.abs("imbalance") > tolerance * F.greatest(*map(F.abs, measures)))
+
+
 def demand_anomalies(energy: DataFrame, deviations: float = 5.0, min_rows: int = 10) -> DataFrame:
     """Rows over ``deviations`` median absolute deviations from the median of their city, type and month."""
     columns = ["seq", *CITY_DAY, "type_code", "demand"]

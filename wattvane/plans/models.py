@@ -35,6 +35,12 @@ def weather_normalized_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree_days.weather_normalized_demand(usable_days(tables.weather, tables.energy))
 
 
+def warming_scenario_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's mean and peak demand would change if its days were 2, 4 or 6 °F warmer."""
+    tables = Catalog(spark, data_dir)
+    return degree_days.warming_scenarios(usable_days(tables.weather, tables.energy))
+
+
 def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest lasting change in each city's demand that weather does not explain."""
     tables = Catalog(spark, data_dir)

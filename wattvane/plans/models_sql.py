@@ -33,6 +33,18 @@ SELECT city, {MONTH_START} AS month_start, count(*) AS day_count, avg(demand) AS
     mean_demand - heating_part - cooling_part AS normalized_demand
 FROM usable JOIN fits USING (city) GROUP BY city, month_start"""
 
+WARMING_SCENARIOS = f"""
+WITH {_FITS},
+scenarios AS (
+    SELECT city, warming, demand, weekend_effect * weekend AS rest,
+        heating_slope * hdd AS heating, heating_slope * greatest(65 - t - warming, 0) AS new_heating,
+        cooling_slope * cdd AS cooling, cooling_slope * greatest(t + warming - 65, 0) AS new_cooling
+    FROM (SELECT *, unnest([2, 4, 6]) AS warming FROM usable) JOIN fits USING (city))
+SELECT city, warming, avg(new_heating) - avg(heating) AS heating_change,
+    avg(new_cooling) - avg(cooling) AS cooling_change, (heating_change + cooling_change) / avg(demand) AS change_share,
+    max(rest + new_heating + new_cooling) - max(rest + heating + cooling) AS peak_change
+FROM scenarios GROUP BY city, warming"""
+
 LEVEL_SHIFTS = f"""
 WITH {_FITS},
 residuals AS (

@@ -44,6 +44,17 @@ def city_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.city_quality_profile(tables.sites, tables.weather, tables.energy)
 
 
+def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing cells and outliers per date, to show when a feed began to thin out or go wrong."""
+    tables = Catalog(spark, data_dir)
+    return quality.quality_counts(tables.weather, tables.energy, ["obs_date"])
+
+
+def energy_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose demand, generation and net export contradict each other."""
+    return quality.balance_violations(Catalog(spark, data_dir).energy)
+
+
 def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy rows far from the median of their city, measure and month."""
     return quality.demand_anomalies(Catalog(spark, data_dir).energy)

@@ -11,13 +11,24 @@ freshness AS (SELECT *, DATE '2024-10-01' - latest_date > 1 AS stale FROM entiti
 
 FRESHNESS_BY_ENTITY = f"WITH {_ENTITY_DATES} SELECT * FROM freshness"
 
+_WEATHER_BLANKS = "4 * count(*) - count(obs_date) - count(nullif(city, '')) - count(tmax) - count(tmin)"
+_ENERGY_BLANKS = """7 * count(*) - count(obs_date) - count(nullif(city, '')) - count(nullif(region_code, ''))
+    - count(nullif(type_code, '')) - count(nullif(report_zone, '')) - count(demand) - count(nullif(value_units, ''))"""
+
+QUALITY_BY_DATE = f"""
+WITH {STORED},
+counts AS (
+    SELECT obs_date, count(*) AS weather_rows, 0 AS energy_rows, {_WEATHER_BLANKS} AS total_missing,
+        count(*) FILTER (tmax > 130 OR tmin < -50) AS temp_outliers, 0 AS energy_outliers
+    FROM weather GROUP BY obs_date
+    UNION ALL
+    SELECT obs_date, 0, count(*), {_ENERGY_BLANKS}, 0, count(*) FILTER (demand < 0) FROM energy GROUP BY obs_date)
+SELECT obs_date, sum(COLUMNS(* EXCLUDE obs_date))::BIGINT FROM counts GROUP BY obs_date"""
+
 QUALITY_TOTALS = f"""
 WITH {_ENTITY_DATES}
 SELECT
-    (SELECT 4 * count(*) - count(obs_date) - count(nullif(city, '')) - count(tmax) - count(tmin) FROM weather)
-    + (SELECT 7 * count(*) - count(obs_date) - count(nullif(city, '')) - count(nullif(region_code, ''))
-        - count(nullif(type_code, '')) - count(nullif(report_zone, '')) - count(demand)
-        - count(nullif(value_units, '')) FROM energy) AS total_missing,
+    (SELECT {_WEATHER_BLANKS} FROM weather) + (SELECT {_ENERGY_BLANKS} FROM energy) AS total_missing,
     (SELECT count(*) FROM weather WHERE tmax > 130 OR tmin < -50) AS temp_outliers,
     (SELECT count(*) FROM energy WHERE demand < 0) AS energy_outliers,
     (SELECT count(*) FROM freshness WHERE stale AND dataset = 'weather') AS stale_cities,
@@ -56,6 +67,15 @@ e AS (
 joined AS (SELECT * FROM (SELECT city FROM sites) FULL JOIN w USING (city) FULL JOIN e USING (city))
 SELECT city, city IN (SELECT city FROM sites) AS listed, coalesce(COLUMNS(* EXCLUDE city), 0) FROM joined"""
 
+BALANCE_VIOLATIONS = f"""
+WITH {STORED},
+reports AS (
+    SELECT city, obs_date, subregion, report_zone, avg(demand) FILTER (type_code = 'D') AS demand,
+        avg(demand) FILTER (type_code = 'NG') AS generation, avg(demand) FILTER (type_code = 'TI') AS net_export
+    FROM energy WHERE obs_date IS NOT NULL GROUP BY ALL)
+SELECT *, demand - (generation - net_export) AS imbalance
+FROM reports WHERE abs(imbalance) > 0.01 * greatest(abs(demand), abs(generation), abs(net_export))"""
+
 DEMAND_ANOMALIES = f"""
 WITH {STORED},
 centred AS (

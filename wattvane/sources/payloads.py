@@ -24,9 +24,9 @@ def is_answer() -> Column:
     return F.when(F.col("http_status") < FIRST_ERROR_STATUS, is_json("payload")).otherwise(False)
 
 
-def _or_leniently(parsed: Column, path: str, list_type: str) -> Column:
+def _or_leniently(parsed: Column, path: str, data_type: str) -> Column:
     """``from_json`` is fast but loses a whole list to one misshapen element; a variant loses only that one."""
-    return F.coalesce(parsed, F.try_variant_get(F.try_parse_json("payload"), path, list_type))
+    return F.coalesce(parsed, F.try_variant_get(F.try_parse_json("payload"), path, data_type))
 
 
 def _weather_list() -> Column:
@@ -38,9 +38,13 @@ def _daily_list() -> Column:
     return _or_leniently(parsed, "$.response.data", _OBJECTS)
 
 
+def _of_first_series(field: str, data_type: str) -> Column:
+    parsed = F.get(F.from_json("payload", f"series array<struct<{field}:{data_type}>>")["series"], 0)[field]
+    return _or_leniently(parsed, f"$.series[0].{field}", data_type)
+
+
 def _hourly_list() -> Column:
-    parsed = F.get(F.from_json("payload", f"series array<struct<data:{_PAIRS}>>")["series"], 0)["data"]
-    return _or_leniently(parsed, "$.series[0].data", _PAIRS)
+    return _of_first_series("data", _PAIRS)
 
 
 def read_observations(pages: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def read_daily_energy(pages: DataFrame) -> DataFrame:
 def read_hourly_series(pages: DataFrame) -> DataFrame:
     """``(series_id, value_units, hour_start, demand)`` for each point of a page's first series."""
     point = F.col("point")
-    units = F.try_variant_get(F.try_parse_json("payload"), "$.series[0].units", "string")
+    units = _of_first_series("units", "string")
     points = pages.where(F.col("feed") == "hourly").select(
         F.col("feed_key").alias("series_id"), F.coalesce(units, F.lit("")).alias("value_units"), "payload"
     )

@@ -15,7 +15,7 @@ from wattvane.sources.versioned import CSV, PARQUET, Layout, VersionedTable
 from wattvane.workspace import run_together
 
 # Energy exports often lack these. The other columns are needed by the dashboard or the quality report.
-_OPTIONAL_ENERGY_COLUMNS = ("subregion", "type_code", "report_zone", "value_units", "feed_source")
+_OPTIONAL_ENERGY_COLUMNS = ("subregion", "type_code", "report_zone", "feed_source")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:

@@ -101,9 +101,11 @@ def _current_measures(station_readings: DataFrame, grid_records: DataFrame, sett
 
 def _pair_changes(changed: DataFrame, measures: DataFrame, feeds: DataFrame) -> DataFrame:
     """Both sides of every city-day that ``changed`` touches, marked ``incomplete`` where one is lacking."""
+    # One row per date: the calendar bounds this broadcast.
+    same_dates = measures.join(F.broadcast(changed.select("obs_date").distinct()), "obs_date", "left_semi")
     feed_days = (
         changed.select(*_FEED_DAY, F.lit(True).alias("touched"))
-        .unionByName(measures.select(*_FEED_DAY, "value"), allowMissingColumns=True)
+        .unionByName(same_dates.select(*_FEED_DAY, "value"), allowMissingColumns=True)
         .groupBy(*_FEED_DAY)
         .agg(F.avg("value").alias("value"), F.max("touched").alias("touched"))
     )

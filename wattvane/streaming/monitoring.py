@@ -5,12 +5,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.functions.dates import is_stale
+from wattvane.functions.dates import hour_index, is_stale
 from wattvane.functions.temperature import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, tenths_c_to_f
 from wattvane.operators.landed import DEMAND_TYPE, TEMPERATURE_TYPES, dated_readings, typed_grid_records
 from wattvane.operators.sites import site_feeds
 from wattvane.sources.versioned import Layout, VersionedTable
-from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, appends, read_appended, run_streams, upserts
+from wattvane.streaming.runner import (
+    DEFAULT_SETTINGS,
+    StreamSettings,
+    appends,
+    once_each,
+    read_appended,
+    run_streams,
+    upserts,
+)
 
 _FEED_KEY = ["feed", "feed_key"]
 
@@ -37,12 +45,8 @@ def raise_alerts(
         .withColumnsRenamed({"record_id": "source_id", "respondent": "entity"})
     )
     columns = ["alert_kind", "source_id", "entity", "obs_date", "amount", "received_at"]
-    alerts = (
-        temperatures.select(*columns)
-        .unionByName(figures.select(*columns))
-        .where(F.col("alert_kind").isNotNull())
-        .dropDuplicates(["alert_kind", "source_id"])
-    )
+    raised = temperatures.select(columns).unionByName(figures.select(columns)).where(F.col("alert_kind").isNotNull())
+    alerts = once_each(raised, ["alert_kind", "source_id"], hour_index("received_at"), settings).select(columns)
     run_streams(alerts.sparkSession, {"alerts": appends(alerts, f"{out_dir}/alerts")}, out_dir, settings)
     return read_appended(alerts, f"{out_dir}/alerts")
 

@@ -1,5 +1,6 @@
 """Start streaming queries with their checkpoints and wait for them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHANGING_SETTINGS = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def run_streams(
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     queries = []
     try:
-        with _session_settings(spark, overrides):
+        with _CHANGING_SETTINGS, _session_settings(spark, overrides):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
         running = queries
