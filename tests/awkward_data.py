@@ -50,8 +50,8 @@ BAD_HOURS = [None, "", "2024031024", "2024023010", "202403101", "+024031010", "2
 ODD_NUMBERS = [None, "", "NaN", "n/a", "1,204", " 5", "5d", "1e999", "0x10", "+12.5", "-3e2", "0", "-0.0"]
 
 
-def write(folder: Path) -> None:
-    random = Random(7)
+def write(folder: Path, seed: int = 7) -> None:
+    random = Random(seed)
     weather = _weather(random)
     tables = {
         "sites": SITES,

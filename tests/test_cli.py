@@ -1,5 +1,7 @@
 """The command line, from a site list to reports on what was ingested."""
 
+import shutil
+
 import pytest
 
 from wattvane.cli import main
@@ -27,6 +29,16 @@ def test_a_missing_input_is_one_line_and_a_failure_status(spark, tmp_path, capsy
     assert capsys.readouterr().err == f"wattvane: Input table not found: {tmp_path}/w.csv\n"
 
 
+def test_a_stream_reads_a_folder_and_refuses_a_single_file(spark, awkward_folder, tmp_path, capsys):
+    assert main(f"stream sessions --data {awkward_folder} --out {tmp_path}/out".split(), spark) == 1
+    assert "needs a folder" in capsys.readouterr().err
+    (tmp_path / "hourly_points").mkdir()
+    shutil.copy(awkward_folder / "hourly_points.parquet", tmp_path / "hourly_points")
+    shutil.copy(awkward_folder / "series_map.parquet", tmp_path)
+    assert main(f"stream daily-means --data {tmp_path} --out {tmp_path}/out --state-partitions 1".split(), spark) == 0
+    assert "is_complete" in capsys.readouterr().out
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> Iterator[str]:
         """The names in this folder, fetched as they are asked for. A file gives its own name."""
         entries = self._files.listStatusIterator(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattvane import schemas
+from wattvane.errors import MissingTableError
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.files import Location
 from wattvane.sources.versioned import LARGE_ROWS, Layout, VersionedTable
@@ -21,6 +22,8 @@ _MAX_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, oldest first."""
+    if not Location(spark, str(folder)).is_folder():
+        raise MissingTableError(f"A stream needs a folder for files to arrive in, and {folder} is not one")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
