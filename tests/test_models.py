@@ -164,6 +164,12 @@ def test_imputation_beats_the_city_median_without_seeing_hidden_days(tables):
     np.testing.assert_allclose(again["estimate"], estimated["estimate"], rtol=1e-9)
 
 
+def test_an_infinite_demand_does_not_spoil_the_estimate_beside_it(spark):
+    demands = {30: float("inf"), 31: None}
+    days = model_days(spark, [("A", day(n), 60.0 + n % 11, demands.get(n, 100.0)) for n in range(70)])
+    assert imputation.impute_demand(days).first().estimate == pytest.approx(100, rel=0.1)
+
+
 def test_load_shapes_lie_nearest_their_own_mean_on_any_layout(spark, tables, tmp_path):
     keys = ("series_id", "obs_date")
     clustered = frame(training.find_load_shapes(tables.hourly_points, tmp_path / "a"), keys)

@@ -19,6 +19,8 @@ HEAT_ABOVE = 72.0
 # Weather does not move demand this far from its usual level; such days are faults and are not learned from.
 FAULT_LOG_RATIO = math.log(3)
 BORROWED_DAYS = 5
+# Wide enough to follow a change of units, yet it keeps forecasts finite after an absurd value.
+_MAX_RESIDUAL = math.log(10_000)
 
 _TERMS = {name: f"{name}_effect" for name in ("hdd", "cdd", "weekend", "cold", "heat")}
 
@@ -55,7 +57,7 @@ def with_baseline(days: DataFrame, model: DataFrame, keys: Sequence[str] = ("cit
         _with_predictors(days)
         .join(model, list(keys))
         .withColumn("baseline", usual + clamp(fitted_value(_TERMS) - usual, FAULT_LOG_RATIO))
-        .withColumn("residual", F.col("log_demand") - F.col("baseline"))
+        .withColumn("residual", clamp(F.col("log_demand") - F.col("baseline"), _MAX_RESIDUAL))
     )
 
 
