@@ -6,7 +6,6 @@ import pytest
 from tests.building import tuples
 from tests.comparing import duckdb_over
 from wattvane.operators import correlation, sketches
-from wattvane.operators.ordering import MAX_GROUP_ROWS_SETTING
 from wattvane.plans.archives_sql import EXACT_COVERAGE_COUNTS
 from wattvane.plans.common_sql import PAIRS
 from wattvane.sources.catalog import Catalog
@@ -45,7 +44,7 @@ def test_sketches_of_two_halves_merge_to_the_distinct_counts(spark, folder):
         assert list(estimates[group][1:]) == pytest.approx(distinct, rel=0.03)
 
 
-def test_the_scatter_sample_is_fair_and_independent_of_layout(spark, folder):
+def test_the_scatter_sample_is_fair_and_the_same_after_a_short_first_draw_on_another_layout(spark, folder, monkeypatch):
     tables = Catalog(spark, folder)
     sample = correlation.scatter_sample(tables.weather, tables.energy)
     drawn = sample.toArrow().to_pandas().sort_values("seq")
@@ -59,8 +58,6 @@ def test_the_scatter_sample_is_fair_and_independent_of_layout(spark, folder):
     assert (matched["weight"] == matched["n"] / matched["n"].clip(upper=200)).all()
     assert abs(matched["place"].mean() - 0.5) < 1 / np.sqrt(len(matched))
 
-    session = spark.newSession()
-    session.conf.set(MAX_GROUP_ROWS_SETTING, "1000")
-    tables = Catalog(session, folder)
+    monkeypatch.setattr(correlation, "CONTENDERS_PER_PLACE", 0.9)
     again = correlation.scatter_sample(tables.weather, tables.energy.repartition(7))
     assert [seq for (seq,) in tuples(again, "seq")] == drawn["seq"].tolist()

@@ -71,8 +71,10 @@ def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, cover
     """
     origins = [origin - timedelta(weeks * (HORIZON_DAYS + 1)) for weeks in range(BACKTEST_WEEKS + 1)]
     loads = loads.withColumn("obs_date", day_of("hour_start"))
-    loads = pin(loads.where(F.col("obs_date").between(origins[-1] - timedelta(HISTORY_DAYS), origin - timedelta(1))))
-    forecasts = pin(_point_forecasts(_seen_from(loads, origins), _seen_from(temperatures, origins)))
+    needed = F.col("obs_date").between(origins[-1] - timedelta(HISTORY_DAYS), origin - timedelta(1))
+    loads = pin(_with_day_levels(loads.where(needed)))
+    hours = _seen_from(loads.where(F.col("offset").isNotNull()), origins)
+    forecasts = pin(_point_forecasts(hours, _seen_from(temperatures, origins)))
     tested = pin(_beside_actuals(forecasts.where(F.col("origin") < origin), loads))
 
     factor = F.exp(F.col("width") * F.coalesce("unsteadiness", F.lit(1.0)))
@@ -125,16 +127,19 @@ def _seen_from(rows: DataFrame, origins: list[date]) -> DataFrame:
     return seen.where(F.datediff("origin", "obs_date").between(1, HISTORY_DAYS))
 
 
-def _point_forecasts(loads: DataFrame, temperatures: DataFrame) -> DataFrame:
-    region, day = Window.partitionBy(*_KEYS), Window.partitionBy(*_KEYS, "obs_date")
-    hours = pin(
-        loads.withColumn("log_load", F.log("load"))
-        .withColumn("usual", F.median("log_load").over(region))
-        .where(F.abs(F.col("log_load") - F.col("usual")) <= FAULT_LOG_RATIO)
-        .withColumns({"day_level": F.avg("log_load").over(day), "day_hours": F.count("*").over(day)})
-        .where(F.col("day_hours") >= MIN_HOURS_PER_DAY)
-        .select(*_KEYS, "obs_date", F.hour("hour_start").alias("hour_no"), "log_load", "day_level")
+def _with_day_levels(loads: DataFrame) -> DataFrame:
+    """Add each nearly complete day's mean log load as ``day_level``, and each sound hour's ``offset`` from it."""
+    day, log_load = Window.partitionBy("region_code", "obs_date"), F.log("load")
+    is_complete = F.count("sound").over(day) >= MIN_HOURS_PER_DAY
+    return (
+        loads.withColumn("sound", F.when(F.abs(log_load - F.median(log_load).over(day)) <= FAULT_LOG_RATIO, log_load))
+        .withColumn("day_level", F.when(is_complete, F.avg("sound").over(day)))
+        .withColumn("offset", F.col("sound") - F.col("day_level"))
+        .drop("sound")
     )
+
+
+def _point_forecasts(hours: DataFrame, temperatures: DataFrame) -> DataFrame:
     levels = hours.groupBy(*_KEYS, "obs_date").agg(F.exp(F.max("day_level")).alias("demand"))
     return (
         _future_levels(levels, temperatures)
@@ -153,9 +158,9 @@ def _point_forecasts(loads: DataFrame, temperatures: DataFrame) -> DataFrame:
 
 def _profiles(hours: DataFrame) -> DataFrame:
     """Per hour of the day, its typical log ``offsets`` from the day's level on working days and weekends."""
-    offset, weekend = F.col("log_load") - F.col("day_level"), is_weekend("obs_date")
+    offset, weekend = F.col("offset"), is_weekend("obs_date")
     by_kind = [F.coalesce(F.avg(F.when(kind, offset)), F.avg(offset)) for kind in (~weekend, weekend)]
-    return hours.groupBy(*_KEYS, "hour_no").agg(F.array(*by_kind).alias("offsets"))
+    return hours.groupBy(*_KEYS, F.hour("hour_start").alias("hour_no")).agg(F.array(*by_kind).alias("offsets"))
 
 
 def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:

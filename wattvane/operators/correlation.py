@@ -9,6 +9,10 @@ from wattvane.operators.ordering import Groups, in_group_order
 from wattvane.operators.pairing import complete_pairs, merge_inner, paired_days
 from wattvane.operators.regression import merge_moments, ols_fit, pearson
 from wattvane.schemas import CITY_DAY
+from wattvane.workspace import pin
+
+# How many points are expected to compete for each place in a sample on the first try.
+CONTENDERS_PER_PLACE = 2.0
 
 
 def _city_moments(days: DataFrame) -> DataFrame:
@@ -54,21 +58,27 @@ def correlation_points(weather: DataFrame, energy: DataFrame, lines: DataFrame)
 def scatter_sample(weather: DataFrame, energy: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``size`` points per city; ``weight`` is how many points each stands for.
 
-    The points with the least hashes are drawn, so the sample depends on neither row order nor partitioning.
+    A hash gives each point a ticket between 0 and 1 and the lowest tickets are drawn, so the sample depends on
+    neither row order nor partitioning. Only tickets low enough to have a chance are sorted. Should that leave
+    any city short, the bar is raised and the draw repeated, so the result is that of sorting them all.
     """
-
-    def draw(rows: DataFrame, groups: Groups) -> DataFrame:
-        ticket = F.shiftrightunsigned(F.xxhash64("city", "seq", "obs_date", F.lit(seed)), 1)
-        points = complete_pairs(merge_inner(weather, rows))
-        points = points.withColumn("ticket", ticket).withColumn("bits", F.floor(F.log2("ticket")))
-        return groups.leading(points, ["bits", "ticket", "seq", "obs_date"], size, "place")
-
     days = paired_days(weather, energy).where(F.col("tmax").isNotNull())
-    totals = days.groupBy("city").agg(F.sum("demand_count").alias("points"))
-    drawn = in_group_order(energy.select("seq", *CITY_DAY, "demand"), ["city"], draw).join(totals, "city")
-    numbered = Groups(["city"]).numbered(drawn, ["seq", "obs_date"], "sample_no")
-    weight = F.col("points") / F.least("points", F.lit(size))
-    return numbered.select("city", "sample_no", "seq", "obs_date", "tmax", "demand", weight.alias("weight"))
+    totals = lookup(days.groupBy("city").agg(F.sum("demand_count").alias("points")))
+    quota = F.least("points", F.lit(size))
+    wanted, most_points = totals.agg(F.sum(quota), F.max("points")).fillna(0).first()
+    ticket = F.xxhash64("city", "seq", "obs_date", F.lit(seed)) / 2.0**64 + 0.5
+    points = complete_pairs(merge_inner(weather.join(totals, "city"), energy))
+    points = points.select("seq", *CITY_DAY, "tmax", "demand", "points", ticket.alias("ticket"))
+
+    cities, bar = Groups(["city"]), CONTENDERS_PER_PLACE * size
+    while True:
+        contenders = points.where(F.col("ticket") * F.col("points") <= bar)
+        drawn = pin(cities.leading(contenders, ["ticket", "seq", "obs_date"], size, "place"))
+        if bar >= most_points or drawn.count() == wanted:
+            break
+        bar *= 4
+    numbered = cities.numbered(drawn, ["seq", "obs_date"], "sample_no").withColumn("weight", F.col("points") / quota)
+    return numbered.select("city", "sample_no", "seq", "obs_date", "tmax", "demand", "weight")
 
 
 def correlation_of(x: str, y: str) -> Column:
