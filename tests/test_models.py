@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def points_by_city(days):
 
 def model_days(spark, rows):
     days = pd.DataFrame(rows, columns=["city", "obs_date", "mean_temp", "demand"])
-    return with_degree_days(spark.createDataFrame(days))
+    return with_degree_days(spark.createDataFrame(pa.Table.from_pandas(days)))
 
 
 def test_constant_predictors_get_zero_and_redundant_ones_rule_a_city_out(spark):
