@@ -96,7 +96,8 @@ def _energy(random: Random, weather: list[dict]) -> list[dict]:
     rows = []
     for city, count in zip([*CITIES[:6], CITIES[8], "Energy only"], [420, 400, 300, 90, 90, 70, 3, 20], strict=True):
         slots = [(None, "D", "East"), (None, "DF", "East"), (None, "TI", None)]
-        slots += [("East", "D", None), ("Z2", "D", "East"), ("Z2", "NG", "")] if city == "Hub" else []
+        if city == "Hub":
+            slots += [("East", "D", None), ("East", "NG", None), ("East", "TI", None), ("Z2", "D", "")]
         for obs_date in _days(date(2024, 10, 1), count):
             for subregion, type_code, zone in random.choices(slots, k=len(slots) + 2):
                 demand = 5000.0 + round(40 * abs(heat.get((city, obs_date), 70) - 70) + random.gauss(0, 90))

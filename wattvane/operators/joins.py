@@ -20,7 +20,7 @@ def lookup(summary: DataFrame) -> DataFrame:
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that it is sorted and merged, which can spill to disk.
 
-    Spark would judge it by its compressed size, and broadcast millions of city-days that fit in a few megabytes.
+    Spark would go by its compressed size, and broadcast millions of city-days that fit in a few megabytes.
     """
     return rows.hint("merge")
 

@@ -118,12 +118,14 @@ def neighbour_temperature_check(
     )
     own, *others = (F.max(F.when(F.col("place") == place, F.col("tmax"))) for place in range(neighbours + 1))
     days = (
-        series.join(links, "neighbour")
+        lookup(series)
+        .join(links, "neighbour")
         .repartition("name")
         .select("name", "place", F.inline("readings"))
         .groupBy(F.col("name").alias("city"), "obs_date")
         .agg(own.alias("tmax"), F.sort_array(F.array(*others), asc=False).alias("nearby"), F.count("*").alias("n"))
     )
+    # Nulls sort last, and one of the n readings is the site's own; without it the day is dropped below.
     count = (F.col("n") - 1).cast("int")
     median = (F.get("nearby", F.shiftright(count - 1, 1)) + F.get("nearby", F.shiftright(count, 1))) / 2
     compared = days.select(*CITY_DAY, "tmax", median.alias("neighbour_tmax"), count.alias("neighbour_count"))

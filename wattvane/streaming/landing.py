@@ -13,11 +13,11 @@ def land_responses(responses: DataFrame, out_dir: str, settings: StreamSettings
     Returns what has been written so far, per feed and key.
     """
     spark = responses.sparkSession
-    judged = responses.withColumn("is_good", is_answer())
+    checked = responses.withColumn("is_good", is_answer())
     outputs = {
-        "records": flatten_records(judged.where("is_good")),
-        "response_log": judged.drop("payload"),
-        "quarantine": judged.where(~F.col("is_good")).drop("is_good"),
+        "records": flatten_records(checked.where("is_good")),
+        "response_log": checked.drop("payload"),
+        "quarantine": checked.where(~F.col("is_good")).drop("is_good"),
     }
     run_streams(spark, {name: appends(rows, f"{out_dir}/{name}") for name, rows in outputs.items()}, out_dir, settings)
 

@@ -81,7 +81,7 @@ def monitor_freshness(
 def feed_status(status: DataFrame, sites: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every configured station and region, ``stale`` if it is behind or has never reported.
 
-    Staleness is judged when the table is read, because a sender goes stale by sending nothing.
+    Staleness is decided when the table is read, because a sender goes stale by sending nothing.
     """
     configured = site_feeds(sites).select(*_FEED_KEY).distinct()
     stale = F.coalesce(is_stale("latest_date", as_of), F.lit(True))
