@@ -10,9 +10,12 @@ from pyspark.errors import PySparkException
 
 from tests.building import day, table, tuples
 from wattvane.functions.dates import DateWindow
+from wattvane.jobs.ingest import fetch_failures, ingest
 from wattvane.sources.fetch import fetch_payloads
 from wattvane.sources.live import PUBLIC_ENDPOINTS, LiveServices, http_get
 from wattvane.sources.requests import DAILY, feed_requests
+from wattvane.sources.sites import read_series_map
+from wattvane.sources.tables import scan
 from wattvane.sources.versioned import VersionedTable
 
 WINDOW = DateWindow(day(1), day(3))
@@ -118,3 +121,22 @@ def test_a_fetch_that_is_stopped_keeps_its_finished_waves(spark, tmp_path):
     kept = landing.read().count()
     assert fetch_payloads(requests, logging_source(tmp_path / "second.log"), landing).count() == 8
     assert 0 < kept == 8 - len((tmp_path / "second.log").read_text().split())
+
+
+def test_a_live_ingest_pages_falls_back_and_stores_no_credential(spark, tmp_path):
+    def get(url, headers, timeout_s):
+        feed, query = urlsplit(url).hostname.partition(".")[0], parse_qs(urlsplit(url).query)
+        reading = {"date": "2025-01-02" if "offset" in query else "2025-01-01", "datatype": "TMAX", "value": 100}
+        bodies = {
+            "weather": {"metadata": {"resultset": {"count": 1001}}, "results": [reading]},
+            "daily": {"response": {"total": 0, "data": []}},
+            "hourly": {"series": [{"units": "MW", "data": [["2025010100", 7]]}]},
+        }
+        return json.dumps(bodies[feed] | {"request": [url, headers]})
+
+    sites = table(spark, "sites", "city station_id region_code", ("A", "S", "PJM"))
+    written = ingest(sites, read_series_map(spark), LiveServices(ENDPOINTS, get=get), tmp_path, days=2, as_of=day(3))
+    assert tuples(written.audit) == [("A", 2, 1, "fallback")]
+    assert fetch_failures(spark, tmp_path, WINDOW).isEmpty()
+    landed = str([scan(spark, tmp_path / "landed" / WINDOW.label / feed).collect() for feed in ENDPOINTS])
+    assert "***" in landed and "made-up-key" not in landed

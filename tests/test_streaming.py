@@ -32,8 +32,10 @@ class Inbox:
         self.stream = read_arrivals(spark, self.folder, schemas.TABLES[name])
 
     def deliver(self, *rows):
-        delivery = arrow_table(self.name, records(COLUMNS[self.name], rows))
-        pq.write_table(delivery, self.folder / f"{uuid.uuid4()}.parquet")
+        """A file gets its visible name only when it is complete, since a stream may be watching."""
+        draft = self.folder / ".draft"
+        pq.write_table(arrow_table(self.name, records(COLUMNS[self.name], rows)), draft)
+        draft.rename(self.folder / f"{uuid.uuid4()}.parquet")
 
 
 @pytest.fixture
@@ -70,6 +72,40 @@ def test_state_can_be_released_behind_a_horizon(spark, inbox, tmp_path):
     assert tuples(days, "obs_date demand hour_count") == [(day(1), 10.0, 1), (day(30), 20.0, 2)]
 
 
+def test_every_stateful_job_accepts_a_horizon(inbox, sites, tmp_path):
+    readings, revisions, points = inbox("station_readings"), inbox("grid_records"), inbox("hourly_points")
+    readings.deliver((1, "S", "2025-01-01", "TMAX", 100))
+    revisions.deliver((1, "R", "2025-01-01", "D", "-70", at(1)))
+    points.deliver((1, "H", "2025010100", 10))
+    settings = StreamSettings(state_partitions=1, forget_after="10 days")
+    tables = [
+        weather.keep_daily_weather(readings.stream, sites, tmp_path, settings),
+        grid.keep_weather_demand_pairs(readings.stream, revisions.stream, sites, tmp_path, settings),
+        monitoring.raise_alerts(readings.stream, revisions.stream, tmp_path, settings),
+        hourly.keep_sessions(points.stream, tmp_path, settings),
+        hourly.keep_sliding_load(points.stream, tmp_path, settings),
+    ]
+    assert [rows.count() for rows in tables] == [1, 1, 1, 1, 4]
+
+
+def test_a_job_with_an_interval_keeps_running_and_stops_whole_when_one_query_fails(spark, inbox, tmp_path):
+    points = inbox("hourly_points")
+    points.deliver((1, "H", "2025010100", 10))
+
+    def deliver_once_more(_, batch_id):
+        if batch_id:
+            raise RuntimeError("made to die")
+        points.deliver((2, "H", "2025010101", 10))
+
+    writers = {
+        "healthy": points.stream.writeStream.format("noop"),
+        "dying": points.stream.writeStream.foreachBatch(deliver_once_more),
+    }
+    with pytest.raises(StreamingQueryException, match="made to die"):
+        run_streams(spark, writers, tmp_path, StreamSettings(interval="1 second"))
+    assert not spark.streams.active
+
+
 def test_a_late_point_unites_sessions_once_even_if_the_job_dies_after_writing(inbox, tmp_path, monkeypatch):
     points = inbox("hourly_points")
     points.deliver(*[(hour, "H", f"20250101{hour:02d}", 1) for hour in (0, 6, 20)])
