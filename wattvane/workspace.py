@@ -1,10 +1,12 @@
 """Working space for intermediate results that must outlive any single executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,13 +19,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_held_pins: ContextVar[list["_ScratchFolder"] | None] = ContextVar("held_pins", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattvane-"))
     return spark.sparkContext.getCheckpointDir()
@@ -38,21 +42,58 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives lost executors and gives the planner the true size of the result.
-    The files are removed when the application ends.
+    The files are removed when the enclosing ``releasing_pins`` block ends, or else when the application does.
     """
-    stored, folder = _write_scratch(rows)
-    folder.remove_at_exit()
-    return stored
+    folder, held = _ScratchFolder(rows.sparkSession), _held_pins.get()
+    if held is not None:
+        held.append(folder)
+    rows.write.mode("errorifexists").parquet(folder.path)
+    if held is None:
+        folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def releasing_pins() -> Iterator[None]:
+    """Remove, when the block or decorated function ends, all that was pinned inside it."""
+    held: list[_ScratchFolder] = []
+    outer = _held_pins.set(held)
+    try:
+        yield
+    finally:
+        _held_pins.reset(outer)
+        for folder in held:
+            folder.remove()
+
+
+def pin_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the rows that ``build`` returns, and remove what it pinned on the way to them."""
+    caller = copy_context()
+    with releasing_pins():
+        return caller.run(pin, build())
 
 
 @contextmanager
 def pinned(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``pin``, but the files are removed when the block ends, since a stream may run for months."""
-    stored, folder = _write_scratch(rows)
+    with releasing_pins():
+        yield pin(rows)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings to the jobs of this block, then give the session its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        yield stored
+        yield
     finally:
-        folder.remove()
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class _ScratchFolder(Location):
@@ -69,12 +110,6 @@ class _ScratchFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, _ScratchFolder]:
-    folder = _ScratchFolder(rows.sparkSession)
-    rows.write.mode("errorifexists").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
-
-
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of work that is heavy per row.
 
@@ -88,5 +123,5 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
