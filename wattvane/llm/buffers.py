@@ -65,7 +65,8 @@ def as_binary(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def as_lists(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def as_lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One list for each stretch of ``items`` between consecutive offsets."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 
 

@@ -1,9 +1,10 @@
 """Delete blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
 Every line has an origin, the earliest document that holds it. A stretch of lines with earlier origins is paired with
-the origins of its rare lines and of its rarest line. So a line makes at most one pair in each document that repeats
-it, however many documents do. Patience diff aligns each pair on line hashes, and the later document loses the
-common blocks that are long enough. Only the last step moves any text.
+the origins of its rare lines. A common line says little about overlap, yet a block may consist of such lines alone,
+so the shortest long-enough block that begins at each line names its origin too. A line thus makes at most two pairs
+in each document that repeats it, however many documents do. Patience diff aligns each pair on line hashes, and the
+later document loses the common blocks that are long enough. Only the last step moves any text.
 """
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattvane.llm.buffers import as_lists, hash_slices, offsets_of
 from wattvane.llm.corpus import (
     WORD,
     document_key,
@@ -85,30 +87,50 @@ def _lines() -> Column:
 
 
 def _aligned_lines(docs: DataFrame, rare_documents: int, min_block_bytes: int) -> DataFrame:
-    def outline(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("line"), (F.octet_length(line) + 1).alias("size"))
-
     @F.arrow_udf("array<int>")
     def patience_diff(numbers: pa.Array, lines: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = ([cell.values.to_numpy() for cell in row] for row in zip(numbers, lines, sizes, earlier))
         return pa.array([_in_long_blocks(*row, min_block_bytes) for row in rows], pa.list_(pa.int32()))
 
-    outlines = docs.select(document_key().alias("key"), F.transform(_lines(), outline).alias("lines"))
-    outlines = pin(outlines.dropDuplicates(["key"]))
+    outlines = pin(_outlines(docs, min_block_bytes).dropDuplicates(["key"]))
     pairs = _paired_stretches(_seen_before(outlines), rare_documents, min_block_bytes).join(
-        outlines.select(F.col("key").alias("origin"), F.col("lines.line").alias("earlier")), "origin"
+        outlines.select(F.col("key").alias("origin"), F.col("line").alias("earlier")), "origin"
     )
     aligned = patience_diff("stretch.number", "stretch.line", "stretch.size", "earlier")
     doomed = pairs.select("key", F.explode(aligned).alias("number"))
     return doomed.groupBy("key").agg(F.collect_set("number").alias("line_numbers"))
 
 
+def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Arrays of each ``line``'s hash, its ``size``, and the hash of the shortest long ``block`` from it, if any."""
+
+    def describe(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("line"), (F.octet_length(line) + 1).alias("size"))
+
+    @F.arrow_udf("array<long>")
+    def block_hashes(lines: pa.Array, sizes: pa.Array) -> pa.Array:
+        counts, reached = lines.value_lengths().to_numpy(), offsets_of(sizes.flatten().to_numpy())
+        ends, text_ends = np.searchsorted(reached, reached[:-1] + min_block_bytes), np.cumsum(counts).repeat(counts)
+        packed = lines.flatten().to_numpy().view(np.uint8)
+        hashes = hash_slices(packed, 8 * np.arange(len(ends)), 8 * np.minimum(ends, text_ends))
+        return as_lists(pa.array(hashes.view(np.int64), mask=ends > text_ends), offsets_of(counts))
+
+    described = docs.select(document_key().alias("key"), F.transform(_lines(), describe).alias("lines"))
+    return described.select("key", "lines.line", "lines.size").withColumn("block", block_hashes("line", "size"))
+
+
 def _seen_before(outlines: DataFrame) -> DataFrame:
-    """Each line that an earlier document holds too, with its ``origin`` and its number of ``documents``."""
-    held = outlines.select("key", F.explode(F.array_distinct("lines.line")).alias("line"))
+    """Each line that an earlier document holds, with its ``origin``, its number of ``documents`` and its block's."""
+    held = outlines.select("key", F.explode(F.array_union("line", F.array_compact("block"))).alias("line"))
     shared = held.groupBy("line").agg(F.min("key").alias("origin"), F.count("*").alias("documents"))
-    numbered = outlines.select("key", F.posexplode("lines").alias("number", "entry")).select("key", "number", "entry.*")
-    return numbered.join(pin(shared.where("documents > 1")), "line").where(F.col("origin") != F.col("key"))
+    shared = pin(shared.where("documents > 1"))
+    numbered = outlines.select("key", F.posexplode(F.arrays_zip("line", "size", "block")).alias("number", "entry"))
+    return (
+        numbered.select("key", "number", "entry.*")
+        .join(shared, "line")
+        .where(F.col("origin") != F.col("key"))
+        .join(shared.select(F.col("line").alias("block"), F.col("origin").alias("block_origin")), "block", "left")
+    )
 
 
 def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int) -> DataFrame:
@@ -129,10 +151,10 @@ def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int
             F.sort_array(F.collect_list(F.struct("number", "line", "size"))).alias("stretch"),
             F.sum("size").alias("size"),
             F.collect_set(F.when(F.col("documents") <= rare_documents, F.col("origin"))).alias("of_rare"),
-            F.min(F.struct("documents", -F.col("size"), "origin"))["origin"].alias("of_rarest"),
+            F.collect_set(F.nullif("block_origin", "key")).alias("of_blocks"),
         )
     )
-    origins = F.array_union("of_rare", F.array("of_rarest"))
+    origins = F.array_union("of_rare", "of_blocks")
     return stretches.where(F.col("size") >= min_block_bytes).select("key", "stretch", F.explode(origins).alias("origin"))
 
 
