@@ -73,6 +73,7 @@ def test_json_must_be_one_whole_value(evaluate):
     # The broken bodies are made up for the test.
     good = ["{}", " [1] ", "null", '{"a":1,"a":2}']
     bad = ['{"a":[1', "{}{}", "{} <html>", "{'a':1}", '{"a":NaN}', "{}}", "", None]
+    bad += ['{"results":[]},"metadata":{}', '1,"a":2', '{},"closed":true} <html>', "1,2", '1],"closed":true}']
     assert evaluate(parsing.is_json("x"), x=good + bad) == [True] * len(good) + [False] * len(bad)
 
 

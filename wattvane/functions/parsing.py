@@ -19,6 +19,11 @@ def iso_to_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE), text.substr(1, 10).try_cast("date"))
 
 
+def table_date(text: ColumnOrName) -> Column:
+    """Like ``iso_to_date``, but a space may stand for the ``T``, as it does in the exports of many tools."""
+    return iso_to_date(F.replace(as_column(text), F.lit(" "), F.lit("T")))
+
+
 def parse_hour(text: ColumnOrName) -> Column:
     """The start of the hour named by ``yyyyMMddHH``, without a time zone."""
     text = as_column(text)
@@ -38,9 +43,13 @@ def parse_number(text: ColumnOrName) -> Column:
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one well-formed JSON value. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows it. The text is therefore wrapped
-    in an object whose last field is reached only if everything before it is sound. The body itself is
-    scanned but not built.
+    Spark's parsers stop after the first value and ignore what follows it. The text is therefore wrapped in an object
+    whose last field is reached only if everything before it is sound. Whatever could follow a value as a field
+    cannot follow it as an element, so the text must fit in both places. The body itself is scanned but not built.
     """
-    wrapped = F.concat(F.lit('{"body":'), as_column(text), F.lit(',"closed":true}'))
-    return F.from_json(wrapped, "closed boolean", _STRICT_JSON)["closed"].isNotNull()
+
+    def fits(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"body":' + opening), as_column(text), F.lit(closing + ',"closed":true}'))
+        return F.from_json(wrapped, "closed boolean", _STRICT_JSON)["closed"].isNotNull()
+
+    return fits("", "") & fits("[", "]")

@@ -12,9 +12,6 @@ from wattvane.schemas import CITY_DAY
 from wattvane.sources.payloads import FIRST_ERROR_STATUS, is_answer, read_record_fields
 from wattvane.workspace import pin
 
-# The first character of a JSON value tells its type; any other starts a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-
 
 def feed_health(responses: DataFrame) -> DataFrame:
     """Calls per feed and clock hour, split by outcome, with exact median and 95th percentile latency."""
@@ -33,20 +30,14 @@ def feed_health(responses: DataFrame) -> DataFrame:
     return outcomes.join(latency, keys, "left")
 
 
-def _json_type(value: str) -> Column:
-    types = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    first = F.coalesce(F.to_json(value), F.lit("null")).substr(1, 1)
-    return F.coalesce(F.try_element_at(types, first), F.lit("number"))
-
-
 def field_drift(responses: DataFrame) -> DataFrame:
     """Every field name and JSON type seen in the weather and daily records, and how common it is."""
     records = read_record_fields(responses.where(is_answer()))
     # A record's first field, or the placeholder of an empty record, also counts the record itself.
     opens_record = F.coalesce("position", F.lit(0)) == 0
     seen = pin(
-        records.select("feed", "feed_key", F.posexplode_outer("fields").alias("position", "field_name", "value"))
-        .groupBy("feed", "field_name", _json_type("value").alias("json_type"))
+        records.select("feed", "feed_key", F.posexplode_outer("fields").alias("position", "field"))
+        .groupBy("feed", "field.field_name", "field.json_type")
         .agg(
             F.count("*").alias("record_count"),
             F.count_distinct("feed_key").alias("key_count"),

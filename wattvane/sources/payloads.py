@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.functions.dates import DateWindow
 from wattvane.functions.parsing import is_json, iso_to_date, parse_hour, parse_number
 
 FIRST_ERROR_STATUS = 400
@@ -18,6 +19,12 @@ _DAILY_COLUMNS = {
     "value_units": "value_units",
 }
 
+# In well-formed JSON: a name with its colon, the two quotes of any other string, or the first digit of a number.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_SKELETON = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|-?(\d)[\d.eE+-]*+'
+# The first character of a value in the skeleton tells its type; any other is a digit.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+
 
 def is_answer() -> Column:
     """Whether a response has a success status and a well-formed JSON body. Never null."""
@@ -78,6 +85,16 @@ def read_daily_energy(pages: DataFrame) -> DataFrame:
     )
 
 
+def regions_with_records(pages: DataFrame, window: DateWindow) -> DataFrame:
+    """The ``region_code`` of the daily pages that hold a record dated in the window. Only the dates are built."""
+    dated = "array<struct<period:string>>"
+    parsed = F.from_json("payload", f"response struct<data:{dated}>")["response"]["data"]
+    periods = _or_leniently(parsed, "$.response.data", dated)["period"]
+    is_served = F.exists(periods, lambda period: window.contains(iso_to_date(period)))
+    regions = pages.groupBy(F.col("feed_key").alias("region_code")).agg(F.max(is_served).alias("is_served"))
+    return regions.where("is_served").select("region_code")
+
+
 def read_hourly_series(pages: DataFrame) -> DataFrame:
     """``(series_id, value_units, hour_start, demand)`` for each point of a page's first series."""
     point = F.col("point")
@@ -130,11 +147,22 @@ def flatten_records(answers: DataFrame) -> DataFrame:
 
 
 def read_record_fields(answers: DataFrame) -> DataFrame:
-    """``(feed, feed_key, fields)`` per weather or daily record; ``fields`` maps each name to a variant."""
-    weather = F.from_json("payload", "results array<variant>")["results"]
-    daily = F.from_json("payload", "response struct<data:array<variant>>")["response"]["data"]
-    elements = F.when(F.col("feed") == "weather", weather).otherwise(daily)
+    """``(feed, feed_key, fields)`` per weather or daily record: its distinct pairs of ``field_name`` and ``json_type``.
+
+    The body is first cut down to a skeleton, in which every string value is empty and every number one digit. Read
+    as text, its values then show their types whatever they held, and each record is parsed on its own.
+    """
+    skeleton = F.regexp_replace("payload", _SKELETON, "$1$2$3$4")
+    weather = F.from_json(skeleton, "results array<string>")["results"]
+    daily = F.from_json(skeleton, "response struct<data:array<string>>")["response"]["data"]
     records = answers.where(F.col("feed").isin("weather", "daily")).select(
-        "feed", "feed_key", F.explode(elements.try_cast("array<map<string,variant>>")).alias("fields")
+        "feed", "feed_key", F.explode(F.when(F.col("feed") == "weather", weather).otherwise(daily)).alias("record")
     )
-    return records.where(F.col("fields").isNotNull())
+
+    def typed(entry: Column) -> Column:
+        types = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+        json_type = F.try_element_at(types, F.coalesce(entry["value"], F.lit("null")).substr(1, 1))
+        return F.struct(entry["key"].alias("field_name"), F.coalesce(json_type, F.lit("number")).alias("json_type"))
+
+    fields = F.array_distinct(F.transform(F.map_entries(F.from_json("record", "map<string,string>")), typed))
+    return records.where(F.col("record").startswith("{")).select("feed", "feed_key", fields.alias("fields"))
