@@ -1,6 +1,6 @@
 """Models against brute force, and forecasts against days that they have not seen."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import day, table, tuples
+from wattvane.errors import ConvergenceError
 from wattvane.jobs import training
-from wattvane.models import degree_days, imputation, load_shapes, panel_effect, slopes, week_ahead
+from wattvane.models import degree_days, high_demand, imputation, load_shapes, panel_effect, slopes, week_ahead
 from wattvane.models.next_day import NextDayModel
 from wattvane.operators.daily import demand_days, usable_days, with_degree_days
 from wattvane.operators.hourly import hourly_loads
@@ -194,6 +195,60 @@ def test_incomplete_or_spiky_days_have_no_shape_and_equal_shapes_share_a_cluster
     assert tuples(training.find_load_shapes(points, tmp_path)) == [("double", day(1), 0, 0.0), ("flat", day(1), 0, 0.0)]
 
 
+def lopsided_shapes(spark):
+    """Four distinct shapes, one of them on 200 days."""
+    shapes = [[1.5 if hour == max(n - 199, 0) else 1.0 for hour in range(24)] for n in range(203)]
+    rows = [("H", day(n), shape) for n, shape in enumerate(shapes)]
+    return spark.createDataFrame(rows, "series_id string, obs_date date, shape array<double>")
+
+
+def test_four_distinct_shapes_give_four_clusters_however_lopsided(spark):
+    clustered = load_shapes.cluster_shapes(lopsided_shapes(spark))
+    assert tuples(clustered.groupBy("cluster_no").count(), "count") == [(1,), (1,), (1,), (200,)]
+    again = load_shapes.cluster_shapes(lopsided_shapes(spark).repartition(3))
+    assert tuples(again, "obs_date cluster_no") == tuples(clustered, "obs_date cluster_no")
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    rows = [(city, day(n), random.uniform(40, 90), random.uniform(1, 9)) for city in "ab" for n in range(180)]
+    days = model_days(spark, rows)
+    fits = [
+        (slopes, "MAX_HUBER_STEPS", 1, lambda: slopes._huber_line(random.normal(size=99), random.standard_cauchy(99))),
+        (panel_effect, "MAX_STEPS_PER_DATE", 0, lambda: panel_effect.panel_temperature_effect(days)),
+        (high_demand, "MAX_STEPS", 1, lambda: high_demand.HighDemandModel.train(days, day(180))),
+        (load_shapes, "MAX_STEPS", 1, lambda: load_shapes.cluster_shapes(lopsided_shapes(spark), restarts=1)),
+    ]
+    for module, limit, steps, fit in fits:
+        monkeypatch.setattr(module, limit, steps)
+        with pytest.raises(ConvergenceError):
+            fit()
+
+
+def test_every_region_with_load_is_forecast_and_thin_history_widens_its_band(spark):
+    reported = {"full": (100, 24), "partial": (42, 19), "new": (3, 24), "one hour": (1, 1)}
+    end = datetime(2025, 1, 1)
+
+    def week(oldest_load):
+        rows = [
+            (region, end - timedelta(back, hours=-hour), (oldest_load if back == 99 else 100.0) + hour + back % 3)
+            for region, (days, hours) in reported.items()
+            for back in range(days)
+            for hour in range(hours)
+        ]
+        loads = spark.createDataFrame(rows, "region_code string, hour_start timestamp_ntz, load double")
+        known = spark.createDataFrame([("full", day(1), 60.0)], "region_code string, obs_date date, mean_temp double")
+        return frame(week_ahead.forecast_week(loads, known, day(1)).forecast, ["region_code", "hour_start"])
+
+    forecast = week(oldest_load=100.0)
+    regions = forecast.assign(width=forecast["upper"] / forecast["lower"]).groupby("region_code")
+    assert regions.size().to_dict() == dict.fromkeys(reported, 168)
+    np.testing.assert_allclose(forecast["predicted"], 101 + forecast["hour_start"].dt.hour, rtol=0.03)
+    assert regions["width"].mean().sort_values().index.tolist() == list(reported)
+    assert regions["temp_source"].first().tolist() == ["own", "pooled", "pooled", "pooled"]
+    assert not np.allclose(week(oldest_load=200.0)["predicted"], forecast["predicted"], rtol=1e-6)
+
+
 def test_the_week_ahead_beats_last_week_and_its_bands_hold(tables):
     origin, keys = date(2024, 10, 2), ["region_code", "hour_start"]
     loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
@@ -209,5 +264,5 @@ def test_the_week_ahead_beats_last_week_and_its_bands_hold(tables):
     assert median_error(scored["predicted"], scored["load"]) < 0.9 * median_error(scored["naive"], scored["load"])
     assert 0.8 < scored["load"].between(scored["lower"], scored["upper"]).mean() < 0.98
 
-    past = loads.where(F.to_date("hour_start") < origin), temperatures.where(F.col("obs_date") < origin)
+    past = loads.where(F.to_date("hour_start") <= origin), temperatures.where(F.col("obs_date") <= origin)
     pd.testing.assert_frame_equal(frame(week_ahead.forecast_week(*past, origin).forecast, keys), forecast)

@@ -19,3 +19,7 @@ class ConfigurationError(WattvaneError, ValueError):
 
 class ConcurrentWriteError(WattvaneError, RuntimeError):
     """Another writer changed a table while this one was committing."""
+
+
+class ConvergenceError(WattvaneError, ArithmeticError):
+    """An iterative fit used up its steps before it settled."""

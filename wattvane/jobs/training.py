@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.models import load_shapes
+from wattvane.models import load_shapes, week_ahead
 from wattvane.models.high_demand import HighDemandModel, brier_score
 from wattvane.models.next_day import NextDayModel, forecast_errors
 from wattvane.operators.daily import demand_days, usable_days, with_degree_days
 from wattvane.operators.hourly import hourly_loads
-from wattvane.sources.tables import write_table
-from wattvane.workspace import pin
+from wattvane.sources.tables import write_table, write_tables
+from wattvane.workspace import pin, releasing_pins
 
 
+@releasing_pins()
 def train_next_day_forecast(weather: DataFrame, energy: DataFrame, out_dir: str, train_until: date) -> DataFrame:
     """Write ``model``, its ``forecasts`` for the days after ``train_until``, and their ``errors``."""
     days = pin(with_degree_days(demand_days(weather, energy)))
@@ -25,6 +26,7 @@ def train_next_day_forecast(weather: DataFrame, energy: DataFrame, out_dir: str,
     return forecasts
 
 
+@releasing_pins()
 def train_high_demand_classifier(weather: DataFrame, energy: DataFrame, out_dir: str, train_until: date) -> DataFrame:
     """Write ``model``, its ``probabilities`` for the days after ``train_until``, and their ``score``."""
     days = pin(usable_days(weather, energy))
@@ -35,8 +37,16 @@ def train_high_demand_classifier(weather: DataFrame, energy: DataFrame, out_dir:
     return probabilities
 
 
+@releasing_pins()
 def find_load_shapes(hourly_points: DataFrame, out_dir: str, clusters: int = 4) -> DataFrame:
-    """Write each cluster's mean shape and size to ``clusters``; return every day's cluster and distance."""
+    """Write each cluster's mean shape and size to ``clusters``; write and return the cluster of all ``days``."""
     clustered = load_shapes.cluster_shapes(load_shapes.daily_shapes(hourly_loads(hourly_points)), clusters)
     centres = write_table(load_shapes.cluster_centres(clustered), f"{out_dir}/clusters")
-    return load_shapes.with_distance(clustered, centres)
+    return write_table(load_shapes.with_distance(clustered, centres), f"{out_dir}/days")
+
+
+@releasing_pins()
+def publish_week_ahead(loads: DataFrame, temperatures: DataFrame, out_dir: str, origin: date) -> DataFrame:
+    """Write and return the hourly ``forecast`` for the seven days after ``origin``, beside its ``backtest``."""
+    week = week_ahead.forecast_week(loads, temperatures, origin)
+    return write_tables({"forecast": week.forecast, "backtest": week.backtest}, out_dir)["forecast"]

@@ -16,7 +16,7 @@ from wattvane.operators.regression import fitted_value, pooled_least_squares
 # Besides the usual 65 °F, the response may bend at these temperatures.
 COLD_BELOW = 58.0
 HEAT_ABOVE = 72.0
-# Weather does not move demand this far from its usual level; such days are faults and are not learned from.
+# Weather does not move demand this far from its usual level; such a day is as likely a fault as not.
 FAULT_LOG_RATIO = math.log(3)
 BORROWED_DAYS = 5
 # Wide enough to follow a change of units, yet it keeps forecasts finite after an absurd value.
@@ -35,18 +35,28 @@ def _with_predictors(days: DataFrame) -> DataFrame:
     )
 
 
-def fit_baseline(days: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
-    """Coefficients per key from days ``with_degree_days``; those without demand or temperature are skipped.
+def trust(log_deviation: Column) -> Column:
+    """The weight of a value this far from the usual: nearly 1 within the fault ratio, falling steeply beyond it."""
+    return 1 / (1 + (clamp(log_deviation, _MAX_RESIDUAL) / FAULT_LOG_RATIO) ** 8)
 
-    ``known_days`` counts the others, and ``median_demand`` is their exact median.
+
+def fit_baseline(days: DataFrame, keys: Sequence[str] = ("city",), weight: Column | float = 1.0) -> DataFrame:
+    """Coefficients per key from all days ``with_degree_days`` that have a demand and a temperature.
+
+    ``known_days`` counts them, and ``median_demand`` is their exact median. A day counts by its ``weight`` times its
+    ``trust``, so a fault is outweighed rather than left out.
     """
     place = Window.partitionBy(*keys)
     known = _with_predictors(days.dropna(subset=["demand", "mean_temp"])).withColumns(
         {"known_days": F.count("*").over(place), "median_demand": F.median("demand").over(place)}
     )
-    sound = known.where(F.abs(F.col("log_demand") - F.log("median_demand")) <= FAULT_LOG_RATIO)
+    usual = F.log("median_demand")
+    deviation = F.col("log_demand") - usual
+    weighted = known.withColumns(
+        {"target": usual + clamp(deviation, FAULT_LOG_RATIO), "weight": weight * trust(deviation)}
+    )
     summary = [*keys, "known_days", "median_demand"]
-    fits = pooled_least_squares(sound, summary, "log_demand", _TERMS, BORROWED_DAYS)
+    fits = pooled_least_squares(weighted, summary, "target", _TERMS, "weight", BORROWED_DAYS)
     return fits.select(*summary, "intercept", *_TERMS.values(), F.sqrt("residual_variance").alias("noise"))
 
 

@@ -7,12 +7,13 @@ all cities turns that margin, and the level at which the city last ran, into a c
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattvane.errors import ConvergenceError
 from wattvane.functions.columns import clamp
 from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, with_baseline
 from wattvane.operators.panels import low_or_high
@@ -22,8 +23,9 @@ from wattvane.sources.versioned import VersionedTable
 from wattvane.workspace import pin
 
 MIN_TRAINING_DAYS = 180
-# A city's level is its mean residual over a block of this many days. It informs the block after it.
+# A city's level is its mean residual over a block of this many days. It informs the next block; the first has 0.
 LEVEL_BLOCK_DAYS = 60
+MAX_STEPS = 200
 _FEATURES = ["margin", "drift"]
 _MAX_STANDARD_ERRORS = 8.0
 
@@ -52,7 +54,7 @@ class HighDemandModel:
             )
         )
         levels = history.groupBy("city", (F.col("block") - 1).alias("block")).agg(F.avg("residual").alias("level"))
-        weights = _logistic_weights(_with_features(history.join(levels, ["city", "block"])))
+        weights = _logistic_weights(_with_features(history.join(levels, ["city", "block"], "left")))
         latest = history.groupBy("city").agg(
             F.avg(F.when(F.col("block") == 0, F.col("residual"))).alias("level"),
             (F.max("label") > 0).alias("ever_high"),
@@ -89,10 +91,12 @@ def _logistic_weights(examples: DataFrame) -> dict[str, float]:
         return dict.fromkeys(names, 0.0)
     stages = [
         VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001, tol=1e-9),
+        LogisticRegression(family="binomial", regParam=0.001, tol=1e-9, maxIter=MAX_STEPS),
     ]
-    fitted: PipelineModel = Pipeline(stages=stages).fit(examples)
-    return dict(zip(names, [fitted.stages[-1].intercept, *fitted.stages[-1].coefficients.tolist()], strict=True))
+    fitted = Pipeline(stages=stages).fit(examples).stages[-1]
+    if fitted.summary.totalIterations >= MAX_STEPS:
+        raise ConvergenceError(f"The logistic regression did not settle in {MAX_STEPS} steps")
+    return dict(zip(names, [fitted.intercept, *fitted.coefficients.tolist()], strict=True))
 
 
 def brier_score(scored: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.errors import ConvergenceError
 from wattvane.functions.dates import day_of
 from wattvane.workspace import pin
 
 HOURS = 24
 # A day with an hour above this multiple of its mean holds a spike, not a shape.
 MAX_PEAK_RATIO = 3
+MAX_STEPS = 1_000
 _SHAPES_PER_PARTITION = 20_000
 
 
@@ -30,7 +32,7 @@ def daily_shapes(loads: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 3, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no`` by k-means, keeping the best of several starts.
+    """Add ``cluster_no`` by k-means, keeping the best of several starts. Only too few shapes give fewer clusters.
 
     K-means draws its starting points per partition. Shapes are therefore put into a layout that depends only
     on their keys and their number, which makes reruns agree on any cluster.
@@ -44,14 +46,51 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 3, seed
     training = vectors.repartition(math.ceil(count / _SHAPES_PER_PARTITION), *keys).sortWithinPartitions(*keys)
     training = training.select("features").persist()
     try:
-        kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster_no")
+        kmeans = KMeans(k=clusters, maxIter=MAX_STEPS, predictionCol="cluster_no")
         fits = [kmeans.setSeed(seed + start).fit(training) for start in range(restarts)]
     finally:
         training.unpersist()
     least = min(fit.summary.trainingCost for fit in fits)
     # Starts that reach the same clusters differ only by rounding; the first of them keeps the numbering stable.
     best = next(fit for fit in fits if fit.summary.trainingCost <= least * (1 + 1e-9))
-    return best.transform(vectors).drop("features")
+    if best.summary.numIter >= MAX_STEPS:
+        raise ConvergenceError(f"K-means did not settle in {MAX_STEPS} steps")
+    centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    while len(centres) < clusters and (stray := _farthest_shape(shapes, centres)):
+        centres = _settled(shapes, [*centres, stray])
+    return _assigned(shapes, centres).drop("distance")
+
+
+def _distance(one: Column, other: Column) -> Column:
+    squares = F.zip_with(one, other, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def _assigned(shapes: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the nearest centre's ``cluster_no`` and ``distance``."""
+
+    def option(centre: Column, number: Column) -> Column:
+        return F.struct(_distance(F.col("shape"), centre).alias("distance"), number.alias("cluster_no"))
+
+    return shapes.select("*", F.inline(F.array(F.array_min(F.transform(F.lit(centres), option)))))
+
+
+def _farthest_shape(shapes: DataFrame, centres: list[list[float]]) -> list[float] | None:
+    """The shape farthest from its centre, among the clusters that hold different shapes."""
+    farthest = F.max(F.struct("distance", "shape"))
+    clusters = _assigned(shapes, centres).groupBy("cluster_no")
+    strays = clusters.agg(F.when(F.min("shape") != F.max("shape"), farthest).alias("stray"))
+    return strays.agg(F.max("stray")["shape"]).first()[0]
+
+
+def _settled(shapes: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of its shapes until none moves. Spark's k-means takes no starting centres."""
+    for _ in range(MAX_STEPS):
+        moved = [row.mean_shape for row in sorted(cluster_centres(_assigned(shapes, centres)).collect())]
+        if len(moved) == len(centres) and max(map(math.dist, moved, centres)) < 1e-9:
+            return centres
+        centres = moved
+    raise ConvergenceError(f"K-means did not settle in {MAX_STEPS} steps")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
@@ -62,7 +101,6 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 def with_distance(clustered: DataFrame, centres: DataFrame) -> DataFrame:
     """Each day's Euclidean ``distance`` to its cluster's mean shape. ``centres`` has one row per cluster."""
-    squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = _distance(F.col("shape"), F.col("mean_shape"))
     joined = clustered.join(F.broadcast(centres), "cluster_no")
     return joined.select("series_id", "obs_date", "cluster_no", distance.alias("distance"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattvane.errors import ConvergenceError
 from wattvane.workspace import pin
 
 _VARIABLES = ("hdd", "cdd", "log_demand")
@@ -22,6 +23,8 @@ _RESULT = pa.schema(
 # Shares of a variable's raw sum of squares: what may remain unsolved, and what must survive the constants.
 _SOLVED_BELOW = 1e-18
 _IDENTIFIED_ABOVE = 1e-11
+# Exact arithmetic would need at most one step per date.
+MAX_STEPS_PER_DATE = 4
 
 
 def panel_temperature_effect(days: DataFrame) -> DataFrame:
@@ -68,17 +71,17 @@ def _date_constants(
     constants, unsolved = np.zeros_like(sums), sums.copy()
     direction = unsolved / weights
     size = (unsolved * direction).sum(axis=0)
-    for _ in range(2 * len(dates)):
+    for _ in range(MAX_STEPS_PER_DATE * len(dates)):
         active = size > _SOLVED_BELOW * scale
         if not active.any():
-            break
+            return constants, unsolved
         moved = weights * direction - _sum_of_city_means(coverage, dates, direction)
         step = np.divide(size, (direction * moved).sum(axis=0), out=np.zeros_like(size), where=active)
         constants += step * direction
         unsolved -= step * moved
         size, previous = (unsolved * unsolved / weights).sum(axis=0), size
         direction = unsolved / weights + np.divide(size, previous, out=np.zeros_like(size), where=active) * direction
-    return constants, unsolved
+    raise ConvergenceError(f"The date constants did not settle in {MAX_STEPS_PER_DATE} steps per date")
 
 
 def _sum_of_city_means(coverage: DataFrame, dates: np.ndarray, values: np.ndarray) -> np.ndarray:

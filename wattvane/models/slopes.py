@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.errors import ConvergenceError
 from wattvane.functions.temperature import is_plausible
 
 MIN_POINTS = 60
@@ -78,14 +79,18 @@ def _huber_line(tmax: np.ndarray, demand: np.ndarray) -> tuple[float, float, flo
         size = np.abs(demand - design @ candidate)
         return np.where(size <= cutoff, size * size / 2, cutoff * (size - cutoff / 2)).sum()
 
-    for _ in range(MAX_HUBER_STEPS if cutoff > 0 else 0):
+    for _ in range(MAX_HUBER_STEPS):
+        if not cutoff > 0:
+            break
         residual = demand - design @ line
         gradient = design.T @ np.clip(residual, -cutoff, cutoff)
         weights = cutoff / np.maximum(np.abs(residual), cutoff)
         # A Newton step ends the search once the inliers are settled; a reweighted step always descends.
         steps = [np.linalg.lstsq((design.T * w) @ design, gradient, rcond=None)[0] for w in (weights == 1, weights)]
         better = min((line + step for step in steps), key=loss)
-        if loss(better) >= loss(line):
+        if not loss(better) < loss(line):
             break
         line = better
+    else:
+        raise ConvergenceError(f"A robust line did not settle in {MAX_HUBER_STEPS} steps")
     return cutoff, line[1], line[0] - line[1] * tmax.mean(), loss(line)

@@ -1,6 +1,7 @@
 """Exponential smoothing of daily demand with an additive weekly pattern."""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +12,32 @@ from wattvane.functions.dates import weekday_index
 def smooth_demand(daily: DataFrame, level_gain: float = 0.3, weekday_gain: float = 0.1) -> DataFrame:
     """Add to ``daily_demand`` what earlier days alone ``expected``, and the level after the day's update.
 
-    Each step feeds on the previous step's error, which no window can express. So every city's days, which
-    the calendar bounds, are gathered in date order and walked once.
+    Each step feeds on the previous step's error, which no window can express. So every city's days, which the
+    calendar bounds, are gathered in date order, and all cities of a batch take their n-th step together.
     """
 
-    def walk(weekdays: list[int], demands: list[float]) -> tuple[list[float], list[float]]:
-        level, offsets = demands[0], [0.0] * 7
-        expected, levels = [float("nan")], [level]
-        for weekday, demand in zip(weekdays[1:], demands[1:], strict=True):
-            expected.append(level + offsets[weekday])
-            error = demand - expected[-1]
-            level += level_gain * error
-            offsets[weekday] += weekday_gain * error
-            levels.append(level)
-        return expected, levels
-
-    @F.pandas_udf("expected array<double>, smoothed_level array<double>")
-    def walk_batch(weekdays: pd.Series, demands: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([walk(w.tolist(), d.tolist()) for w, d in zip(weekdays, demands, strict=True)])
+    @F.arrow_udf("struct<expected: array<double>, smoothed_level: array<double>>")
+    def walk(weekday_lists: pa.Array, demand_lists: pa.Array) -> pa.Array:
+        weekdays, demands = weekday_lists.flatten().to_numpy(), demand_lists.flatten().to_numpy()
+        lengths = demand_lists.value_lengths().to_numpy()
+        bounds = np.append(0, np.cumsum(lengths))
+        expected, levels, offsets = np.full(len(demands), np.nan), demands.copy(), np.zeros((len(lengths), 7))
+        for step in range(1, lengths.max(initial=0)):
+            cities = np.flatnonzero(lengths > step)
+            days = bounds[cities] + step
+            expected[days] = levels[days - 1] + offsets[cities, weekdays[days]]
+            error = demands[days] - expected[days]
+            levels[days] = levels[days - 1] + level_gain * error
+            offsets[cities, weekdays[days]] += weekday_gain * error
+        walked = [pa.ListArray.from_arrays(bounds, values) for values in (expected, levels)]
+        return pa.StructArray.from_arrays(walked, ["expected", "smoothed_level"])
 
     day = F.struct("obs_date", weekday_index("obs_date").alias("weekday"), "demand")
     return (
         daily.repartition("city")
         .groupBy("city")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .select("city", "days.obs_date", "days.demand", walk_batch("days.weekday", "days.demand").alias("walked"))
+        .select("city", "days.obs_date", "days.demand", walk("days.weekday", "days.demand").alias("walked"))
         .select("city", "obs_date", "demand", "walked.*")
         .select("city", F.inline(F.arrays_zip("obs_date", "demand", "expected", "smoothed_level")))
         .withColumn("expected", nan_to_null("expected"))

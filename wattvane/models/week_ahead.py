@@ -1,21 +1,23 @@
 """Forecast each region's hourly load for seven days, with uncertainty bands.
 
-An hour's load is a daily level times a profile by hour and kind of day. The level comes from the region's
-weather baseline. No weather forecast is at hand, so temperatures are taken to drift from their last value back
-to the season's trend. The same forecast is made from earlier origins too, in the same plan, and the errors it
-made there set the width of the bands.
+An hour's load is a daily level times a profile by hour and kind of day. The level comes from the region's weather
+baseline, with temperatures taken to drift from their last value back to the season's trend. All history counts,
+recent days the most. Every estimate of a region is blended with a few days' worth of what all regions have in
+common, so one method serves a region with years of load and one with a single hour. The same forecast is made from
+earlier origins too, in the same plan, and the errors it made there set the width of the bands.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattvane.functions.columns import clamp
 from wattvane.functions.dates import day_of, hour_at, is_weekend
 from wattvane.functions.temperature import DEGREE_DAY_BASE, plausible
-from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, with_baseline
+from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, trust, with_baseline
 from wattvane.operators.daily import with_degree_days
 from wattvane.operators.hourly import hourly_loads, in_megawatt_hours
 from wattvane.operators.joins import lookup
@@ -24,22 +26,27 @@ from wattvane.operators.weather import in_fahrenheit, pivot_observations
 from wattvane.workspace import pin
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 56
-RECENT_DAYS = 21
-MIN_TREND_DAYS = 42
-MIN_HISTORY_DAYS = 7
-MIN_HOURS_PER_DAY = 20
-BACKTEST_WEEKS = 2
+# The age in days at which a day weighs half: for the current level, and for profiles, effects and trends.
+LEVEL_HALF_LIFE = 7
+PATTERN_HALF_LIFE = 28
 # The share of a departure from the recent mean that is left after one day.
 DAILY_PERSISTENCE = 0.6
+
+# What is assumed before any evidence, and how much evidence it is worth.
+_COMMON_PROFILE_DAYS = 0.5
+_FLAT_TREND_SQUARED_DAYS = 3_000.0
+_PRIOR_LOG_ERROR, _PRIOR_ERROR_HOURS = 0.15, 24
+# A region with this many days of history has errors wider by the square root of two than a well-known one.
+_THIN_DAYS = 3.0
 # Log errors are capped at this when they are averaged, since larger ones are meter faults.
 _MAX_TYPICAL_ERROR = 0.5
 
 _KEYS = ["region_code", "origin"]
+_CELL = ["is_weekend", "hour_no"]
 
 
 def region_loads(hourly_points: DataFrame, series_map: DataFrame) -> DataFrame:
-    """``(region_code, hour_start, load)`` in megawatt-hours, without zeros and flipped signs."""
+    """``(region_code, hour_start, load)`` in megawatt-hours. A zero or a flipped sign is a meter fault, not a load."""
     loads = hourly_loads(in_megawatt_hours(hourly_points.where(F.col("demand") > 0)))
     return loads.join(series_map, "series_id").select("region_code", "hour_start", "load")
 
@@ -57,142 +64,210 @@ def region_temperatures(station_readings: DataFrame, sites: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class WeekAhead:
-    """The ``forecast``, and the ``backtest`` scores of the same method in the weeks before, by lead day."""
+    """The ``forecast``, and the ``backtest`` scores of the same method from earlier origins, by lead day."""
 
     forecast: DataFrame
     backtest: DataFrame
 
 
 def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, coverage: float = 0.9) -> WeekAhead:
-    """Forecast the 168 hours of the seven days after ``origin``, from the complete days before it.
+    """Forecast the 168 hours of the seven days after ``origin``, for every region with any load up to that day.
 
-    The band from ``lower`` to ``upper`` should hold the share ``coverage`` of actual loads. It is null if no
-    region has history enough for a backtest. Regions with under a week of nearly complete days are left out.
+    The band from ``lower`` to ``upper`` should hold the share ``coverage`` of actual loads. It widens where
+    ``history_days``, the region's complete days weighted by their recency, are few. ``temp_source`` is ``own``,
+    ``pooled`` for a region that has to go by the mean of all others, or ``none`` if no temperature is known at all.
     """
-    origins = [origin - timedelta(weeks * (HORIZON_DAYS + 1)) for weeks in range(BACKTEST_WEEKS + 1)]
-    loads = loads.withColumn("obs_date", day_of("hour_start"))
-    needed = F.col("obs_date").between(origins[-1] - timedelta(HISTORY_DAYS), origin - timedelta(1))
-    loads = pin(_with_day_levels(loads.where(needed)))
-    hours = _seen_from(loads.where(F.col("offset").isNotNull()), origins)
-    forecasts = pin(_point_forecasts(hours, _seen_from(temperatures, origins)))
-    tested = pin(_beside_actuals(forecasts.where(F.col("origin") < origin), loads))
-
-    factor = F.exp(F.col("width") * F.coalesce("unsteadiness", F.lit(1.0)))
-    unsteadiness, widths = _band_parts(tested, coverage)
-    forecast = (
-        forecasts.where(F.col("origin") == origin)
-        .join(unsteadiness, "region_code", "left")
-        .join(F.broadcast(widths), "lead_days", "left")
-        .withColumns({"lower": F.col("predicted") / factor, "upper": F.col("predicted") * factor})
-        .select("region_code", "hour_start", "lead_days", "expected_temp", "predicted", "lower", "upper")
+    hours = _with_calendar(loads).where(F.col("obs_date") <= origin)
+    hours = pin(_with_day_levels(_with_trust(hours), F.col("log_load")))
+    common = pin(hours.groupBy(*_CELL).agg(_mean(F.col("offset"), F.col("weight")).alias("common_offset")))
+    hours = pin(_with_day_levels(_with_common_offset(hours, common), F.col("log_load") - F.col("common_offset")))
+
+    origins = _origins(hours.agg(F.min("obs_date")).first()[0] or origin, origin)
+    forecasts = pin(_point_forecasts(hours, temperatures, common, origins))
+    tested = pin(_beside_actuals(forecasts.where(F.col("origin") < origin), hours))
+    forecast = _with_bands(forecasts.where(F.col("origin") == origin), tested, coverage).select(
+        "region_code",
+        "hour_start",
+        "lead_days",
+        "expected_temp",
+        "predicted",
+        "lower",
+        "upper",
+        "history_days",
+        "temp_source",
     )
-    scores = [
-        F.count("*").alias("hour_count"),
-        *[_rounded_percentile(F.col(name), 0.5).alias(f"median_{name}") for name in ("error", "naive_error")],
-    ]
-    return WeekAhead(forecast, tested.groupBy("lead_days").agg(*scores))
-
+    medians = [_rounded_percentile(F.col(name), 0.5).alias(f"median_{name}") for name in ("error", "naive_error")]
+    return WeekAhead(forecast, tested.groupBy("lead_days").agg(F.count("*").alias("hour_count"), *medians))
 
-def _beside_actuals(forecasts: DataFrame, loads: DataFrame) -> DataFrame:
-    """The absolute log ``error`` of each past forecast, and that of repeating the same hour a week earlier."""
-    hour = ["region_code", "hour_start"]
-    week_later = F.col("hour_start") + F.lit(timedelta(weeks=1))
-    repeated = loads.select("region_code", week_later.alias("hour_start"), F.col("load").alias("naive"))
-    error, naive_error = (F.abs(F.log(F.col("load") / F.col(name))) for name in ("predicted", "naive"))
-    joined = forecasts.join(loads, hour).join(repeated, hour, "left")
-    return joined.select("region_code", "lead_days", error.alias("error"), naive_error.alias("naive_error"))
 
+def _origins(first_day: date, origin: date) -> list[date]:
+    """The origin, and earlier ones at distances that double, so that a few backtests span any history."""
+    doublings = ((origin - first_day).days // HORIZON_DAYS).bit_length()
+    return [origin, *(origin - timedelta(HORIZON_DAYS << power) for power in range(doublings))]
 
-def _band_parts(tested: DataFrame, coverage: float) -> tuple[DataFrame, DataFrame]:
-    """Each region's ``unsteadiness`` relative to all regions, and the log ``width`` for each of the lead days.
 
-    Two weeks say little about one region, so its own typical error counts half and the common one half.
-    """
-    typical = F.avg(F.least("error", F.lit(_MAX_TYPICAL_ERROR))).alias("typical")
-    relative = F.coalesce(F.try_divide("typical", tested.agg(typical).scalar()), F.lit(1.0))
-    per_region = tested.groupBy("region_code").agg(typical)
-    unsteadiness = lookup(per_region.select("region_code", ((relative + 1) / 2).alias("unsteadiness")))
-    width = _rounded_percentile(F.col("error") / F.col("unsteadiness"), coverage)
-    return unsteadiness, tested.join(unsteadiness, "region_code").groupBy("lead_days").agg(width.alias("width"))
+def _with_calendar(hours: DataFrame) -> DataFrame:
+    day = day_of("hour_start")
+    return hours.withColumns({"obs_date": day, "is_weekend": is_weekend(day), "hour_no": F.hour("hour_start")})
 
 
-def _rounded_percentile(error: Column, level: float) -> Column:
-    """Rounding bounds the distinct errors, and with them the memory that an exact percentile needs."""
-    return F.percentile(F.rint(error * 1000) / 1000, level)
+def _with_trust(hours: DataFrame) -> DataFrame:
+    """Add ``log_load``, held near its day's median, and the ``trust`` that it is no fault."""
+    median = F.median(F.log("load")).over(Window.partitionBy("region_code", "obs_date"))
+    deviation = F.log("load") - median
+    return hours.withColumns({"log_load": median + clamp(deviation, FAULT_LOG_RATIO), "trust": trust(deviation)})
 
 
-def _seen_from(rows: DataFrame, origins: list[date]) -> DataFrame:
-    """Each row once per origin whose history includes it."""
-    seen = rows.withColumn("origin", F.explode(F.lit(origins)))
-    return seen.where(F.datediff("origin", "obs_date").between(1, HISTORY_DAYS))
+def _with_day_levels(hours: DataFrame, value: Column) -> DataFrame:
+    """Add the day's mean ``value`` as ``day_level``, its ``completeness``, and each hour's ``offset`` and ``weight``."""
+    day = Window.partitionBy("region_code", "obs_date")
+    level, completeness = _mean(value, F.col("trust"), day), F.sum("trust").over(day) / 24
+    return hours.withColumns({"day_level": level, "completeness": completeness}).withColumns(
+        {"offset": value - F.col("day_level"), "weight": F.col("trust") * F.col("completeness") ** 2}
+    )
 
 
-def _with_day_levels(loads: DataFrame) -> DataFrame:
-    """Add each nearly complete day's mean log load as ``day_level``, and each sound hour's ``offset`` from it."""
-    day, log_load = Window.partitionBy("region_code", "obs_date"), F.log("load")
-    is_complete = F.count("sound").over(day) >= MIN_HOURS_PER_DAY
-    return (
-        loads.withColumn("sound", F.when(F.abs(log_load - F.median(log_load).over(day)) <= FAULT_LOG_RATIO, log_load))
-        .withColumn("day_level", F.when(is_complete, F.avg("sound").over(day)))
-        .withColumn("offset", F.col("sound") - F.col("day_level"))
-        .drop("sound")
-    )
+def _with_common_offset(hours: DataFrame, common: DataFrame) -> DataFrame:
+    """``common`` has at most 48 rows."""
+    return hours.join(F.broadcast(common), _CELL, "left").fillna(0.0, "common_offset")
 
 
-def _point_forecasts(hours: DataFrame, temperatures: DataFrame) -> DataFrame:
-    levels = hours.groupBy(*_KEYS, "obs_date").agg(F.exp(F.max("day_level")).alias("demand"))
-    return (
-        _future_levels(levels, temperatures)
+def _point_forecasts(hours: DataFrame, temperatures: DataFrame, common: DataFrame, origins: list[date]) -> DataFrame:
+    days = hours.groupBy("region_code", "obs_date").agg(
+        F.exp(F.max("day_level")).alias("demand"), F.max("completeness").alias("completeness")
+    )
+    future = (
+        _future_levels(_seen_from(days, origins), pin(_seen_from(temperatures, origins)))
+        .withColumn("is_weekend", is_weekend("obs_date"))
         .withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(_profiles(hours), [*_KEYS, "hour_no"], "left")
-        .withColumn("offset", F.coalesce(F.get("offsets", F.col("weekend").cast("int")), F.lit(0.0)))
-        .select(
-            *_KEYS,
-            hour_at(F.unix_date("obs_date") * 24 + F.col("hour_no")).alias("hour_start"),
-            F.datediff("obs_date", "origin").alias("lead_days"),
-            "expected_temp",
-            F.exp(F.col("log_level") + F.col("offset")).alias("predicted"),
-        )
+        .join(_own_profiles(_seen_from(hours, origins)), [*_KEYS, "hour_no"], "left")
+    )
+    own_offset = F.coalesce(F.get("offsets", F.col("is_weekend").cast("int")), F.lit(0.0))
+    return _with_common_offset(future, common).select(
+        *_KEYS,
+        hour_at(F.unix_date("obs_date") * 24 + F.col("hour_no")).alias("hour_start"),
+        F.datediff("obs_date", "origin").alias("lead_days"),
+        "expected_temp",
+        F.exp(F.col("log_level") + F.col("common_offset") + own_offset).alias("predicted"),
+        "history_days",
+        "temp_source",
     )
 
 
-def _profiles(hours: DataFrame) -> DataFrame:
-    """Per hour of the day, its typical log ``offsets`` from the day's level on working days and weekends."""
-    offset, weekend = F.col("offset"), is_weekend("obs_date")
-    by_kind = [F.coalesce(F.avg(F.when(kind, offset)), F.avg(offset)) for kind in (~weekend, weekend)]
-    return hours.groupBy(*_KEYS, F.hour("hour_start").alias("hour_no")).agg(F.array(*by_kind).alias("offsets"))
+def _seen_from(rows: DataFrame, origins: list[date]) -> DataFrame:
+    """Each row once for every origin by which it was known."""
+    return rows.withColumn("origin", F.explode(F.lit(origins))).where(F.col("obs_date") <= F.col("origin"))
+
+
+def _own_profiles(hours: DataFrame) -> DataFrame:
+    """Per hour of the day, the region's log ``offsets`` from the common profile on working days and on weekends."""
+    offset, weight = F.col("offset"), F.col("weight") * _recency("origin", PATTERN_HALF_LIFE)
+
+    def blended(days: Column, prior: Column) -> Column:
+        own = F.when(days, weight).otherwise(0.0)
+        return (F.sum(own * offset) + _COMMON_PROFILE_DAYS * prior) / (F.sum(own) + _COMMON_PROFILE_DAYS)
 
+    any_day, weekend = blended(F.lit(True), F.lit(0.0)), F.col("is_weekend")
+    offsets = F.array(blended(~weekend, any_day), blended(weekend, any_day))
+    return hours.groupBy(*_KEYS, "hour_no").agg(offsets.alias("offsets"))
 
-def _future_levels(levels: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """``log_level`` and ``expected_temp`` for the seven days after each origin."""
+
+def _future_levels(days: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """``log_level``, ``expected_temp`` and ``history_days`` for the seven days after each origin."""
+    region, completeness = Window.partitionBy(*_KEYS), F.col("completeness")
     ahead = F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", HORIZON_DAYS)))
-    known_well = levels.groupBy(*_KEYS).count().where(F.col("count") >= MIN_HISTORY_DAYS)
-    future = known_well.select(*_KEYS, ahead.alias("obs_date"))
-    calendar = levels.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
-    filled = F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE))
-    calendar = _with_expectation(calendar, "mean_temp", "expected_temp", follow_trend=True)
-    days = pin(with_degree_days(calendar.withColumn("mean_temp", filled)))
-    modelled = with_baseline(days, fit_baseline(days, _KEYS), _KEYS)
-    carried = _with_expectation(modelled, "residual", "expected_residual").where(F.col("obs_date") > F.col("origin"))
-    return carried.withColumn("log_level", F.col("baseline") + clamp(F.col("expected_residual"), FAULT_LOG_RATIO))
-
-
-def _with_expectation(days: DataFrame, value: str, name: str, follow_trend: bool = False) -> DataFrame:
+    future = days.select(*_KEYS).distinct().withColumn("obs_date", ahead)
+    calendar = days.join(temperatures, [*_KEYS, "obs_date"], "full").unionByName(future, allowMissingColumns=True)
+    last_load = F.max(F.when(completeness.isNotNull(), F.col("obs_date"))).over(region)
+    calendar = _with_temperatures(calendar, temperatures).withColumns(
+        {
+            "weight": completeness * _recency(last_load, PATTERN_HALF_LIFE),
+            "history_days": F.sum(completeness * _recency("origin", PATTERN_HALF_LIFE)).over(region),
+        }
+    )
+    calendar = pin(with_degree_days(calendar))
+    modelled = with_baseline(calendar, fit_baseline(calendar, _KEYS, F.col("weight")), _KEYS)
+    carried = _with_expectation(modelled, "residual", completeness, "expected_residual")
+    log_level = F.col("baseline") + clamp(F.col("expected_residual"), FAULT_LOG_RATIO)
+    return carried.where(F.col("obs_date") > F.col("origin")).withColumn("log_level", log_level)
+
+
+def _with_temperatures(calendar: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Add ``expected_temp``, and fill ``mean_temp`` with it. The calendar bounds the table of pooled values."""
+    region = Window.partitionBy(*_KEYS)
+    pooled = temperatures.groupBy("origin", "obs_date").agg(F.avg("mean_temp").alias("pooled_temp"))
+    has_own, has_pooled = (F.count(name).over(region) > 0 for name in ("mean_temp", "pooled_temp"))
+    known = calendar.join(F.broadcast(pooled), ["origin", "obs_date"], "left").withColumns(
+        {
+            "temp_source": F.when(has_own, "own").when(has_pooled, "pooled").otherwise("none"),
+            "mean_temp": F.when(has_own, F.col("mean_temp")).otherwise(F.col("pooled_temp")),
+        }
+    )
+    expected = _with_expectation(known, "mean_temp", F.lit(1.0), "expected_temp", follow_trend=True)
+    return expected.withColumn("mean_temp", F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE)))
+
+
+def _with_expectation(days: DataFrame, value: str, weight: Column, name: str, follow_trend: bool = False) -> DataFrame:
     """Add the recent mean of ``value``, plus its last departure from that mean, fading with distance.
 
-    With ``follow_trend`` the mean moves along the slope of the whole history, if that is long enough to show one.
+    With ``follow_trend`` the mean moves along the history's slope, which is the flatter the shorter that is.
     """
     region, known = Window.partitionBy(*_KEYS), F.col(value)
-    offset = F.datediff("obs_date", "last_known")
-    is_recent = known.isNotNull() & (offset > -RECENT_DAYS)
+    days = days.withColumn("last_known", F.max(F.when(known.isNotNull(), F.col("obs_date"))).over(region))
+    offset, weight = F.datediff("obs_date", "last_known"), F.when(known.isNotNull(), weight)
     slope = F.lit(0.0)
     if follow_trend:
-        has_trend = F.count(known).over(region) >= MIN_TREND_DAYS
-        slope = F.when(has_trend, F.regr_slope(known, offset).over(region)).otherwise(slope)
-    usual = F.avg(F.when(is_recent, known)).over(region) - slope * F.avg(F.when(is_recent, offset)).over(region)
-    departure = F.max(F.when(offset == 0, known)).over(region) - usual
-    return (
-        days.withColumn("last_known", F.max(F.when(known.isNotNull(), F.col("obs_date"))).over(region))
-        .withColumn(name, usual + slope * offset + departure * F.pow(DAILY_PERSISTENCE, F.abs(offset)))
-        .drop("last_known")
+        lasting = weight * _recency("last_known", PATTERN_HALF_LIFE)
+        x, y, xx, xy = (_mean(term, lasting, region) for term in (offset, known, offset**2, offset * known))
+        slope = (xy - x * y) / (xx - x * x + _FLAT_TREND_SQUARED_DAYS / F.sum(lasting).over(region))
+    days = days.withColumn("trend", slope * offset)
+    usual = _mean(known - F.col("trend"), weight * _recency("last_known", LEVEL_HALF_LIFE), region)
+    last, last_weight = (F.max(F.when(offset == 0, term)).over(region) for term in (known, weight))
+    departure = (last - usual) * last_weight * F.pow(DAILY_PERSISTENCE, F.abs(offset))
+    return days.withColumn(name, usual + F.col("trend") + departure).drop("last_known", "trend")
+
+
+def _beside_actuals(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
+    """The absolute log ``error`` of each past forecast, and that of repeating the same hour a week earlier."""
+    hour = ["region_code", "hour_start"]
+    week_later = F.col("hour_start") + F.lit(timedelta(weeks=1))
+    repeated = hours.select("region_code", week_later.alias("hour_start"), F.col("load").alias("naive"))
+    error, naive_error = (F.abs(F.log(F.col("load") / F.col(name))) for name in ("predicted", "naive"))
+    joined = forecasts.join(hours.select(*hour, "load"), hour).join(repeated, hour, "left")
+    return joined.select(
+        "region_code", "lead_days", "history_days", error.alias("error"), naive_error.alias("naive_error")
     )
+
+
+def _with_bands(forecast: DataFrame, tested: DataFrame, coverage: float) -> DataFrame:
+    """Add ``lower`` and ``upper``: the width for the lead day, times the region's thinness and unsteadiness.
+
+    A few weeks say little about one region, so its own typical error counts half and the common one half.
+    """
+    thinness = F.sqrt(1 + (_THIN_DAYS + 1) / (F.col("history_days") + 1))
+    typical = F.avg(F.least(F.col("error") / thinness, F.lit(_MAX_TYPICAL_ERROR))).alias("typical")
+    relative = F.try_divide("typical", tested.agg(typical).scalar()).alias("relative")
+    regions = lookup(tested.groupBy("region_code").agg(typical).select("region_code", relative))
+    scale = thinness * (F.coalesce("relative", F.lit(1.0)) + 1) / 2
+
+    prior, count = _PRIOR_LOG_ERROR * NormalDist().inv_cdf((1 + coverage) / 2), F.count("*")
+    measured = _rounded_percentile(F.col("error") / scale, coverage)
+    width = (count * measured + _PRIOR_ERROR_HOURS * prior) / (count + _PRIOR_ERROR_HOURS)
+    widths = tested.join(regions, "region_code").groupBy("lead_days").agg(width.alias("width"))
+    factor = F.exp(F.coalesce("width", F.lit(prior)) * scale)
+    banded = forecast.join(regions, "region_code", "left").join(F.broadcast(widths), "lead_days", "left")
+    return banded.withColumns({"lower": F.col("predicted") / factor, "upper": F.col("predicted") * factor})
+
+
+def _recency(now: Column | str, half_life: float) -> Column:
+    return F.pow(0.5, F.datediff(now, "obs_date") / half_life)
+
+
+def _mean(value: Column, weight: Column, over: WindowSpec | None = None) -> Column:
+    sums = F.sum(weight * value), F.sum(weight)
+    return F.try_divide(*(sums if over is None else (total.over(over) for total in sums)))
+
+
+def _rounded_percentile(error: Column, level: float) -> Column:
+    """Rounding bounds the distinct errors, and with them the memory that an exact percentile needs."""
+    return F.percentile(F.rint(error * 1000) / 1000, level)

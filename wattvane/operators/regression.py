@@ -76,14 +76,19 @@ def least_squares(
 
 
 def pooled_least_squares(
-    rows: DataFrame, keys: Sequence[str], target: str, coefficients: Mapping[str, str], borrowed_rows: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    target: str,
+    coefficients: Mapping[str, str],
+    weight: str,
+    borrowed_rows: float,
 ) -> DataFrame:
-    """``least_squares`` as if each group had ``borrowed_rows`` more rows that behave like the average group.
+    """Weighted ``least_squares``, as if each group had ``borrowed_rows`` more rows that behave like the average group.
 
     A group with much data keeps its own coefficients. One that has hardly seen a predictor move takes the
-    common coefficient for it, in place of a wild one.
+    common coefficient for it, in place of a wild one. Weights are positive, and ``n`` is their sum.
     """
-    moments = pin(rows.groupBy(*keys).agg(*named(_covariances([*coefficients, target]))))
+    moments = pin(rows.groupBy(*keys).agg(*named(_weighted_covariances([*coefficients, target], F.col(weight)))))
     n = F.col("n")
     covariances = [name for name in moments.columns if name.startswith("_cov")]
     flags = [name for name in moments.columns if name.startswith("_varies")]
@@ -110,6 +115,21 @@ def _covariances(names: Sequence[str]) -> dict[str, Column]:
     return moments
 
 
+def _weighted_covariances(names: Sequence[str], weight: Column) -> dict[str, Column]:
+    """These come from raw sums, which suits variables whose spread is not tiny beside their size."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    variables = [F.col(name) for name in names]
+    moments = {"n": F.sum(weight)}
+    for i, one in enumerate(variables):
+        moments |= {f"_mean{i}": mean(one), f"_varies{i}": varies(one)}
+        for j, other in enumerate(variables[i:], start=i):
+            moments[f"_cov{i}{j}"] = mean(one * other) - mean(one) * mean(other)
+    return moments
+
+
 def _solve(moments: DataFrame, names: Sequence[str]) -> DataFrame:
     """Gaussian elimination on the upper half of the covariance matrix, whose last column is the target."""
     last = len(names)

@@ -9,7 +9,7 @@ from wattvane.models import degree_days, imputation, panel_effect, slopes, smoot
 from wattvane.operators.daily import daily_demand, demand_days, usable_days, with_degree_days
 from wattvane.plans.defaults import CLASSIFIER_TRAINED_UNTIL, FEEDS_CAPTURED, FORECAST_TRAINED_UNTIL
 from wattvane.sources.catalog import Catalog
-from wattvane.sources.tables import write_table, write_tables
+from wattvane.sources.tables import write_table
 from wattvane.workspace import new_folder
 
 # Days of the month whose demand is withheld from imputation, so that its error can be measured.
@@ -104,5 +104,4 @@ def week_ahead_hourly_forecast(
     tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "model")
     loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
     temperatures = week_ahead.region_temperatures(tables.station_readings, tables.sites)
-    week = week_ahead.forecast_week(loads, temperatures, as_of)
-    return write_tables({"forecast": week.forecast, "backtest": week.backtest}, out_dir)["forecast"]
+    return training.publish_week_ahead(loads, temperatures, out_dir, as_of)
