@@ -1,12 +1,17 @@
 """Compare Spark results with DuckDB's, regardless of row order."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from wattvane import schemas
 
@@ -25,6 +30,26 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """The plans of all frames that each session writes, pins or collects inside the block."""
+    plans = defaultdict(list)
+
+    def recording(action):
+        def recorded(owner, *args, **kwargs):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            plans[rows.sparkSession].append(plan_of(rows))
+            return action(owner, *args, **kwargs)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in {DataFrameWriter: ("save", "parquet"), DataFrame: ("collect", "toArrow")}.items():
+            for name in names:
+                patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield plans
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """Names, types and nulls must agree exactly, and doubles up to the order of summation."""
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"

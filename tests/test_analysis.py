@@ -116,3 +116,12 @@ def test_a_selection_reaches_the_scans(spark, awkward_folder):
     plan = plan_of(panels.usage_matrix(days))
     assert plan.count("In(city, [Hub,Pole])") == plan.count("GreaterThanOrEqual(obs_date,2025-01-01)") == 2
     assert "ReadSchema: struct<obs_date:date,city:string,demand:double>" in plan
+
+
+def test_the_focus_cities_and_their_dates_reach_every_scan(spark, awkward_folder):
+    tables = Catalog(spark, awkward_folder)
+    filters = table(spark, "view_filters", "filter_id focus_city start_date", (1, "Hub", day(-130)), (2, "B", day(-125)))
+    plan = plan_of(panels.focus_city_series(tables.weather, tables.energy, filters))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("In(city, [" in scan for scan in scans)
+    assert all(f"GreaterThanOrEqual(obs_date,{day(-130)})" in scan for scan in scans if "energy_days" in scan)

@@ -4,7 +4,9 @@ import shutil
 
 import pytest
 
+from wattvane import cli
 from wattvane.cli import main
+from wattvane.sources.live import PUBLIC_ENDPOINTS
 from wattvane.sources.tables import scan
 
 
@@ -14,16 +16,34 @@ def test_ingested_tables_feed_the_reports_and_the_named_queries(spark, awkward_f
         return capsys.readouterr().out
 
     sites = f"--sites {awkward_folder}/sites.parquet"
-    stored = f"--weather {tmp_path}/weather --energy {tmp_path}/energy"
+    stored = f"--weather {tmp_path}/weather.csv --energy {tmp_path}/energy.csv"
     feeds = f"--series-map {awkward_folder}/series_map.parquet --recorded {awkward_folder}/feed_responses.parquet"
     assert "fallback" in run(f"ingest {sites} {feeds} --as-of 2024-10-10 --out {tmp_path}")
     assert "stale_regions" in run(f"quality {stored} --out {tmp_path}/quality")
     assert "heatmap" in run(f"dashboard {stored} {sites} --city Hub --focus-city Hub --out {tmp_path}/panels")
     assert "slope" in run(f"query city_trend_lines --data {tmp_path} --out {tmp_path}")
+    assert "bad_bodies" in run(f"query feed_health --data {tmp_path}")
+    assert "open_days" in run(f"backfill {sites} {feeds} {stored} --as-of 2024-10-10 --out {tmp_path}/history")
     for written in ("audit", "quality/city_freshness", "panels/series", "results/city_trend_lines"):
         assert scan(spark, tmp_path / written).where("city = 'Hub'").count() > 0
 
 
+def test_service_addresses_come_from_the_site_file_and_the_command_line(spark, tmp_path, capsys):
+    # The addresses are made up for the test.
+    city = "{name: A, state: S, station_id: X, region_code: R, lat: 1, lon: 2}"
+    services = "{weather: 'https://file.invalid/w', daily: 'https://file.invalid/d'}"
+    (tmp_path / "sites.yaml").write_text(f"cities: [{city}]\nservices: {services}")
+    command = f"fetch --sites {tmp_path}/sites.yaml --out {tmp_path} --service".split()
+    _, _, source = cli._feed_inputs(spark, cli.build_parser().parse_args([*command, "daily=https://flag.invalid/?a=b"]))
+    assert [endpoint.url for endpoint in source.endpoints.values()] == [
+        "https://file.invalid/w",
+        "https://flag.invalid/?a=b",
+        PUBLIC_ENDPOINTS["hourly"].url,
+    ]
+    assert main([*command, "yearly=https://flag.invalid/"], spark) == 1
+    assert "no service yearly" in capsys.readouterr().err
+
+
 def test_a_missing_input_is_one_line_and_a_failure_status(spark, tmp_path, capsys):
     assert main(f"quality --weather {tmp_path}/w.csv --energy {tmp_path}/e.csv --out {tmp_path}".split(), spark) == 1
     assert capsys.readouterr().err == f"wattvane: Input table not found: {tmp_path}/w.csv\n"

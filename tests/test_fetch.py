@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from tests.building import day, table, tuples
 from wattvane.functions.dates import DateWindow
 from wattvane.jobs.ingest import fetch_failures, ingest
+from wattvane.operators.feeds import feed_health
 from wattvane.sources.fetch import fetch_payloads
 from wattvane.sources.live import PUBLIC_ENDPOINTS, LiveServices, http_get
 from wattvane.sources.requests import DAILY, feed_requests
@@ -39,7 +40,7 @@ def scripted(monkeypatch):
             reply = replies[len(calls) - 1]
             if isinstance(reply, Exception):
                 raise reply
-            return reply
+            return 200, reply
 
         return LiveServices(ENDPOINTS, get=get, sleep=waits.append), calls, waits
 
@@ -47,8 +48,12 @@ def scripted(monkeypatch):
 
 
 def test_waits_double_until_an_attempt_succeeds(scripted):
-    source, calls, waits = scripted(TimeoutError(), "<html>", "{}")
-    assert source.call("weather", "A&B", WINDOW, 1000) == (3, "{}", None)
+    source, calls, waits = scripted(TimeoutError(), "[NaN]", "{}")
+    assert [attempt[2:6] for attempt in source.call("weather", "A&B", WINDOW, 1000)] == [
+        ("no_reply", "TimeoutError", None, None),
+        ("bad_body", "the body is not one JSON value", 200, "[NaN]"),
+        ("ok", None, 200, "{}"),
+    ]
     assert waits == [1, 2]
     url, headers, timeout_s = calls[0]
     assert (headers, timeout_s) == ({"token": CREDENTIAL}, 30)
@@ -59,27 +64,28 @@ def test_waits_double_until_an_attempt_succeeds(scripted):
 def test_a_page_that_keeps_failing_reports_no_credential(scripted):
     refused = HTTPError(f"https://hourly.invalid/?api_key={CREDENTIAL}", 403, CREDENTIAL, None, None)
     source, _, waits = scripted(refused, refused, refused, "{}")
-    assert source.call("hourly", "H", WINDOW, 0) == (3, None, "HTTP 403")
+    attempts = source.call("hourly", "H", WINDOW, 0)
+    assert [attempt[2:6] for attempt in attempts] == [("http_error", "HTTP 403", 403, None)] * 3
     assert waits == [1, 2]
 
 
 def test_an_echoed_credential_is_masked(scripted):
     source, calls, _ = scripted(json.dumps({"request": {"api_key": CREDENTIAL}}))
-    assert source.call("hourly", "H", WINDOW, 0)[1] == '{"request": {"api_key": "***"}}'
+    assert source.call("hourly", "H", WINDOW, 0)[0].payload == '{"request": {"api_key": "***"}}'
     assert parse_qs(urlsplit(calls[0][0]).query)["api_key"] == [CREDENTIAL]
 
 
 def test_a_missing_credential_makes_no_call(scripted, monkeypatch):
     source, calls, _ = scripted("{}")
     monkeypatch.delenv("WATTVANE_TEST_KEY")
-    attempts, body, error = source.call("daily", "R", WINDOW, 0)
-    assert (attempts, body, calls) == (0, None, [])
-    assert "WATTVANE_TEST_KEY" in error
+    (attempt,) = source.call("daily", "R", WINDOW, 0)
+    assert (attempt.attempt_no, attempt.payload, calls) == (0, None, [])
+    assert "WATTVANE_TEST_KEY" in attempt.reason
 
 
 def test_the_real_getter_decodes_a_body(tmp_path):
     (tmp_path / "reply.json").write_text('{"é": 1}', encoding="utf-8")
-    assert http_get((tmp_path / "reply.json").as_uri(), {"token": CREDENTIAL}, 30) == '{"é": 1}'
+    assert http_get((tmp_path / "reply.json").as_uri(), {"token": CREDENTIAL}, 30)[1] == '{"é": 1}'
 
 
 def logging_source(log, fail_after=None, **options):
@@ -92,7 +98,8 @@ def logging_source(log, fail_after=None, **options):
             raise RuntimeError("made to stop")
         with log.open("a") as out:
             out.write(f"{region}@{query['offset'][0]}\n")
-        return "" if region == "down" else json.dumps({"response": {"total": "10001" if region == "big" else 5000}})
+        total = "10001" if region == "big" else 5000
+        return 200, "" if region == "down" else json.dumps({"response": {"total": total}})
 
     log.touch()
     return LiveServices(ENDPOINTS, get=get, sleep=lambda seconds: None, **options)
@@ -107,9 +114,11 @@ def test_executors_page_to_the_end_and_a_rerun_asks_only_for_failed_pages(spark,
     expected = [("big", 0, 1), ("big", 5000, 1), ("big", 10000, 1), ("down", 0, 3), ("small", 0, 1)]
     for log in (tmp_path / "first.log", tmp_path / "second.log"):
         outcomes = fetch_payloads(requests, logging_source(log), VersionedTable(spark, tmp_path / "landed"))
-        assert tuples(outcomes, "feed_key page_offset attempts") == expected
+        assert tuples(outcomes, "feed_key page_offset attempt_no") == expected
     assert len((tmp_path / "first.log").read_text().split()) == 7
     assert (tmp_path / "second.log").read_text().split() == ["down@0"] * 3
+    health = feed_health(scan(spark, tmp_path / "landed")).groupBy().sum("calls", "retries", "bad_bodies", "successes")
+    assert tuples(health) == [(10, 4, 6, 4)]
 
 
 def test_a_fetch_that_is_stopped_keeps_its_finished_waves(spark, tmp_path):
@@ -132,11 +141,11 @@ def test_a_live_ingest_pages_falls_back_and_stores_no_credential(spark, tmp_path
             "daily": {"response": {"total": 0, "data": []}},
             "hourly": {"series": [{"units": "MW", "data": [["2025010100", 7]]}]},
         }
-        return json.dumps(bodies[feed] | {"request": [url, headers]})
+        return 200, json.dumps(bodies[feed] | {"request": [url, headers]})
 
     sites = table(spark, "sites", "city station_id region_code", ("A", "S", "PJM"))
     written = ingest(sites, read_series_map(spark), LiveServices(ENDPOINTS, get=get), tmp_path, days=2, as_of=day(3))
     assert tuples(written.audit) == [("A", 2, 1, "fallback")]
     assert fetch_failures(spark, tmp_path, WINDOW).isEmpty()
-    landed = str([scan(spark, tmp_path / "landed" / WINDOW.label / feed).collect() for feed in ENDPOINTS])
+    landed = str(scan(spark, tmp_path / "feed_responses").collect())
     assert "***" in landed and "made-up-key" not in landed

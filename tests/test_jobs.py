@@ -8,13 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import day, table, tuples
+from tests.comparing import recording_plans
 from wattvane.errors import MissingTableError
-from wattvane.jobs import archive, ingest, landing, nightly, reports
+from wattvane.jobs import archive, backfill, ingest, landing, nightly, reports
 from wattvane.operators.selection import Selection
+from wattvane.sources import handoff
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.exports import read_export_folder
 from wattvane.sources.fetch import RecordedReplies
+from wattvane.sources.files import Location
 from wattvane.sources.tables import scan
+from wattvane.workspace import shared_folder
 
 # Replies made up for these tests.
 BODIES = {
@@ -34,7 +38,8 @@ BODIES = {
 
 def responses(spark, bodies):
     rows = [(n, *page, 0, 1, 200, json.dumps(body)) for n, (page, body) in enumerate(bodies.items())]
-    rows.append((99, "daily", "R2", 0, 1, 200, "<html>"))
+    if ("daily", "R2") not in bodies:
+        rows.append((99, "daily", "R2", 0, 1, 200, "<html>"))
     return table(spark, "feed_responses", "response_id feed feed_key page_offset attempt_no http_status payload", *rows)
 
 
@@ -56,7 +61,11 @@ def test_ingest_falls_back_only_where_needed_and_survives_an_outage(spark, feeds
         ("B", day(2), None, "", None),
         ("B", day(3), 30.0, "", None),
     ]
-    assert tuples(scan(spark, tmp_path / "landed/2025-01-01_2025-01-03/hourly"), "feed_key") == [("H2",)]
+    assert tuples(scan(spark, tmp_path / "feed_responses").where("feed = 'hourly'"), "feed_key") == [("H2",)]
+    assert tuples(spark.read.csv(f"{tmp_path}/energy.csv", header=True), "city date respondent region")[:2] == [
+        ("A", "2025-01-01", "R1", None),
+        ("B", "2025-01-01 00:00:00", None, "R2"),
+    ]
 
     next_night = ingest.ingest(*feeds({}), tmp_path, days=2, as_of=day(4))
     assert {source for (source,) in tuples(next_night.audit, "energy_source")} == {"none"}
@@ -65,7 +74,7 @@ def test_ingest_falls_back_only_where_needed_and_survives_an_outage(spark, feeds
 
 def test_a_restarted_ingest_uses_the_pages_that_it_landed(feeds, tmp_path, monkeypatch):
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(ingest, "write_csv_table", None)
+        stopped.setattr(handoff, "write_csv_table", None)
         ingest.ingest(*feeds(BODIES), tmp_path, days=2, as_of=day(3))
     changed_since = dict.fromkeys(BODIES, {})
     resumed = ingest.ingest(*feeds(changed_since), tmp_path, days=2, as_of=day(3))
@@ -73,7 +82,8 @@ def test_a_restarted_ingest_uses_the_pages_that_it_landed(feeds, tmp_path, monke
 
 
 def test_the_nightly_chain_resumes_at_its_unfinished_stage(feeds, tmp_path, monkeypatch):
-    weather_only = {("weather", "S"): BODIES["weather", "S"]}
+    all_pages = [*BODIES, ("weather", "X"), ("daily", "R2")]
+    weather_only = dict.fromkeys(all_pages, {}) | {("weather", "S"): BODIES["weather", "S"]}
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(nightly, "ols_by_city", None)
         nightly.nightly_refresh(*feeds(weather_only), tmp_path, days=2, as_of=day(3))
@@ -83,6 +93,52 @@ def test_the_nightly_chain_resumes_at_its_unfinished_stage(feeds, tmp_path, monk
     assert tuples(summary) == [(city, 1, 0, 0, 0, 0, None, None) for city in "AB"]
 
 
+def test_the_nightly_chain_recovers_from_an_outage_and_from_a_run_for_another_window(feeds, tmp_path):
+    def night(bodies, as_of):
+        return tuples(nightly.nightly_refresh(*feeds(bodies), tmp_path, 2, as_of), "city weather_rows energy_outliers")
+
+    answered, expected = BODIES | {("weather", "X"): {}, ("daily", "R2"): {}}, [("A", 1, 1), ("B", 1, 0)]
+    assert night({}, day(3)) == []
+    assert night(answered, day(3)) == expected
+    assert night(answered, day(9)) == [("A", 1, 0), ("B", 1, 0)]
+    assert night(answered, day(3)) == expected
+
+
+def test_a_backfill_changes_only_gaps_and_asks_only_for_them(spark, feeds, tmp_path):
+    complete = [("C", day(n), 1.0, 1.0) for n in (1, 2)]
+    weather = table(spark, "weather_days", "city obs_date tmax tmin", ("A", day(1), 70.0, float("nan")), *complete)
+    stored = [(1, "A", day(1), 1.0), (2, "A", day(2), 3.0), (3, "B", day(1), None), (4, "B", day(2), None), (5, "B", None, 5.0)]
+    energy = table(spark, "energy_days", "seq city obs_date demand", *stored)
+
+    def run():
+        summary = backfill.backfill(*feeds(BODIES), weather, energy, tmp_path, days=1, as_of=day(2))
+        history = Catalog(spark, tmp_path)
+        return tuples(summary), tuples(history.weather, "city tmax tmin"), tuples(history.energy, "seq demand")
+
+    summary, *history = run()
+    assert summary == [
+        ("A", "energy", 0, 0, 2, 2.0),
+        ("A", "weather", 2, 1, 1, 70.0),
+        ("B", "energy", 2, 1, 3, 10.0),
+        ("B", "weather", 2, 1, 1, 50.0),
+        ("C", "energy", 2, 2, 0, None),
+        ("C", "weather", 0, 0, 2, 1.0),
+    ]
+    assert history[0][:2] == [("A", 70.0, 32.0), ("B", 50.0, 32.0)]
+    assert history[1] == [(1, 1.0), (2, 3.0), (4, None), (5, 5.0), (6, 15.0)]
+    assert tuples(scan(spark, tmp_path / "feed_responses").select("feed_key").distinct()) == [("H2",), ("R2",), ("S",)]
+    assert scan(spark, tmp_path / "open_gaps").count() == 4
+    assert list(run()[1:]) == history
+
+
+def test_unplaceable_points_are_quarantined_once(spark, tmp_path):
+    rows = [(1, None, "2025010100", 1), (2, "H", "soon", 1), (2, "H", "soon", 1), (3, "H", "2025010100", 1)]
+    points = table(spark, "hourly_points", "point_id series_id hour_text demand", *rows)
+    assert landing.publish_repaired_load(points, tmp_path).count() == 1
+    quarantine = scan(spark, tmp_path / "point_quarantine")
+    assert tuples(quarantine, "point_id reason") == [(1, "no_series"), (2, "invalid_hour")]
+
+
 def test_flattening_sorts_records_and_bodies_into_tables(spark, tmp_path):
     assert landing.flatten_responses(responses(spark, BODIES), tmp_path).count() == 9
     assert [scan(spark, tmp_path / f"{feed}_records").count() for feed in ("weather", "daily", "hourly")] == [3, 1, 4]
@@ -118,6 +174,25 @@ def test_a_stopped_dashboard_run_leaves_the_previous_panels(spark, awkward_folde
     assert {panel: scan(spark, tmp_path / panel).count() for panel in counts} == counts
 
 
+def test_the_dashboard_reads_energy_twice_and_leaves_no_scratch_files(spark, awkward_folder, tmp_path):
+    tables, scratch = Catalog(spark, awkward_folder), Location(spark, shared_folder(spark))
+    before = set(scratch.names())
+    with recording_plans() as plans:
+        reports.refresh_dashboard(tables.path("weather_days"), tables.path("energy_days"), tables.sites, tmp_path)
+    assert "".join(plans[spark]).count("energy_days.parquet") == 2
+    assert set(scratch.names()) == before
+
+
+def test_readings_delivered_in_two_runs_give_their_mean(spark, tmp_path):
+    def merge(*readings):
+        rows = [(value, "S", "2025-01-01", "TMAX", value) for value in readings]
+        delivery = table(spark, "station_readings", "reading_id station_id date_text datatype reading", *rows)
+        sites = table(spark, "sites", "city station_id", ("A", "S"))
+        return tuples(archive.upsert_weather_archive(table(spark, "weather_days"), delivery, sites, tmp_path), "tmax")
+
+    assert [merge(100), merge(200), merge(200, 200)] == [[(50.0,)], [(59.0,)], [(59.0,)]]
+
+
 def test_merging_the_same_readings_again_changes_nothing(spark, awkward_folder, tmp_path):
     tables = Catalog(spark, awkward_folder)
     inputs = tables.weather, tables.station_readings, tables.sites, tmp_path
@@ -138,7 +213,9 @@ def test_the_energy_archive_ignores_repeated_and_older_records(spark, tmp_path):
 
     expected = [(2.0, "fallback", "kept"), (50.0, "primary", "inserted")]
     assert [merge("50", hour=5), merge("50", hour=5), merge("40", hour=4)] == [expected] * 3
-    assert [scan(spark, tmp_path / name).count() for name in ("undated_history", "undated_records")] == [1, 1]
+    assert [scan(spark, tmp_path / name).count() for name in ("undated_history", "undated_records")] == [1, 2]
+    archive.upsert_energy_archive(energy.limit(0), table(spark, "grid_records"), sites, tmp_path)
+    assert [scan(spark, tmp_path / name).count() for name in ("undated_history", "undated_records")] == [1, 2]
 
 
 def test_a_monthly_rerun_rewrites_whole_trailing_months_only(spark, tmp_path):

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.building import write_folder
-from tests.comparing import assert_same_table, duckdb_over, plan_of
+from tests.comparing import assert_same_table, duckdb_over, recording_plans
 from wattvane import schemas
 from wattvane.operators.ordering import MAX_GROUP_ROWS_SETTING
 from wattvane.plans import (
@@ -30,6 +30,9 @@ STATEMENTS = {
     "ingest_weather": ingestion_sql.INGEST_WEATHER,
     "ingest_energy": ingestion_sql.INGEST_ENERGY,
     "nightly_refresh": ingestion_sql.NIGHTLY_SUMMARY,
+    "csv_handoff": ingestion_sql.HANDED_OFF_TABLES,
+    "backfill_run": ingestion_sql.BACKFILL_SUMMARY,
+    "fetch_attempt_log": ingestion_sql.LOGGED_ATTEMPTS,
     "plan_requests": ingestion_sql.PLANNED_REQUESTS,
     "fetch_with_retry": ingestion_sql.PAGE_OUTCOMES,
     "flatten_feed_records": ingestion_sql.FLAT_RECORDS,
@@ -95,6 +98,7 @@ STATEMENTS = {
     "coincident_peaks": hourly_sql.COINCIDENT_PEAKS,
     "stuck_series": hourly_sql.STUCK_STRETCHES,
     "reconcile_hourly_daily": hourly_sql.RECONCILED_TOTALS,
+    "repair_hourly_load": hourly_sql.REPAIRED_LOAD,
     "stream_payload_landing": streams_sql.LANDING_COUNTS,
     "stream_daily_weather": streams_sql.DAILY_WEATHER,
     "stream_hourly_to_daily": streams_sql.REGION_DAYS,
@@ -116,6 +120,8 @@ CASES = [(folder, name) for folder in ("sample", "awkward", "empty") for name in
 
 @dataclass(frozen=True)
 class Outcome:
+    """A query's result, and the plans of that and of everything that it wrote or pinned on the way."""
+
     rows: pa.Table
     plan: str
 
@@ -136,12 +142,13 @@ def outcomes(request, spark, folders):
         if folder == "awkward":
             session.conf.set(MAX_GROUP_ROWS_SETTING, "100")
         result = named_queries()[name](session, str(folders[folder]))
-        return Outcome(result.toArrow(), plan_of(result))
+        return Outcome(result.toArrow(), "".join(plans[session]))
 
     selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with recording_plans() as plans:
+        pool = ThreadPoolExecutor(6)
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

@@ -2,13 +2,16 @@
 
 import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.building import arrow_table, day, records, table, tuples
 from wattvane import schemas
+from wattvane.sources.tables import scan
 from wattvane.sources.versioned import VersionedTable
 from wattvane.streaming import grid, hourly, landing, monitoring, weather
 from wattvane.streaming.inputs import read_arrivals, replay
@@ -62,30 +65,50 @@ def test_a_copy_after_a_restart_counts_once_and_a_late_reading_counts(spark, inb
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "reading_id") == [(3,)]
 
 
-def test_state_can_be_released_behind_a_horizon(spark, inbox, tmp_path):
+def test_a_point_dated_decades_ahead_costs_no_later_point(spark, inbox, tmp_path):
     points, series_map = inbox("hourly_points"), table(spark, "series_map", "region_code series_id", ("R", "H"))
-    settings = StreamSettings(state_partitions=2, forget_after="10 days")
-    points.deliver((1, "H", "2025010100", 10), (2, "H", "2025013000", 10))
-    hourly.keep_daily_means(points.stream, series_map, tmp_path, settings)
-    points.deliver((3, "H", "2025010101", 99), (4, "H", "2025013001", 30))
-    days = hourly.keep_daily_means(points.stream, series_map, tmp_path, settings)
-    assert tuples(days, "obs_date demand hour_count") == [(day(1), 10.0, 1), (day(30), 20.0, 2)]
+    points.deliver((1, "H", "2025010100", 10), (2, "H", "2052010100", 10))
+    hourly.keep_daily_means(points.stream, series_map, tmp_path, SETTINGS)
+    points.deliver((3, "H", "2025010101", 30))
+    days = hourly.keep_daily_means(points.stream, series_map, tmp_path, SETTINGS)
+    assert tuples(days, "demand hour_count") == [(10.0, 1), (20.0, 2)]
 
 
-def test_every_stateful_job_accepts_a_horizon(inbox, sites, tmp_path):
+def test_a_batch_of_one_row_reads_and_writes_only_its_own_buckets(spark, inbox, tmp_path, monkeypatch):
     readings, revisions, points = inbox("station_readings"), inbox("grid_records"), inbox("hourly_points")
-    readings.deliver((1, "S", "2025-01-01", "TMAX", 100))
-    revisions.deliver((1, "R", "2025-01-01", "D", "-70", at(1)))
-    points.deliver((1, "H", "2025010100", 10))
-    settings = StreamSettings(state_partitions=1, forget_after="10 days")
-    tables = [
-        weather.keep_daily_weather(readings.stream, sites, tmp_path, settings),
-        grid.keep_weather_demand_pairs(readings.stream, revisions.stream, sites, tmp_path, settings),
-        monitoring.raise_alerts(readings.stream, revisions.stream, tmp_path, settings),
-        hourly.keep_sessions(points.stream, tmp_path, settings),
-        hourly.keep_sliding_load(points.stream, tmp_path, settings),
-    ]
-    assert [rows.count() for rows in tables] == [1, 1, 1, 1, 4]
+    sites = table(spark, "sites", "city station_id region_code", *[(f"C{n}", f"S{n}", f"R{n}") for n in range(30)])
+    settings, scan_parts, read = StreamSettings(state_partitions=4), VersionedTable._scan, {}
+
+    def run_jobs():
+        with monkeypatch.context() as patch:
+            for module in (grid, hourly):
+                patch.setattr(module, "run_streams", watched_run)
+            grid.keep_weather_demand_pairs(readings.stream, revisions.stream, sites, tmp_path, settings)
+            grid.keep_latest_figures(revisions.stream, tmp_path, settings)
+            hourly.keep_sessions(points.stream, tmp_path, settings)
+        return set(tmp_path.glob("*/data/*/*/*.parquet"))
+
+    def watched_scan(stored, contents, parts=None):
+        read.setdefault(Path(stored.root).name, set()).update(contents.folders if parts is None else parts)
+        return scan_parts(stored, contents, parts)
+
+    def watched_run(*args):
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "_scan", watched_scan)
+            run_streams(*args)
+
+    readings.deliver(*[(n, f"S{n}", "2025-01-01", "TMAX", 100) for n in range(30)])
+    revisions.deliver(*[(n, f"R{n}", "2025-01-01", "D", "70", at(1)) for n in range(30)])
+    points.deliver(*[(n, f"H{n}", "2025010100", 1) for n in range(30)])
+    before = run_jobs()
+    assert {len(parts) for parts in read.values()} == {4}
+
+    read.clear()
+    revisions.deliver(*[(number, "R7", "2025-01-01", "D", "80", at(2)) for number in (98, 99, 99)])
+    points.deliver((99, "H7", "2025010101", 1))
+    written = [(file.parts[-5], pq.read_metadata(file).num_rows) for file in run_jobs() - before]
+    assert sorted(written) == [("figures", 1), ("measures", 1), ("pairs", 1), ("sessions", 1)]
+    assert len(read.pop("measures")) <= 2 and {len(parts) for parts in read.values()} == {1}
 
 
 def test_a_job_with_an_interval_keeps_running_and_stops_whole_when_one_query_fails(spark, inbox, tmp_path):
@@ -158,12 +181,12 @@ def test_a_record_alerts_once_across_restarts(inbox, tmp_path):
     assert tuples(alerts, "alert_kind source_id obs_date") == [("negative_energy", 1, day(1)), ("too_hot", 1, None)]
 
 
-def test_senders_are_stale_until_they_report(inbox, sites, tmp_path):
+def test_senders_are_stale_until_they_report(spark, inbox, sites, tmp_path):
     readings, revisions = inbox("station_readings"), inbox("grid_records")
 
     def stale():
-        status = monitoring.monitor_freshness(readings.stream, revisions.stream, sites, tmp_path, SETTINGS, day(2))
-        return dict(tuples(status, "feed_key stale"))
+        monitoring.monitor_freshness(readings.stream, revisions.stream, sites, tmp_path, SETTINGS, day(2))
+        return dict(tuples(scan(spark, tmp_path / "status"), "feed_key stale"))
 
     assert stale() == {"R": True, "S": True, "Silent": True}
     readings.deliver((1, "S", "2025-01-01", "TMAX", 1))
@@ -171,6 +194,23 @@ def test_senders_are_stale_until_they_report(inbox, sites, tmp_path):
     assert stale() == {"R": True, "S": False, "Silent": True}
 
 
+def test_a_running_monitor_marks_a_sender_stale_as_days_pass_in_silence(spark, inbox, sites, tmp_path, monkeypatch):
+    readings, revisions, seen = inbox("station_readings"), inbox("grid_records"), []
+    readings.deliver((1, "S", "2025-01-01", "TMAX", 1))
+
+    def clock():
+        """Day 2 until the station is fresh, then day 3 until it is stale again."""
+        seen.append(dict(tuples(scan(spark, tmp_path / "status"), "feed_key stale")).get("S"))
+        if False in seen and seen[-1] or len(seen) > 100:
+            raise InterruptedError
+        return day(3) if False in seen else day(2)
+
+    monkeypatch.setattr(monitoring, "today", clock)
+    with pytest.raises(InterruptedError):
+        monitoring.monitor_freshness(readings.stream, revisions.stream, sites, tmp_path, StreamSettings("1 second", 2))
+    assert seen[-2:] == [False, True]
+
+
 def test_responses_land_once_across_restarts(spark, inbox, tmp_path):
     responses = inbox("feed_responses")
     # The bodies are made up for the test.
@@ -178,7 +218,21 @@ def test_responses_land_once_across_restarts(spark, inbox, tmp_path):
         responses.deliver(row)
         landed = landing.land_responses(responses.stream, tmp_path, SETTINGS)
     assert tuples(landed, "good_responses bad_responses record_count") == [(1, 1, 2)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "response_id") == [(2,)]
+    assert tuples(scan(spark, tmp_path / "quarantine"), "response_id") == [(2,)]
+
+
+def test_each_payload_is_read_once_for_all_three_tables(spark, inbox, tmp_path):
+    responses, reads = inbox("feed_responses"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(payload):
+        reads.add(1)
+        return payload
+
+    responses.deliver((1, "weather", "S", 200, "{}"), (2, "weather", "S", 500, "{}"))
+    stream = responses.stream.withColumn("payload", counted.asNondeterministic()("payload"))
+    assert tuples(landing.land_responses(stream, tmp_path, SETTINGS), "good_responses bad_responses") == [(1, 1)]
+    assert reads.value == 2
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, awkward_folder, tmp_path):

@@ -1,5 +1,6 @@
 """Reading tables by name, and output tables that survive failed writes."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,9 @@ from tests.building import day, table, tuples
 from wattvane.errors import ConcurrentWriteError, MissingColumnError, MissingTableError
 from wattvane.sources import versioned
 from wattvane.sources.catalog import Catalog
+from wattvane.sources.files import Location
 from wattvane.sources.sites import read_series_map, read_sites
-from wattvane.sources.tables import read_energy, read_weather, write_csv_table, write_tables
+from wattvane.sources.tables import read_energy, read_weather, unreadable_dates, write_csv_table, write_tables
 from wattvane.sources.versioned import MONTHLY, Layout, VersionedTable
 
 
@@ -19,6 +21,23 @@ def weather(spark, *rows):
     return table(spark, "weather_days", "city obs_date tmax", *rows)
 
 
+def stop_at(patch, method, call_no, and_after=False):
+    """Make the numbered call of a file operation fail; with ``and_after`` all later ones too, as a kill would."""
+    original, calls = getattr(Location, method), []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == call_no or and_after and len(calls) > call_no:
+            raise RuntimeError("made to stop")
+        return original(*args)
+
+    patch.setattr(Location, method, stopping)
+
+
+def plain_csv(folder):
+    return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+
+
 def test_csv_columns_are_found_by_name_alias_and_any_case(spark, tmp_path):
     (tmp_path / "weather.csv").write_text('TMIN,city,TMAX,date\n50,"A, b",n/a,2025-01-01\n')
     assert tuples(Catalog(spark, tmp_path).weather) == [(day(1), "A, b", None, 50.0)]
@@ -31,6 +50,14 @@ def test_an_energy_export_is_numbered_in_file_order(spark, tmp_path):
     assert rows == [(0, "R", "D", 9.0, "MWh", None), (1, "R", "DF", 7.0, "MWh", None)]
 
 
+def test_a_mixed_energy_file_keeps_every_region_and_reports_unreadable_dates(spark, tmp_path):
+    lines = ["date,city,respondent,region,value,value_units", "2025-01-01,A,R1,,1,", "2025-01-02 00:00:00,B,,R2,2,"]
+    (tmp_path / "energy.csv").write_text("\n".join([*lines, "1/3/25,A,R1,,3,", ",A,R1,,4,"]))
+    rows = tuples(read_energy(spark, tmp_path / "energy.csv"), "demand region_code obs_date")
+    assert rows == [(1.0, "R1", day(1)), (2.0, "R2", day(2)), (3.0, "R1", None), (4.0, "R1", None)]
+    assert tuples(unreadable_dates(spark, tmp_path / "energy.csv")) == [("1/3/25", 1)]
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="absent.csv"):
         read_weather(spark, tmp_path / "absent.csv")
@@ -59,6 +86,50 @@ def test_writing_no_rows_keeps_the_old_csv_table(spark, tmp_path):
     assert tuples(read_weather(spark, tmp_path / "t"), "city") == [("A",)]
 
 
+def test_any_csv_reader_finds_just_the_current_rows_at_the_same_path(spark, tmp_path, monkeypatch):
+    path, name = tmp_path / "t.csv", ' New, "quoted" '
+    for city in ("old", name):
+        write_csv_table(weather(spark, (city, day(1), 60.0)), path)
+    for rename_no in (1, 2):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to stop"):
+            stop_at(patch, "move_to", rename_no)
+            write_csv_table(weather(spark, ("stopped", day(1), 1.0)), path)
+        assert plain_csv(path) == [{"obs_date": "2025-01-01", "city": name, "tmax": "60.0", "tmin": ""}]
+    assert spark.read.csv(str(path), header=True).count() == 1
+
+
+def test_a_csv_table_survives_a_kill_between_its_two_renames(spark, tmp_path, monkeypatch):
+    write_csv_table(weather(spark, ("old", day(1), 60.0)), tmp_path / "t.csv")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to stop"):
+        stop_at(patch, "move_to", 2, and_after=True)
+        write_csv_table(weather(spark, ("new", day(1), 1.0)), tmp_path / "t.csv")
+    assert tuples(read_weather(spark, tmp_path / "t.csv"), "city") == [("old",)]
+    write_csv_table(weather(spark), tmp_path / "t.csv")
+    assert [row["city"] for row in plain_csv(tmp_path / "t.csv")] == ["old"]
+
+
+def test_a_stop_at_any_step_of_a_joint_commit_leaves_all_tables_old(spark, tmp_path, monkeypatch):
+    def write(city):
+        write_tables(dict.fromkeys("ab", weather(spark, (city, day(1), 1.0))), tmp_path)
+
+    def cities():
+        return [tuples(read_weather(spark, tmp_path / name), "city") for name in "ab"]
+
+    write("old")
+    for file_no in (1, 2, 3):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to stop"):
+            stop_at(patch, "create_text", file_no)
+            write("stopped")
+        assert cities() == [[("old",)]] * 2
+    write("new")
+    assert cities() == [[("new",)]] * 2
+
+
+def test_the_files_of_a_month_do_not_grow_with_the_tasks(spark, tmp_path):
+    rows = weather(spark, *[("A", day(n), 1.0) for n in range(1, 60)]).repartition(16)
+    assert len(VersionedTable(spark, tmp_path, MONTHLY).replace(rows).inputFiles()) == 2
+
+
 def test_a_failed_write_changes_none_of_the_tables(spark, tmp_path):
     old, new = weather(spark, ("old", day(1), 1.0)), weather(spark, ("new", day(1), 2.0))
     write_tables({"a": old, "b": old}, tmp_path)
@@ -71,8 +142,8 @@ def test_only_the_written_months_are_replaced(spark, tmp_path):
     archive = VersionedTable(spark, tmp_path, MONTHLY)
     archive.replace(weather(spark, ("A", day(1), 1.0), ("A", day(40), 2.0), ("A", None, 3.0)))
     before = set(archive.locations())
-    archive.replace_months(weather(spark, ("B", day(41), 4.0)))
-    archive.replace_months(weather(spark))
+    archive.replace_parts(weather(spark, ("B", day(41), 4.0)))
+    archive.replace_parts(weather(spark))
     reopened = VersionedTable(spark, tmp_path)
     assert tuples(reopened.read(), "tmax") == [(1.0,), (3.0,), (4.0,)]
     assert tuples(reopened.read(["202501"]), "tmax") == [(1.0,)]

@@ -1,11 +1,12 @@
 """Intermediate results go to the folder that the cluster names."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from wattvane.errors import ConfigurationError
-from wattvane.workspace import SHARED_FOLDER_SETTING, pin, shared_folder
+from wattvane.workspace import SHARED_FOLDER_SETTING, pin, pin_result, releasing_pins, run_together, shared_folder
 
 
 def test_pinned_rows_are_read_from_the_shared_folder(spark, tmp_path):
@@ -17,7 +18,23 @@ def test_pinned_rows_are_read_from_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in name for name in pinned.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_block_releases_its_own_pins_from_all_threads_and_no_others(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    def build():
+        steps.extend(run_together(spark, lambda: pin(spark.range(2)), lambda: pin(spark.range(3))))
+        return steps[0].union(steps[1])
+
+    steps, outside = [], pin(spark.range(1))
+    with releasing_pins():
+        result = pin_result(build)
+        assert result.count() == 5 and not any(map(is_stored, steps))
+    assert is_stored(outside) and not is_stored(result)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

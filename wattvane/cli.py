@@ -8,21 +8,23 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvane import schemas
 from wattvane.errors import ConfigurationError, WattvaneError
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, DateWindow, trailing_window
-from wattvane.jobs import ingest, landing, nightly, reports
+from wattvane.jobs import backfill, ingest, landing, nightly, reports
 from wattvane.operators.ordering import sort_keys
 from wattvane.operators.selection import Selection
 from wattvane.plans.registry import named_queries
 from wattvane.session import build_session
 from wattvane.sources.catalog import Catalog
+from wattvane.sources.config import is_config, read_config
 from wattvane.sources.exports import EXPORT_SCHEMAS, read_export_folder
 from wattvane.sources.fetch import RecordedReplies, ReplySource
-from wattvane.sources.live import LiveServices
+from wattvane.sources.live import LiveServices, endpoints_at
 from wattvane.sources.sites import read_series_map, read_sites
-from wattvane.sources.tables import read_table, write_table
+from wattvane.sources.tables import read_energy, read_table, read_weather, unreadable_dates, write_table
 from wattvane.streaming.grid import keep_latest_figures, keep_weather_demand_pairs
 from wattvane.streaming.hourly import keep_daily_means, keep_sessions, keep_sliding_load
 from wattvane.streaming.inputs import read_arrivals
@@ -53,12 +55,28 @@ def _feed_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFra
     sites, series_map = read_sites(spark, args.sites), read_series_map(spark, args.series_map)
     if args.recorded:
         return sites, series_map, RecordedReplies(read_table(spark, args.recorded, schemas.FEED_RESPONSES))
-    return sites, series_map, LiveServices(connections=args.connections)
+    configured = read_config(spark, args.sites).get("services") if is_config(args.sites) else None
+    addresses = dict(configured or {}) | dict(args.service)
+    return sites, series_map, LiveServices(endpoints_at(addresses), connections=args.connections)
+
+
+def _service_address(text: str) -> tuple[str, str]:
+    feed, _, url = text.partition("=")
+    if not url:
+        raise argparse.ArgumentTypeError("expected FEED=URL")
+    return feed, url
+
+
+def _warn_of_dates(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        example, rows = unreadable_dates(spark, path).agg(F.min("date_text"), F.sum("row_count")).first()
+        if rows:
+            log.warning("%d row(s) of %s have a date that cannot be read, such as %r", rows, path, example)
 
 
 def _warn_of_failures(spark: SparkSession, out_dir: str, window: DateWindow) -> None:
-    for feed, error, count in ingest.fetch_failures(spark, out_dir, window).collect():
-        log.warning("%d page(s) of the %s feed failed: %s", count, feed, error)
+    for feed, reason, count in ingest.fetch_failures(spark, out_dir, window).collect():
+        log.warning("%d page(s) of the %s feed failed: %s", count, feed, reason)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,13 +95,30 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summary
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch what the sites need into the log of attempts, and count these by outcome."""
+    attempts = ingest.fetch_feeds(*_feed_inputs(spark, args), args.out, args.days, args.as_of)
+    return attempts.groupBy("feed", "outcome", "reason").count()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch for the gaps in the stored history and fill them in."""
+    window = trailing_window(args.as_of, args.days)
+    history = read_weather(spark, args.weather), read_energy(spark, args.energy)
+    summary = backfill.backfill(*_feed_inputs(spark, args), *history, args.out, args.days, window.end)
+    _warn_of_failures(spark, args.out, window)
+    return summary
+
+
 def _quality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the data quality report."""
+    _warn_of_dates(spark, args.weather, args.energy)
     return reports.quality_report(spark, args.weather, args.energy, args.out, args.as_of)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the table behind every dashboard panel."""
+    _warn_of_dates(spark, args.weather, args.energy)
     sites, selection = read_sites(spark, args.sites), Selection(args.city, args.start, args.end)
     return reports.refresh_dashboard(args.weather, args.energy, sites, args.out, selection, args.as_of, args.focus_city)
 
@@ -98,7 +133,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, arriving, static = _STREAMS[args.job]
     tables = Catalog(spark, args.data)
     streams = [read_arrivals(spark, tables.path(name), schemas.TABLES[name]) for name in arriving]
-    settings = StreamSettings(args.interval, args.state_partitions, args.forget_after)
+    settings = StreamSettings(args.interval, args.state_partitions)
     dated = {"as_of": args.as_of} if job is monitor_freshness else {}
     return job(*streams, *map(tables.read, static), args.out, settings, **dated)
 
@@ -134,15 +169,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         return command
 
-    for command in (add("ingest", _ingest), add("nightly", _nightly)):
+    fetching = add("ingest", _ingest), add("nightly", _nightly), add("fetch", _fetch), add("backfill", _backfill)
+    for command in fetching:
         command.add_argument("--sites", required=True, help="site list: a table or a YAML file")
         command.add_argument("--series-map", help="table of each region's hourly series")
         command.add_argument("--days", type=int, default=DEFAULT_WINDOW_DAYS, help="days to go back")
         command.add_argument("--recorded", help="table of responses to replay in place of live calls")
         command.add_argument("--connections", type=int, default=LiveServices.connections, help="parallel calls")
+        command.add_argument(
+            "--service",
+            type=_service_address,
+            action="append",
+            default=[],
+            metavar="FEED=URL",
+            help="address of the weather, daily or hourly service; overrides 'services' in a YAML site list",
+        )
 
     quality, dashboard = add("quality", _quality), add("dashboard", _dashboard)
-    for command in (quality, dashboard):
+    for command in (fetching[-1], quality, dashboard):
         command.add_argument("--weather", required=True, help="daily weather table")
         command.add_argument("--energy", required=True, help="daily energy table")
     dashboard.add_argument("--sites", required=True, help="site list: a table or a YAML file")
@@ -160,7 +204,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", required=True, help="data folder whose feed tables are folders")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, take in what has arrived and stop")
     stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
-    stream.add_argument("--forget-after", help="such as '45 days'; older state is released and older rows ignored")
 
     query = add("query", _query, needs_out=False, epilog=_query_list())
     query.add_argument("name", choices=list(named_queries()), metavar="name")

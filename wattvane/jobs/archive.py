@@ -1,6 +1,6 @@
 """Long-lived archives in monthly folders. A run rewrites only the months that it has data for."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -9,51 +9,68 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.dates import month_start
 from wattvane.operators import history
+from wattvane.operators.joins import lookup
 from wattvane.operators.landed import temperature_readings, typed_grid_records
 from wattvane.operators.weather import daily_weather
-from wattvane.sources.tables import write_tables
-from wattvane.sources.versioned import MONTHLY, VersionedTable, months_of
-from wattvane.workspace import pin, run_together
+from wattvane.sources.versioned import MONTHLY, PARQUET, Layout, VersionedTable
+from wattvane.workspace import pin, releasing_pins, run_together
 
 
+@releasing_pins()
 def upsert_weather_archive(
     weather: DataFrame, station_readings: DataFrame, sites: DataFrame, out_dir: str
 ) -> DataFrame:
     """Merge landed readings into ``weather_archive``, which the first run starts from ``weather``.
 
-    A day's value is the mean of the readings given, so pass all that have landed for that day.
+    Every reading is kept once in ``readings``. A delivery may hold any part of a day's readings, since the
+    station-days that it touches are computed anew from all that have landed.
     """
-    fresh = daily_weather(temperature_readings(station_readings).distinct(), sites)
-    initial = history.initial_weather_archive(weather)
-    return _merge_into(f"{out_dir}/weather_archive", initial, fresh, history.merge_weather)
+    archive = VersionedTable(sites.sparkSession, f"{out_dir}/weather_archive", MONTHLY)
+    if not archive.exists():
+        archive.replace(history.initial_weather_archive(weather))
+    delivered = pin(temperature_readings(station_readings))
+    readings = _add_unseen(delivered, f"{out_dir}/readings", "reading_id", MONTHLY)
+
+    station_day, months = ["station_id", "obs_date"], archive.parts_of(delivered)
+    touched = readings.read(months).join(lookup(delivered.select(*station_day).distinct()), station_day, "left_semi")
+    archive.replace_parts(history.merge_weather(archive.read(months), daily_weather(touched, sites)))
+    return archive.read()
 
 
+@releasing_pins()
 def upsert_energy_archive(energy: DataFrame, grid_records: DataFrame, sites: DataFrame, out_dir: str) -> DataFrame:
-    """Merge the latest grid figures into ``energy_archive``, which the first run starts from ``energy``.
+    """Merge the latest grid figures into ``energy_archive``. Only the first run reads ``energy``, to start it from.
 
-    Rows of either input without a valid date go to ``undated_history`` and ``undated_records``.
+    Rows of either input without a valid date gather in ``undated_history`` and ``undated_records``, each once.
     """
-    undated = F.col("obs_date").isNull()
-    quarantine = {
-        "undated_history": energy.where(undated),
-        "undated_records": typed_grid_records(grid_records).where(undated).select(*grid_records.columns),
-    }
-    write_tables(quarantine, out_dir)
-    fresh = history.fresh_energy_slots(grid_records, sites)
-    return _merge_into(f"{out_dir}/energy_archive", history.initial_energy_archive(energy), fresh, history.merge_energy)
-
-
-def _merge_into(
-    path: str, initial: DataFrame, fresh: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    archive = VersionedTable(fresh.sparkSession, path, MONTHLY)
-    if not archive.exists():
-        archive.replace(initial)
-    fresh = pin(fresh)
-    archive.replace_months(merge(archive.read(months_of(fresh)), fresh))
+    spark, undated = sites.sparkSession, F.col("obs_date").isNull()
+    archive = VersionedTable(spark, f"{out_dir}/energy_archive", MONTHLY)
+
+    def start_archive() -> None:
+        if not archive.exists():
+            _add_unseen(energy.where(undated), f"{out_dir}/undated_history", "seq")
+            archive.replace(history.initial_energy_archive(energy))
+
+    undated_records = typed_grid_records(grid_records).where(undated).select(*grid_records.columns)
+    fresh, *_ = run_together(
+        spark,
+        lambda: pin(history.fresh_energy_slots(grid_records, sites)),
+        lambda: _add_unseen(undated_records, f"{out_dir}/undated_records", "record_id"),
+        start_archive,
+    )
+    archive.replace_parts(history.merge_energy(archive.read(archive.parts_of(fresh)), fresh))
     return archive.read()
 
 
+def _add_unseen(rows: DataFrame, path: str, identity: str, layout: Layout = PARQUET) -> VersionedTable:
+    """Append the rows that the table lacks. Rows that are equal in ``identity`` are copies."""
+    table, unseen = VersionedTable(rows.sparkSession, path, layout), rows.distinct()
+    if table.exists():
+        unseen = unseen.join(table.read(table.parts_of(rows)), identity, "left_anti").select(*rows.columns)
+    table.append(unseen)
+    return table
+
+
 def publish_months(datasets: Mapping[str, DataFrame], out_dir: str, since: date | None = None) -> None:
     """Write each dataset's rows, unchanged, over the months they belong to.
 
@@ -62,7 +79,7 @@ def publish_months(datasets: Mapping[str, DataFrame], out_dir: str, since: date
     spark = next(iter(datasets.values())).sparkSession
     wanted = F.lit(True) if since is None else F.col("obs_date") >= since.replace(day=1)
     writes = [
-        partial(VersionedTable(spark, f"{out_dir}/{name}", MONTHLY).replace_months, rows.where(wanted))
+        partial(VersionedTable(spark, f"{out_dir}/{name}", MONTHLY).replace_parts, rows.where(wanted))
         for name, rows in datasets.items()
     ]
     run_together(spark, *writes)

@@ -1,12 +1,11 @@
 """Fetch the feeds for every site and replace the weather and energy CSV tables.
 
-Under the output folder, ``weather`` and ``energy`` are the tables and ``landed/<window>/<feed>`` holds the
-raw answers. A rerun for the same window asks only for the pages that have not landed yet.
+Under the output folder, ``weather.csv`` and ``energy.csv`` are the tables, and ``feed_responses`` logs every attempt
+of every run with its body. A rerun for the same window asks only for the pages that have not been answered yet.
 """
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,12 @@ from wattvane.operators.energy import fallback_days, primary_or_fallback, withou
 from wattvane.operators.quality import ingest_audit
 from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import daily_weather
-from wattvane.sources.fetch import ReplySource, fetch_payloads
-from wattvane.sources.payloads import read_daily_energy, read_hourly_series, read_observations
+from wattvane.sources.fetch import OK, ReplySource, answers_among, fetch_payloads
+from wattvane.sources.handoff import publish_energy, publish_weather
+from wattvane.sources.payloads import read_daily_energy, read_hourly_series, read_observations, regions_with_records
 from wattvane.sources.requests import DAILY, FEEDS, HOURLY, WEATHER, Feed, feed_requests
-from wattvane.sources.tables import write_csv_table
 from wattvane.sources.versioned import LARGE_ROWS, VersionedTable
-from wattvane.workspace import pin, run_together, spread
+from wattvane.workspace import pin, releasing_pins, run_together, spread
 
 
 @dataclass(frozen=True)
@@ -34,6 +33,44 @@ class Ingested:
     audit: DataFrame
 
 
+class FeedRun:
+    """The fetches for one window into one output folder. Weather and energy may be fetched side by side."""
+
+    def __init__(self, spark: SparkSession, source: ReplySource, out_dir: str, window: DateWindow):
+        self.source, self.out_dir, self.window = source, out_dir, window
+        self.log = attempt_log(spark, out_dir)
+
+    def answers(self, sites: DataFrame, feed: Feed) -> DataFrame:
+        """Fetch one feed for these sites, and return the pages of it that the log has answers for."""
+        part = _log_part(self.window, feed)
+        fetch_payloads(feed_requests(sites, feed, self.window), self.source, self.log, part)
+        return answers_among(self.log.read([part]))
+
+    def weather(self, sites: DataFrame) -> DataFrame:
+        """Fetch each city's daily highest and lowest °F."""
+        readings = read_observations(spread(self.answers(sites, WEATHER), *schemas.PAGE))
+        return daily_weather(readings.where(self.window.contains("obs_date")), sites)
+
+    def energy(self, sites: DataFrame, series_map: DataFrame) -> DataFrame:
+        """Fetch each city's daily grid records.
+
+        Only regions without a daily record in the window have their hourly series requested. That service takes
+        no dates, and the whole series that it returns is kept, as daily means.
+        """
+        pages = spread(self.answers(sites, DAILY), *schemas.PAGE)
+        served = pin(regions_with_records(pages, self.window))
+        stand_ins = without_primary(series_map.join(sites, "region_code", "left_semi"), served)
+        points = read_hourly_series(spread(self.answers(stand_ins, HOURLY), *schemas.PAGE))
+        primary = read_daily_energy(pages).where(self.window.contains("obs_date"))
+        rows = primary_or_fallback(primary, fallback_days(points, series_map), served)
+        return for_each_site(rows, sites, "region_code")
+
+
+def attempt_log(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """Every attempt of every run: the columns of ``feed_responses``, ``outcome, reason, wait_s, gave_up``."""
+    return VersionedTable(spark, f"{out_dir}/feed_responses", LARGE_ROWS)
+
+
 def ingest(
     sites: DataFrame,
     series_map: DataFrame,
@@ -43,50 +80,48 @@ def ingest(
     as_of: date | None = None,
 ) -> Ingested:
     """Ingest both tables for the ``days`` up to ``as_of``. A city whose feeds fail just has no rows."""
-    window = trailing_window(as_of, days)
+    run = FeedRun(sites.sparkSession, source, out_dir, trailing_window(as_of, days))
     weather, energy = run_together(
-        sites.sparkSession,
-        lambda: ingest_weather(sites, source, out_dir, window),
-        lambda: ingest_energy(sites, series_map, source, out_dir, window),
+        sites.sparkSession, lambda: ingest_weather(run, sites), lambda: ingest_energy(run, sites, series_map)
     )
     return Ingested(weather, energy, ingest_audit(sites, weather, energy))
 
 
-def ingest_weather(sites: DataFrame, source: ReplySource, out_dir: str, window: DateWindow) -> DataFrame:
-    """Write each city's daily highest and lowest °F. Without any row, the old table stays."""
-    readings = read_observations(land_answers(sites, WEATHER, source, out_dir, window))
-    return write_csv_table(daily_weather(readings.where(window.contains("obs_date")), sites), f"{out_dir}/weather")
+def ingest_weather(run: FeedRun, sites: DataFrame) -> DataFrame:
+    """Fetch and write the weather table. Without any row, the old table stays."""
+    return publish_weather(run.weather(sites), run.out_dir)
 
 
-def ingest_energy(
-    sites: DataFrame, series_map: DataFrame, source: ReplySource, out_dir: str, window: DateWindow
-) -> DataFrame:
-    """Write each city's daily grid records. Without any row, the old table stays.
+@releasing_pins()
+def ingest_energy(run: FeedRun, sites: DataFrame, series_map: DataFrame) -> DataFrame:
+    """Fetch and write the energy table. Without any row, the old table stays."""
+    return publish_energy(run.energy(sites, series_map), run.out_dir)
 
-    Only regions without a daily record in the window have their hourly series requested. That service takes
-    no dates, and the whole series that it returns is kept, as daily means.
-    """
-    records = read_daily_energy(land_answers(sites, DAILY, source, out_dir, window))
-    primary = pin(records).where(window.contains("obs_date"))
-    stand_ins = without_primary(series_map.join(sites, "region_code", "left_semi"), primary)
-    points = read_hourly_series(land_answers(stand_ins, HOURLY, source, out_dir, window))
-    rows = for_each_site(primary_or_fallback(primary, fallback_days(points, series_map)), sites, "region_code")
-    return write_csv_table(rows.select(*schemas.ENERGY_DAYS.names, "other_fields"), f"{out_dir}/energy")
 
-
-def land_answers(sites: DataFrame, feed: Feed, source: ReplySource, out_dir: str, window: DateWindow) -> DataFrame:
-    """Fetch one feed for these sites and return its answered pages from the landing table."""
-    landing = _landing(sites.sparkSession, out_dir, window, feed)
-    fetch_payloads(feed_requests(sites, feed, window), source, landing)
-    return spread(landing.read().where("succeeded"), "feed_key")
+@releasing_pins()
+def fetch_feeds(
+    sites: DataFrame,
+    series_map: DataFrame,
+    source: ReplySource,
+    out_dir: str,
+    days: int = DEFAULT_WINDOW_DAYS,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Make the calls of ``ingest`` without writing its tables, and return the whole ``attempt_log``."""
+    run = FeedRun(sites.sparkSession, source, out_dir, trailing_window(as_of, days))
+    run_together(sites.sparkSession, lambda: run.answers(sites, WEATHER), lambda: run.energy(sites, series_map))
+    return run.log.read()
 
 
 def fetch_failures(spark: SparkSession, out_dir: str, window: DateWindow) -> DataFrame:
-    """After an ingest: the ``count`` of pages that no run for this window could get, per feed and error."""
-    outcomes = reduce(DataFrame.unionByName, [_landing(spark, out_dir, window, feed).read() for feed in FEEDS.values()])
-    pages = outcomes.groupBy(*schemas.PAGE).agg(F.max("succeeded").alias("succeeded"), F.max("error").alias("error"))
-    return pages.where(~F.col("succeeded")).groupBy("feed", "error").count()
+    """After an ingest: the ``count`` of pages that no run for this window could get, per feed and last ``reason``."""
+    attempts = attempt_log(spark, out_dir).read([_log_part(window, feed) for feed in FEEDS.values()])
+    pages = attempts.groupBy(*schemas.PAGE).agg(
+        F.max(F.col("outcome") == OK).alias("succeeded"),
+        F.max_by("reason", F.struct("fetched_at", "attempt_no")).alias("reason"),
+    )
+    return pages.where(~F.col("succeeded")).groupBy("feed", "reason").count()
 
 
-def _landing(spark: SparkSession, out_dir: str, window: DateWindow, feed: Feed) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/landed/{window.label}/{feed.name}", LARGE_ROWS)
+def _log_part(window: DateWindow, feed: Feed) -> str:
+    return f"{window.label}/{feed.name}"

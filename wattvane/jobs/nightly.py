@@ -1,21 +1,20 @@
 """The nightly chain: ingest, then quality counts and trend lines from the files that were written."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from wattvane import schemas
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, trailing_window
-from wattvane.jobs.ingest import ingest
+from wattvane.jobs.ingest import fetch_failures, ingest
 from wattvane.operators.correlation import ols_by_city
 from wattvane.operators.pairing import paired_days
 from wattvane.operators.quality import city_counts
+from wattvane.sources.csv_tables import CsvTable
 from wattvane.sources.fetch import ReplySource
 from wattvane.sources.files import Location
-from wattvane.sources.tables import read_table, write_table
+from wattvane.sources.handoff import ENERGY_FILE, WEATHER_FILE, read_published
 from wattvane.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,37 +30,43 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run the three stages and return each city's counts beside its line.
 
-    A finished stage leaves a marker under ``stages/<window>``, so a rerun starts at the first unfinished one.
+    A finished stage leaves a marker under ``stages/<window>`` that names the versions of the tables it read and
+    wrote. A rerun skips the stage while these are still current, so it starts at the first stage that is unfinished
+    or that a run for another window has undone. Ingest is finished only when every page has been answered.
     """
-    spark = sites.sparkSession
-    window = trailing_window(as_of, days)
+    spark, window = sites.sparkSession, trailing_window(as_of, days)
+    published = [CsvTable(spark, f"{out_dir}/{name}") for name in (WEATHER_FILE, ENERGY_FILE)]
+    counts, lines = (VersionedTable(spark, f"{out_dir}/{name}") for name in ("quality_counts", "trend_lines"))
 
-    def tables() -> tuple[DataFrame, DataFrame]:
-        return (
-            _read_if_written(spark, f"{out_dir}/weather", schemas.WEATHER_DAYS),
-            _read_if_written(spark, f"{out_dir}/energy", schemas.ENERGY_DAYS),
-        )
+    def run_stage(
+        name: str,
+        tables: Sequence[CsvTable | VersionedTable],
+        work: Callable[[], object],
+        is_finished: Callable[[], bool] = lambda: True,
+    ) -> None:
+        def marker() -> Location:
+            versions = "-".join(str(table.version) for table in tables)
+            return Location(spark, f"{out_dir}/stages/{window.label}/{name}-{versions}.done")
 
-    stages: dict[str, Callable[[], object]] = {
-        "ingest": lambda: ingest(sites, series_map, source, out_dir, days, window.end),
-        "quality_counts": lambda: write_table(city_counts(*tables()), f"{out_dir}/quality_counts"),
-        "trend_lines": lambda: write_table(ols_by_city(paired_days(*tables())), f"{out_dir}/trend_lines"),
-    }
-    for name, stage in stages.items():
-        marker = Location(spark, f"{out_dir}/stages/{window.label}/{name}.done")
-        if marker.exists():
+        if marker().exists():
             log.info("Stage %s for %s is already finished", name, window.label)
-        else:
-            log.info("Running stage %s for %s", name, window.label)
-            stage()
-            marker.create_text("")
+            return
+        log.info("Running stage %s for %s", name, window.label)
+        work()
+        if is_finished():
+            marker().create_text("")
 
-    counts, lines = (VersionedTable(spark, f"{out_dir}/{name}").read() for name in ("quality_counts", "trend_lines"))
-    return counts.join(lines.select("city", "pair_count", "slope", "intercept"), "city", "left").fillna(0, "pair_count")
+    def stored() -> tuple[DataFrame, DataFrame]:
+        return read_published(spark, out_dir)
 
+    run_stage(
+        "ingest",
+        published,
+        lambda: ingest(sites, series_map, source, out_dir, days, window.end),
+        is_finished=lambda: fetch_failures(spark, out_dir, window).isEmpty(),
+    )
+    run_stage("quality_counts", [*published, counts], lambda: counts.replace(city_counts(*stored())))
+    run_stage("trend_lines", [*published, lines], lambda: lines.replace(ols_by_city(paired_days(*stored()))))
 
-def _read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A feed that has never given a row has no table yet, which is no reason to fail the other one."""
-    if VersionedTable(spark, path).exists():
-        return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    fitted = lines.read().select("city", "pair_count", "slope", "intercept")
+    return counts.read().join(fitted, "city", "left").fillna(0, "pair_count")

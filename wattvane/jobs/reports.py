@@ -1,5 +1,6 @@
-"""The two reports on the stored tables: data quality, and the tables behind the dashboard."""
+"""Reports on the stored tables: what they hold, their quality, and the tables behind the dashboard."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -8,22 +9,41 @@ from pyspark.sql import functions as F
 
 from wattvane.operators import panels, quality
 from wattvane.operators.correlation import correlation_points, ols_by_city
-from wattvane.operators.pairing import paired_days
+from wattvane.operators.pairing import each_side, only_paired, summarised_days
 from wattvane.operators.selection import Selection
-from wattvane.sources.tables import read_energy, read_weather, write_tables
-from wattvane.workspace import pin, run_together
+from wattvane.sources.files import Location
+from wattvane.sources.handoff import ENERGY_FILE, WEATHER_FILE, read_published
+from wattvane.sources.tables import read_energy, read_weather, unreadable_dates, write_table, write_tables
+from wattvane.workspace import pin, releasing_pins, run_together
+
+
+def handoff_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``weather.csv`` and ``energy.csv`` hold per city. Dates that cannot be read go to ``unreadable_dates``."""
+    paths = {"weather": f"{folder}/{WEATHER_FILE}", "energy": f"{folder}/{ENERGY_FILE}"}
+    if present := {dataset: path for dataset, path in paths.items() if Location(spark, path).exists()}:
+        write_table(_unreadable_dates(spark, present), f"{folder}/unreadable_dates")
+    return quality.table_contents(*read_published(spark, folder))
+
+
+def _unreadable_dates(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    found = [unreadable_dates(spark, path).withColumn("dataset", F.lit(dataset)) for dataset, path in paths.items()]
+    return reduce(DataFrame.unionByName, found)
 
 
 def quality_report(
     spark: SparkSession, weather_path: str, energy_path: str, out_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """Write ``totals``, ``city_freshness`` and ``region_freshness``; return the totals and stale counts."""
+    """Write ``totals``, ``city_freshness``, ``region_freshness`` and ``unreadable_dates``.
+
+    Returns the totals and the counts of stale cities and regions.
+    """
     weather, energy = read_weather(spark, weather_path), read_energy(spark, energy_path)
     written = write_tables(
         {
             "totals": quality.quality_summary(weather, energy),
             "city_freshness": quality.freshness_by(weather, "city", as_of),
             "region_freshness": quality.freshness_by(energy, "region_code", as_of),
+            "unreadable_dates": _unreadable_dates(spark, {"weather": weather_path, "energy": energy_path}),
         },
         out_dir,
     )
@@ -35,6 +55,7 @@ def quality_report(
     )
 
 
+@releasing_pins()
 def refresh_dashboard(
     weather_path: str,
     energy_path: str,
@@ -47,17 +68,26 @@ def refresh_dashboard(
     """Write the five panel tables and return the ``row_count`` of each.
 
     Freshness describes the whole tables, whatever is selected. With ``focus_city`` the series panel holds that
-    city's own rows. No panel is replaced until all are ready.
+    city's own rows. All panels change in one commit. Energy is read once for a summary per city-day, from
+    which the panels are drawn, and once more for the points of the scatter.
     """
     spark = sites.sparkSession
     selection = selection or Selection()
     weather, energy = read_weather(spark, weather_path), read_energy(spark, energy_path)
     chosen = selection.narrow(weather), selection.narrow(energy)
-    days = pin(paired_days(*chosen))
+    # Open choices default to what the whole weather table covers, so that side is summarised in full.
+    summary = pin(summarised_days(weather, chosen[1]))
+    days, unselected = only_paired(summary), each_side(summary) if selection == Selection() else (weather, energy)
+
+    def series() -> DataFrame:
+        if focus_city is None:
+            return panels.summarised_time_series(summary, selection)
+        return panels.time_series(weather, energy, selection, focus_city)
+
     builders = {
-        "freshness": lambda: quality.freshness_summary(weather, energy, as_of),
+        "freshness": lambda: quality.freshness_summary(*unselected, as_of),
         "map": lambda: panels.geo_overview(days, sites),
-        "series": lambda: panels.time_series(weather, energy, selection, focus_city),
+        "series": series,
         "scatter": lambda: correlation_points(*chosen, ols_by_city(days)),
         "heatmap": lambda: panels.usage_matrix(days),
     }

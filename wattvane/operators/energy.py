@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.dates import day_of
 from wattvane.operators.sites import tag_site
-
-PRIMARY, FALLBACK = "primary", "fallback"
+from wattvane.schemas import FALLBACK, PRIMARY
 
 
 def mean_of_type(type_code: str) -> Column:
@@ -43,16 +42,19 @@ def fallback_days(points: DataFrame, regions: DataFrame) -> DataFrame:
     return days.select("region_code", "obs_date", F.lit(0).cast("long").alias("seq"), "demand", "value_units")
 
 
-def without_primary(rows: DataFrame, primary: DataFrame, key: str = "region_code") -> DataFrame:
+def without_primary(rows: DataFrame, primary: DataFrame) -> DataFrame:
     """The rows whose region has no primary row at all."""
-    return rows.join(primary.select(key).distinct(), key, "left_anti")
+    return rows.join(primary.select("region_code").distinct(), "region_code", "left_anti")
+
 
+def primary_or_fallback(primary: DataFrame, fallback: DataFrame, served: DataFrame | None = None) -> DataFrame:
+    """All primary rows, and the fallback rows of regions without any. Single missing days are not filled.
 
-def primary_or_fallback(primary: DataFrame, fallback: DataFrame, key: str = "region_code") -> DataFrame:
-    """All primary rows, and the fallback rows of regions without any. Single missing days are not filled."""
+    A caller who knows the regions that ``primary`` has ``served`` saves a second pass over it.
+    """
     return union_energy(
         tag_site(primary, feed_source=PRIMARY),
-        tag_site(without_primary(fallback, primary, key), feed_source=FALLBACK),
+        tag_site(without_primary(fallback, primary if served is None else served), feed_source=FALLBACK),
     )
 
 

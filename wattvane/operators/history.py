@@ -7,14 +7,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.operators.energy import FALLBACK, PRIMARY
 from wattvane.operators.joins import join_nulls_equal
 from wattvane.operators.landed import REVISION_ORDER, figure_records, latest_figures
 from wattvane.operators.ordering import Groups, in_group_order, last_per_key
 from wattvane.operators.pairing import without_nan
 from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import TEMPERATURES
-from wattvane.schemas import CITY_DAY, FIGURE, SLOT
+from wattvane.schemas import CITY_DAY, FALLBACK, FIGURE, PRIMARY, SLOT
 
 _SLOT_VALUES = ["demand", "feed_source", "region_code", "value_units", *REVISION_ORDER]
 

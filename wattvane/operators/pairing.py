@@ -78,21 +78,33 @@ def last_known(value: str, order: str) -> Column:
     return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
 
 
-def paired_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """``merge_inner`` in brief: each city-day of both tables, with its weather and a summary of its demands.
+def summarised_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """``city_days`` with a summary of each day's demands. Spark computes only the columns that are used."""
+    return city_days(
+        weather,
+        energy,
+        demand_count=F.count("demand"),
+        demand_sum=F.sum("demand"),
+        demand_variance=F.var_pop("demand"),
+        demand_min=F.min("demand"),
+        demand_max=F.max("demand"),
+        demand_last=last_known("demand", "seq"),
+    )
 
-    The map, the heatmaps and the trend lines all start here. Spark computes only the columns that they use.
-    """
-    summary = {
-        "demand_count": F.count("demand"),
-        "demand_sum": F.sum("demand"),
-        "demand_variance": F.var_pop("demand"),
-        "demand_min": F.min("demand"),
-        "demand_max": F.max("demand"),
-        "demand_last": last_known("demand", "seq"),
-    }
-    days = city_days(weather, energy, **summary).where(F.col("has_weather") & (F.col("energy_rows") > 0))
-    return days.select(*CITY_DAY, "tmax", "tmin", *summary)
+
+def only_paired(days: DataFrame) -> DataFrame:
+    """The ``summarised_days`` that both tables have."""
+    return days.where(F.col("has_weather") & (F.col("energy_rows") > 0)).drop("has_weather", "energy_rows")
+
+
+def each_side(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``summarised_days`` that have weather, and those that have energy."""
+    return days.where("has_weather"), days.where(F.col("energy_rows") > 0)
+
+
+def paired_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """``merge_inner`` in brief: each city-day of both tables. The map, heatmaps and trend lines all start here."""
+    return only_paired(summarised_days(weather, energy))
 
 
 def with_latest_weather(weather: DataFrame, energy: DataFrame, outdated_after: int = OUTDATED_AFTER_DAYS) -> DataFrame:

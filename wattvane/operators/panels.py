@@ -8,8 +8,16 @@ from wattvane.functions.dates import DAY_NAMES, day_name, weekday_index
 from wattvane.functions.temperature import BIN_LABELS, RANGE_LABELS, temp_bin, temp_range
 from wattvane.operators.joins import shuffled
 from wattvane.operators.ordering import exact_quantiles, sort_categories
-from wattvane.operators.pairing import last_known, merge_outer, paired_days, without_nan
-from wattvane.operators.selection import Selection, city_series, date_bounds, distinct_cities, with_default_dates
+from wattvane.operators.pairing import each_side, last_known, merge_outer, paired_days, without_nan
+from wattvane.operators.selection import (
+    Selection,
+    city_series,
+    date_bounds,
+    distinct_cities,
+    filter_cities,
+    filter_dates,
+    with_default_dates,
+)
 from wattvane.operators.sites import attach_coordinates
 from wattvane.workspace import pin
 
@@ -17,8 +25,8 @@ from wattvane.workspace import pin
 SMALLEST_MARKER = 10
 MARKER_RANGE = 50
 MARKER_EPSILON = 1e-6
-# Saved selections are broadcast up to this number, so that a large city's rows need not move to meet them.
-MAX_BROADCAST_VIEWS = 100_000
+# Up to this many saved selections are collected, so that their cities and dates reach the scans, and broadcast.
+MAX_LISTED_VIEWS = 1_000
 
 
 def latest_per_city(days: DataFrame) -> DataFrame:
@@ -72,6 +80,13 @@ def time_series(
     return daily_mean_temperature(weather).join(daily_mean_demand(energy), "obs_date", "full")
 
 
+def summarised_time_series(days: DataFrame, selection: Selection) -> DataFrame:
+    """The daily means of ``time_series``, from ``summarised_days`` in place of the tables."""
+    weather, energy = selection.apply(*each_side(days))
+    demands = energy.groupBy("obs_date").agg(_mean_demand().alias("demand"))
+    return daily_mean_temperature(weather).join(demands, "obs_date", "full")
+
+
 def raw_series(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Unaveraged temperatures and demands side by side, as the chart for a single city draws them."""
     return merge_outer(weather, energy).select("obs_date", "seq", "city", "tmax", "tmin", "demand")
@@ -80,13 +95,25 @@ def raw_series(weather: DataFrame, energy: DataFrame) -> DataFrame:
 def focus_city_series(weather: DataFrame, energy: DataFrame, filters: DataFrame) -> DataFrame:
     """The ``raw_series`` of each saved selection's focus city, provided that the selection includes it."""
     included = F.col("cities").isNull() | F.array_contains("cities", F.col("focus_city"))
-    focused = with_default_dates(filters, weather).where(included).withColumnRenamed("focus_city", "city")
-    mark = F.broadcast if filters.count() <= MAX_BROADCAST_VIEWS else shuffled
-    focused = focused.select("filter_id", "city", "start_date", "end_date", F.isnotnull("cities").alias("is_listed"))
-    weather = weather.join(mark(focused), "city", "left_semi")
-    known = distinct_cities(weather).withColumn("has_weather", F.lit(True))
+    focused = (
+        with_default_dates(filters, weather)
+        .where(included & F.col("focus_city").isNotNull() & (F.col("start_date") <= F.col("end_date")))
+        .withColumns({"city": F.col("focus_city"), "is_listed": F.isnotnull("cities")})
+        .select("filter_id", "city", "start_date", "end_date", "is_listed")
+    )
+    listed = focused.limit(MAX_LISTED_VIEWS + 1).collect()
+    if len(listed) <= MAX_LISTED_VIEWS:
+        mark, cities = F.broadcast, {view.city for view in listed}
+        start = min((view.start_date for view in listed), default=None)
+        end = max((view.end_date for view in listed), default=None)
+        known = filter_cities(weather, cities)
+        weather, energy = (filter_dates(filter_cities(rows, cities), start, end) for rows in (weather, energy))
+    else:
+        mark, known = shuffled, weather
+        weather, energy = (rows.join(shuffled(focused), "city", "left_semi") for rows in (weather, energy))
+    known = distinct_cities(known).withColumn("has_weather", F.lit(True))
     views = mark(focused.join(known, "city", "left").where(F.col("is_listed") | F.col("has_weather")))
-    series = raw_series(weather, energy.join(mark(focused), "city", "left_semi"))
+    series = raw_series(weather, energy)
     in_range = F.col("obs_date").between(F.col("start_date"), F.col("end_date"))
     return series.join(views, "city").where(in_range).select("filter_id", *series.columns)
 

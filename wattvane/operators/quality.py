@@ -12,12 +12,12 @@ from wattvane import schemas
 from wattvane.functions.columns import named
 from wattvane.functions.dates import OUTDATED_AFTER_DAYS, STALE_AFTER_DAYS, age_days, is_stale, month_start
 from wattvane.functions.flags import energy_outlier, row_missing, temp_outlier
-from wattvane.operators.energy import FALLBACK, PRIMARY, mean_of_type
+from wattvane.operators.energy import mean_of_type
 from wattvane.operators.landed import MEASURE_TYPES
 from wattvane.operators.ordering import Groups, in_group_order
 from wattvane.operators.pairing import merge_outer, without_nan
 from wattvane.operators.selection import date_bounds
-from wattvane.schemas import CITY_DAY, SLOT
+from wattvane.schemas import CITY_DAY, FALLBACK, PRIMARY, SLOT
 
 # The cells that a feed is expected to fill. Subregions are rare, and seq and feed_source are bookkeeping.
 WEATHER_CELLS = tuple(schemas.WEATHER_DAYS.names)
@@ -70,6 +70,30 @@ def freshness_by_entity(weather: DataFrame, energy: DataFrame, as_of: date | Non
     )
 
 
+def dataset_values(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """Both tables stacked as ``dataset, city, obs_date, region_code, value``, the value being tmax or demand."""
+    no_region = F.lit(None).cast("string").alias("region_code")
+    return _by_dataset(
+        without_nan(weather).select(*CITY_DAY, no_region, F.col("tmax").alias("value")),
+        without_nan(energy).select(*CITY_DAY, "region_code", F.col("demand").alias("value")),
+    )
+
+
+def table_contents(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """What each table holds for each city: its region, rows, first and last date and mean value."""
+    return (
+        dataset_values(weather, energy)
+        .groupBy("dataset", "city")
+        .agg(
+            F.max("region_code").alias("region_code"),
+            F.count("*").alias("row_count"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.avg("value").alias("mean_value"),
+        )
+    )
+
+
 def _by_dataset(weather: DataFrame, energy: DataFrame) -> DataFrame:
     labelled = weather.select(F.lit("weather").alias("dataset"), "*")
     return labelled.unionByName(energy.select(F.lit("energy").alias("dataset"), "*"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattvane.jobs.landing import publish_repaired_load
 from wattvane.operators import hourly
 from wattvane.sources.catalog import Catalog
+from wattvane.workspace import new_folder
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,8 @@ def reconcile_hourly_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily demand checked against its hourly series, which also fills missing days."""
     tables = Catalog(spark, data_dir)
     return hourly.reconcile_with_daily(tables.grid_records, tables.hourly_points, tables.series_map)
+
+
+def repair_hourly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every hourly series complete and in one unit, with missing and faulty hours estimated and marked."""
+    return publish_repaired_load(Catalog(spark, data_dir).hourly_points, out_dir or new_folder(spark, "repair"))

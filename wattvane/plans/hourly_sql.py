@@ -61,3 +61,34 @@ metered AS (
     FROM load_points JOIN series_map USING (series_id) GROUP BY ALL)
 SELECT *, hourly_total / nullif(daily_total, 0) AS ratio, coalesce(daily_total, hourly_total) AS best_total
 FROM reported FULL JOIN metered USING (region_code, obs_date)"""
+
+REPAIRED_LOAD = f"""
+WITH {HOURLY},
+raw AS (
+    SELECT series_id, hour_start,
+        avg(demand::DOUBLE * if(value_units = 'kilowatthours', 1, 1000)) / 1000 AS raw_load
+    FROM load_points GROUP BY ALL),
+hours AS (
+    SELECT series_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+    FROM raw GROUP BY series_id),
+compared AS (
+    SELECT *, count(raw_load) OVER six = 6 AND min(raw_load) OVER six = max(raw_load) OVER six AS ends_stuck,
+        median(if(raw_load > 0, raw_load, NULL)) OVER (PARTITION BY series_id, hour_start::DATE) AS day_median
+    FROM hours LEFT JOIN raw USING (series_id, hour_start)
+    WINDOW six AS (PARTITION BY series_id ORDER BY hour_start ROWS 5 PRECEDING)),
+judged AS (
+    SELECT *, CASE WHEN raw_load IS NULL THEN 'missing' WHEN raw_load <= 0 THEN 'not_positive'
+        WHEN bool_or(ends_stuck) OVER ahead THEN 'stuck' WHEN raw_load > 3 * day_median THEN 'spike'
+        ELSE 'ok' END AS verdict
+    FROM compared WINDOW ahead AS (PARTITION BY series_id ORDER BY hour_start ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)),
+profiled AS (
+    SELECT *, avg(if(verdict = 'ok', raw_load, NULL)) OVER (PARTITION BY series_id, hour(hour_start)) AS profile
+    FROM judged),
+sound AS (SELECT series_id, hour_start, raw_load / profile AS ratio FROM profiled WHERE verdict = 'ok')
+SELECT p.series_id, p.hour_start, raw_load, verdict,
+    if(verdict = 'ok', raw_load, profile * coalesce(
+        b.ratio + (a.ratio - b.ratio) * epoch(p.hour_start - b.hour_start) / epoch(a.hour_start - b.hour_start),
+        b.ratio, a.ratio)) AS clean_load
+FROM profiled p
+ASOF LEFT JOIN sound b ON b.series_id = p.series_id AND b.hour_start < p.hour_start
+ASOF LEFT JOIN sound a ON a.series_id = p.series_id AND a.hour_start > p.hour_start"""

@@ -1,12 +1,13 @@
 """Getting data in: requests, fetching, flattening and CSV exports. Recorded responses stand for the services."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, trailing_window
-from wattvane.jobs import ingest, landing, nightly
+from wattvane.jobs import backfill, ingest, landing, nightly, reports
 from wattvane.operators import energy, landed, selection, weather
 from wattvane.operators.pairing import without_nan
 from wattvane.operators.sites import resolve_series
@@ -14,9 +15,9 @@ from wattvane.plans.defaults import FEEDS_CAPTURED
 from wattvane.schemas import CITY_DAY, PAGE
 from wattvane.sources import payloads, requests
 from wattvane.sources.catalog import Catalog
-from wattvane.sources.fetch import RecordedReplies, fetch_pages
+from wattvane.sources.fetch import RecordedReplies, answers_among, fetch_pages, page_outcomes
+from wattvane.sources.live import LiveServices, endpoints_at
 from wattvane.sources.tables import write_csv_table
-from wattvane.sources.versioned import LARGE_ROWS, VersionedTable
 from wattvane.workspace import new_folder
 
 
@@ -42,8 +43,8 @@ def ingest_weather(
 ) -> DataFrame:
     """Write each city's daily highest and lowest °F from the weather service's answers."""
     tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "ingest")
-    source = RecordedReplies(tables.feed_responses)
-    return ingest.ingest_weather(tables.sites, source, out_dir, trailing_window(as_of, days))
+    run = ingest.FeedRun(spark, RecordedReplies(tables.feed_responses), out_dir, trailing_window(as_of, days))
+    return ingest.ingest_weather(run, tables.sites)
 
 
 def ingest_energy(
@@ -55,9 +56,8 @@ def ingest_energy(
 ) -> DataFrame:
     """Write each city's daily grid records, or daily means of the hourly series where it has none."""
     tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "ingest")
-    source = RecordedReplies(tables.feed_responses)
-    written = ingest.ingest_energy(tables.sites, tables.series_map, source, out_dir, trailing_window(as_of, days))
-    return written.select(
+    run = ingest.FeedRun(spark, RecordedReplies(tables.feed_responses), out_dir, trailing_window(as_of, days))
+    return ingest.ingest_energy(run, tables.sites, tables.series_map).select(
         *CITY_DAY, "seq", "region_code", "type_code", "report_zone", "demand", "value_units", "feed_source"
     )
 
@@ -75,6 +75,48 @@ def nightly_refresh(
     return nightly.nightly_refresh(tables.sites, tables.series_map, source, out_dir, days, as_of)
 
 
+def csv_handoff(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = DEFAULT_WINDOW_DAYS,
+    as_of: date = FEEDS_CAPTURED,
+) -> DataFrame:
+    """Publish the CSV tables on two days running, and list what their fixed paths then hold for each city."""
+    tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "handoff")
+    for day in (as_of - timedelta(1), as_of):
+        ingest.ingest(tables.sites, tables.series_map, RecordedReplies(tables.feed_responses), out_dir, days, day)
+    return reports.handoff_report(spark, out_dir)
+
+
+def backfill_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = DEFAULT_WINDOW_DAYS,
+    as_of: date = FEEDS_CAPTURED,
+) -> DataFrame:
+    """Fetch for the gaps in each site's stored history, fill them in, and report what is still missing."""
+    tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "backfill")
+    feeds = tables.sites, tables.series_map, RecordedReplies(tables.feed_responses)
+    return backfill.backfill(*feeds, tables.weather, tables.energy, out_dir, days, as_of)
+
+
+def fetch_attempt_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = DEFAULT_WINDOW_DAYS,
+    as_of: date = FEEDS_CAPTURED,
+    services: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Fetch what the sites need, live if the services' addresses are given, and list every logged attempt."""
+    tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "fetch")
+    source = RecordedReplies(tables.feed_responses) if services is None else LiveServices(endpoints_at(services))
+    attempts = ingest.fetch_feeds(tables.sites, tables.series_map, source, out_dir, days, as_of)
+    return attempts.select(*PAGE, "attempt_no", "outcome", "http_status", "elapsed_ms", "wait_s", "gave_up")
+
+
 def plan_requests(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_WINDOW_DAYS, as_of: date = FEEDS_CAPTURED
 ) -> DataFrame:
@@ -86,14 +128,13 @@ def plan_requests(
 def fetch_with_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetch and land every recorded page, and report the attempts and waiting that each one took."""
     source = RecordedReplies(Catalog(spark, data_dir).feed_responses)
-    landed_pages = VersionedTable(spark, f"{out_dir or new_folder(spark, 'fetch')}/landed_pages", LARGE_ROWS)
-    outcomes = fetch_pages(source.all_pages(), source, landed_pages)
-    return outcomes.select(*PAGE, "attempts", "succeeded", "backoff_s", "response_id", "payload_chars")
+    log = ingest.attempt_log(spark, out_dir or new_folder(spark, "fetch"))
+    return page_outcomes(fetch_pages(source.all_pages(), source, log), source.policy)
 
 
 def _answered_pages(spark: SparkSession, data_dir: str, feed: requests.Feed) -> DataFrame:
     source = RecordedReplies(Catalog(spark, data_dir).feed_responses.where(F.col("feed") == feed.name))
-    return source.fetch(source.all_pages()).where("succeeded")
+    return answers_among(source.fetch(source.all_pages()))
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:

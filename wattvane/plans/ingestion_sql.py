@@ -94,6 +94,58 @@ SELECT city, coalesce(w.n, 0) AS weather_rows, coalesce(e.n, 0) AS energy_rows,
     coalesce(pair_count, 0) AS pair_count, slope, intercept
 FROM w FULL JOIN e USING (city) LEFT JOIN lines USING (city)"""
 
+HANDED_OFF_TABLES = f"""
+WITH {_INGESTED}
+SELECT dataset, city, region_code, count(*) AS row_count, min(obs_date) AS first_date, max(obs_date) AS last_date,
+    avg(value) AS mean_value
+FROM (
+    SELECT 'weather' AS dataset, city, NULL AS region_code, obs_date, tmax AS value FROM new_weather
+    UNION ALL
+    SELECT 'energy', city, region_code, obs_date, demand FROM new_energy)
+GROUP BY ALL"""
+
+BACKFILL_SUMMARY = f"""
+WITH {_INGESTED}, {STORED},
+replaced AS (
+    SELECT city, obs_date FROM new_energy WHERE demand IS NOT NULL AND {IN_WINDOW}
+    EXCEPT
+    SELECT city, obs_date FROM energy WHERE demand IS NOT NULL),
+history AS (
+    SELECT 'weather' AS dataset, city, obs_date, coalesce(w.tmax, n.tmax) AS value,
+        w.tmax IS NOT NULL AND w.tmin IS NOT NULL AS was_covered,
+        value IS NOT NULL AND coalesce(w.tmin, n.tmin) IS NOT NULL AS is_covered
+    FROM weather w FULL JOIN new_weather n USING (city, obs_date)
+    UNION ALL
+    SELECT 'energy', city, obs_date, demand, demand IS NOT NULL, demand IS NOT NULL
+    FROM energy ANTI JOIN replaced USING (city, obs_date)
+    UNION ALL
+    SELECT 'energy', city, obs_date, demand, false, true FROM new_energy SEMI JOIN replaced USING (city, obs_date))
+SELECT city, dataset,
+    (91 - count(DISTINCT obs_date) FILTER (was_covered AND {IN_WINDOW}))::INT AS gap_days,
+    (91 - count(DISTINCT obs_date) FILTER (is_covered AND {IN_WINDOW}))::INT AS open_days,
+    count(is_covered) AS row_count, avg(value) AS mean_value
+FROM (SELECT city, unnest(['weather', 'energy']) AS dataset FROM sites) LEFT JOIN history USING (city, dataset)
+GROUP BY ALL"""
+
+LOGGED_ATTEMPTS = f"""
+WITH {_INGESTED},
+requested AS (
+    SELECT 'weather' AS feed, station_id AS feed_key FROM sites
+    UNION SELECT 'daily', region_code FROM sites
+    UNION SELECT 'hourly', series_id FROM sites JOIN series_map USING (region_code) ANTI JOIN primary_rows USING (city)),
+wanted_pages AS (
+    SELECT feed, feed_key, 0 AS page_offset FROM requested WHERE feed_key IS NOT NULL
+    UNION SELECT feed, feed_key, page_offset FROM feed_responses JOIN requested USING (feed, feed_key)),
+tried AS (
+    SELECT feed, feed_key, page_offset, attempt_no,
+        CASE WHEN http_status IS NULL THEN 'no_reply' WHEN http_status >= 400 THEN 'http_error'
+            WHEN {IS_ANSWER} THEN 'ok' ELSE 'bad_body' END AS outcome,
+        http_status, elapsed_ms
+    FROM (SELECT *, unnest([1, 2, 3]) AS attempt_no FROM wanted_pages)
+    LEFT JOIN feed_responses USING (feed, feed_key, page_offset, attempt_no))
+SELECT *, attempt_no - 1 AS wait_s, attempt_no = 3 AND outcome <> 'ok' AS gave_up FROM tried
+QUALIFY attempt_no <= min(if(outcome = 'ok', attempt_no, 3)) OVER (PARTITION BY feed, feed_key, page_offset)"""
+
 PLANNED_REQUESTS = """
 SELECT * FROM (
     SELECT city, 'weather' AS feed, station_id AS feed_key,

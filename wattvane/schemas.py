@@ -97,6 +97,9 @@ TABLES = {
     "view_filters": VIEW_FILTERS,
 }
 
+# The values of feed_source: a record of the daily feed, or a daily mean of the hourly series.
+PRIMARY, FALLBACK = "primary", "fallback"
+
 # Weather has one row per city-day; energy has one per slot, so many per city-day.
 CITY_DAY = ["city", "obs_date"]
 SLOT = ["city", "obs_date", "subregion", "type_code", "report_zone"]

@@ -1,22 +1,23 @@
-"""Fetch pages with retries and land each answer once."""
+"""Fetch pages with retries and log every attempt. The log holds the bodies, so it is also where answers land."""
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattvane.schemas import PAGE
-from wattvane.sources.payloads import is_answer
+from wattvane.schemas import FEED_RESPONSES, PAGE
+from wattvane.sources.payloads import FIRST_ERROR_STATUS, is_answer
 from wattvane.sources.versioned import VersionedTable
-from wattvane.workspace import pin
+from wattvane.workspace import pin, releasing_pins
 
-OUTCOME_SCHEMA = (
-    "feed string, feed_key string, page_offset long, attempts int, succeeded boolean, "
-    "response_id long, payload string, error string"
-)
+# What can come of an attempt.
+OK, NO_REPLY, HTTP_ERROR, BAD_BODY = "ok", "no_reply", "http_error", "bad_body"
+NOT_JSON = "the body is not one JSON value"
+ATTEMPT_SCHEMA = StructType(list(FEED_RESPONSES)).add("outcome", "string").add("reason", "string")
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,13 @@ class RetryPolicy:
     first_wait_s: int = 1
     timeout_s: int = 30
 
-    def wait_after(self, attempt: int) -> int:
-        return self.first_wait_s << (attempt - 1)
+    def waits(self) -> list[int]:
+        """The seconds due before each attempt."""
+        return [0, *(self.first_wait_s << retry for retry in range(self.max_attempts - 1))]
 
     def total_wait(self, attempts: Column) -> Column:
         """Seconds of waiting due before the last of ``attempts`` tries."""
-        return (self.first_wait_s * (F.pow(2, attempts - 1) - 1)).cast("int")
+        return (self.first_wait_s * (F.pow(2, F.greatest(attempts - 1, F.lit(0))) - 1)).cast("int")
 
 
 class ReplySource(Protocol):
@@ -43,13 +45,13 @@ class ReplySource(Protocol):
     pages_per_commit: int | None
 
     def first_pages(self, requests: DataFrame) -> DataFrame:
-        """The pages known to exist for these requests before anything is fetched."""
+        """The pages known to exist for these requests before anything is fetched, each once."""
 
-    def later_pages(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame | None:
+    def later_pages(self, requests: DataFrame, answers: DataFrame) -> DataFrame | None:
         """The pages that the first answers announce, or ``None`` if ``first_pages`` was complete."""
 
     def fetch(self, pages: DataFrame) -> DataFrame:
-        """One row of ``OUTCOME_SCHEMA`` per page. A failure is a row, never an error."""
+        """One row of ``ATTEMPT_SCHEMA`` per attempt. A page that cannot be tried has attempt 0, never an error."""
 
 
 @dataclass(frozen=True)
@@ -61,60 +63,89 @@ class RecordedReplies:
     pages_per_commit: int | None = None
 
     def all_pages(self) -> DataFrame:
-        return self.responses.select(*PAGE)
+        return self.responses.select(*PAGE).distinct()
 
     def first_pages(self, requests: DataFrame) -> DataFrame:
-        return self.all_pages().join(requests, ["feed", "feed_key"], "left_semi")
+        recorded = self.responses.select(*PAGE).join(requests, ["feed", "feed_key"], "left_semi")
+        return requests.select("feed", "feed_key", F.lit(0).alias("page_offset")).unionByName(recorded).distinct()
 
-    def later_pages(self, requests: DataFrame, outcomes: DataFrame) -> None:
+    def later_pages(self, requests: DataFrame, answers: DataFrame) -> None:
         return None
 
     def fetch(self, pages: DataFrame) -> DataFrame:
-        limit = self.policy.max_attempts
-        counts = F.col("attempt_no").between(1, limit) & is_answer()
-        reply = F.when(counts, F.struct("attempt_no", "response_id", "payload"))
-        first = self.responses.join(pages, PAGE, "left_semi").groupBy(*PAGE).agg(F.min(reply).alias("reply"))
-        failed = F.col("reply").isNull()
-        return first.select(
-            *PAGE,
-            F.coalesce("reply.attempt_no", F.lit(limit)).alias("attempts"),
-            (~failed).alias("succeeded"),
-            "reply.response_id",
-            "reply.payload",
-            F.when(failed, "no recorded attempt succeeded").alias("error"),
+        """Which attempts are made is settled on their outcomes alone. Bodies are attached afterwards."""
+        attempt, status = [*PAGE, "attempt_no"], F.col("http_status")
+        outcome = F.when(is_answer(), OK).when(status < FIRST_ERROR_STATUS, BAD_BODY).when(status.isNotNull(), HTTP_ERROR)
+        first_success = F.min(F.when(F.col("outcome") == OK, F.col("attempt_no"))).over(Window.partitionBy(*PAGE))
+        numbers = F.sequence(F.lit(1), F.lit(self.policy.max_attempts))
+        made = pin(
+            pages.select(*PAGE, F.explode(numbers).alias("attempt_no"))
+            .join(self.responses.withColumn("outcome", outcome).drop("payload"), attempt, "left")
+            .withColumn("last_attempt", F.coalesce(first_success, F.lit(self.policy.max_attempts)))
+            .where(F.col("attempt_no") <= F.col("last_attempt"))
+            .fillna(NO_REPLY, "outcome")
         )
+        replied = self.responses.select(*attempt, "payload").join(made.where(status.isNotNull()), attempt)
+        reason = (
+            F.when(F.col("outcome") == NO_REPLY, "no reply was recorded")
+            .when(F.col("outcome") == HTTP_ERROR, F.format_string("HTTP %d", status))
+            .when(F.col("outcome") == BAD_BODY, NOT_JSON)
+        )
+        attempts = replied.unionByName(made.where(status.isNull()), allowMissingColumns=True)
+        return attempts.withColumn("reason", reason).select(*ATTEMPT_SCHEMA.names)
+
+
+def answers_among(attempts: DataFrame) -> DataFrame:
+    return attempts.where(F.col("outcome") == OK)
 
 
-def fetch_payloads(requests: DataFrame, source: ReplySource, landing: VersionedTable) -> DataFrame:
-    """The outcome of every page of the requests. A request that several sites make is fetched once."""
-    outcomes = fetch_pages(source.first_pages(requests), source, landing)
-    later = source.later_pages(requests, outcomes)
-    return outcomes if later is None else outcomes.unionByName(fetch_pages(later, source, landing))
+def fetch_payloads(requests: DataFrame, source: ReplySource, log: VersionedTable, part: str = "pages") -> DataFrame:
+    """The last attempt at every page of the requests. A request that several sites make is fetched once."""
+    first = fetch_pages(source.first_pages(requests), source, log, part)
+    later = source.later_pages(requests, answers_among(first))
+    return first if later is None else first.unionByName(fetch_pages(later, source, log, part))
 
 
-def fetch_pages(pages: DataFrame, source: ReplySource, landing: VersionedTable) -> DataFrame:
-    """The outcome of each page, read from the landing table so that no later step can repeat a call.
+def fetch_pages(pages: DataFrame, source: ReplySource, log: VersionedTable, part: str = "pages") -> DataFrame:
+    """Append all attempts to a ``part`` of the log, and return each page's last one.
 
-    Pages that an earlier run landed are not fetched again; those that failed then get new attempts.
+    They are read from the log, so that no later step can repeat a call. Pages that the part already has an answer
+    for are not fetched again; those that failed before get new attempts.
     """
-    outcomes = []
-    if landing.exists():
-        landed = landing.read().where("succeeded")
-        outcomes.append(landed.join(pages, PAGE, "left_semi"))
+    last_attempts = []
+    if log.has_part(part):
+        landed = answers_among(log.read([part]))
+        last_attempts.append(landed.join(pages, PAGE, "left_semi"))
         pages = pages.join(landed, PAGE, "left_anti")
+    number, succeeded = F.col("attempt_no"), F.col("outcome") == OK
     figures = {
-        "backoff_s": source.policy.total_wait(F.col("attempts")),
-        "payload_chars": F.length("payload").cast("long"),
+        "wait_s": F.get(F.lit([0, *source.policy.waits()]), number),
+        "gave_up": ~succeeded & number.isin(0, source.policy.max_attempts),
     }
-    for wave in _waves(pages, source.pages_per_commit):
-        outcomes.append(landing.append(source.fetch(wave).withColumns(figures)))
-    return reduce(DataFrame.unionByName, outcomes)
+    with releasing_pins():
+        for wave in _waves(pages, source.pages_per_commit):
+            logged = log.append(source.fetch(wave).withColumns(figures), part=part)
+            last_attempts.append(logged.where(succeeded | F.col("gave_up")))
+    return reduce(DataFrame.unionByName, last_attempts)
+
+
+def page_outcomes(last_attempts: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """Per page: its attempts, the waiting due before the last, and the id and length of the answer if it got one."""
+    succeeded = F.col("outcome") == OK
+    return last_attempts.select(
+        *PAGE,
+        F.col("attempt_no").alias("attempts"),
+        succeeded.alias("succeeded"),
+        policy.total_wait(F.col("attempt_no")).alias("backoff_s"),
+        F.when(succeeded, F.col("response_id")).alias("response_id"),
+        F.when(succeeded, F.length("payload").cast("long")).alias("payload_chars"),
+    )
 
 
 def _waves(pages: DataFrame, size: int | None) -> list[DataFrame]:
-    """All the pages, dealt into parts of about ``size``."""
+    """All the pages, dealt into parts of about ``size``. Each has its own folder, so a wave reads only its pages."""
     if size is None:
         return [pages]
-    pages = pin(pages)
     count = max(1, math.ceil(pages.count() / size))
-    return [pages.where(F.pmod(F.xxhash64(*PAGE), count) == wave) for wave in range(count)]
+    dealt = pin(pages.withColumn("wave", F.pmod(F.xxhash64(*PAGE), count)).hint("rebalance", "wave"), split_by="wave")
+    return [dealt.where(F.col("wave") == wave) for wave in range(count)]

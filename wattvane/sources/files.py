@@ -5,6 +5,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from wattvane.errors import ConcurrentWriteError
+
 
 class Location:
     """A local, HDFS or object-store path. Meant for listings and small control files, never for data."""
@@ -35,6 +37,13 @@ class Location:
         """Files at or below this path, markers included."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder another path, which must be free."""
+        target = self._path_type(path)
+        self._files.mkdirs(self._files.makeQualified(target).getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise ConcurrentWriteError(f"Could not move {self._path} to {path}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -7,19 +7,23 @@ import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import Request, urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from wattvane.errors import ConfigurationError
 from wattvane.functions.dates import DateWindow
 from wattvane.schemas import PAGE
-from wattvane.sources.fetch import OUTCOME_SCHEMA, RetryPolicy
+from wattvane.sources.fetch import ATTEMPT_SCHEMA, BAD_BODY, HTTP_ERROR, NO_REPLY, NOT_JSON, OK, RetryPolicy
 from wattvane.sources.requests import DAILY_PAGE_LENGTH, FEEDS, WEATHER_PAGE_LENGTH
 
 
@@ -57,13 +61,32 @@ PUBLIC_ENDPOINTS = {
 }
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout_s: int) -> str:
-    """The body of a successful GET. The headers hold credentials, so they do not follow redirects."""
+def endpoints_at(addresses: Mapping[str, str]) -> dict[str, Endpoint]:
+    """The public endpoints, with those of the named feeds moved to other addresses, such as a mirror's."""
+    if unknown := sorted(addresses.keys() - PUBLIC_ENDPOINTS.keys()):
+        raise ConfigurationError(f"There is no service {', '.join(unknown)}; choose from {', '.join(PUBLIC_ENDPOINTS)}")
+    return PUBLIC_ENDPOINTS | {feed: replace(PUBLIC_ENDPOINTS[feed], url=url) for feed, url in addresses.items()}
+
+
+class Attempt(NamedTuple):
+    """One try at a page. ``fetched_at`` is in UTC."""
+
+    attempt_no: int
+    fetched_at: datetime
+    outcome: str
+    reason: str | None = None
+    http_status: int | None = None
+    payload: str | None = None
+    elapsed_ms: int | None = None
+
+
+def http_get(url: str, headers: Mapping[str, str], timeout_s: int) -> tuple[int, str]:
+    """The status and body of a successful GET. The headers hold credentials, so they do not follow redirects."""
     request = Request(url)
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     with urlopen(request, timeout=timeout_s) as reply:
-        return reply.read().decode()
+        return reply.status, reply.read().decode(errors="replace")
 
 
 @dataclass(frozen=True)
@@ -74,13 +97,13 @@ class LiveServices:
     policy: RetryPolicy = RetryPolicy()
     connections: int = 4
     pages_per_commit: int | None = 10_000
-    get: Callable[[str, Mapping[str, str], int], str] = http_get
+    get: Callable[[str, Mapping[str, str], int], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def first_pages(self, requests: DataFrame) -> DataFrame:
         return requests.distinct().withColumn("page_offset", F.lit(0).cast("long"))
 
-    def later_pages(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    def later_pages(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
         """A first page states the total of records, so all further pages can be fetched side by side."""
         offsets = F.lit(None).cast("array<long>")
         for feed, endpoint in self.endpoints.items():
@@ -89,53 +112,65 @@ class LiveServices:
                 total = F.get_json_object("payload", endpoint.total_path).try_cast("long")
                 announced = (F.col("feed") == feed) & (total > length)
                 offsets = F.when(announced, F.sequence(length, total - 1, length)).otherwise(offsets)
-        pages = outcomes.select("feed", "feed_key", F.explode(offsets).alias("page_offset"))
+        pages = answers.select("feed", "feed_key", F.explode(offsets).alias("page_offset"))
         return pages.join(requests.distinct(), ["feed", "feed_key"])
 
     def fetch(self, pages: DataFrame) -> DataFrame:
-        return pages.repartition(self.connections, *PAGE).mapInPandas(self._fetch_batches, OUTCOME_SCHEMA)
+        attempts = pages.repartition(self.connections, *PAGE).mapInArrow(self._fetch_batches, ATTEMPT_SCHEMA)
+        return attempts.withColumn("response_id", F.xxhash64(*PAGE, "attempt_no", "fetched_at"))
 
-    def _fetch_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(ATTEMPT_SCHEMA)
         for batch in batches:
-            for page in batch.itertuples():
-                window = DateWindow(page.start_date, page.end_date)
-                attempts, payload, error = self.call(page.feed, page.feed_key, window, page.page_offset)
-                succeeded = payload is not None
-                yield pd.DataFrame(
-                    [(page.feed, page.feed_key, page.page_offset, attempts, succeeded, None, payload, error)]
-                )
-
-    def call(self, feed: str, key: str, window: DateWindow, offset: int) -> tuple[int, str | None, str | None]:
-        """Try one page until it succeeds: the attempts made, the body, and what went wrong last."""
+            for page in batch.to_pylist():
+                window = DateWindow(page["start_date"], page["end_date"])
+                attempts = self.call(page["feed"], page["feed_key"], window, page["page_offset"])
+                yield pa.RecordBatch.from_pylist([page | attempt._asdict() for attempt in attempts], schema)
+
+    def call(self, feed: str, key: str, window: DateWindow, offset: int) -> list[Attempt]:
+        """Try one page until it succeeds or the attempts are used up."""
         endpoint = self.endpoints[feed]
         credential = os.environ.get(endpoint.credential_variable)
         if not credential:
-            return 0, None, f"{endpoint.credential_variable} is missing from the executor's environment"
+            return [Attempt(0, _now(), NO_REPLY, f"{endpoint.credential_variable} is not set on the executor")]
         query = FEEDS[feed].query(key, window)
         if offset:
             query["offset"] = str(offset + endpoint.first_record_no)
         if endpoint.credential_parameter:
             query[endpoint.credential_parameter] = credential
         headers = {endpoint.credential_header: credential} if endpoint.credential_header else {}
-
-        attempts, body, error = 0, None, None
-        while body is None and attempts < self.policy.max_attempts:
-            if attempts:
-                self.sleep(self.policy.wait_after(attempts))
-            body, error = self._attempt(f"{endpoint.url}?{urlencode(query)}", headers)
-            attempts += 1
-        if body is not None:
-            # Some services echo the request back, credential included.
-            body = body.replace(credential, "***").replace(quote_plus(credential), "***")
-        return attempts, body, error
-
-    def _attempt(self, url: str, headers: Mapping[str, str]) -> tuple[str | None, str | None]:
-        """Only the kind of an error is reported, because its message may quote the URL."""
+        url = endpoint.url + ("&" if "?" in endpoint.url else "?") + urlencode(query)
+
+        attempts = []
+        for number, wait_s in enumerate(self.policy.waits(), start=1):
+            if wait_s:
+                self.sleep(wait_s)
+            fetched_at, began = _now(), time.monotonic()
+            outcome, reason, status, body = self._try(url, headers)
+            if body:
+                # Some services echo the request back, credential included.
+                body = body.replace(credential, "***").replace(quote_plus(credential), "***")
+            elapsed_ms = round(1000 * (time.monotonic() - began))
+            attempts.append(Attempt(number, fetched_at, outcome, reason, status, body, elapsed_ms))
+            if outcome == OK:
+                break
+        return attempts
+
+    def _try(self, url: str, headers: Mapping[str, str]) -> tuple[str, str | None, int | None, str | None]:
+        """Outcome, reason, status and body. Only the kind of an error is told, since its message may quote the URL."""
         try:
-            body = self.get(url, headers, self.policy.timeout_s)
-            json.loads(body)
+            status, body = self.get(url, headers, self.policy.timeout_s)
         except HTTPError as error:
-            return None, f"HTTP {error.code}"
+            return HTTP_ERROR, f"HTTP {error.code}", error.code, None
         except (OSError, HTTPException, ValueError) as error:
-            return None, type(error).__name__
-        return body, None
+            return NO_REPLY, type(error).__name__, None, None
+        try:
+            # Python would accept NaN and Infinity, which are not JSON. As whole numbers they fail to parse.
+            json.loads(body, parse_constant=int)
+        except (ValueError, RecursionError):
+            return BAD_BODY, NOT_JSON, status, body
+        return OK, None, status, body
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

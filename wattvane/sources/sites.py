@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane import schemas
-from wattvane.errors import ConfigurationError, MissingTableError
-from wattvane.sources.files import Location
+from wattvane.errors import ConfigurationError
+from wattvane.sources.config import is_config, read_config
 from wattvane.sources.tables import read_table, to_canonical
 
 # Public ids of the hourly demand series of five US grid regions, used when no series map is given.
@@ -20,7 +20,7 @@ DEFAULT_SERIES = {
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """The site list from a table, or from the ``cities`` list of a hand-written YAML file."""
-    if str(path).endswith((".yaml", ".yml")):
+    if is_config(path):
         return to_canonical(_yaml_cities(spark, str(path)), schemas.SITES, origin=str(path))
     return read_table(spark, path, schemas.SITES)
 
@@ -34,15 +34,7 @@ def read_series_map(spark: SparkSession, path: str | None = None) -> DataFrame:
 
 
 def _yaml_cities(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        import yaml
-    except ImportError as error:
-        raise ConfigurationError("Reading a YAML site list needs the PyYAML package.") from error
-    location = Location(spark, path)
-    if not location.exists():
-        raise MissingTableError(f"Site list not found: {path}")
-    settings = yaml.safe_load(location.read_text())
-    cities = settings.get("cities") if isinstance(settings, dict) else None
+    cities = read_config(spark, path).get("cities")
     if not cities:
         raise ConfigurationError(f"{path} has no 'cities' list")
     fields = dict.fromkeys(field for city in cities for field in city)

@@ -1,17 +1,19 @@
 """Read tables by column name, whatever their format, and write result tables."""
 
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
 from wattvane import schemas
 from wattvane.errors import MissingColumnError, MissingTableError
-from wattvane.functions.parsing import iso_to_date, parse_number
+from wattvane.functions.parsing import iso_to_date, parse_number, table_date
+from wattvane.sources.csv_tables import CsvTable
 from wattvane.sources.files import Location
-from wattvane.sources.versioned import CSV, PARQUET, Layout, VersionedTable
+from wattvane.sources.versioned import PARQUET, Layout, VersionedTable, commit_together
 from wattvane.workspace import run_together
 
 # Energy exports often lack these. The other columns are needed by the dashboard or the quality report.
@@ -37,16 +39,18 @@ def read_energy(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path`` under its own column names. CSV columns are text; no type is guessed."""
+    """The table at ``path`` under its own column names. Other tools' CSV columns are text; no type is guessed."""
     path = str(path)
-    location = Location(spark, path)
+    location, own_csv = Location(spark, path), CsvTable(spark, path)
+    if own_csv.exists():
+        return own_csv.read()
     if not location.exists():
         raise MissingTableError(f"Input table not found: {path}")
+    if Location(spark, f"{path}/_versions").exists():
+        return VersionedTable(spark, path).read()
     first_name = next((name for name in location.names() if not name.startswith(("_", "."))), None)
-    if first_name is None:
+    if first_name in (None, "data"):
         raise MissingTableError(f"Input folder holds no data files: {path}")
-    if first_name == "data":
-        return VersionedTable(spark, path).read()
     suffixes = first_name.lower().split(".")[1:]
     if "csv" in suffixes:
         # Files of one folder must agree on their header; Spark would otherwise bind columns by position.
@@ -59,23 +63,23 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 def to_canonical(
     rows: DataFrame, schema: StructType, optional: Collection[str] = (), origin: str = "the input"
 ) -> DataFrame:
-    """Select the columns of ``schema`` by name or alias, in any case, and give them its types."""
-    found = {field.name.lower(): field for field in reversed(rows.schema.fields)}
-    columns, missing = [], []
-    for wanted in schema:
-        source = next((found[name] for name in schemas.accepted_names(wanted.name) if name in found), None)
-        if source is None:
-            value = F.lit(None).cast(wanted.dataType)
-            if wanted.name not in optional:
-                missing.append(wanted.name)
-        elif source.dataType == StringType():
-            value = parse_as(F.col(source.name), wanted.dataType)
-        else:
-            value = F.col(source.name).cast(wanted.dataType)
-        columns.append(value.alias(wanted.name))
-    if missing:
+    """Select the columns of ``schema`` by name or alias, in any case, and give them its types.
+
+    A file that mixes layouts has a column under several names, and each row takes the first that has a value.
+    """
+    sources = {wanted: _fields_named(rows, wanted.name) for wanted in schema}
+    if missing := [wanted.name for wanted, fields in sources.items() if not fields and wanted.name not in optional]:
         raise MissingColumnError(f"{origin} lacks the columns {missing}; it has {rows.columns}")
-    return rows.select(*columns)
+    return rows.select(*(_first_value(fields, wanted.dataType).alias(wanted.name) for wanted, fields in sources.items()))
+
+
+def unreadable_dates(spark: SparkSession, path: str) -> DataFrame:
+    """``date_text, row_count`` for the dates of a daily table that are present but are read as null."""
+    rows = scan(spark, path)
+    fields = _fields_named(rows, "obs_date")
+    text = _first_value([field for field in fields if field.dataType == StringType()], StringType())
+    unread = rows.where(text.isNotNull() & _first_value(fields, DateType()).isNull())
+    return unread.groupBy(text.alias("date_text")).agg(F.count("*").alias("row_count"))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -87,6 +91,20 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def _fields_named(rows: DataFrame, column: str) -> list[StructField]:
+    found = {field.name.lower(): field for field in reversed(rows.schema.fields)}
+    return [found[name] for name in schemas.accepted_names(column) if name in found]
+
+
+def _first_value(fields: Sequence[StructField], data_type: DataType) -> Column:
+    def typed(field: StructField) -> Column:
+        if field.dataType != StringType():
+            return F.col(field.name).cast(data_type)
+        return table_date(field.name) if data_type == DateType() else parse_as(F.col(field.name), data_type)
+
+    return F.coalesce(*map(typed, fields), F.lit(None).cast(data_type))
+
+
 def write_table(rows: DataFrame, path: str, layout: Layout = PARQUET) -> DataFrame:
     """Replace the table at ``path`` and return its rows as they were written."""
     return VersionedTable(rows.sparkSession, path, layout).replace(rows)
@@ -94,14 +112,32 @@ def write_table(rows: DataFrame, path: str, layout: Layout = PARQUET) -> DataFra
 
 def write_csv_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the headed CSV table at ``path``, unless there are no rows, and return what was written."""
-    return VersionedTable(rows.sparkSession, path, CSV).replace(rows, unless_empty=True)
+    return CsvTable(rows.sparkSession, path).replace(rows)
 
 
 def write_tables(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables in ``folder``. None changes until all of them have been computed."""
+    """Replace several tables in ``folder`` in one commit: whenever the job stops, all are old or all are new."""
     spark = next(iter(results.values())).sparkSession
     tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in results}
     staged = run_together(spark, *[partial(tables[name].stage, rows) for name, rows in results.items()])
-    for table, contents in zip(tables.values(), staged, strict=True):
-        table.commit(contents)
+    commit_together(dict(zip(tables.values(), staged, strict=True)))
+    return {name: table.read() for name, table in tables.items()}
+
+
+def write_routed(
+    rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], folder: str
+) -> dict[str, DataFrame]:
+    """Like ``write_tables``, in a single pass: each row goes to the table that ``destination`` names for it.
+
+    ``columns`` lists what each table shows.
+    """
+    spark, draft = rows.sparkSession, f"{folder}/_drafts/{uuid.uuid4().hex}"
+    rows.withColumn("destination", destination).write.parquet(draft, partitionBy="destination")
+    tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in columns}
+    commit_together(
+        {
+            table: table.adopt(Location(spark, f"{draft}/destination={name}"), rows.select(*columns[name]).schema)
+            for name, table in tables.items()
+        }
+    )
     return {name: table.read() for name, table in tables.items()}

@@ -1,4 +1,4 @@
-"""Output tables that a stopped job cannot damage.
+"""Parquet output tables that a stopped job cannot damage.
 
 Spark's overwrite mode deletes the old files before the new ones exist, and cannot write to a folder that
 the same plan reads. Here every write goes to a new folder under ``data/``. It becomes visible when a small
@@ -7,6 +7,7 @@ Nothing is ever deleted: ``superseded`` lists what a retention job may remove. A
 """
 
 import json
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
@@ -19,21 +20,9 @@ from pyspark.sql.types import StructType
 from wattvane.errors import ConcurrentWriteError, MissingTableError
 from wattvane.sources.files import Location
 
-# Standard quoting, with padding, line breaks and empty text kept as they are.
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-# With a null marker that never occurs, an empty field reads as null and a quoted empty one as empty text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0"}}
-
 _WHOLE = "all"
-_MONTH, _CHANGE, _DELETED = "month", "_change", "_deleted"
-# A month of a keyed table is folded into one folder once it has gathered this many sets of changes.
+_PART, _CHANGE, _DELETED = "part", "_change", "_deleted"
+# A part of a keyed table is folded into one folder once it has gathered this many sets of changes.
 MAX_CHANGE_FOLDERS = 16
 
 
@@ -41,20 +30,33 @@ MAX_CHANGE_FOLDERS = 16
 class Layout:
     """How a table is stored.
 
-    ``month_column`` splits it into monthly folders. ``keys`` make it a table for ``upsert``, where the row
+    A table is split into *parts*, which are read and rewritten on their own: by the month of ``month_column``,
+    and into ``buckets`` by a hash of ``bucket_column``. ``keys`` make it a table for ``upsert``, where the row
     with the greatest ``precedence`` columns, and then the one written last, stands for its key.
     """
 
-    file_format: str = "parquet"
     month_column: str | None = None
+    bucket_column: str | None = None
+    buckets: int = 1
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
     write_options: Mapping[str, int | str] = field(default_factory=dict)
 
+    @property
+    def is_split(self) -> bool:
+        return bool(self.month_column or self.bucket_column)
+
+    def part(self) -> Column:
+        """A row's part, such as ``202501`` or ``202501-7``. Rows without a date are in month 0."""
+        labels = []
+        if self.month_column:
+            labels.append(F.coalesce(F.year(self.month_column) * 100 + F.month(self.month_column), F.lit(0)))
+        if self.bucket_column:
+            labels.append(F.pmod(F.xxhash64(self.bucket_column), self.buckets))
+        return F.concat_ws("-", *labels) if labels else F.lit(_WHOLE)
+
 
 PARQUET = Layout()
-# Quoted line breaks keep Spark from splitting a CSV file, so files are kept small.
-CSV = Layout(file_format="csv", write_options={"maxRecordsPerFile": 1_000_000})
 MONTHLY = Layout(month_column="obs_date")
 # A reader holds thousands of a row group's rows in memory at once, which is too many for whole pages of JSON.
 LARGE_ROWS = Layout(write_options={"parquet.block.size": 4 * 1024 * 1024})
@@ -62,22 +64,12 @@ LARGE_ROWS = Layout(write_options={"parquet.block.size": 4 * 1024 * 1024})
 
 @dataclass(frozen=True)
 class Contents:
-    """Written folders, relative to the table and grouped by month."""
+    """Written folders, relative to the table and grouped by part."""
 
     schema: StructType
     folders: dict[str, list[str]]
 
 
-def month_label(day: str) -> Column:
-    """The monthly folder of this day, as ``yyyyMM``; 0 for no day. A number sorts faster than text."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
-
-
-def months_of(rows: DataFrame, day: str = "obs_date") -> list[str]:
-    """The monthly folders that ``rows`` belong to. The calendar bounds how many there are."""
-    return [str(row[0]) for row in rows.select(month_label(day)).distinct().collect()]
-
-
 class VersionedTable:
     """A handle on the table at ``root`` as last committed. ``layout`` applies only to a new table."""
 
@@ -88,7 +80,9 @@ class VersionedTable:
         self.version = 0
         self._contents = Contents(StructType(), {})
         self._last_batch = -1
-        self._load_latest()
+        self._appending = threading.Lock()
+        self._last_manifest = self._count_manifests()
+        self._load_current()
 
     def exists(self) -> bool:
         return self.version > 0
@@ -97,6 +91,13 @@ class VersionedTable:
         """Whether the stream that writes this table has already committed that micro-batch."""
         return batch_id <= self._last_batch
 
+    def has_part(self, part: str) -> bool:
+        return part in self._contents.folders
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` belong to. The calendar and the number of buckets bound how many there are."""
+        return [row[0] for row in rows.select(self.layout.part()).distinct().collect()]
+
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
         return self._paths(self._contents)
@@ -107,12 +108,14 @@ class VersionedTable:
         data = f"{self.root}/data"
         return [f"{data}/{name}" for name in Location(self.spark, data).names() if name not in used]
 
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or only those in the given monthly folders."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or only those in the given parts."""
         if not self.exists():
             raise MissingTableError(f"No table has been written to {self.root}")
-        rows = self._scan(self._contents, months)
-        return self._current_rows(rows).drop(_CHANGE, _DELETED) if self.layout.keys else rows
+        rows = self._scan(self._contents, parts)
+        if self.layout.keys:
+            return self._newest_per_key(rows).where(~F.col(_DELETED)).drop(_CHANGE, _DELETED)
+        return rows
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless one exists."""
@@ -121,97 +124,128 @@ class VersionedTable:
                 schema = StructType(list(schema)).add(_CHANGE, "integer").add(_DELETED, "boolean")
             self.commit(Contents(schema, {}))
 
-    def stage(self, rows: DataFrame) -> Contents:
-        """Write ``rows`` to a new folder that stays invisible until it is committed."""
-        name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+    def stage(self, rows: DataFrame, part: str = _WHOLE) -> Contents:
+        """Write ``rows`` to a new folder that stays invisible until it is committed.
+
+        Rows are gathered by part first, so a part's number of files follows its size and not the number of tasks.
+        Where the layout names no parts, the caller may name one.
+        """
+        name = self._new_folder_name()
         path = f"{self.root}/data/{name}"
-        file_format = self.layout.file_format
-        options = {"format": file_format, **_WRITE_OPTIONS[file_format], **self.layout.write_options}
-        if self.layout.month_column is None:
-            rows.write.save(path, **options)
-            return Contents(rows.schema, {_WHOLE: [name]})
-        by_month = rows.withColumn(_MONTH, month_label(self.layout.month_column))
-        by_month.write.save(path, partitionBy=_MONTH, **options)
-        written = [child for child in Location(self.spark, path).names() if child.startswith(f"{_MONTH}=")]
+        if not self.layout.is_split:
+            rows.write.save(path, "parquet", **self.layout.write_options)
+            return Contents(rows.schema, {part: [name]})
+        gathered = rows.withColumn(_PART, self.layout.part()).hint("rebalance", _PART)
+        gathered.write.save(path, "parquet", partitionBy=_PART, **self.layout.write_options)
+        written = [child for child in Location(self.spark, path).names() if child.startswith(f"{_PART}=")]
         return Contents(rows.schema, {child.partition("=")[2]: [f"{name}/{child}"] for child in written})
 
-    def commit(self, contents: Contents, batch_id: int | None = None) -> None:
-        """Make ``contents`` the whole table."""
-        last_batch = self._last_batch if batch_id is None else batch_id
+    def stage_parts(self, rows: DataFrame) -> Contents:
+        """Stage the table with the parts that occur in ``rows`` replaced and the others untouched."""
+        staged = self.stage(rows)
+        return Contents(staged.schema, self._contents.folders | staged.folders)
+
+    def adopt(self, folder: Location, schema: StructType) -> Contents:
+        """Stage Parquet files that this run has written elsewhere. Without the folder there are no rows."""
+        if not folder.exists():
+            return Contents(schema, {})
+        name = self._new_folder_name()
+        folder.move_to(f"{self.root}/data/{name}")
+        return Contents(schema, {_WHOLE: [name]})
+
+    def commit(self, contents: Contents, batch_id: int | None = None, awaits: str | None = None) -> None:
+        """Make ``contents`` the whole table; with ``awaits``, only once that file exists beside the table."""
+        number, last_batch = self._last_manifest + 1, self._last_batch if batch_id is None else batch_id
         manifest = {
             "layout": asdict(self.layout),
             "schema": contents.schema.jsonValue(),
             "folders": contents.folders,
             "last_batch": last_batch,
+            "awaits": awaits,
         }
-        if not self._manifest(self.version + 1).create_text(json.dumps(manifest)):
-            raise ConcurrentWriteError(f"Version {self.version + 1} of {self.root} was written by another job")
-        self.version, self._contents, self._last_batch = self.version + 1, contents, last_batch
+        if not self._manifest(number).create_text(json.dumps(manifest)):
+            raise ConcurrentWriteError(f"Version {number} of {self.root} was written by another job")
+        self.version = self._last_manifest = number
+        self._contents, self._last_batch = contents, last_batch
 
-    def replace(self, rows: DataFrame, *, unless_empty: bool = False) -> DataFrame:
-        """Replace all rows and return them as written. ``unless_empty`` keeps the old ones if there are none."""
-        staged = self.stage(rows)
-        written = self._scan(staged)
-        if not (unless_empty and written.isEmpty()):
-            self.commit(staged)
-        return written
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows and return them as written."""
+        self.commit(self.stage(rows))
+        return self.read()
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows`` and leave the others untouched."""
-        staged = self.stage(rows)
-        self.commit(Contents(staged.schema, self._contents.folders | staged.folders))
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace the parts that occur in ``rows`` and leave the others untouched."""
+        self.commit(self.stage_parts(rows))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows and return them as written. A micro-batch that was already committed adds nothing."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, part: str = _WHOLE) -> DataFrame:
+        """Add rows and return them as written. A micro-batch that was already committed adds nothing.
+
+        Threads that share this handle may append side by side.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return rows.limit(0)
-        staged = self.stage(rows)
-        stored = self._contents.folders
-        grown = {month: stored.get(month, []) + folders for month, folders in staged.folders.items()}
-        self.commit(Contents(staged.schema, stored | grown), batch_id)
+        staged = self.stage(rows, part)
+        with self._appending:
+            stored = self._contents.folders
+            grown = {name: stored.get(name, []) + folders for name, folders in staged.folders.items()}
+            self.commit(Contents(staged.schema, stored | grown), batch_id)
         return self._scan(staged)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None, delete_flag: str | None = None) -> None:
         """Insert or update rows by key; those whose ``delete_flag`` column is true remove their key.
 
-        Only the changes are written, so a micro-batch costs the same however large the table has grown.
+        The changes are added to the parts that they touch, reduced to one per key if the layout has a precedence.
+        A part is rewritten once it has been touched ``MAX_CHANGE_FOLDERS`` times. No other part is read or written.
         """
-        marks = {_CHANGE: F.lit(self.version + 1), _DELETED: F.col(delete_flag) if delete_flag else F.lit(False)}
-        marked = changes.withColumns(marks)
-        self.append(marked.drop(delete_flag) if delete_flag else marked, batch_id)
-        crowded = [month for month, names in self._contents.folders.items() if len(names) >= MAX_CHANGE_FOLDERS]
+        deleted = F.col(delete_flag) if delete_flag else F.lit(False)
+        marked = changes.withColumns({_CHANGE: F.lit(self._last_manifest + 1), _DELETED: deleted})
+        marked = marked.drop(delete_flag) if delete_flag else marked
+        self.append(self._newest_per_key(marked) if self.layout.precedence else marked, batch_id)
+        crowded = {part for part, names in self._contents.folders.items() if len(names) >= MAX_CHANGE_FOLDERS}
         if crowded:
-            folded = self.stage(self._current_rows(self._scan(self._contents, crowded)))
-            others = {month: names for month, names in self._contents.folders.items() if month not in crowded}
+            folded = self.stage(self._newest_per_key(self._scan(self._contents, crowded)).where(~F.col(_DELETED)))
+            others = {part: names for part, names in self._contents.folders.items() if part not in crowded}
             self.commit(Contents(folded.schema, others | folded.folders))
 
-    def _current_rows(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.layout.keys).orderBy(
-            *[F.desc(name) for name in (*self.layout.precedence, _CHANGE)]
-        )
-        ranked = changes.withColumn("_place", F.row_number().over(newest_first))
-        return ranked.where((F.col("_place") == 1) & ~F.col(_DELETED)).drop("_place")
+    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.layout.keys).orderBy(*map(F.desc, (*self.layout.precedence, _CHANGE)))
+        return changes.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+
+    def _new_folder_name(self) -> str:
+        return f"{self._last_manifest + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _paths(self, contents: Contents, months: Iterable[str] | None = None) -> list[str]:
-        wanted = contents.folders if months is None else months
-        return [f"{self.root}/data/{name}" for month in wanted for name in contents.folders.get(month, [])]
+    def _paths(self, contents: Contents, parts: Iterable[str] | None = None) -> list[str]:
+        wanted = contents.folders if parts is None else parts
+        return [f"{self.root}/data/{name}" for part in wanted for name in contents.folders.get(part, [])]
 
-    def _scan(self, contents: Contents, months: Iterable[str] | None = None) -> DataFrame:
-        file_format = self.layout.file_format
-        paths = self._paths(contents, months)
-        return self.spark.read.load(paths, file_format, contents.schema, **_READ_OPTIONS[file_format])
+    def _scan(self, contents: Contents, parts: Iterable[str] | None = None) -> DataFrame:
+        return self.spark.read.load(self._paths(contents, parts), "parquet", contents.schema)
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:08d}.json")
 
-    def _load_latest(self) -> None:
-        """Versions have no gaps, so doubling and bisecting finds the last one without listing them all."""
+    def _count_manifests(self) -> int:
+        """Their numbers have no gaps, so doubling and bisecting finds the last one without listing them all."""
         beyond = 1
         while self._manifest(beyond).exists():
             beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda v: not self._manifest(v).exists())
-        if self.exists():
-            manifest = json.loads(self._manifest(self.version).read_text())
-            self.layout = Layout(**manifest["layout"])
-            self._contents = Contents(StructType.fromJson(manifest["schema"]), manifest["folders"])
-            self._last_batch = manifest["last_batch"]
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda v: not self._manifest(v).exists())
+
+    def _load_current(self) -> None:
+        """Take the last manifest, passing over those of joint commits that never finished."""
+        for version in range(self._last_manifest, 0, -1):
+            manifest = json.loads(self._manifest(version).read_text())
+            if not manifest["awaits"] or Location(self.spark, f"{self.root}/../{manifest['awaits']}").exists():
+                self.version, self.layout = version, Layout(**manifest["layout"])
+                self._contents = Contents(StructType.fromJson(manifest["schema"]), manifest["folders"])
+                self._last_batch = manifest["last_batch"]
+                return
+
+
+def commit_together(staged: Mapping[VersionedTable, Contents]) -> None:
+    """Commit tables of one folder so that all change or none does. One file, written last, releases them all."""
+    release = f"_commits/{uuid.uuid4().hex}"
+    for table, contents in staged.items():
+        table.commit(contents, awaits=release)
+    any_table = next(iter(staged))
+    Location(any_table.spark, f"{any_table.root}/../{release}").create_text("")

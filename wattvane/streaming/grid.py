@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattvane.functions.temperature import tenths_c_to_f
 from wattvane.operators.landed import (
@@ -13,18 +14,18 @@ from wattvane.operators.landed import (
 )
 from wattvane.operators.sites import site_feeds
 from wattvane.schemas import CITY_DAY, FIGURE
-from wattvane.sources.versioned import Layout, VersionedTable, months_of
 from wattvane.streaming.runner import (
     DEFAULT_SETTINGS,
     StreamSettings,
     appends,
     each_batch,
-    once_each,
+    keyed_table,
     run_streams,
     upserts,
 )
+from wattvane.workspace import pin
 
-_FEED_DAY = ["feed", "feed_key", "obs_date"]
+_FEED_DAY = ["feed_key", "feed", "obs_date"]
 _MEASURE = [*_FEED_DAY, "subregion", "report_zone"]
 
 
@@ -33,14 +34,13 @@ def keep_latest_figures(
 ) -> DataFrame:
     """Upsert each figure's newest record into ``figures`` and return that table.
 
-    The table ranks rows by receipt, not by when they were written, so the stream needs no state. Deliveries
-    without a respondent or a valid date are appended to ``quarantine``.
+    A batch writes one row per figure. The table ranks rows by receipt, not by when they were written, so the stream
+    needs no state. Deliveries without a respondent or a valid date are appended to ``quarantine``.
     """
     spark = grid_records.sparkSession
     records = figure_records(grid_records).select("record_id", *FIGURE, "amount", "received_at")
     unusable = typed_grid_records(grid_records).where(F.col("respondent").isNull() | F.col("obs_date").isNull())
-    layout = Layout(month_column="obs_date", keys=FIGURE, precedence=REVISION_ORDER)
-    table = VersionedTable(spark, f"{out_dir}/figures", layout)
+    table = keyed_table(spark, f"{out_dir}/figures", FIGURE, settings, "obs_date", REVISION_ORDER)
     writers = {
         "figures": upserts(records, table),
         "quarantine": appends(unusable.select(*grid_records.columns), f"{out_dir}/quarantine"),
@@ -62,22 +62,23 @@ def keep_weather_demand_pairs(
     one table of current ``measures``, and each batch rebuilds from it just the city-days that it touched.
     """
     spark = station_readings.sparkSession
-    changes = _current_measures(station_readings, grid_records, settings)
-    feeds = site_feeds(sites)
-    measures = VersionedTable(spark, f"{out_dir}/measures", Layout(month_column="obs_date", keys=_MEASURE))
-    pairs = VersionedTable(spark, f"{out_dir}/pairs", Layout(month_column="obs_date", keys=CITY_DAY))
+    changes, feeds = _current_measures(station_readings, grid_records), site_feeds(sites)
+    measures = keyed_table(spark, f"{out_dir}/measures", _MEASURE, settings, "obs_date")
+    pairs = keyed_table(spark, f"{out_dir}/pairs", CITY_DAY, settings, "obs_date")
     measures.create(changes.schema)
-    pairs.create(_pair_changes(measures.read(), measures.read(), feeds).drop("incomplete").schema)
+    pairs.create(StructType.fromDDL("city string, obs_date date, tmax double, demand double"))
 
     def update_pairs(changed: DataFrame, _batch_id: int) -> None:
         measures.upsert(changed)
-        pairs.upsert(_pair_changes(changed, measures.read(months_of(changed)), feeds), delete_flag="incomplete")
+        touched = changed.join(feeds, ["feed", "feed_key"]).select(*CITY_DAY).distinct()
+        sides = pin(touched.join(feeds, "city"))
+        pairs.upsert(_pair_changes(sides, measures.read(measures.parts_of(sides))), delete_flag="incomplete")
 
     run_streams(spark, {"pairs": each_batch(changes, update_pairs)}, out_dir, settings)
     return pairs.read()
 
 
-def _current_measures(station_readings: DataFrame, grid_records: DataFrame, settings: StreamSettings) -> DataFrame:
+def _current_measures(station_readings: DataFrame, grid_records: DataFrame) -> DataFrame:
     """Each station's mean highest °F per day, and the newest amount of each demand figure."""
     highs = temperature_readings(station_readings.where(F.col("datatype") == "TMAX")).select(
         F.lit("weather").alias("feed"),
@@ -92,26 +93,16 @@ def _current_measures(station_readings: DataFrame, grid_records: DataFrame, sett
     both = highs.unionByName(demands, allowMissingColumns=True)
     newest = F.max(F.struct(*REVISION_ORDER, "amount"))["amount"]
     return (
-        once_each(both, ["feed", "record_id"], F.unix_date("obs_date") * 24, settings)
-        .groupBy(*_MEASURE, "event_time")
+        both.dropDuplicates(["feed", "record_id"])
+        .groupBy(*_MEASURE)
         .agg(F.coalesce(tenths_c_to_f(F.avg("reading")), newest).alias("value"))
-        .drop("event_time")
     )
 
 
-def _pair_changes(changed: DataFrame, measures: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Both sides of every city-day that ``changed`` touches, marked ``incomplete`` where one is lacking."""
-    # One row per date: the calendar bounds this broadcast.
-    same_dates = measures.join(F.broadcast(changed.select("obs_date").distinct()), "obs_date", "left_semi")
-    feed_days = (
-        changed.select(*_FEED_DAY, F.lit(True).alias("touched"))
-        .unionByName(same_dates.select(*_FEED_DAY, "value"), allowMissingColumns=True)
-        .groupBy(*_FEED_DAY)
-        .agg(F.avg("value").alias("value"), F.max("touched").alias("touched"))
-    )
-    sides = {"tmax": "weather", "demand": "daily"}
-    values = [F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(name) for name, feed in sides.items()]
-    per_site = feed_days.join(feeds, ["feed", "feed_key"])
-    city_days = per_site.groupBy(*CITY_DAY).agg(*values, F.max("touched").alias("touched"))
-    incomplete = F.col("tmax").isNull() | F.col("demand").isNull()
-    return city_days.where("touched").select(*CITY_DAY, *sides, incomplete.alias("incomplete"))
+def _pair_changes(sides: DataFrame, measures: DataFrame) -> DataFrame:
+    """The values of the city-days whose station and region ``sides`` lists, ``incomplete`` where one is lacking."""
+    needed = measures.join(sides, _FEED_DAY, "left_semi").groupBy(*_FEED_DAY).agg(F.avg("value").alias("value"))
+    feed_of = {"tmax": "weather", "demand": "daily"}
+    values = [F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(name) for name, feed in feed_of.items()]
+    city_days = sides.join(needed, _FEED_DAY, "left").groupBy(*CITY_DAY).agg(*values)
+    return city_days.withColumn("incomplete", F.col("tmax").isNull() | F.col("demand").isNull())

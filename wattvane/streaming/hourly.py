@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.dates import day_of, hour_at, hour_index
 from wattvane.operators.landed import load_points
-from wattvane.sources.versioned import Layout, VersionedTable
-from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, each_batch, once_each, run_streams, upserts
+from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, each_batch, keyed_table, run_streams, upserts
 
 # Reported hours at most this far apart belong to one session.
 SESSION_GAP_HOURS = 3
 
 
-def _distinct_points(hourly_points: DataFrame, settings: StreamSettings) -> DataFrame:
-    return once_each(load_points(hourly_points), ["point_id"], hour_index("hour_start"), settings)
+def _distinct_points(hourly_points: DataFrame) -> DataFrame:
+    return load_points(hourly_points).dropDuplicates(["point_id"])
 
 
 def keep_daily_means(
@@ -25,8 +24,8 @@ def keep_daily_means(
     """
     spark = hourly_points.sparkSession
     series_days = (
-        _distinct_points(hourly_points, settings)
-        .groupBy("series_id", day_of("hour_start").alias("obs_date"), F.window("event_time", "1 day"))
+        _distinct_points(hourly_points)
+        .groupBy("series_id", day_of("hour_start").alias("obs_date"))
         .agg(
             F.avg("demand").alias("demand"),
             F.max("demand").alias("peak_demand"),
@@ -39,7 +38,7 @@ def keep_daily_means(
         rows = changed.join(series_map, "series_id").select(*keys, "demand", "peak_demand", "hour_count")
         return rows.withColumn("is_complete", F.col("hour_count") == 24)
 
-    table = VersionedTable(spark, f"{out_dir}/region_days", Layout(month_column="obs_date", keys=keys))
+    table = keyed_table(spark, f"{out_dir}/region_days", keys, settings, "obs_date")
     run_streams(spark, {"region_days": upserts(series_days, table, region_days)}, out_dir, settings)
     return table.read()
 
@@ -47,9 +46,11 @@ def keep_daily_means(
 def keep_sliding_load(hourly_points: DataFrame, out_dir: str, settings: StreamSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Upsert each series' changed 24-hour spans, one starting every 6 hours, into ``spans`` and return it."""
     spark = hourly_points.sparkSession
+    # Windows need a zoned timestamp. This one is the same in every session time zone.
+    instant = F.timestamp_seconds(hour_index("hour_start").cast("long") * 3600)
     spans = (
-        _distinct_points(hourly_points, settings)
-        .groupBy("series_id", F.window("event_time", "24 hours", "6 hours"))
+        _distinct_points(hourly_points)
+        .groupBy("series_id", F.window(instant, "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("point_count"),
             F.avg("demand").alias("mean_demand"),
@@ -59,8 +60,7 @@ def keep_sliding_load(hourly_points: DataFrame, out_dir: str, settings: StreamSe
         .withColumn("window", hour_at(F.unix_seconds("window.start") / 3600))
         .withColumnRenamed("window", "span_start")
     )
-    layout = Layout(month_column="span_start", keys=["series_id", "span_start"])
-    table = VersionedTable(spark, f"{out_dir}/spans", layout)
+    table = keyed_table(spark, f"{out_dir}/spans", ["series_id", "span_start"], settings, "span_start")
     run_streams(spark, {"spans": upserts(spans, table)}, out_dir, settings)
     return table.read()
 
@@ -69,21 +69,23 @@ def keep_sessions(hourly_points: DataFrame, out_dir: str, settings: StreamSettin
     """Keep ``sessions``, each series' unbroken reporting periods with the outage before them, and return it.
 
     Spark's session windows cannot revise a session that they have emitted, but a late point may unite two.
-    So the stream only finds newly reported hours, and each batch merges them into the stored sessions.
+    So the stream only finds newly reported hours, and each batch merges them into the stored sessions
+    of its own series, reading only their buckets.
     """
     spark = hourly_points.sparkSession
-    new_hours = once_each(load_points(hourly_points), ["series_id"], hour_index("hour_start"), settings).select(
+    reported = load_points(hourly_points).dropDuplicates(["series_id", "hour_start"])
+    new_hours = reported.select(
         "series_id",
         F.col("hour_start").alias("first_hour"),
         F.col("hour_start").alias("last_hour"),
         F.lit(1).cast("long").alias("hour_count"),
         F.lit(None).cast("long").alias("outage_hours"),
     )
-    table = VersionedTable(spark, f"{out_dir}/sessions", Layout(keys=["series_id", "first_hour"]))
+    table = keyed_table(spark, f"{out_dir}/sessions", ["series_id", "first_hour"], settings)
     table.create(new_hours.schema)
 
     def merge_batch(hours: DataFrame, batch_id: int) -> None:
-        stored = table.read().join(hours.select("series_id").distinct(), "series_id", "left_semi")
+        stored = table.read(table.parts_of(hours)).join(hours.select("series_id").distinct(), "series_id", "left_semi")
         table.upsert(session_changes(hours, stored), batch_id, delete_flag="absorbed")
 
     run_streams(spark, {"sessions": each_batch(new_hours, merge_batch)}, out_dir, settings)

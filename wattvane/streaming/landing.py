@@ -1,27 +1,40 @@
 """Land the services' responses as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.sources.payloads import flatten_records, is_answer
-from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, appends, read_appended, run_streams
+from wattvane.sources.versioned import LARGE_ROWS, PARQUET, VersionedTable
+from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, run_streams
+from wattvane.workspace import run_together
+
+_LAYOUTS = {"records": PARQUET, "response_log": PARQUET, "quarantine": LARGE_ROWS}
 
 
 def land_responses(responses: DataFrame, out_dir: str, settings: StreamSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Append flattened ``records``, a ``response_log`` and a ``quarantine`` of bad responses, exactly once.
 
+    A batch is read and checked once for all three, and each table notes the batches that it has taken.
     Returns what has been written so far, per feed and key.
     """
     spark = responses.sparkSession
     checked = responses.withColumn("is_good", is_answer())
-    outputs = {
-        "records": flatten_records(checked.where("is_good")),
-        "response_log": checked.drop("payload"),
-        "quarantine": checked.where(~F.col("is_good")).drop("is_good"),
-    }
-    run_streams(spark, {name: appends(rows, f"{out_dir}/{name}") for name, rows in outputs.items()}, out_dir, settings)
+    tables = {name: VersionedTable(spark, f"{out_dir}/{name}", layout) for name, layout in _LAYOUTS.items()}
+    for name, rows in _outputs(checked).items():
+        tables[name].create(rows.schema)
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            outputs = _outputs(batch.persist())
+            run_together(spark, *[partial(tables[name].append, rows, batch_id) for name, rows in outputs.items()])
+        finally:
+            batch.unpersist()
 
-    log, records = (read_appended(outputs[name], f"{out_dir}/{name}") for name in ("response_log", "records"))
+    run_streams(spark, {"landing": checked.writeStream.foreachBatch(land_batch)}, out_dir, settings)
+
+    log, records = tables["response_log"].read(), tables["records"].read()
     keys = ["feed", "feed_key"]
     calls = log.groupBy(*keys).agg(
         F.count_if("is_good").alias("good_responses"),
@@ -31,3 +44,11 @@ def land_responses(responses: DataFrame, out_dir: str, settings: StreamSettings
     return calls.join(records.groupBy(*keys).count(), keys, "left").select(
         *keys, "good_responses", "bad_responses", F.coalesce("count", F.lit(0)).alias("record_count"), "last_fetched_at"
     )
+
+
+def _outputs(checked: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "records": flatten_records(checked.where("is_good")),
+        "response_log": checked.drop("payload"),
+        "quarantine": checked.where(~F.col("is_good")).drop("is_good"),
+    }

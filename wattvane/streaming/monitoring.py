@@ -1,23 +1,24 @@
 """Alerts and freshness from the live station and grid feeds."""
 
+import threading
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattvane.functions.dates import hour_index, is_stale
+from wattvane.functions.dates import is_stale, today
 from wattvane.functions.temperature import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, tenths_c_to_f
 from wattvane.operators.landed import DEMAND_TYPE, TEMPERATURE_TYPES, dated_readings, typed_grid_records
 from wattvane.operators.sites import site_feeds
-from wattvane.sources.versioned import Layout, VersionedTable
 from wattvane.streaming.runner import (
     DEFAULT_SETTINGS,
     StreamSettings,
     appends,
-    once_each,
+    each_batch,
+    keyed_table,
     read_appended,
     run_streams,
-    upserts,
 )
 
 _FEED_KEY = ["feed", "feed_key"]
@@ -46,7 +47,7 @@ def raise_alerts(
     )
     columns = ["alert_kind", "source_id", "entity", "obs_date", "amount", "received_at"]
     raised = temperatures.select(columns).unionByName(figures.select(columns)).where(F.col("alert_kind").isNotNull())
-    alerts = once_each(raised, ["alert_kind", "source_id"], hour_index("received_at"), settings).select(columns)
+    alerts = raised.dropDuplicates(["alert_kind", "source_id"])
     run_streams(alerts.sparkSession, {"alerts": appends(alerts, f"{out_dir}/alerts")}, out_dir, settings)
     return read_appended(alerts, f"{out_dir}/alerts")
 
@@ -59,7 +60,11 @@ def monitor_freshness(
     settings: StreamSettings = DEFAULT_SETTINGS,
     as_of: date | None = None,
 ) -> DataFrame:
-    """Keep ``status``, each sender's latest usable date and last receipt, and return ``feed_status``."""
+    """Keep ``status``, the ``feed_status`` of every configured station and region, and return that table.
+
+    Each batch updates the senders that it has heard from. A sender goes stale by sending nothing, so all of them
+    are judged again when the job starts and, unless ``as_of`` fixes the day, whenever the date changes.
+    """
 
     def reports(feed: str, rows: DataFrame, key: str, is_usable: Column) -> DataFrame:
         usable_date = F.when(is_usable, F.col("obs_date")).alias("obs_date")
@@ -73,16 +78,43 @@ def monitor_freshness(
         .groupBy(*_FEED_KEY)
         .agg(F.max("obs_date").alias("latest_date"), F.max("received_at").alias("last_received_at"))
     )
-    table = VersionedTable(sites.sparkSession, f"{out_dir}/status", Layout(keys=_FEED_KEY))
-    run_streams(sites.sparkSession, {"status": upserts(latest, table)}, out_dir, settings)
-    return feed_status(table.read(), sites, as_of)
-
+    board = _StatusBoard(sites, latest.schema, out_dir, settings, as_of)
+    board.judge_all_once_a_day()
+    writers = {"status": each_batch(latest, board.take_batch)}
+    run_streams(sites.sparkSession, writers, out_dir, settings, meanwhile=board.judge_all_once_a_day)
+    return board.status.read()
 
-def feed_status(status: DataFrame, sites: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Every configured station and region, ``stale`` if it is behind or has never reported.
 
-    Staleness is decided when the table is read, because a sender goes stale by sending nothing.
-    """
-    configured = site_feeds(sites).select(*_FEED_KEY).distinct()
+def feed_status(configured: DataFrame, reports: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each configured sender's latest usable date and last receipt; ``stale`` if it is behind or never reported."""
     stale = F.coalesce(is_stale("latest_date", as_of), F.lit(True))
-    return configured.join(status, _FEED_KEY, "left").withColumn("stale", stale)
+    return configured.join(reports, _FEED_KEY, "left").withColumn("stale", stale)
+
+
+class _StatusBoard:
+    """``reports`` covers all senders, so that a site added later has its past. ``status`` covers those in use."""
+
+    def __init__(self, sites: DataFrame, schema: StructType, out_dir: str, settings: StreamSettings, as_of: date | None):
+        self.reports, self.status = (
+            keyed_table(sites.sparkSession, f"{out_dir}/{name}", ["feed_key", "feed"], settings)
+            for name in ("reports", "status")
+        )
+        self.reports.create(schema)
+        self.status.create(StructType(list(schema)).add("stale", "boolean"))
+        self._configured = site_feeds(sites).select(*_FEED_KEY).distinct()
+        self._as_of, self._judged_on, self._writing = as_of, None, threading.Lock()
+
+    def take_batch(self, changed: DataFrame, _batch_id: int) -> None:
+        with self._writing:
+            self.reports.upsert(changed)
+            heard_from = self._configured.join(changed, _FEED_KEY, "left_semi")
+            self.status.upsert(feed_status(heard_from, changed, self._judged_on))
+
+    def judge_all_once_a_day(self) -> None:
+        day = self._as_of or today()
+        if day != self._judged_on:
+            with self._writing:
+                current = feed_status(self._configured, self.reports.read(), day).withColumn("gone", F.lit(False))
+                unlisted = self.status.read().join(self._configured, _FEED_KEY, "left_anti")
+                self.status.upsert(current.unionByName(unlisted.withColumn("gone", F.lit(True))), delete_flag="gone")
+                self._judged_on = day

@@ -1,16 +1,14 @@
 """Start streaming queries with their checkpoints and wait for them."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattvane.sources.versioned import VersionedTable
-from wattvane.workspace import pinned
+from wattvane.sources.versioned import Layout, VersionedTable
+from wattvane.workspace import pin, releasing_pins, session_settings
 
 # State lives on disk and only its changes are checkpointed, so it can outgrow the executors' memory.
 _STATE_SETTINGS = {
@@ -19,6 +17,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _CHANGING_SETTINGS = threading.Lock()
 
 
@@ -27,31 +26,31 @@ class StreamSettings:
     """How a streaming job runs.
 
     Without ``interval`` it takes in what has arrived and returns; with one, such as ``"5 minutes"``, it runs
-    until it is stopped. ``state_partitions`` is fixed by the first run and defaults to the session's shuffle
-    partitions. By default a record counts however late it comes, so state grows with the history. With
-    ``forget_after``, such as ``"45 days"``, state that far behind the newest measurement is released, and
-    records as old as that are ignored.
+    until it is stopped. ``state_partitions`` is also the number of buckets in the job's tables. It is fixed by the
+    first run and defaults to the session's shuffle partitions. There is no watermark: a record counts however late
+    it comes, and state grows with the history.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
-    forget_after: str | None = None
 
-
-DEFAULT_SETTINGS = StreamSettings()
+    def partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or int(spark.conf.get(_PARTITIONS_SETTING))
 
 
-def event_time(hour: Column) -> Column:
-    """An ``hour_index`` as the zoned timestamp that watermarks need, equal in every session time zone."""
-    return F.timestamp_seconds(hour.cast("long") * 3600)
+DEFAULT_SETTINGS = StreamSettings()
 
 
-def once_each(stream: DataFrame, identity: Sequence[str], hour: Column, settings: StreamSettings) -> DataFrame:
-    """Drop repeated deliveries, across batches and restarts, and add ``event_time`` for the given hour."""
-    timed = stream.withColumn("event_time", event_time(hour))
-    if settings.forget_after:
-        timed = timed.withWatermark("event_time", settings.forget_after)
-    return timed.dropDuplicates([*identity, "event_time"])
+def keyed_table(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    settings: StreamSettings,
+    month_column: str | None = None,
+    precedence: Sequence[str] = (),
+) -> VersionedTable:
+    """A table for upserts, in buckets by its first key, so that a batch touches only the buckets of its own keys."""
+    return VersionedTable(spark, path, Layout(month_column, keys[0], settings.partitions(spark), keys, precedence))
 
 
 def appends(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -71,9 +70,9 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
     is empty, and a handler that reads the batch twice would compute it twice.
     """
 
+    @releasing_pins()
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        with pinned(batch) as computed:
-            handle(computed, batch_id)
+        handle(pin(batch), batch_id)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle_computed)
 
@@ -90,37 +89,27 @@ def upserts(
 
 
 def run_streams(
-    spark: SparkSession, writers: Mapping[str, DataStreamWriter], out_dir: str, settings: StreamSettings
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    out_dir: str,
+    settings: StreamSettings,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
-    """Run the named writers side by side, resuming from ``checkpoints/<name>``. If one fails, all stop."""
+    """Run the named writers side by side, resuming from ``checkpoints/<name>``. If one fails, all stop.
+
+    ``meanwhile`` is called about once a second, whether or not anything arrives.
+    """
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    overrides = dict(_STATE_SETTINGS)
-    if settings.state_partitions:
-        overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     queries = []
     try:
-        with _CHANGING_SETTINGS, _session_settings(spark, overrides):
-            for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
+        # A query copies the session's settings as it starts, so they can be put back right afterwards.
+        with _CHANGING_SETTINGS:
+            with session_settings(spark, _STATE_SETTINGS | {_PARTITIONS_SETTING: str(settings.partitions(spark))}):
+                for name, writer in writers.items():
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
         running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            meanwhile()
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

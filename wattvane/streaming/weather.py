@@ -7,8 +7,7 @@ from wattvane.operators.landed import dated_readings, temperature_readings
 from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import TEMPERATURES, in_fahrenheit, mean_readings
 from wattvane.schemas import CITY_DAY
-from wattvane.sources.versioned import Layout, VersionedTable
-from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, appends, once_each, run_streams, upserts
+from wattvane.streaming.runner import DEFAULT_SETTINGS, StreamSettings, appends, keyed_table, run_streams, upserts
 
 
 def keep_daily_weather(
@@ -20,16 +19,14 @@ def keep_daily_weather(
     is appended to ``quarantine``.
     """
     spark = station_readings.sparkSession
-    readings = once_each(temperature_readings(station_readings), ["reading_id"], F.unix_date("obs_date") * 24, settings)
-    station_days = readings.groupBy("station_id", "obs_date", "event_time").agg(
-        *mean_readings(), F.count("*").alias("reading_count")
-    )
+    readings = temperature_readings(station_readings).dropDuplicates(["reading_id"])
+    station_days = readings.groupBy("station_id", "obs_date").agg(*mean_readings(), F.count("*").alias("reading_count"))
 
     def city_days(changed: DataFrame) -> DataFrame:
         rows = for_each_site(in_fahrenheit(changed), sites, "station_id")
         return rows.select(*CITY_DAY, *TEMPERATURES, "reading_count")
 
-    table = VersionedTable(spark, f"{out_dir}/daily_weather", Layout(month_column="obs_date", keys=CITY_DAY))
+    table = keyed_table(spark, f"{out_dir}/daily_weather", CITY_DAY, settings, "obs_date")
     undated = dated_readings(station_readings).where(F.col("obs_date").isNull()).drop("obs_date")
     writers = {
         "daily_weather": upserts(station_days, table, city_days),

@@ -38,8 +38,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+def pin(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there, in a folder per ``split_by`` value.
 
     This cuts the lineage, survives lost executors and gives the planner the true size of the result.
     The files are removed when the enclosing ``releasing_pins`` block ends, or else when the application does.
@@ -47,7 +47,7 @@ def pin(rows: DataFrame) -> DataFrame:
     folder, held = _ScratchFolder(rows.sparkSession), _held_pins.get()
     if held is not None:
         held.append(folder)
-    rows.write.mode("errorifexists").parquet(folder.path)
+    rows.write.mode("errorifexists").parquet(folder.path, partitionBy=split_by)
     if held is None:
         folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -73,13 +73,6 @@ def pin_result(build: Callable[[], DataFrame]) -> DataFrame:
         return caller.run(pin, build())
 
 
-@contextmanager
-def pinned(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``pin``, but the files are removed when the block ends, since a stream may run for months."""
-    with releasing_pins():
-        yield pin(rows)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings to the jobs of this block, then give the session its own back."""
@@ -110,18 +103,18 @@ class _ScratchFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of work that is heavy per row.
 
     Text compresses so well that a table worth minutes of parsing can fit one split. A scan that already
     fills half the cluster is left alone, so large inputs are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
