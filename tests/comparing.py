@@ -13,16 +13,12 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
-from wattvane import schemas
-
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table that the folder holds."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
