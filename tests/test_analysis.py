@@ -120,7 +120,8 @@ def test_a_selection_reaches_the_scans(spark, awkward_folder):
 
 def test_the_focus_cities_and_their_dates_reach_every_scan(spark, awkward_folder):
     tables = Catalog(spark, awkward_folder)
-    filters = table(spark, "view_filters", "filter_id focus_city start_date", (1, "Hub", day(-130)), (2, "B", day(-125)))
+    views = (1, "Hub", day(-130)), (2, "B", day(-125))
+    filters = table(spark, "view_filters", "filter_id focus_city start_date", *views)
     plan = plan_of(panels.focus_city_series(tables.weather, tables.energy, filters))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("In(city, [" in scan for scan in scans)

@@ -107,8 +107,8 @@ def test_the_nightly_chain_recovers_from_an_outage_and_from_a_run_for_another_wi
 def test_a_backfill_changes_only_gaps_and_asks_only_for_them(spark, feeds, tmp_path):
     complete = [("C", day(n), 1.0, 1.0) for n in (1, 2)]
     weather = table(spark, "weather_days", "city obs_date tmax tmin", ("A", day(1), 70.0, float("nan")), *complete)
-    stored = [(1, "A", day(1), 1.0), (2, "A", day(2), 3.0), (3, "B", day(1), None), (4, "B", day(2), None), (5, "B", None, 5.0)]
-    energy = table(spark, "energy_days", "seq city obs_date demand", *stored)
+    stored = [(1, "A", day(1), 1.0), (2, "A", day(2), 3.0), (3, "B", day(1), None), (4, "B", day(2), None)]
+    energy = table(spark, "energy_days", "seq city obs_date demand", *stored, (5, "B", None, 5.0))
 
     def run():
         summary = backfill.backfill(*feeds(BODIES), weather, energy, tmp_path, days=1, as_of=day(2))

@@ -89,7 +89,8 @@ def test_freshness_by_entity(run):
 @pytest.mark.parametrize("max_listed", [1_000, 1])
 def test_time_series_one_city(run, monkeypatch, max_listed):
     monkeypatch.setattr(panels, "MAX_LISTED_VIEWS", max_listed)
-    energy = numbered(("A", day(1), 5.0), ("A", day(1), NAN), ("A", day(2), 6.0), ("A", day(9), 7.0), ("E", day(1), 8.0))
+    own = ("A", day(1), 5.0), ("A", day(1), NAN), ("A", day(2), 6.0), ("A", day(9), 7.0)
+    energy = numbered(*own, ("E", day(1), 8.0))
     filters = numbered(
         (None, None, None, "A"),
         (None, day(9), day(9), "A"),
@@ -163,7 +164,8 @@ def test_grid_revision_history(run):
 
 
 def test_balance_point_fit(run):
-    weather = [(city, day(t), t + 5.0, t - 5.0) for city, last in (("A", 80), ("short", 78)) for t in range(40, last + 1)]
+    warmest = {"A": 80, "short": 78}
+    weather = [(city, day(t), t + 5.0, t - 5.0) for city in warmest for t in range(40, warmest[city] + 1)]
     load = {t: 100 + 3 * max(60 - t, 0) + 7 * max(t - 60, 0) for t in range(40, 81)}
     (fit,) = run("balance_point_fit", weather_days=weather, energy_days=demands(load) + demands(load, "short"))
     assert fit == ("A", 41, 60, 100.0, 3.0, 7.0, pytest.approx(0, abs=1e-4))
@@ -307,7 +309,8 @@ def test_daily_peak_and_ramp(run):
 def test_load_duration_curve(run):
     loads = points(*[("H", at, load) for at, load in enumerate([20, 30, -1, 20])])
     levels = {(30.0, 1): (1, 5, 10, 25), (20.0, 3): (50, 75), (-1.0, 4): (90, 95, 99, 100)}
-    assert run("load_duration_curve", hourly_points=loads) == [("H", p, *level) for level in levels for p in levels[level]]
+    expected = [("H", percent, *level) for level, percents in levels.items() for percent in percents]
+    assert run("load_duration_curve", hourly_points=loads) == expected
 
 
 def test_coincident_peaks(run):
@@ -370,7 +373,8 @@ def test_feed_health(run):
 
 def test_feed_field_drift(run):
     # The body is made up for the test.
-    body = r'{"results": [{"a": 1e999, "a": 2, "b\"1": "7"}, {"a": null, "A": [{"x": -1}]}, {}, "{\"a\":1}", {"a": true}]}'
+    results = r'[{"a": 1e999, "a": 2, "b\"1": "7"}, {"a": null, "A": [{"x": -1}]}, {}, "{\"a\":1}", {"a": true}]'
+    body = f'{{"results": {results}}}'
     assert run("feed_field_drift", feed_responses=[(1, "weather", "S", 0, 4, 200, body)]) == [
         ("weather", name, json_type, 1, 1, 0.25)
         for name, json_type in [("A", "array"), ("a", "boolean"), ("a", "null"), ("a", "number"), ('b"1', "string")]

@@ -35,7 +35,8 @@ def backfill(
     spark, window = sites.sparkSession, trailing_window(as_of, days)
     history = {"weather": weather, "energy": energy}
     tables = {dataset: VersionedTable(spark, f"{out_dir}/{dataset}_days", MONTHLY) for dataset in history}
-    run_together(spark, *[partial(table.replace, history[name]) for name, table in tables.items() if not table.exists()])
+    unstarted = [dataset for dataset, table in tables.items() if not table.exists()]
+    run_together(spark, *[partial(tables[dataset].replace, history[dataset]) for dataset in unstarted])
 
     def stored() -> list[DataFrame]:
         return [table.read() for table in tables.values()]

@@ -119,7 +119,7 @@ def _with_trust(hours: DataFrame) -> DataFrame:
 
 
 def _with_day_levels(hours: DataFrame, value: Column) -> DataFrame:
-    """Add the day's mean ``value`` as ``day_level``, its ``completeness``, and each hour's ``offset`` and ``weight``."""
+    """Add ``day_level`` (its mean ``value``) and ``completeness``, and each hour's ``offset`` and ``weight``."""
     day = Window.partitionBy("region_code", "obs_date")
     level, completeness = _mean(value, F.col("trust"), day), F.sum("trust").over(day) / 24
     return hours.withColumns({"day_level": level, "completeness": completeness}).withColumns(

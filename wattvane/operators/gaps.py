@@ -30,7 +30,8 @@ def fill_energy(stored: DataFrame, fills: DataFrame, last_seq: int) -> DataFrame
     The new rows keep their order in the feed and are numbered on from ``last_seq``.
     """
     answered = lookup(fills.where(F.col("demand").isNotNull()).select(*CITY_DAY).distinct())
-    numbered = with_running_total(fills.join(answered, CITY_DAY, "left_semi"), [], [*CITY_DAY, "seq"], F.lit(1), "place")
+    usable = fills.join(answered, CITY_DAY, "left_semi")
+    numbered = with_running_total(usable, [], [*CITY_DAY, "seq"], F.lit(1), "place")
     added = numbered.withColumn("seq", last_seq + F.col("place"))
     return stored.join(answered, CITY_DAY, "left_anti").select(*stored.columns).union(added.select(*stored.columns))
 

@@ -80,7 +80,8 @@ judged AS (
     SELECT *, CASE WHEN raw_load IS NULL THEN 'missing' WHEN raw_load <= 0 THEN 'not_positive'
         WHEN bool_or(ends_stuck) OVER ahead THEN 'stuck' WHEN raw_load > 3 * day_median THEN 'spike'
         ELSE 'ok' END AS verdict
-    FROM compared WINDOW ahead AS (PARTITION BY series_id ORDER BY hour_start ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)),
+    FROM compared
+    WINDOW ahead AS (PARTITION BY series_id ORDER BY hour_start ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)),
 profiled AS (
     SELECT *, avg(if(verdict = 'ok', raw_load, NULL)) OVER (PARTITION BY series_id, hour(hour_start)) AS profile
     FROM judged),

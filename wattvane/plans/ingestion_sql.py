@@ -132,7 +132,8 @@ WITH {_INGESTED},
 requested AS (
     SELECT 'weather' AS feed, station_id AS feed_key FROM sites
     UNION SELECT 'daily', region_code FROM sites
-    UNION SELECT 'hourly', series_id FROM sites JOIN series_map USING (region_code) ANTI JOIN primary_rows USING (city)),
+    UNION SELECT 'hourly', series_id
+    FROM sites JOIN series_map USING (region_code) ANTI JOIN primary_rows USING (city)),
 wanted_pages AS (
     SELECT feed, feed_key, 0 AS page_offset FROM requested WHERE feed_key IS NOT NULL
     UNION SELECT feed, feed_key, page_offset FROM feed_responses JOIN requested USING (feed, feed_key)),

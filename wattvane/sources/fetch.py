@@ -75,7 +75,8 @@ class RecordedReplies:
     def fetch(self, pages: DataFrame) -> DataFrame:
         """Which attempts are made is settled on their outcomes alone. Bodies are attached afterwards."""
         attempt, status = [*PAGE, "attempt_no"], F.col("http_status")
-        outcome = F.when(is_answer(), OK).when(status < FIRST_ERROR_STATUS, BAD_BODY).when(status.isNotNull(), HTTP_ERROR)
+        failure = F.when(status < FIRST_ERROR_STATUS, BAD_BODY).when(status.isNotNull(), HTTP_ERROR)
+        outcome = F.when(is_answer(), OK).otherwise(failure)
         first_success = F.min(F.when(F.col("outcome") == OK, F.col("attempt_no"))).over(Window.partitionBy(*PAGE))
         numbers = F.sequence(F.lit(1), F.lit(self.policy.max_attempts))
         made = pin(

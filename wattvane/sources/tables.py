@@ -70,7 +70,7 @@ def to_canonical(
     sources = {wanted: _fields_named(rows, wanted.name) for wanted in schema}
     if missing := [wanted.name for wanted, fields in sources.items() if not fields and wanted.name not in optional]:
         raise MissingColumnError(f"{origin} lacks the columns {missing}; it has {rows.columns}")
-    return rows.select(*(_first_value(fields, wanted.dataType).alias(wanted.name) for wanted, fields in sources.items()))
+    return rows.select(*(_first_value(sources[wanted], wanted.dataType).alias(wanted.name) for wanted in schema))
 
 
 def unreadable_dates(spark: SparkSession, path: str) -> DataFrame:

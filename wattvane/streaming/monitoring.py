@@ -94,7 +94,9 @@ def feed_status(configured: DataFrame, reports: DataFrame, as_of: date | None =
 class _StatusBoard:
     """``reports`` covers all senders, so that a site added later has its past. ``status`` covers those in use."""
 
-    def __init__(self, sites: DataFrame, schema: StructType, out_dir: str, settings: StreamSettings, as_of: date | None):
+    def __init__(
+        self, sites: DataFrame, schema: StructType, out_dir: str, settings: StreamSettings, as_of: date | None
+    ):
         self.reports, self.status = (
             keyed_table(sites.sparkSession, f"{out_dir}/{name}", ["feed_key", "feed"], settings)
             for name in ("reports", "status")
