@@ -17,8 +17,8 @@ def measured(spark, measure, *texts):
 
 
 def test_repeated_windows_count_each_of_their_words_once(spark):
-    texts = ["a b c d e x a b c d e", "a a a a a", "a a a a a a", "a b c d x a b c d y", "a b c d e f - a b\nc d e f", None]
-    assert measured(spark, rules.n_repeat_words, *texts, "a b c d e A b c d e") == [10, 0, 6, 0, 12, 0, 0]
+    texts = ["a b c d e x a b c d e", "a a a a a", "a a a a a a", "a b c d x a b c d y", "a b c d e f - a b\nc d e f"]
+    assert measured(spark, rules.n_repeat_words, *texts, None, "a b c d e A b c d e") == [10, 0, 6, 0, 12, 0, 0]
 
 
 def test_only_exactly_equal_lines_with_a_word_are_duplicates(spark):

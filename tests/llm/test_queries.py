@@ -2,13 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.comparing import assert_same_table, recording_plans
+from tests.comparing import assert_same_table, duckdb_over, recording_plans
 from tests.llm.samples import ODD_ROWS, SCHEMA
 from wattvane.llm import queries, queries_sql
 
@@ -31,9 +30,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, corpus_folder, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus_folder}/{name}.parquet'")
+    with duckdb_over(corpus_folder) as connection:
         assert_same_table(query(spark, corpus_folder).toArrow(), connection.sql(STATEMENTS[query]).to_arrow_table())
 
 

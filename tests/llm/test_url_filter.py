@@ -51,7 +51,7 @@ def test_equally_long_rules_go_by_host_and_then_block(spark):
     unusable = [("block", None, "/"), ("block", "", ""), (None, "z.org", "/")]
     urls = pages(spark, "http://x.org/a/", "http://y.org", "http://z.org/", None)
     judged = judge_urls(urls, rule_table(spark, rules * 2 + unusable), default="review")
-    assert tuples(judged, "rule verdict") == [(None, "review"), (None, "review"), ("x.org/", "allow"), ("y.org", "block")]
+    assert tuples(judged, "rule verdict") == [(None, "review")] * 2 + [("x.org/", "allow"), ("y.org", "block")]
 
 
 def test_either_table_may_be_empty(spark):

@@ -64,7 +64,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct, whose ``names`` these are, as columns. The struct is computed once per row."""
-    return rows.select(*(_column(name) for name in rows.columns if name.lower() not in names), F.inline(F.array(record)))
+    others = [_column(name) for name in rows.columns if name.lower() not in names]
+    return rows.select(*others, F.inline(F.array(record)))
 
 
 def with_findings(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattvane.llm.corpus import WHITESPACE, document_key, keep_listed, let, run_steps, whole_text
 
-# The splitters are collected and travel with the plan. These constants bound them at about 4 MB.
+# These bound the sample that is collected at about 80 MB, and the splitters, which travel with the plan, at 4 MB.
 MAX_RANGES = 50_000
 _PREFIX_BYTES = 32
 _SAMPLES_PER_RANGE = 20
@@ -60,8 +60,8 @@ def _groups(docs: DataFrame, normalise: Callable[[Column], Column], prefer: Colu
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(_RANGES_PER_PARTITION * partitions, MAX_RANGES)
     sample = docs.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(docs.count(), 1)), seed=0)
-    heads = contents(sample).select(_head(F.col("content")).alias("head")).toArrow()["head"]
-    splitters = Counter(sorted(heads.to_pylist())[::_SAMPLES_PER_RANGE])
+    heads = sorted(head for (head,) in contents(sample).select(_head(F.col("content"))).collect())
+    splitters = Counter(heads[::_SAMPLES_PER_RANGE])
     runs = run_steps(docs.sparkSession, lambda: _sorted_runs(_with_range(contents(docs), splitters)))
     return _join_pieces(runs) if any(width > 1 for width in splitters.values()) else runs
 

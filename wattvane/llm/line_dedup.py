@@ -155,7 +155,8 @@ def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int
         )
     )
     origins = F.array_union("of_rare", "of_blocks")
-    return stretches.where(F.col("size") >= min_block_bytes).select("key", "stretch", F.explode(origins).alias("origin"))
+    long_enough = stretches.where(F.col("size") >= min_block_bytes)
+    return long_enough.select("key", "stretch", F.explode(origins).alias("origin"))
 
 
 def _in_long_blocks(

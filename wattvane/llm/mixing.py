@@ -133,9 +133,11 @@ def _blocks(documents: DataFrame, sources: DataFrame, block_words: int, seed: in
     """Lay each source's shuffled passes end to end up to its quota, and cut the documents at the block bounds."""
     rows = join_nulls_equal(_each_copy(documents).where("size > 0"), sources.where("quota > 0"), ["source"])
     last_pass = _ceil_div(F.col("quota"), F.col("source_size")) - 1
-    rows = rows.select(
-        "key", "source", "copy", "size", "quota", "first_block", F.explode(F.sequence(F.lit(0), last_pass)).alias("pass_no")
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "pass_no", "key", "copy"))
+    rows = (
+        rows.withColumn("pass_no", F.explode(F.sequence(F.lit(0), last_pass)))
+        .select("key", "source", "copy", "size", "quota", "first_block", "pass_no")
+        .withColumn("draw", F.xxhash64(F.lit(seed), "pass_no", "key", "copy"))
+    )
     laid_out = with_running_total(rows, ["first_block"], ["pass_no", "draw", "key", "copy"], F.col("size"), "end")
 
     start, stop, width = F.col("end") - F.col("size"), F.least("end", "quota"), F.lit(block_words)

@@ -38,7 +38,8 @@ FROM split LEFT JOIN covered USING (doc_id)"""
 
 URL_VERDICTS = """
 WITH rules(action, rule_host, rule_path) AS (VALUES
-    ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
+    ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+    ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
 parts AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

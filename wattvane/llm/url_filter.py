@@ -8,7 +8,6 @@ confirm a match, and the longest rule wins. No address is compared with a rule t
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_RULE = 100
 
+_RULE_TYPE = "struct<action: string, host: string, path: string>"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -34,9 +34,9 @@ def path_of(url: Column) -> Column:
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A rule table from ``(action, host, path)`` triples."""
-    schema = pa.schema(dict.fromkeys(("action", "host", "path"), pa.string()))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, rule)) for rule in rules], schema))
+    """A rule table from a short list of ``(action, host, path)``. Read a long one like any other table."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)).cast(_RULE_TYPE) for rule in rules))
+    return spark.range(1).select(F.inline(listed.cast(f"array<{_RULE_TYPE}>")))
 
 
 def judge_urls(
