@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wattvane.llm.mixing import cyclic_weights, mix_sources
 from wattvane.llm.near_dedup import drop_near_duplicates
 from wattvane.llm.quality_rules import drop_low_quality
 from wattvane.llm.queries import RANK_FILE, SOURCE_WEIGHTS
+from wattvane.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. An empty table gives no rows at any stage."""
     return run_stages(spark, read_documents(spark, sf_dir), sf_dir, [stage for _, stage in STAGES])
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the Parquet table of token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
