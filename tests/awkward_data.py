@@ -64,6 +64,7 @@ def write(folder: Path, seed: int = 7) -> None:
         "hourly_points": _delivered(random, "point_id", _points(random)),
         "feed_responses": _responses(random),
         "csv_files": _exports(random),
+        "weather_forecasts": _delivered(random, "forecast_id", _forecasts(random)),
     }
     write_folder(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -143,6 +144,19 @@ def _readings(random: Random) -> list[dict]:
     ]
 
 
+def _forecasts(random: Random) -> list[dict]:
+    return [
+        {
+            "station_id": random.choice(["S1", "S2", "S4", "Unknown", None]),
+            "date_text": _date_text(random, obs_date),
+            "lead_days": _mostly(random, random.randint(1, 3), [None]),
+            "tmax": _mostly(random, random.uniform(50, 90), [None, NAN, 999.9]),
+            "tmin": _mostly(random, random.uniform(30, 60), [None, NAN, -999.9]),
+        }
+        for obs_date in _days(date(2024, 10, 15), 16) * 20
+    ]
+
+
 def _grid_records(random: Random) -> list[dict]:
     rows = [
         {

@@ -1,6 +1,7 @@
 """Models against brute force, and forecasts against days that they have not seen."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from wattvane.models import degree_days, high_demand, imputation, load_shapes, p
 from wattvane.models.next_day import NextDayModel
 from wattvane.operators.daily import demand_days, usable_days, with_degree_days
 from wattvane.operators.hourly import hourly_loads
+from wattvane.operators.outlook import forecast_skill, observed_temperatures, region_outlook
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.tables import scan
 
@@ -266,3 +268,26 @@ def test_the_week_ahead_beats_last_week_and_its_bands_hold(tables):
 
     past = loads.where(F.to_date("hour_start") <= origin), temperatures.where(F.col("obs_date") <= origin)
     pd.testing.assert_frame_equal(frame(week_ahead.forecast_week(*past, origin).forecast, keys), forecast)
+
+    outlook = partial(
+        region_outlook, tables.weather_forecasts, observed_temperatures(tables.station_readings), tables.sites
+    )
+    informed = frame(week_ahead.forecast_week(loads, temperatures, origin, outlook).forecast, keys).merge(actual)
+    assert median_error(informed["predicted"], informed["load"]) < median_error(scored["predicted"], scored["load"])
+
+
+def test_the_outlook_takes_the_freshest_known_forecast_less_its_bias(spark):
+    issues = [(1, 1, 99.0, 0), (1, 1, 62.0, 0), (3, 2, 70.0, 1), (3, 5, 10.0, 2), (3, 1, 999.9, 2), (3, 1, 80.0, 3)]
+    rows = [
+        (number, "S", str(day(target)), lead, value, value, datetime(2024, 12, 31, 9) + timedelta(received))
+        for number, (target, lead, value, received) in enumerate(issues)
+    ]
+    columns = "forecast_id station_id date_text lead_days tmax tmin received_at"
+    forecasts = table(spark, "weather_forecasts", columns, *rows, *rows)
+    seen = [("S", day(1), 50.0), ("S", day(3), 75.0)]
+    observed = spark.createDataFrame(seen, "station_id string, obs_date date, mean_temp double")
+    sites = table(spark, "sites", "city station_id region_code", ("A", "S", "R"))
+    outlook = region_outlook(forecasts, observed, sites, [day(2)])
+    assert tuples(outlook, "obs_date outlook_temp") == [(day(1), 60.0), (day(3), 68.0)]
+    skill = tuples(forecast_skill(forecasts, observed), "lead_days day_count bias mean_error")
+    assert skill == [(1, 2, 8.5, 8.5), (2, 1, -5.0, 5.0), (5, 1, -65.0, 65.0)]

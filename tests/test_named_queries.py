@@ -82,6 +82,7 @@ STATEMENTS = {
     "feed_field_drift": feeds_sql.FIELD_DRIFT,
     "arrival_lag": feeds_sql.ARRIVAL_LAG,
     "backfill_plan": feeds_sql.BACKFILL_RANGES,
+    "weather_forecast_skill": feeds_sql.FORECAST_SKILL,
     "city_day_panel": daily_sql.CITY_DAY_PANEL,
     "monthly_degree_days": daily_sql.MONTHLY_DEGREE_DAYS,
     "demand_rollup": daily_sql.DEMAND_ROLLUP,

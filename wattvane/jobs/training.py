@@ -46,7 +46,9 @@ def find_load_shapes(hourly_points: DataFrame, out_dir: str, clusters: int = 4)
 
 
 @releasing_pins()
-def publish_week_ahead(loads: DataFrame, temperatures: DataFrame, out_dir: str, origin: date) -> DataFrame:
+def publish_week_ahead(
+    loads: DataFrame, temperatures: DataFrame, out_dir: str, origin: date, outlook: week_ahead.Outlook | None = None
+) -> DataFrame:
     """Write and return the hourly ``forecast`` for the seven days after ``origin``, beside its ``backtest``."""
-    week = week_ahead.forecast_week(loads, temperatures, origin)
+    week = week_ahead.forecast_week(loads, temperatures, origin, outlook)
     return write_tables({"forecast": week.forecast, "backtest": week.backtest}, out_dir)["forecast"]

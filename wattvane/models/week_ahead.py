@@ -1,12 +1,13 @@
 """Forecast each region's hourly load for seven days, with uncertainty bands.
 
 An hour's load is a daily level times a profile by hour and kind of day. The level comes from the region's weather
-baseline, with temperatures taken to drift from their last value back to the season's trend. All history counts,
-recent days the most. Every estimate of a region is blended with a few days' worth of what all regions have in
-common, so one method serves a region with years of load and one with a single hour. The same forecast is made from
-earlier origins too, in the same plan, and the errors it made there set the width of the bands.
+baseline. Where no weather forecast is given, temperatures are taken to drift from their last value back to the
+season's trend. All history counts, recent days the most. Every estimate of a region is blended with a few days' worth
+of what all regions have in common, so one method serves a region with years of load and one with a single hour. The
+same forecast is made from earlier origins too, in the same plan, and its errors there set the width of the bands.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from statistics import NormalDist
@@ -16,13 +17,12 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.columns import clamp
 from wattvane.functions.dates import day_of, hour_at, is_weekend
-from wattvane.functions.temperature import DEGREE_DAY_BASE, plausible
+from wattvane.functions.temperature import DEGREE_DAY_BASE
 from wattvane.models.baseline import FAULT_LOG_RATIO, fit_baseline, trust, with_baseline
 from wattvane.operators.daily import with_degree_days
 from wattvane.operators.hourly import hourly_loads, in_megawatt_hours
 from wattvane.operators.joins import lookup
-from wattvane.operators.landed import temperature_readings
-from wattvane.operators.weather import in_fahrenheit, pivot_observations
+from wattvane.operators.outlook import observed_temperatures, region_means
 from wattvane.workspace import pin
 
 HORIZON_DAYS = 7
@@ -44,6 +44,9 @@ _MAX_TYPICAL_ERROR = 0.5
 _KEYS = ["region_code", "origin"]
 _CELL = ["is_weekend", "hour_no"]
 
+# Gives the ``region_outlook`` for a list of origins.
+Outlook = Callable[[list[date]], DataFrame]
+
 
 def region_loads(hourly_points: DataFrame, series_map: DataFrame) -> DataFrame:
     """``(region_code, hour_start, load)`` in megawatt-hours. A zero or a flipped sign is a meter fault, not a load."""
@@ -53,13 +56,7 @@ def region_loads(hourly_points: DataFrame, series_map: DataFrame) -> DataFrame:
 
 def region_temperatures(station_readings: DataFrame, sites: DataFrame) -> DataFrame:
     """``(region_code, obs_date, mean_temp)``: the mean over the stations of the region's cities."""
-    station_days = in_fahrenheit(pivot_observations(temperature_readings(station_readings).distinct()))
-    return (
-        station_days.join(sites.select("station_id", "region_code").distinct(), "station_id")
-        .groupBy("region_code", "obs_date")
-        .agg(F.avg((plausible("tmax") + plausible("tmin")) / 2).alias("mean_temp"))
-        .dropna()
-    )
+    return region_means(observed_temperatures(station_readings), sites, "mean_temp", "obs_date")
 
 
 @dataclass(frozen=True)
@@ -70,12 +67,15 @@ class WeekAhead:
     backtest: DataFrame
 
 
-def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, coverage: float = 0.9) -> WeekAhead:
+def forecast_week(
+    loads: DataFrame, temperatures: DataFrame, origin: date, outlook: Outlook | None = None, coverage: float = 0.9
+) -> WeekAhead:
     """Forecast the 168 hours of the seven days after ``origin``, for every region with any load up to that day.
 
     The band from ``lower`` to ``upper`` should hold the share ``coverage`` of actual loads. It widens where
-    ``history_days``, the region's complete days weighted by their recency, are few. ``temp_source`` is ``own``,
-    ``pooled`` for a region that has to go by the mean of all others, or ``none`` if no temperature is known at all.
+    ``history_days``, the region's complete days weighted by their recency, are few. ``temp_source`` is ``forecast``
+    for a day that the ``outlook`` covers, else ``own``, or ``pooled`` for a region that has to go by the mean of all
+    others, or ``none`` if no temperature is known at all.
     """
     hours = _with_calendar(loads).where(F.col("obs_date") <= origin)
     hours = pin(_with_day_levels(_with_trust(hours), F.col("log_load")))
@@ -83,7 +83,12 @@ def forecast_week(loads: DataFrame, temperatures: DataFrame, origin: date, cover
     hours = pin(_with_day_levels(_with_common_offset(hours, common), F.col("log_load") - F.col("common_offset")))
 
     origins = _origins(hours.agg(F.min("obs_date")).first()[0] or origin, origin)
-    forecasts = pin(_point_forecasts(hours, temperatures, common, origins))
+    known = _seen_from(temperatures, origins)
+    if outlook:
+        known = known.join(outlook(origins), [*_KEYS, "obs_date"], "full")
+    else:
+        known = known.withColumn("outlook_temp", F.lit(None).cast("double"))
+    forecasts = pin(_point_forecasts(hours, pin(known), common, origins))
     tested = pin(_beside_actuals(forecasts.where(F.col("origin") < origin), hours))
     forecast = _with_bands(forecasts.where(F.col("origin") == origin), tested, coverage).select(
         "region_code",
@@ -137,7 +142,7 @@ def _point_forecasts(hours: DataFrame, temperatures: DataFrame, common: DataFram
         F.exp(F.max("day_level")).alias("demand"), F.max("completeness").alias("completeness")
     )
     future = (
-        _future_levels(_seen_from(days, origins), pin(_seen_from(temperatures, origins)))
+        _future_levels(_seen_from(days, origins), temperatures)
         .withColumn("is_weekend", is_weekend("obs_date"))
         .withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(_own_profiles(_seen_from(hours, origins)), [*_KEYS, "hour_no"], "left")
@@ -197,13 +202,15 @@ def _with_temperatures(calendar: DataFrame, temperatures: DataFrame) -> DataFram
     region = Window.partitionBy(*_KEYS)
     pooled = temperatures.groupBy("origin", "obs_date").agg(F.avg("mean_temp").alias("pooled_temp"))
     has_own, has_pooled = (F.count(name).over(region) > 0 for name in ("mean_temp", "pooled_temp"))
+    if_forecast = F.when(F.col("outlook_temp").isNotNull(), "forecast")
     known = calendar.join(F.broadcast(pooled), ["origin", "obs_date"], "left").withColumns(
         {
-            "temp_source": F.when(has_own, "own").when(has_pooled, "pooled").otherwise("none"),
+            "temp_source": if_forecast.when(has_own, "own").when(has_pooled, "pooled").otherwise("none"),
             "mean_temp": F.when(has_own, F.col("mean_temp")).otherwise(F.col("pooled_temp")),
         }
     )
-    expected = _with_expectation(known, "mean_temp", F.lit(1.0), "expected_temp", follow_trend=True)
+    drifting = _with_expectation(known, "mean_temp", F.lit(1.0), "drifted_temp", follow_trend=True)
+    expected = drifting.withColumn("expected_temp", F.coalesce("outlook_temp", "drifted_temp"))
     return expected.withColumn("mean_temp", F.coalesce("mean_temp", "expected_temp", F.lit(DEGREE_DAY_BASE)))
 
 

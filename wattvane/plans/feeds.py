@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane.functions.dates import DEFAULT_WINDOW_DAYS, trailing_window
-from wattvane.operators import feeds
+from wattvane.operators import feeds, outlook
 from wattvane.plans.defaults import FEEDS_CAPTURED
 from wattvane.sources.catalog import Catalog
 
@@ -32,3 +32,9 @@ def backfill_plan(
     """The date ranges in the window that each site still lacks."""
     tables = Catalog(spark, data_dir)
     return feeds.backfill_plan(tables.sites, tables.weather, tables.energy, trailing_window(as_of, days))
+
+
+def weather_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and error of each station's temperature forecasts, by how many days ahead they were made."""
+    tables = Catalog(spark, data_dir)
+    return outlook.forecast_skill(tables.weather_forecasts, outlook.observed_temperatures(tables.station_readings))

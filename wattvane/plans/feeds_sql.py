@@ -1,6 +1,16 @@
 """DuckDB statements of what the feed monitoring queries return."""
 
-from wattvane.plans.common_sql import GRID, HOURLY, IS_ANSWER, READINGS, STORED, records_of
+from wattvane.plans.common_sql import (
+    GRID,
+    HOURLY,
+    IS_ANSWER,
+    MEAN_TEMPERATURES,
+    READINGS,
+    STORED,
+    plausible,
+    records_of,
+    valid_date,
+)
 
 FEED_HEALTH = f"""
 SELECT feed, date_trunc('hour', fetched_at) AS hour_start, count(*) AS calls,
@@ -53,3 +63,17 @@ lacking AS (
     FROM wanted ANTI JOIN covered USING (city, dataset, obs_date))
 SELECT city, dataset, min(obs_date) AS gap_start, max(obs_date) AS gap_end, count(*)::INT AS gap_days, feed_key
 FROM lacking GROUP BY city, dataset, feed_key, run"""
+
+FORECAST_SKILL = f"""
+WITH {READINGS},
+observed AS (SELECT station_id, obs_date, {MEAN_TEMPERATURES} FROM readings GROUP BY ALL),
+errors AS (
+    SELECT f.station_id, lead_days,
+        ({plausible("f.tmax")} + {plausible("f.tmin")} - {plausible("o.tmax")} - {plausible("o.tmin")}) / 2 AS error
+    FROM weather_forecasts f JOIN observed o ON o.station_id = f.station_id AND obs_date = {valid_date("date_text")}
+    WHERE NOT isnan(error) AND lead_days IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY f.station_id, obs_date, lead_days ORDER BY received_at DESC, forecast_id DESC))
+SELECT station_id, lead_days, count(*) AS day_count, avg(error) AS bias, avg(abs(error)) AS mean_error,
+    sqrt(avg(error * error)) AS rmse
+FROM errors GROUP BY ALL"""

@@ -1,12 +1,14 @@
 """Fitted models of how demand answers to weather, and forecasts built on them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane.jobs import training
 from wattvane.models import degree_days, imputation, panel_effect, slopes, smoothing, week_ahead
 from wattvane.operators.daily import daily_demand, demand_days, usable_days, with_degree_days
+from wattvane.operators.outlook import observed_temperatures, region_outlook
 from wattvane.plans.defaults import CLASSIFIER_TRAINED_UNTIL, FEEDS_CAPTURED, FORECAST_TRAINED_UNTIL
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.tables import write_table
@@ -105,3 +107,15 @@ def week_ahead_hourly_forecast(
     loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
     temperatures = week_ahead.region_temperatures(tables.station_readings, tables.sites)
     return training.publish_week_ahead(loads, temperatures, out_dir, as_of)
+
+
+def week_ahead_from_weather_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = FEEDS_CAPTURED
+) -> DataFrame:
+    """Write the same week of hourly load, driven by the weather service's bias-corrected forecasts."""
+    tables, out_dir = Catalog(spark, data_dir), out_dir or new_folder(spark, "model")
+    loads = week_ahead.region_loads(tables.hourly_points, tables.series_map)
+    temperatures = week_ahead.region_temperatures(tables.station_readings, tables.sites)
+    observed = observed_temperatures(tables.station_readings)
+    outlook = partial(region_outlook, tables.weather_forecasts, observed, tables.sites)
+    return training.publish_week_ahead(loads, temperatures, out_dir, as_of, outlook)

@@ -63,6 +63,10 @@ HOURLY_POINTS = _columns(
     point_id=_LONG, series_id=_TEXT, hour_text=_TEXT, demand=_LONG, value_units=_TEXT, received_at=_TIME
 )
 
+WEATHER_FORECASTS = _columns(
+    forecast_id=_LONG, station_id=_TEXT, date_text=_TEXT, lead_days=_INT, tmax=_DOUBLE, tmin=_DOUBLE, received_at=_TIME
+)
+
 WEATHER_DAYS = _columns(obs_date=_DATE, city=_TEXT, tmax=_DOUBLE, tmin=_DOUBLE)
 
 ENERGY_DAYS = _columns(
@@ -91,6 +95,7 @@ TABLES = {
     "station_readings": STATION_READINGS,
     "grid_records": GRID_RECORDS,
     "hourly_points": HOURLY_POINTS,
+    "weather_forecasts": WEATHER_FORECASTS,
     "weather_days": WEATHER_DAYS,
     "energy_days": ENERGY_DAYS,
     "csv_files": CSV_FILES,

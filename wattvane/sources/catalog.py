@@ -61,6 +61,10 @@ class Catalog:
     def hourly_points(self) -> DataFrame:
         return self.read("hourly_points")
 
+    @cached_property
+    def weather_forecasts(self) -> DataFrame:
+        return self.read("weather_forecasts")
+
     @cached_property
     def weather(self) -> DataFrame:
         return self.read("weather_days")
