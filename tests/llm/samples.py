@@ -14,7 +14,8 @@ SCHEMA = pa.schema(
 # Names that the operators use for their results and working columns, and some that need quoting.
 CLASHING_NAMES = """key kept score size content range piece run place line lines origin digest node component bytes
     start end seed words target taken weight copy host path rule verdict token_ids decoded lang_pred n_words
-    rejected_by n_lines kept_bytes count first dotted.name back`tick""".split()
+    rejected_by n_lines kept_bytes count first n_tokens base_score held_out n_shingles keep_id group_size
+    text_sha256 source_size component_id n_bytes base_failed dotted.name back`tick""".split()
 
 
 def corpus(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_same_table, duckdb_over, recording_plans
-from tests.llm.samples import ODD_ROWS, SCHEMA
+from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, SCHEMA
 from wattvane.llm import queries, queries_sql
 
 STATEMENTS = {
@@ -37,8 +37,10 @@ def test_query_matches_its_statement(spark, corpus_folder, query):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_query_gives_one_row_per_input_row_by_plans_that_scale(spark, tmp_path, rows):
     documents = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
+    for name in CLASHING_NAMES:
+        documents = documents.append_column(name, pa.repeat("mine", len(rows)))
     pq.write_table(documents, tmp_path / "documents.parquet")
-    pq.write_table(documents.select([0, 1]).rename_columns(["page_id", "url"]), tmp_path / "pages.parquet")
+    pq.write_table(documents.rename_columns({"doc_id": "page_id", "text": "url"}), tmp_path / "pages.parquet")
     sessions = {query: spark.newSession() for query in [corpus_pipeline.run, *QUERIES]}
     with recording_plans() as plans, ThreadPoolExecutor(4) as pool:
         encoded, *results = pool.map(lambda query: query(sessions[query], str(tmp_path)).toArrow(), sessions)

@@ -34,7 +34,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, sf_dir), _in_fold(1, of=5)
     training = docs.where(~held_out)
     baseline = unigram_scores(docs, train_unigram_model(training))
-    scored = score_documents(docs, train_ngram_model(training)).withColumn("key", document_key())
+    scored = score_documents(docs, train_ngram_model(training)).select("doc_id", "score", document_key().alias("key"))
     return scored.join(baseline, "key").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
