@@ -36,6 +36,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "symbols": clean.replace(" ", "## "),
         "few_letters": " ".join(map(str, range(100, 160))),
         "shouting": clean.upper(),
+        "stuttering": " ".join(f"{word} {word}" for word in clean.split()),
         "repeated_lines": "\n".join(f"{word}\nread on" for word in clean.split()),
     }
     judged = judge_quality(corpus(spark, [(0, text, name) for name, text in texts.items()]))

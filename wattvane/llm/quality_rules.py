@@ -62,6 +62,11 @@ def n_shouted_words(text: Text) -> Column:
     return F.regexp_count(text.chars, F.lit(r"(?<!\S)[^\s\p{L}]*+\p{Lu}{2}[^\s\p{Ll}]*+(?!\S)")).cast("long")
 
 
+def n_stuttered_words(text: Text) -> Column:
+    """Words that equal the word before them."""
+    return F.size(F.filter(text.words, lambda word, at: word == F.get(text.words, at - 1))).cast("long")
+
+
 def n_dup_lines(text: Text) -> Column:
     """Lines with a word that equal an earlier line."""
     return let(_lines_with_words(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
@@ -106,6 +111,7 @@ DEFAULT_RULES = (
     Rule("symbols", n_symbols, lambda count, words: 100 * count > 30 * words),
     Rule("few_letters", n_letterless_words, lambda count, words: 2 * count > words),
     Rule("shouting", n_shouted_words, lambda count, words: 100 * count > 60 * words),
+    Rule("stuttering", n_stuttered_words, lambda count, words: 100 * count > 30 * words),
     Rule("repeated_lines", dup_line_share, lambda share, _: share > 0.3),
 )
 

@@ -33,6 +33,7 @@ SELECT doc_id, len(words) AS n_words,
         AND 100 * n_symbols <= 30 * n_words
         AND 2 * len([word FOR word IN words IF NOT regexp_matches(word, '\pL')]) <= n_words
         AND 100 * len([word FOR word IN words IF regexp_full_match(word, '\PL*\p{{Lu}}{{2}}\P{{Ll}}*')]) <= 60 * n_words
+        AND 100 * len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) <= 30 * n_words
         AND 1 - length(array_to_string(list_distinct(lines), '')) / length(array_to_string(lines, '')) <= 0.3 AS kept
 FROM split LEFT JOIN covered USING (doc_id)"""
 

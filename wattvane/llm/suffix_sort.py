@@ -49,7 +49,7 @@ def _multikey_quicksort(
 ) -> tuple[np.ndarray, list[list[int]]]:
     """The order up to ``max_depth``, and ``first, size, depth`` of each group that is still tied.
 
-    Every round splits all open groups three ways around a pivot; the equal part goes on to the next character.
+    Every pass splits all open groups three ways around a pivot; the equal part goes on to the next character.
     """
     words, order, tied = eight_bytes_at(data, ">"), np.arange(len(starts)), []
     groups = np.array([[0, len(starts), 0]] if len(starts) > 1 else [], np.int64).reshape(-1, 3)
