@@ -49,7 +49,8 @@ def test_nearest_sites_match_brute_force(spark, places, count, within_km):
     assert tuples(found, "name place neighbour") == brute_force(queries, targets, count, within_km)
 
 
-def test_long_chains_and_hubs_are_connected_across_batches(spark):
+def test_long_chains_and_hubs_are_connected_across_batches(spark, monkeypatch):
+    monkeypatch.setattr("wattvane.operators.components.BATCH_EDGES", 40)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     chain = [(n, n + 1) for n in range(1500)]

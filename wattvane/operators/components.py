@@ -4,9 +4,12 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 node joins the first node, in a fresh hash order, that it is known to reach, and the graph is rewritten on the
 merged nodes. It shrinks by a constant factor per pass, so a chain of any length takes logarithmically many
 passes. A hub needs no special care: its edges stay spread out, and its choice is an ordinary aggregate.
+Once the edges that remain fit one batch, that batch settles them all.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 
 from wattvane.workspace import pin
 
+# A task links about this many edges at a time.
+BATCH_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(a, b)`` links to another node.
@@ -23,8 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = pin(_simplified(edges))
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merged = pin(_merge_targets(edges, seed=len(merges)))
+    while count := edges.count():
+        pointers = _batch_pointers(edges.coalesce(math.ceil(count / BATCH_EDGES)), seed=len(merges))
+        if count <= BATCH_EDGES:
+            merges.append(pin(pointers.select("node", F.col("first").alias("component"))))
+            break
+        pointers = pin(pointers.groupBy("node").agg(F.min_by("first", "first_order").alias("component")))
+        merged = pin(_follow(pointers, "component", pointers))
         merges.append(merged)
         edges = pin(_simplified(_follow(_follow(edges, "a", merged), "b", merged)))
 
@@ -41,21 +52,27 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the first node that any batch of edges links it to, then follow that node's pointer."""
+def _batch_pointers(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node of a batch, the ``first`` node that it reaches by that batch's edges alone."""
     node_type = edges.schema["a"].dataType.simpleString()
     ordered = edges.withColumns({f"order_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    pointers = pin(
-        ordered.mapInPandas(_link_within_batches, f"node {node_type}, first_order long, first {node_type}")
-        .groupBy("node")
-        .agg(F.min_by("first", "first_order").alias("component"))
-    )
-    return _follow(pointers, "component", pointers)
+    link = partial(_link_within_batches, BATCH_EDGES)
+    return ordered.mapInPandas(link, f"node {node_type}, first_order long, first {node_type}")
+
+
+def _gathered(parts: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= size:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
 
 
-def _link_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each node of an Arrow batch, the first node that it reaches by that batch's edges alone."""
-    for batch in batches:
+def _link_within_batches(size: int, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _gathered(parts, size):
         ends, nodes = pd.factorize(np.concatenate([batch["a"], batch["b"]]))
         order = np.empty(len(nodes), np.int64)
         order[ends] = np.concatenate([batch["order_a"], batch["order_b"]])
