@@ -83,6 +83,12 @@ def test_a_large_family_is_connected_in_small_tiles_at_linear_cost(spark, monkey
     assert max(sizes) < 100 and sum(sizes) <= 3 * 1500
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup._Linker, "_exhaustive_tiles", None)
+    docs = corpus(spark, [(n, f"{prose(0, 174)} {prose(n, 30)}") for n in range(1, 400)])
+    assert near_duplicates(docs, slice_shingles=100_000).where("kept").count() == 399
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
     assert tuples(near_duplicates(docs)) == [

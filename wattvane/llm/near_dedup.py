@@ -6,7 +6,9 @@ full sets. Comparisons run in *tiles* of bounded size, which skip nodes that are
 a spanning forest, so pairs are never listed.
 
 The first round puts each node in at most two tiles with likely partners, and connects a family of any size at
-linear cost. The second is exhaustive: any two nodes that share a bucket and are still apart meet in some tile.
+linear cost. The second is exhaustive: any two nodes that share a bucket and are still apart meet in some tile,
+unless a count of the shingles that they share with any other component proves that they cannot be linked. That
+count takes linear time, and empties the huge buckets that boilerplate and templates make.
 """
 
 import hashlib
@@ -20,8 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.errors import ConfigurationError
+from wattvane.functions.columns import named
 from wattvane.llm.buffers import (
     as_binary,
+    as_lists,
     as_struct,
     bytes_of,
     chunks,
@@ -139,6 +143,22 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _in_open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
+    """The members of buckets that span several components and were not all in one tile, with ``summaries`` of them.
+
+    ``home`` is the component of greatest ``mass`` in the bucket.
+    """
+    is_open = (F.min("component") < F.max("component")) & (F.min("tile") < F.max("tile"))
+    home = F.max(F.struct("mass", "component"))
+    buckets = members.groupBy("bucket").agg(*named({"home": home, "is_open": is_open, **summaries}))
+    return pin(members.join(pin(buckets.where("is_open").drop("is_open")), "bucket"))
+
+
+def _as_ratio(threshold: float) -> tuple[int, int]:
+    """The threshold in whole numbers, so that a similarity of exactly 0.8 reaches 0.8."""
+    return Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+
+
 class _Linker:
     """The two rounds of comparisons among the nodes that share a bucket with another."""
 
@@ -158,9 +178,13 @@ class _Linker:
         likely = pin(self._likely_tiles())
         links = self._links(likely.select("tile", "node", F.col("node").alias("component")).distinct())
         labels = pin(connected_components(links))
-        unsettled = self._unsettled(labels, likely.where("turn = 0").select("node", "tile"))
-        if unsettled.isEmpty() or (more := self._links(self._exhaustive_tiles(unsettled))).isEmpty():
+
+        nodes = pin(_with_component(likely.where("turn = 0").select("node", "weight", "tile"), labels))
+        nodes = nodes.join(pin(nodes.groupBy("component").agg(F.sum("weight").alias("mass"))), "component")
+        unsettled = _in_open_buckets(pin(self._members.select("bucket", "node").join(nodes, "node")))
+        if unsettled.isEmpty() or (unsettled := self._able_to_link(unsettled)).isEmpty():
             return labels
+        more = self._links(self._exhaustive_tiles(unsettled))
         return connected_components(labels.toDF("a", "b").unionByName(more))
 
     def _likely_tiles(self) -> DataFrame:
@@ -171,23 +195,39 @@ class _Linker:
         placed = pin(homes.select("node", "weight", F.posexplode("homes").alias("turn", "group")))
         return self._sliced(placed, F.xxhash64("node", "turn")).withColumn("tile", F.xxhash64("group", "slice"))
 
-    def _unsettled(self, labels: DataFrame, first_tiles: DataFrame) -> DataFrame:
-        """The members of buckets that span several components, unless one tile has already held them all."""
-        members = pin(self._members.drop("pivot").join(_with_component(first_tiles, labels), "node"))
-        is_open = (F.min("component") < F.max("component")) & (F.min("tile") < F.max("tile"))
-        buckets = members.groupBy("bucket").agg(F.min("component").alias("home"), is_open.alias("is_open"))
-        return pin(members.drop("tile").join(pin(buckets.where("is_open").drop("is_open")), "bucket"))
+    def _able_to_link(self, members: DataFrame) -> DataFrame:
+        """The members whose similarity with a node of another component in their bucket may reach the threshold.
+
+        At best the intersection is all that the node shares with other components. The union holds the node's own
+        set and the partner's private shingles, of which there are no fewer than any member of the bucket has.
+        """
+        width, (needed, out_of) = self._width, _as_ratio(self._threshold)
+
+        @F.arrow_udf("array<long>")
+        def shingles_of(texts: pa.Array) -> pa.Array:
+            sets = (shingle_sets(part, width) for part in chunks(texts))
+            return pa.concat_arrays([as_lists(shingles.view(np.int64), offsets) for shingles, offsets in sets])
+
+        nodes = self._texts.join(members.select("node", "component").distinct(), "node")
+        sets = pin(nodes.select("node", "component", shingles_of("text").alias("set")))
+        held = sets.select("node", "component", F.explode("set").alias("shingle"))
+        spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+        counts = held.join(pin(spread.where("crosses")), "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+
+        size, shared = F.col("weight") - _NODE_OVERHEAD, F.col("shared")
+        able = pin(members.drop("home").join(counts, "node").where(out_of * shared >= needed * size))
+        least_union = size + F.col("least_private")
+        return _in_open_buckets(able, least_private=F.min(size - shared)).where(out_of * shared >= needed * least_union)
 
     def _exhaustive_tiles(self, members: DataFrame) -> DataFrame:
         """Send each node to meet every slice of each group that has a member in one of its buckets.
 
-        Small components are grouped with their neighbours. A large one is a group of its own, with a negative
+        Small components are grouped by their heaviest neighbour. A large one is a group of its own, with a negative
         number, and its slices need not meet each other.
         """
-        nodes = pin(members.groupBy("node", "weight", "component").agg(F.min("home").alias("home")))
-        totals = nodes.groupBy("component").agg((2 * F.sum("weight") > self._slice_shingles).alias("is_large"))
-        group = F.when(F.col("is_large"), -1 - F.col("component")).otherwise(F.col("home"))
-        grouped = nodes.join(pin(totals.where("is_large")), "component", "left").withColumn("group", group)
+        is_large = 2 * F.col("mass") > self._slice_shingles
+        group = F.when(is_large, -1 - F.col("component")).otherwise(F.max("home")["component"])
+        grouped = pin(members.groupBy("node", "weight", "component", "mass").agg(group.alias("group")))
         placed = pin(self._sliced(grouped, F.xxhash64("node")).select("node", "component", "group", "slice", "slices"))
 
         in_buckets = members.select("bucket", "node").join(placed, "node")
@@ -230,7 +270,7 @@ def _spanning_links(tile: pa.Table, width: int, threshold: float) -> Iterator[tu
     sizes, rows = np.diff(offsets), band_width(threshold)
     registers = bytes_of(tile["registers"].combine_chunks())[0].reshape(-1, REGISTERS)
     bands = np.ascontiguousarray(registers[:, : REGISTERS // rows * rows]).view(f"S{rows}")
-    needed, out_of = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    needed, out_of = _as_ratio(threshold)
 
     for own in range(len(component) - 1):
         others = own + np.flatnonzero(component[own:] != component[own])
