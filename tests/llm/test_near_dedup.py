@@ -41,7 +41,8 @@ def sketches(*sets):
 
 def test_sketches_merge_and_tell_size_and_similarity():
     items = np.random.default_rng(0).integers(0, 2**64, 10_000, np.uint64)
-    one, other, union, far, single, empty = sketches(items[:9000], items[1000:], items, items[4000:], items[:1], items[:0])
+    sets = items[:9000], items[1000:], items, items[4000:], items[:1], items[:0]
+    one, other, union, far, single, empty = sketches(*sets)
     assert (set_sketch.merge(one, other) == union).all() and (single == sketches(items[:1])[0]).all()
     assert single.all() and not empty.any()
     assert set_sketch.estimate_size(np.stack([union, single])) == pytest.approx([10_000, 1], rel=0.2)

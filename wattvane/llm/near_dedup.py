@@ -5,7 +5,7 @@ candidates. A candidate whose sketches make the threshold very unlikely is dropp
 full sets. Comparisons run in *tiles* of bounded size, which skip nodes that are already connected and return only
 a spanning forest, so pairs are never listed.
 
-The first round puts each node in at most two tiles with likely partners, and connects a family of any size at
+The first pass puts each node in at most two tiles with likely partners, and connects a family of any size at
 linear cost. The second is exhaustive: any two nodes that share a bucket and are still apart meet in some tile,
 unless a count of the shingles that they share with any other component proves that they cannot be linked. That
 count takes linear time, and empties the huge buckets that boilerplate and templates make.
@@ -38,6 +38,7 @@ from wattvane.llm.buffers import (
 from wattvane.llm.corpus import document_key, keep_listed, limit_arrow_batches, run_steps, whole_text
 from wattvane.llm.set_sketch import REGISTERS, JointEstimate, sketch_sets
 from wattvane.operators.components import connected_components
+from wattvane.operators.joins import shuffled
 from wattvane.workspace import pin
 
 SHINGLE_WORDS = 5
@@ -118,14 +119,14 @@ def _components(docs: DataFrame, width: int, threshold: float, slice_shingles: i
     def build() -> DataFrame:
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         rows = pin(texts.select("key", F.inline(F.array(describe_set("text")))))
-        firsts = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers").agg(F.min("key").alias("key"))
-        nodes = pin(firsts.withColumn("node", F.monotonically_increasing_id()))
+        equal_sets = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
+        nodes = pin(equal_sets.agg(F.min("key").alias("key")).withColumn("node", F.monotonically_increasing_id()))
 
         labelled = _with_component(nodes, _Linker(nodes, texts, width, threshold, slice_shingles).components())
         labelled = pin(labelled.select("digest", "key", "component"))
         leaders = pin(labelled.groupBy("component").agg(F.min("key").alias("first")))
-        by_set = labelled.join(leaders, "component").select("digest", "first")
-        return rows.join(by_set, "digest", "left").select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+        led = rows.join(labelled.join(leaders, "component").select("digest", "first"), "digest", "left")
+        return led.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
     return run_steps(docs.sparkSession, build)
 
@@ -160,18 +161,19 @@ def _as_ratio(threshold: float) -> tuple[int, int]:
 
 
 class _Linker:
-    """The two rounds of comparisons among the nodes that share a bucket with another."""
+    """The two passes of comparisons among the nodes that share a bucket with another."""
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, width: int, threshold: float, slice_shingles: int):
         self._width, self._threshold, self._slice_shingles = width, threshold, slice_shingles
         rows = band_width(threshold)
-        bands = [F.xxhash64(F.lit(at), F.substring("registers", at * rows + 1, rows)) for at in range(REGISTERS // rows)]
+        starts = range(0, REGISTERS - rows + 1, rows)
+        bands = [F.xxhash64(F.lit(start), F.substring("registers", start + 1, rows)) for start in starts]
         weight = (F.col("n_shingles") + _NODE_OVERHEAD).alias("weight")
         banded = nodes.select("node", weight, F.explode(F.array(*bands)).alias("bucket"))
-        shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-        self._members = pin(banded.join(pin(shared.drop("size")), "bucket"))
+        buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+        self._members = pin(banded.join(shuffled(pin(buckets.where("size > 1").drop("size"))), "bucket"))
         candidates = nodes.join(self._members.select("node").distinct(), "node").select("key", "node", "registers")
-        self._texts = pin(texts.join(candidates, "key").dropDuplicates(["key"]).drop("key"))
+        self._texts = shuffled(pin(texts.join(shuffled(candidates), "key").dropDuplicates(["key"]).drop("key")))
 
     def components(self) -> DataFrame:
         """``node, component`` for the nodes that are linked with another."""
