@@ -84,7 +84,7 @@ class CsvTable:
     def _folder(self) -> str | None:
         """Where the current rows lie. A process that was killed between the two renames left them outgoing."""
         folder = self.path if Location(self.spark, self.path).exists() else self._outgoing
-        return folder if Location(self.spark, f"{folder}/{_DESCRIPTION}").exists() else None
+        return folder if Location(self.spark, folder).holds(_DESCRIPTION) else None
 
     def _description(self, folder: str) -> dict:
         return json.loads(Location(self.spark, f"{folder}/{_DESCRIPTION}").read_text())

@@ -23,6 +23,10 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with such an entry."""
+        return self.is_folder() and self._files.exists(self._path_type(self._path, name))
+
     def names(self) -> Iterator[str]:
         """The names in this folder, fetched as they are asked for. A file gives its own name."""
         entries = self._files.listStatusIterator(self._path)

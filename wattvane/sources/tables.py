@@ -46,7 +46,7 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
         return own_csv.read()
     if not location.exists():
         raise MissingTableError(f"Input table not found: {path}")
-    if Location(spark, f"{path}/_versions").exists():
+    if location.holds("_versions"):
         return VersionedTable(spark, path).read()
     first_name = next((name for name in location.names() if not name.startswith(("_", "."))), None)
     if first_name in (None, "data"):
