@@ -242,7 +242,8 @@ class _Linker:
             .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
         )
         own, other = F.xxhash64("group", "slice"), F.xxhash64("other", "other_slice")
-        return meetings.select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "node", "component")
+        tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
+        return meetings.select(tile.alias("tile"), "node", "component")
 
     def _sliced(self, nodes: DataFrame, draw: Column) -> DataFrame:
         """Add the number of ``slices`` that each node's ``group`` needs, and the node's ``slice``."""
