@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.operators.joins import shuffled
 from wattvane.workspace import pin_result, session_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -73,19 +74,20 @@ def with_findings(
 ) -> DataFrame:
     """Look each row up in ``findings``, which has at most one row per ``key``, and add ``results`` of what is found.
 
-    ``results`` gets a struct of the other columns of ``findings``, or null for a row that is not listed.
+    ``results`` gets a struct of the other columns of ``findings``, or null for a row that is not listed. Findings
+    grow with the corpus and compress well, so they are never broadcast on the strength of their stored size.
     """
     key_name, found_name = unused_name(), unused_name()
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found_name))
-    joined = rows.join(packed, key == F.col(key_name), "left")
+    joined = rows.join(shuffled(packed), key == F.col(key_name), "left")
     return joined.withColumns(dict(results(F.col(found_name)))).drop(key_name, found_name)
 
 
 def keep_listed(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of each document whose ``key`` is in ``keys``."""
     name = unused_name()
-    listed = docs.withColumn(name, document_key()).join(keys.select(F.col("key").alias(name)), name, "left_semi")
-    return listed.dropDuplicates([name]).drop(name)
+    listed = shuffled(keys.select(F.col("key").alias(name)))
+    return docs.withColumn(name, document_key()).join(listed, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def unused_name() -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.llm.corpus import WORD, document_key, run_steps, unused_name, whole_text
-from wattvane.operators.joins import join_nulls_equal
+from wattvane.operators.joins import join_nulls_equal, shuffled
 from wattvane.operators.ordering import with_running_total
 from wattvane.workspace import pin
 
@@ -54,7 +54,7 @@ class Mixture:
         passes = join_nulls_equal(passes, self.documents, ["key", "source"]).where(2 * F.col("words") >= F.col("size"))
         name = unused_name()
         once = docs.withColumn(name, F.struct(document_key().alias("key"), "source")).dropDuplicates([name])
-        return once.join(passes.select(F.struct("key", "source").alias(name)), name).drop(name)
+        return once.join(shuffled(passes.select(F.struct("key", "source").alias(name))), name).drop(name)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
