@@ -4,12 +4,14 @@ import codecs
 import hashlib
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import tuples
+from tests.comparing import plan_of
 from tests.llm.samples import ODD_ROWS, corpus, with_clashing_columns
 from wattvane.errors import ConfigurationError
 from wattvane.llm import queries
@@ -42,25 +44,31 @@ def merged(data, ranks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc", max_size=40)))
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc", max_size=40))
+)
 def test_any_ranks_give_the_tokens_of_plain_merging_even_with_little_memory(tokens, texts):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", "c", *tokens])}
-    transducer = MergeTransducer(ranks, max_transitions=25)
-    for text in texts:
-        assert transducer.encode(text.encode()) == merged(text.encode(), ranks)
-    assert transducer.transitions <= 25
+    expected = [merged(text.encode(), ranks) for text in texts]
+    assert MergeTransducer(ranks).encode(pa.array(texts * 64, pa.string())).to_pylist() == expected * 64
+    forgetful = MergeTransducer(ranks, max_transitions=18)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("wattvane.llm.transducer._BYTES_AT_ONCE", 7)
+        assert forgetful.encode(pa.array(texts, pa.string())).to_pylist() == expected
+    assert forgetful.transitions <= 25
 
 
 def test_an_endless_word_needs_few_states_and_little_lookahead(vocabulary):
     transducer = MergeTransducer(vocabulary.ranks)
-    transducer.encode(b"abracadabra" * 20_000)
+    transducer.encode(pa.array(["abracadabra" * 20_000]))
     assert transducer.transitions < 100 and transducer.lookahead < 20
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "\x1c", "\x85", "<|endoftext|>", "12"])))
 def test_any_text_gets_the_ids_of_the_library(encoder, library_encode, parts):
-    assert encoder.encode("".join(parts)).tolist() == library_encode("".join(parts))
+    texts = [*parts, "".join(parts), " ".join(parts)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library_encode, texts))
 
 
 def test_a_character_is_released_with_its_last_byte():
@@ -96,4 +104,6 @@ def test_the_query_on_the_sample_corpus(spark, corpus_folder, sample_documents,
         ids = library_encode(doc["text"])
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"])]
         expected.append((doc["doc_id"], len(ids), *digests))
-    assert tuples(queries.token_round_trip(spark, corpus_folder)) == expected
+    found = queries.token_round_trip(spark, corpus_folder)
+    assert (plan_of(found).count("ArrowEvalPython"), plan_of(found).count("bpe_encode")) == (1, 1)
+    assert tuples(found) == expected

@@ -2,29 +2,27 @@
 
 import base64
 import os
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.errors import ConfigurationError
-from wattvane.llm.buffers import as_lists, bytes_of, offsets_of
-from wattvane.llm.corpus import limit_arrow_batches, whole_text
+from wattvane.llm.buffers import as_binary, as_lists, as_struct, bytes_of, offsets_of
+from wattvane.llm.corpus import limit_arrow_batches, unused_name, whole_text
 from wattvane.llm.transducer import MergeTransducer
 
 # The pre-tokenisation pattern of GPT-2: contractions, letters, digits, other marks, white space.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_PIECES = 300_000
-_MAX_REMEMBERED_LENGTH = 32
 _DECODE_STEP_BYTES = 1 << 16
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -50,25 +48,41 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
 
-class Encoder(dict):
-    """Encodes texts. As a mapping it remembers the packed ids of recent pieces, since most pieces recur."""
+class Encoder:
+    """Encodes batches of texts. Words recur, so each distinct one is split once and each distinct piece merged once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks
         self._split = regex.compile(vocabulary.pattern).findall
+        self._cuts_at_spaces = vocabulary.pattern == GPT2_PATTERN
         self._transducer = MergeTransducer(vocabulary.ranks)
+        self._tokens = pa.array(list(vocabulary.ranks), pa.binary())
+        self._token_ids = pa.array([[rank] for rank in vocabulary.ranks.values()], pa.list_(pa.int32()))
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = array("i", [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)).tobytes()
-        if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_of(texts)
+        cuts = _word_bounds(data, offsets) if self._cuts_at_spaces else offsets
+        words = as_binary(data, cuts).view(pa.string()).dictionary_encode()
+        split = [self._split(word, concurrent=False) for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._split(text, concurrent=False))), np.int32)
+        merged = self._transducer.encode(pieces.dictionary)
+        piece_ids = pc.coalesce(self._token_ids.take(pc.index_in(pieces.dictionary, self._tokens)), merged)
+        word_ids = _joined(piece_ids.take(pieces.indices), offsets_of([len(parts) for parts in split]))
+        return _joined(word_ids.take(words.indices), np.searchsorted(cuts, offsets))
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the spaces beside a visible ASCII character, which begin a match of the pattern."""
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = True
+    is_visible = data - 33 < 94
+    is_edge[1:-2] |= (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:] & ~is_edge[2:-1])
+    return np.flatnonzero(is_edge)
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists between consecutive bounds."""
+    return as_lists(lists.values, lists.offsets.to_numpy()[bounds])
 
 
 class Utf8Stream:
@@ -122,8 +136,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         held = shared.value
         if "encoder" not in held:
             held["encoder"] = Encoder(Vocabulary(held["ranks"], held["pattern"]))
-        ids = [held["encoder"].encode(text) for text in texts.to_pylist()]
-        return as_lists(np.concatenate([np.empty(0, np.int32), *ids]), offsets_of([len(row) for row in ids]))
+        return held["encoder"].encode(texts)
 
     return docs.withColumn("token_ids", bpe_encode(whole_text()))
 
@@ -136,14 +149,18 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spelling = pa.array([by_id.get(rank, _REPLACEMENT) for rank in range(unknown + 1)], pa.large_binary())
     shared = rows.sparkSession.sparkContext.broadcast(spelling)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(rows.select("token_ids").schema.add("decoded", "string"))
     def bpe_decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         data, token_offsets = bytes_of(shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         bounds = token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return pa.array([_decoded(data[start:end]) for start, end in pairwise(bounds)], pa.string())
+        texts = [_decoded(data[start:end]) for start, end in pairwise(bounds)]
+        return as_struct(token_ids=lists, decoded=pa.array(texts, pa.string()))
 
-    return rows.withColumn("decoded", bpe_decode("token_ids"))
+    # The ids pass through the decoder. Freshly encoded ids then have one reader, and one worker does both steps.
+    both = unused_name()
+    decoded = rows.withColumn(both, bpe_decode("token_ids"))
+    return decoded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
 def _decoded(data: np.ndarray) -> str:

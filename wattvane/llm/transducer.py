@@ -8,89 +8,154 @@ the input (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). A
 deterministic machine; the bytes that it has read and not yet emitted identify it.
 """
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
+from functools import cache
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 
-# Built states are forgotten beyond this many transitions, which take about 60 MB.
-MAX_TRANSITIONS = 250_000
-
-Tokens = tuple[int, ...]
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
+from wattvane.llm.buffers import as_lists, bytes_of, spell_out
 
-class _State:
-    """``guesses`` maps the start of the unfinished token within ``pending`` to the tokens before it."""
+# Built states are forgotten beyond this many transitions, which take about 150 MB.
+MAX_TRANSITIONS = 500_000
 
-    __slots__ = ("pending", "guesses", "moves")
+_BYTES_AT_ONCE = 1 << 19
+# Strings advance together while at least this many are unfinished. Fewer are faster one by one.
+_MIN_IN_STEP = 64
 
-    def __init__(self, pending: bytes, guesses: dict[int, Tokens]):
-        self.pending, self.guesses = pending, guesses
-        self.moves: dict[int, tuple[_State, Tokens]] = {}
+Tokens = tuple[int, ...]
+# Where the unfinished token begins within the pending bytes, and the tokens before it.
+Guess = tuple[int, Tokens]
 
 
 class MergeTransducer:
-    """Encodes bytes as repeatedly merging the leftmost pair of lowest rank would, in one pass from the left."""
+    """Encodes bytes as repeatedly merging the leftmost pair of lowest rank would, in one pass from the left.
+
+    States and arcs are numbers, and state 0 is the start. An arc's label packs the state that it leaves and the
+    byte that it reads. Every arc emits some tokens, often none, and so does every state when the input ends there.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         self._ranks, self._max_transitions = ranks, max_transitions
         self._spelling = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._states: dict[bytes, _State] = {}
-        self._start = _State(b"", {0: ()})
         self._forget()
 
-    def encode(self, data: bytes) -> list[int]:
-        state, tokens = self._start, []
-        for byte in data:
-            state, emitted = state.moves.get(byte) or self._determinise(state, byte)
-            tokens += emitted
-        tokens += state.guesses[len(state.pending)]
-        return tokens
+    def encode(self, strings: pa.Array) -> pa.ListArray:
+        """The tokens of each string. A string that is cut off by the end of one stretch carries its state on."""
+        data, offsets = bytes_of(strings)
+        tokens, token_offsets, count, state = [np.empty(0, np.int32)], np.zeros_like(offsets), 0, 0
+        for base in range(0, len(data), _BYTES_AT_ONCE):
+            if self.transitions > self._max_transitions:
+                carried = self._pending[state], self._guesses[state]
+                self._forget()
+                state = self._state(*carried)
+            stretch = data[base : base + _BYTES_AT_ONCE]
+            ending = slice(*np.searchsorted(offsets, [base, base + len(stretch)], side="right"))
+            emitted, ends, state = self._transduce(stretch, offsets[ending] - base, state)
+            tokens.append(emitted)
+            token_offsets[ending], count = count + ends, count + len(emitted)
+        return as_lists(np.concatenate(tokens), token_offsets)
+
+    @property
+    def transitions(self) -> int:
+        return len(self._targets)
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(map(len, self._states))
+        return max(map(len, self._pending))
+
+    def _transduce(self, data: np.ndarray, ends: np.ndarray, state: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The tokens of some bytes, where among them the strings with these ``ends`` end, and the last state."""
+        arcs, states = self._walk(data, np.concatenate([[0], ends, [len(data)]]), state)
+        outputs = np.insert(np.asarray(self._arc_outputs)[arcs], ends, np.asarray(self._final_outputs)[states[:-1]])
+        sizes = np.diff(self._output_bounds)[outputs]
+        output, place = spell_out(sizes)
+        tokens = np.asarray(self._output_tokens)[np.asarray(self._output_bounds)[outputs[output]] + place]
+        return tokens, np.cumsum(sizes)[ends + np.arange(len(ends))], states[-1]
+
+    def _walk(self, data: np.ndarray, offsets: np.ndarray, first_state: int) -> tuple[np.ndarray, np.ndarray]:
+        """The arc that reads each byte, and the state in which each string ends."""
+        arcs, states = np.empty(len(data), np.int64), np.zeros(len(offsets) - 1, np.int64)
+        states[0] = first_state
+        known, lengths = pd.Index(np.array(self._labels)), np.diff(offsets)
+
+        @cache
+        def arc_of(label: int) -> int:
+            return known.get_loc(label) if label in known else self._new_arc(label)
+
+        reading, step = np.flatnonzero(lengths), 0
+        while len(reading) >= _MIN_IN_STEP:
+            at = offsets[reading] + step
+            labels = states[reading] << 8 | data[at]
+            taken = known.get_indexer(labels)
+            taken[taken < 0] = [arc_of(label) for label in labels[taken < 0].tolist()]
+            arcs[at], states[reading], step = taken, np.asarray(self._targets)[taken], step + 1
+            reading = reading[lengths[reading] > step]
+        for string in reading:
+            state, start = int(states[string]), offsets[string] + step
+            for at, byte in enumerate(data[start : offsets[string + 1]].tobytes(), start):
+                arcs[at] = arc = arc_of(state << 8 | byte)
+                state = self._targets[arc]
+            states[string] = state
+        return arcs, states
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.moves.clear()
-        self._states = {b"": self._start}
-        self._verdicts: dict[Tokens, bool] = {}
-        self.transitions = 0
-
-    def _determinise(self, state: _State, byte: int) -> tuple[_State, Tokens]:
-        if self.transitions >= self._max_transitions:
-            self._forget()
-        pending = state.pending + bytes((byte,))
-        guesses = {start: before for start, before in state.guesses.items() if pending[start:] in self._beginnings}
-        guesses[len(pending)] = self._tokens_if_ended(pending, guesses)
-
-        emitted = commonprefix(list(guesses.values()))
-        done = sum(len(self._spelling[token]) for token in emitted)
-        target = self._states.get(pending[done:])
-        if target is None:
-            shifted = {start - done: before[len(emitted) :] for start, before in guesses.items()}
-            target = self._states[pending[done:]] = _State(pending[done:], shifted)
-        self.transitions += 1
-        state.moves[byte] = (target, emitted)
-        return target, emitted
-
-    def _tokens_if_ended(self, pending: bytes, guesses: dict[int, Tokens]) -> Tokens:
+        self._states: dict[bytes, int] = {}
+        self._pending, self._guesses, self._final_outputs = [], [], array("i")
+        self._labels, self._targets, self._arc_outputs = array("q"), array("i"), array("i")
+        self._outputs: dict[Tokens, int] = {}
+        self._output_tokens, self._output_bounds = array("i"), array("q", [0])
+        self._interned: dict[Guess, Guess] = {}
+        self._state(b"", [(0, ())])
+
+    def _output(self, tokens: Tokens) -> int:
+        if tokens not in self._outputs:
+            self._outputs[tokens] = len(self._outputs)
+            self._output_tokens.extend(tokens)
+            self._output_bounds.append(len(self._output_tokens))
+        return self._outputs[tokens]
+
+    def _state(self, pending: bytes, guesses: Sequence[Guess]) -> int:
+        if pending not in self._states:
+            self._states[pending] = len(self._states)
+            self._pending.append(pending)
+            self._guesses.append(tuple(self._interned.setdefault(guess, guess) for guess in guesses))
+            self._final_outputs.append(self._output(guesses[-1][1]))
+        return self._states[pending]
+
+    def _new_arc(self, label: int) -> int:
+        target, emitted = self._determinise(*divmod(label, 256))
+        self._labels.append(label)
+        self._targets.append(target)
+        self._arc_outputs.append(self._output(emitted))
+        return len(self._labels) - 1
+
+    def _determinise(self, state: int, byte: int) -> tuple[int, Tokens]:
+        """The state after one more byte, and the tokens that this byte makes certain."""
+        pending = self._pending[state] + bytes((byte,))
+        guesses = [guess for guess in self._guesses[state] if pending[guess[0] :] in self._beginnings]
+        guesses.append((len(pending), self._tokens_if_ended(pending, guesses)))
+        if emitted := guesses[0][1] and commonprefix([before for _, before in guesses]):
+            done = sum(len(self._spelling[token]) for token in emitted)
+            pending, guesses = pending[done:], [(start - done, before[len(emitted) :]) for start, before in guesses]
+        return self._state(pending, guesses), emitted
+
+    def _tokens_if_ended(self, pending: bytes, guesses: list[Guess]) -> Tokens:
         """The tokens of ``pending``: of the guesses that a token completes, exactly one survives the merges."""
-        *others, last = (
-            (*before, self._ranks[pending[start:]])
-            for start, before in guesses.items()
-            if pending[start:] in self._ranks
-        )
+        ranks = self._ranks
+        *others, last = [(*before, ranks[pending[start:]]) for start, before in guesses if pending[start:] in ranks]
         return next((tokens for tokens in others if self._is_stable(tokens[-2:])), last)
 
     def _is_stable(self, tokens: Tokens) -> bool:
         """Whether merging the bytes of one token or of two neighbours gives just these tokens."""
-        if tokens not in self._verdicts:
-            parts = [self._spelling[token] for token in tokens]
-            self._verdicts[tokens] = self._merge_bounds(b"".join(parts)) == [0, *accumulate(map(len, parts))]
-        return self._verdicts[tokens]
+        parts = [self._spelling[token] for token in tokens]
+        return self._merge_bounds(b"".join(parts)) == [0, *accumulate(map(len, parts))]
 
     def _merge_bounds(self, data: bytes) -> list[int]:
         never, rank_of = float("inf"), self._ranks.get
