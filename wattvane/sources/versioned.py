@@ -59,7 +59,7 @@ class Layout:
 PARQUET = Layout()
 MONTHLY = Layout(month_column="obs_date")
 # A reader holds thousands of a row group's rows in memory at once, which is too many for whole pages of JSON.
-LARGE_ROWS = Layout(write_options={"parquet.block.size": 4 * 1024 * 1024})
+LARGE_ROWS = Layout(write_options={"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 4})
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+def pin(rows: DataFrame, split_by: str | None = None, **write_options: int | str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there, in a folder per ``split_by`` value.
 
     This cuts the lineage, survives lost executors and gives the planner the true size of the result.
@@ -47,7 +47,7 @@ def pin(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     folder, held = _ScratchFolder(rows.sparkSession), _held_pins.get()
     if held is not None:
         held.append(folder)
-    rows.write.mode("errorifexists").parquet(folder.path, partitionBy=split_by)
+    rows.write.mode("errorifexists").options(**write_options).parquet(folder.path, partitionBy=split_by)
     if held is None:
         folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
