@@ -10,9 +10,11 @@ import numpy as np
 
 from wattvane.llm.buffers import GOLDEN, mix, spell_out
 
-# With these, about one probe in 250 for an absent event succeeds.
+# With this many, about one probe in 250 for an absent event succeeds.
 BITS_PER_EVENT = 16
-_BITS_SET = 6
+# An event sets six bits, taken as three entries of this table of all pairs.
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_BIT_PAIRS = np.bitwise_or.outer(_BITS, _BITS).ravel()
 
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12, 18 and so on.
 _THRESHOLDS = np.unique(np.ceil(1.5 ** np.arange(100))).astype(np.int64)
@@ -48,23 +50,21 @@ def probe(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarra
     shard = shard_of(keys, len(offsets) - 1)
     first, size = offsets[shard], np.diff(offsets).view(np.uint64)[shard]
     levels, climbing = np.zeros(len(keys), np.int8), np.arange(len(keys))
-    for salt in _LEVEL_SALTS:
-        place, bits = _events(keys[climbing], salt, size[climbing])
-        climbing = climbing[words[first[climbing] + place] & bits == bits]
-        if not len(climbing):
+    for level, salt in enumerate(_LEVEL_SALTS, start=1):
+        place, bits = _events(keys, salt, size)
+        present = np.flatnonzero(words.take(first + place) & bits == bits)
+        if not len(present):
             break
-        levels[climbing] += 1
+        climbing, keys, first, size = (column.take(present) for column in (climbing, keys, first, size))
+        levels[climbing] = level
     return levels
 
 
 def _events(keys: np.ndarray, salts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word of each event within its shard, and the bits that it sets there."""
     hashed = mix(keys ^ salts)
-    choices, bits = mix(hashed), np.zeros(len(keys), np.uint64)
-    for _ in range(_BITS_SET):
-        bits |= np.uint64(1) << (choices & np.uint64(63))
-        choices >>= np.uint64(6)
-    return _scaled(hashed, sizes), bits
+    one, two, three = (_BIT_PAIRS.take(hashed.view(np.int64) >> shift & 0xFFF) for shift in (0, 12, 24))
+    return _scaled(hashed * GOLDEN, sizes), one | two | three
 
 
 def _scaled(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.errors import ConfigurationError
@@ -34,18 +34,31 @@ from wattvane.llm.buffers import (
     spell_out,
     word_hashes,
 )
-from wattvane.llm.corpus import document_key, limit_arrow_batches, run_steps, whole_text, with_findings
+from wattvane.llm.corpus import (
+    DOCUMENT_KEY_TYPE,
+    document_key,
+    limit_arrow_batches,
+    run_steps,
+    whole_text,
+    with_findings,
+)
+from wattvane.sources.versioned import LARGE_ROWS
 from wattvane.workspace import pin
 
 ORDER = 2
 # A filter of up to this size is broadcast. The probes of a larger one travel to its shards.
 MAX_BROADCAST_BYTES = 128 << 20
 # Training text per shard. One shard's counts are all that a task holds at a time.
-SHARD_TEXT_BYTES = 8 << 20
+SHARD_TEXT_BYTES = 4 << 20
 
 END_MARK = np.uint64(1)
-_WORDS, _GRAMS = 0, 1
-_COUNTS_SCHEMA = "shard long, kind int, keys binary, counts binary, contexts binary"
+
+_SCORED_AT_ONCE_BYTES = 2 << 20
+_EMPTY_SHARD = np.zeros(1, np.uint64)
+# Counts travel as packed arrays: of words, of n-grams, or of n-grams spelled as a context's key and a last token.
+_WORDS, _GRAMS, _SPELLED_GRAMS = range(3)
+_PACKED = {"keys": np.uint64, "counts": np.int64, "tails": np.uint32}
+_COUNTS_SCHEMA = "shard long, kind int, keys binary, counts binary, tails binary"
 
 
 @dataclass(frozen=True)
@@ -69,21 +82,19 @@ class Grams:
         self.owner, self._position = spell_out(word_counts + 2)
         tokens = np.full(len(self.owner), END_MARK)
         tokens[(self._position > 0) & (self._position <= word_counts[self.owner])] = words
-        self.keys = [mix(tokens)]
+        # Half a hash is enough to tell the successors of one context apart.
+        self.keys, self.tails = [mix(tokens)], tokens.astype(np.uint32)
         for _ in range(1, order):
-            self.keys.append(extend_hash(np.roll(self.keys[-1], 1), tokens))
+            self.keys.append(extend_hash(np.roll(self.keys[-1], 1), self.tails))
 
     def ends(self, context_length: int) -> np.ndarray:
         """The places of the predicted tokens that have this many tokens before them in their text."""
         return np.flatnonzero(self._position >= max(context_length, 1))
 
-    def successor_keys(self, context_length: int) -> np.ndarray:
-        """For the context that ends at each token, the key of its number of distinct successors."""
-        return mix(~self.keys[context_length - 1])
-
-    def all_keys(self) -> np.ndarray:
-        """One row per token, with every key that scoring looks up for it."""
-        return np.column_stack([*self.keys, *map(self.successor_keys, range(1, len(self.keys)))])
+    def wanted_keys(self) -> np.ndarray:
+        """Every key that scoring may look up, once and in order."""
+        keys = np.sort(np.concatenate([*self.keys, *map(_successors_key, self.keys[:-1])]))
+        return keys[run_starts(keys)]
 
 
 def train_ngram_model(docs: DataFrame, order: int = ORDER, shard_text_bytes: int = SHARD_TEXT_BYTES) -> NgramModel:
@@ -127,26 +138,28 @@ def score_documents(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int
 
     @F.arrow_udf("double")
     def log_probability(texts: pa.Array) -> pa.Array:
-        def levels(keys: np.ndarray) -> np.ndarray:
-            coded = pa.array(keys).dictionary_encode()
-            return bloom.probe(*shared.value, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-
-        return pa.array(np.concatenate([_scores(Grams(part, order), levels, word_mass) for part in chunks(texts)]))
+        parts, levels = chunks(texts, _SCORED_AT_ONCE_BYTES), partial(bloom.probe, *shared.value)
+        return pa.array(np.concatenate([_scores(Grams(part, order), levels, word_mass) for part in parts]))
 
     return docs.withColumn("score", log_probability(whole_text()))
 
 
 def _scores(grams: Grams, levels: Callable[[np.ndarray], np.ndarray], word_mass: float) -> np.ndarray:
     """Each text's log10 probability. No n-gram may outnumber its parts, which undoes most false positives."""
-    counts = bloom.count_of(levels(grams.keys[0]))
+
+    def stored(keys: np.ndarray) -> np.ndarray:
+        coded = pa.array(keys).dictionary_encode()
+        return bloom.count_of(levels(coded.dictionary.to_numpy())).take(coded.indices.to_numpy())
+
+    counts = stored(grams.keys[0])
     probability = (counts + 0.5) / word_mass
     for length in range(1, len(grams.keys)):
         at = grams.ends(length)
         at = at[counts[at - 1] > 1]
         context_count = counts[at - 1]
-        successors = np.minimum(bloom.count_of(levels(grams.successor_keys(length)[at - 1])) + 1, context_count)
+        successors = np.minimum(stored(_successors_key(grams.keys[length - 1][at - 1])) + 1, context_count)
         most_repeats = np.minimum(context_count - successors, counts[at] - 1).clip(0)
-        repeats = np.minimum(bloom.count_of(levels(grams.keys[length][at])), most_repeats)
+        repeats = np.minimum(stored(grams.keys[length][at]), most_repeats)
         probability[at] = (repeats + successors * probability[at]) / context_count
         counts = np.zeros_like(counts)
         counts[at] = repeats + 1
@@ -154,56 +167,57 @@ def _scores(grams: Grams, levels: Callable[[np.ndarray], np.ndarray], word_mass:
     return np.bincount(grams.owner[predicted], np.log10(probability[predicted].clip(max=1)), grams.text_count)
 
 
+def _successors_key(contexts: np.ndarray) -> np.ndarray:
+    """The key under which a context's number of distinct successors is counted."""
+    return mix(~contexts)
+
+
 def _batch_counts(grams: Grams, shard_count: int) -> Iterator[pa.RecordBatch]:
-    yield _by_shard(_WORDS, shard_count, *np.unique(grams.keys[0][grams.ends(0)], return_counts=True))
+    yield _counted(_WORDS, shard_count, *np.unique(grams.keys[0][grams.ends(0)], return_counts=True))
     for length in range(1, len(grams.keys)):
         at = grams.ends(length)
         keys, counts, first = _summed(grams.keys[length][at], np.ones(len(at), np.int64))
-        yield _by_shard(_GRAMS, shard_count, keys, counts, grams.keys[length - 1][at[first] - 1])
+        contexts, tails = grams.keys[length - 1][at[first] - 1], grams.tails[at[first]]
+        yield _packed(_SPELLED_GRAMS, bloom.shard_of(keys, shard_count), keys=contexts, counts=counts, tails=tails)
 
 
 def _shard_totals(rows: pa.Table, shard_count: int) -> Iterator[pa.RecordBatch]:
     """A shard's words and repeated n-grams, and its share of the successor counts, which belong to any shard."""
-    yield _by_shard(_WORDS, shard_count, *_totals(rows, _WORDS)[:2])
-    keys, counts, first = _totals(rows, _GRAMS)
-    yield _by_shard(_GRAMS, shard_count, keys[counts > 1], counts[counts > 1])
-    contexts = _unpacked(rows, _GRAMS, "contexts").view(np.uint64)[first]
-    yield _by_shard(_GRAMS, shard_count, *np.unique(mix(~contexts), return_counts=True))
+    yield _counted(_WORDS, shard_count, *_totals(rows, _WORDS))
+    contexts, counts, tails = _unpacked(rows, _SPELLED_GRAMS)
+    keys, counts, first = _summed(extend_hash(contexts, tails), counts)
+    yield _counted(_GRAMS, shard_count, keys[counts > 1], counts[counts > 1])
+    yield _counted(_GRAMS, shard_count, *np.unique(_successors_key(contexts[first]), return_counts=True))
 
 
 def _filled_shard(rows: pa.Table) -> pa.Table:
-    words, word_counts, _ = _totals(rows, _WORDS)
-    grams, gram_counts, _ = _totals(rows, _GRAMS)
+    (words, word_counts), (grams, gram_counts) = _totals(rows, _WORDS), _totals(rows, _GRAMS)
     filled = bloom.build_shard(np.concatenate([words, grams]), np.concatenate([word_counts, gram_counts - 1]))
     return pa.table(
         {"shard": rows["shard"][:1], "words": [filled.tobytes()], "tokens": [word_counts.sum()], "types": [len(words)]}
     )
 
 
-def _by_shard(
-    kind: int, shard_count: int, keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Pack sorted keys and their counts into one row per shard."""
-    shard = bloom.shard_of(keys, shard_count)
-    starts = run_starts(shard)
-    offsets = np.append(starts, len(keys))
-    return pa.record_batch(
-        {
-            "shard": shard[starts],
-            "kind": np.full(len(starts), kind, np.int32),
-            "keys": as_binary(keys, offsets),
-            "counts": as_binary(counts, offsets),
-            "contexts": pa.nulls(len(starts), pa.binary()) if contexts is None else as_binary(contexts, offsets),
-        }
-    )
+def _counted(kind: int, shard_count: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return _packed(kind, bloom.shard_of(keys, shard_count), keys=keys, counts=counts)
+
 
+def _packed(kind: int, shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per shard, for entries that are sorted by it."""
+    starts = run_starts(shards)
+    packed = {name: as_binary(values, np.append(starts, len(shards))) for name, values in columns.items()}
+    absent = dict.fromkeys(_PACKED, pa.nulls(len(starts), pa.binary()))
+    return pa.record_batch({"shard": shards[starts], "kind": np.full(len(starts), kind, np.int32)} | absent | packed)
 
-def _unpacked(rows: pa.Table, kind: int, column: str) -> np.ndarray:
-    return bytes_of(rows[column].filter(rows["kind"].to_numpy() == kind).combine_chunks())[0]
 
+def _unpacked(rows: pa.Table, kind: int) -> list[np.ndarray]:
+    own = rows.filter(rows["kind"].to_numpy() == kind)
+    return [bytes_of(own[name].combine_chunks())[0].view(item_type) for name, item_type in _PACKED.items()]
 
-def _totals(rows: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return _summed(_unpacked(rows, kind, "keys").view(np.uint64), _unpacked(rows, kind, "counts").view(np.int64))
+
+def _totals(rows: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts, _ = _unpacked(rows, kind)
+    return _summed(keys, counts)[:2]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,64 +229,56 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _whole_filter(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
     rows = model.shards.toArrow()
-    shards = [np.zeros(1, np.uint64)] * model.shard_count
+    shards = [_EMPTY_SHARD] * model.shard_count
     for shard, words in zip(rows["shard"].to_pylist(), rows["words"]):
         shards[shard] = np.frombuffer(words.as_buffer(), np.uint64)
     return np.concatenate(shards), offsets_of([len(words) for words in shards])
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel, word_mass: float) -> DataFrame:
-    """Probe each distinct key once, at its shard, and hand every document the levels of its own keys."""
-    order = model.order
-
-    @F.arrow_udf("array<long>")
-    def wanted_keys(texts: pa.Array) -> pa.Array:
-        grams = Grams(texts, order)
-        keys = [np.unique(part) for part in np.split(grams.all_keys(), run_starts(grams.owner)[1:])]
-        return as_lists(np.concatenate(keys).view(np.int64), offsets_of([len(part) for part in keys]))
-
-    @F.arrow_udf("double")
-    def log_probability(texts: pa.Array, keys: pa.Array, levels: pa.Array) -> pa.Array:
-        known, first = np.unique(keys.flatten().to_numpy().view(np.uint64), return_index=True)
-        lookup = partial(values_at, known, levels.flatten().to_numpy()[first])
-        return pa.array(np.concatenate([_scores(Grams(part, order), lookup, word_mass) for part in chunks(texts)]))
-
-    def levels_by_document() -> DataFrame:
-        wanted = pin(docs.select(document_key().alias("key"), wanted_keys(whole_text()).alias("grams")))
-        wanted = wanted.select("key", F.explode("grams").alias("gram"))
-        present = wanted.join(pin(_probe_at_shards(wanted.select("gram").distinct(), model)), "gram")
-        return present.groupBy("key").agg(F.collect_set(F.struct("gram", "level")).alias("entries"))
+    """Store the texts in bundles. Each bundle sends its distinct keys to their shards and gets a byte back for each."""
+    order, shard_count = model.order, model.shard_count
 
-    def scored(found: Column) -> dict[str, Column]:
-        return {"score": log_probability(whole_text(), found["entries"]["gram"], found["entries"]["level"])}
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({name: as_lists(batch[name], offsets_of([len(batch)])) for name in ("key", "text")})
 
-    return with_findings(docs, document_key(), run_steps(docs.sparkSession, levels_by_document), scored)
-
-
-def values_at(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The value of each of ``keys``, or 0 for one that ``sorted_keys`` lacks."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), values.dtype)
-    place = np.searchsorted(sorted_keys, keys).clip(max=len(sorted_keys) - 1)
-    return np.where(sorted_keys[place] == keys, values[place], 0)
-
-
-def _probe_at_shards(grams: DataFrame, model: NgramModel) -> DataFrame:
-    """``gram, level`` for the keys that the filter holds. Each shard is sorted in ahead of the keys that ask it."""
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * model.shard_count, 32)
-    queue = grams.withColumn("shard", shard).unionByName(model.shards, allowMissingColumns=True)
-    queue = queue.repartition("shard").sortWithinPartitions("shard", F.col("words").isNull())
-    return queue.mapInArrow(_answer_probes, "gram long, level byte")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts in zip(batch["bundle"], batch["text"]):
+                keys = Grams(texts.values, order).wanted_keys()
+                asked = _packed(_GRAMS, bloom.shard_of(keys, shard_count), keys=keys).select(["shard", "keys"])
+                yield asked.append_column("bundle", pa.repeat(number, len(asked)))
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Grams(own["text"][0].values, order)
+        wanted, (levels, _) = grams.wanted_keys(), bytes_of(answers.sort_by("shard")["levels"].combine_chunks())
+        scores = _scores(grams, lambda keys: levels[np.searchsorted(wanted, keys)], word_mass)
+        return pa.table({"key": own["key"][0].values, "score": scores})
+
+    def scores() -> DataFrame:
+        texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+        bundles = texts.mapInArrow(bundle, f"key array<{DOCUMENT_KEY_TYPE}>, text array<string>")
+        bundles = pin(bundles.withColumn("bundle", F.monotonically_increasing_id()), **LARGE_ROWS.write_options)
+        asked = bundles.mapInArrow(ask, "shard long, keys binary, bundle long")
+        queue = asked.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
+        queue = queue.sortWithinPartitions("shard", F.col("words").isNull())
+        answers = pin(queue.mapInArrow(_answer_probes, "bundle long, shard long, levels binary"))
+        paired = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        return paired.applyInArrow(score, f"key {DOCUMENT_KEY_TYPE}, score double").distinct()
+
+    by_document = run_steps(docs.sparkSession, scores)
+    return with_findings(docs, document_key(), by_document, lambda found: {"score": found["score"]})
 
 
 def _answer_probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held_shard, words = None, None
+    """The levels of the keys in each row. A shard's own row is sorted in ahead of the rows that ask it."""
+    held = {}
     for batch in batches:
-        shards = batch["shard"].to_numpy()
-        for start, end in pairwise([*run_starts(shards), len(shards)]):
-            if batch["words"][start].is_valid:
-                held_shard, words = shards[start], np.frombuffer(batch["words"][start].as_py(), np.uint64)
-            if held_shard == shards[start]:
-                keys = batch["gram"][start:end].drop_null().to_numpy()
-                levels = bloom.probe(words, np.array([0, len(words)]), keys.view(np.uint64))
-                yield pa.record_batch({"gram": keys[levels > 0], "level": levels[levels > 0]})
+        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
+            rows, shard = batch[start:end], batch["shard"][start].as_py()
+            if rows["words"][0].is_valid:
+                held, rows = {shard: np.frombuffer(rows["words"][0].as_py(), np.uint64)}, rows[1:]
+            words, (keys, offsets) = held.get(shard, _EMPTY_SHARD), bytes_of(rows["keys"])
+            levels = bloom.probe(words, offsets_of([len(words)]), keys.view(np.uint64))
+            yield rows.select(["bundle", "shard"]).append_column("levels", as_binary(levels, offsets // 8))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattvane.llm.buffers import as_lists, as_struct, chunks, offsets_of
 from wattvane.llm.corpus import document_key, limit_arrow_batches, run_steps, whole_text
-from wattvane.llm.ngram_model import Grams, values_at
+from wattvane.llm.ngram_model import Grams
 from wattvane.workspace import pin
 
 # At most this many words are broadcast, at 16 bytes each.
@@ -102,8 +102,11 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 def _frequent_part(texts: pa.Array, frequent: np.ndarray, frequent_counts: np.ndarray) -> pa.Array:
     tokens, owner = _tokens(texts)
-    distinct, place = np.unique(tokens, return_inverse=True)
-    counts = values_at(frequent, frequent_counts, distinct)[place]
+    counts = np.zeros(len(tokens), np.int64)
+    if len(frequent):
+        distinct, which = np.unique(tokens, return_inverse=True)
+        place = np.searchsorted(frequent, distinct).clip(max=len(frequent) - 1)
+        counts = np.where(frequent[place] == distinct, frequent_counts[place], 0)[which]
     n_tokens, n_rest = np.bincount(owner, minlength=len(texts)), np.bincount(owner[counts == 0], minlength=len(texts))
     return as_struct(
         n_tokens=n_tokens,
