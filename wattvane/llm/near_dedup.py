@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvane.errors import ConfigurationError
@@ -144,15 +144,15 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
-    """The members of buckets that span several components and were not all in one tile, with ``summaries`` of them.
-
-    ``home`` is the component of greatest ``mass`` in the bucket.
-    """
+def _open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
+    """The buckets that span several components and were not all in one tile, with ``summaries`` of their members."""
     is_open = (F.min("component") < F.max("component")) & (F.min("tile") < F.max("tile"))
-    home = F.max(F.struct("mass", "component"))
-    buckets = members.groupBy("bucket").agg(*named({"home": home, "is_open": is_open, **summaries}))
-    return pin(members.join(pin(buckets.where("is_open").drop("is_open")), "bucket"))
+    buckets = members.groupBy("bucket").agg(*named({"is_open": is_open, **summaries}))
+    return pin(buckets.where("is_open").drop("is_open"))
+
+
+def _with_slices(rows: DataFrame, counts: DataFrame, group: str = "group", name: str = "slices") -> DataFrame:
+    return rows.join(counts.toDF(group, name), group, "left").fillna(1, name)
 
 
 def _as_ratio(threshold: float) -> tuple[int, int]:
@@ -183,7 +183,8 @@ class _Linker:
 
         nodes = pin(_with_component(likely.where("turn = 0").select("node", "weight", "tile"), labels))
         nodes = nodes.join(pin(nodes.groupBy("component").agg(F.sum("weight").alias("mass"))), "component")
-        unsettled = _in_open_buckets(pin(self._members.select("bucket", "node").join(nodes, "node")))
+        members = pin(self._members.select("bucket", "node").join(nodes, "node"))
+        unsettled = pin(members.join(_open_buckets(members), "bucket", "left_semi"))
         if unsettled.isEmpty() or (unsettled := self._able_to_link(unsettled)).isEmpty():
             return labels
         more = self._links(self._exhaustive_tiles(unsettled))
@@ -195,13 +196,15 @@ class _Linker:
             F.array(F.min("pivot"), F.min_by("pivot", F.xxhash64("node", "bucket"))).alias("homes")
         )
         placed = pin(homes.select("node", "weight", F.posexplode("homes").alias("turn", "group")))
-        return self._sliced(placed, F.xxhash64("node", "turn")).withColumn("tile", F.xxhash64("group", "slice"))
+        tile = F.xxhash64("group", F.pmod(F.xxhash64("node", "turn"), "slices"))
+        return _with_slices(placed, self._slice_counts(placed)).withColumn("tile", tile)
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:
         """The members whose similarity with a node of another component in their bucket may reach the threshold.
 
         At best the intersection is all that the node shares with other components. The union holds the node's own
         set and the partner's private shingles, of which there are no fewer than any member of the bucket has.
+        ``home`` is added: the component of greatest ``mass`` that remains in the bucket.
         """
         width, (needed, out_of) = self._width, _as_ratio(self._threshold)
 
@@ -217,9 +220,9 @@ class _Linker:
         counts = held.join(pin(spread.where("crosses")), "shingle").groupBy("node").agg(F.count("*").alias("shared"))
 
         size, shared = F.col("weight") - _NODE_OVERHEAD, F.col("shared")
-        able = pin(members.drop("home").join(counts, "node").where(out_of * shared >= needed * size))
-        least_union = size + F.col("least_private")
-        return _in_open_buckets(able, least_private=F.min(size - shared)).where(out_of * shared >= needed * least_union)
+        able = pin(members.join(counts, "node").where(out_of * shared >= needed * size))
+        buckets = _open_buckets(able, home=F.max(F.struct("mass", "component")), least_private=F.min(size - shared))
+        return pin(able.join(buckets, "bucket").where(out_of * shared >= needed * (size + F.col("least_private"))))
 
     def _exhaustive_tiles(self, members: DataFrame) -> DataFrame:
         """Send each node to meet every slice of each group that has a member in one of its buckets.
@@ -228,31 +231,25 @@ class _Linker:
         number, and its slices need not meet each other.
         """
         is_large = 2 * F.col("mass") > self._slice_shingles
-        group = F.when(is_large, -1 - F.col("component")).otherwise(F.max("home")["component"])
-        grouped = pin(members.groupBy("node", "weight", "component", "mass").agg(group.alias("group")))
-        placed = pin(self._sliced(grouped, F.xxhash64("node")).select("node", "component", "group", "slice", "slices"))
-
-        in_buckets = members.select("bucket", "node").join(placed, "node")
-        met = in_buckets.select("bucket", F.col("group").alias("other"), F.col("slices").alias("other_slices"))
-        meetings = (
-            in_buckets.join(pin(met.distinct()), "bucket")
-            .where((F.col("other") != F.col("group")) | (F.col("group") >= 0))
-            .drop("bucket")
-            .distinct()
-            .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
+        home = F.max("home").over(Window.partitionBy("node"))["component"]
+        group = F.when(is_large, -1 - F.col("component")).otherwise(home)
+        grouped = pin(members.select("bucket", "node", "weight", "component", group.alias("group")))
+        counts = self._slice_counts(grouped.drop("bucket").distinct())
+
+        met = pin(grouped.select("bucket", F.col("group").alias("other")).distinct())
+        meetings = grouped.join(met, "bucket").where((F.col("other") != F.col("group")) | (F.col("group") >= 0))
+        meetings = _with_slices(meetings.drop("bucket").distinct(), counts)
+        meetings = _with_slices(meetings, counts, "other", "other_slices").withColumn(
+            "other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1))
         )
-        own, other = F.xxhash64("group", "slice"), F.xxhash64("other", "other_slice")
+        own, other = F.xxhash64("group", F.pmod(F.xxhash64("node"), "slices")), F.xxhash64("other", "other_slice")
         tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
         return meetings.select(tile.alias("tile"), "node", "component")
 
-    def _sliced(self, nodes: DataFrame, draw: Column) -> DataFrame:
-        """Add the number of ``slices`` that each node's ``group`` needs, and the node's ``slice``."""
-        sizes = nodes.groupBy("group").agg(F.ceil(F.sum("weight") / self._slice_shingles).alias("slices"))
-        return (
-            nodes.join(pin(sizes.where("slices > 1")), "group", "left")
-            .withColumn("slices", F.coalesce("slices", F.lit(1)))
-            .withColumn("slice", F.pmod(draw, F.col("slices")))
-        )
+    def _slice_counts(self, nodes: DataFrame) -> DataFrame:
+        """``group, slices`` for the groups that need more than one."""
+        counts = nodes.groupBy("group").agg(F.ceil(F.sum("weight") / self._slice_shingles).alias("slices"))
+        return pin(counts.where("slices > 1"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         width, threshold = self._width, self._threshold
