@@ -1,6 +1,6 @@
 """Patience alignment, and which lines a later document loses."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +9,7 @@ from tests.building import tuples
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns
 from wattvane.llm import queries
 from wattvane.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from wattvane.llm.patience import align, common_blocks
+from wattvane.llm.patience import align, common_blocks, copied_blocks
 
 
 def text_of(letters):
@@ -36,6 +36,19 @@ def test_an_alignment_ascends_and_leaves_no_equal_lines_in_any_gap(left, right):
         assert a < next_a and b < next_b and not set(left[a + 1 : next_a]) & set(right[b + 1 : next_b])
 
 
+@given(st.text("abcdefgh", max_size=20), st.text("abcdefgh", max_size=20))
+def test_copied_blocks_cover_every_common_run_with_a_line_that_the_origin_holds_once(left, right):
+    blocks = copied_blocks(left, right)
+    assert all(left[a : a + length] == right[b : b + length] for a, b, length in blocks)
+    for start, end in combinations(range(len(left) + 1), 2):
+        if left[start:end] in right and any(right.count(item) == 1 for item in left[start:end]):
+            assert any(a <= start and end <= a + length for a, _, length in blocks)
+
+
+def test_blocks_go_although_they_are_reordered_or_quoted_twice(spark):
+    assert deduplicated(spark, "ABCDEF", "EFCDAB", "xABABy", "ACEAB") == ["ABCDEF", "", "xy", "ACE"]
+
+
 def test_blocks_go_from_the_later_document_only(spark):
     documents = ["ABCDE", "xBCy", "ABCDE", "pAq", "DEzAB", "FG", "ABFG", "EDC", "mnmn"]
     assert deduplicated(spark, *documents) == ["ABCDE", "xy", "", "pAq", "z", "FG", "", "EDC", "mnmn"]

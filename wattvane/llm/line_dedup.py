@@ -23,7 +23,7 @@ from wattvane.llm.corpus import (
     whole_text,
     with_findings,
 )
-from wattvane.llm.patience import common_blocks
+from wattvane.llm.patience import copied_blocks
 from wattvane.workspace import pin
 
 # A line is rare if at most this many documents hold it.
@@ -39,9 +39,10 @@ def remove_repeated_lines(
 
     Lines end at line feeds, are compared exactly by 64-bit hashes, and count one byte for their end. Documents are
     ordered by id, null last, then by a hash of their text. Blocks are judged on the input, and the origin of a line
-    always keeps it, so nothing vanishes from the corpus. A whole copy becomes empty. Lines that repeat within one
-    document stay. Repeated rows are one document and get the same result. A null text stays null and, like an empty
-    one, has no lines. A long text is aligned in sections, and an empty table gives no rows.
+    always keeps it, so nothing vanishes from the corpus. A whole copy becomes empty, also if its blocks are reordered
+    or quoted twice. Lines that repeat only within one document stay. Repeated rows are one document and get the same
+    result. A null text stays null and, like an empty one, has no lines. A long text is aligned in sections, and an
+    empty table gives no rows.
     """
 
     def results(found: Column) -> dict[str, Column]:
@@ -165,5 +166,5 @@ def _in_long_blocks(
     """The numbers of the lines in long common blocks. Of each run of unrelated earlier lines one is enough."""
     related = np.isin(earlier, lines)
     earlier = earlier[related | np.roll(related, 1)]
-    blocks = (slice(start, start + length) for start, _, length in common_blocks(lines.tolist(), earlier.tolist()))
+    blocks = (slice(start, start + length) for start, _, length in copied_blocks(lines.tolist(), earlier.tolist()))
     return [number for block in blocks if sizes[block].sum() >= min_block_bytes for number in numbers[block].tolist()]

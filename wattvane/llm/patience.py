@@ -5,9 +5,31 @@ from collections.abc import Hashable, Sequence
 from itertools import groupby, pairwise
 
 Match = tuple[int, int]
+Block = tuple[int, int, int]
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+def copied_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Block]:
+    """Like ``common_blocks``, but ``left`` may hold the blocks in another order or several times.
+
+    One alignment keeps the order of both sides, so what it leaves of ``left`` is aligned again with all of
+    ``right``. Each block reaches as far as the two agree, even into its neighbour.
+    """
+    found, gaps, held = [], [(0, len(left))], set(right)
+    while gaps:
+        start, end = gaps.pop()
+        if held.isdisjoint(left[start:end]):
+            continue
+        aligned = common_blocks(left[start:end], right)
+        blocks = sorted({_extended(left, right, start + here, there, length) for here, there, length in aligned})
+        found += blocks
+        for here, _, length in blocks:
+            gaps.append((start, here))
+            start = max(start, here + length)
+        gaps.append((start, end))
+    return sorted(found)
+
+
+def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Block]:
     """``(start in left, start in right, length)`` of each maximal block of consecutive aligned items, in order."""
     numbered = enumerate(align(left, right))
     runs = (list(run) for _, run in groupby(numbered, lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])))
@@ -43,6 +65,14 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def _extended(left: Sequence[Hashable], right: Sequence[Hashable], here: int, there: int, length: int) -> Block:
+    while here and there and left[here - 1] == right[there - 1]:
+        here, there, length = here - 1, there - 1, length + 1
+    while here + length < len(left) and there + length < len(right) and left[here + length] == right[there + length]:
+        length += 1
+    return here, there, length
+
+
 def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:
     places = {}
     for at in range(start, end):
