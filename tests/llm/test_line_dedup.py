@@ -71,6 +71,15 @@ def test_a_long_copy_with_insertions_keeps_just_those(spark):
     assert tuples(rows, "doc_id text") == [(1, LONG_TEXT), (2, "\n".join(f"new line {n}" for n in (5, 399, 802, 9000)))]
 
 
+def test_quotes_go_wherever_they_cross_the_sections_of_a_long_origin(spark):
+    # Lines of five bytes, so that it takes twenty to make a block.
+    lines = [f"{number:04}" for number in range(1300)]
+    quotes = [lines[start : start + length] for start in (0, 381, 390, 399, 400, 785, 1270) for length in (19, 20, 30)]
+    documents = [lines, *quotes, lines[900:] + lines[:900]]
+    rows = remove_repeated_lines(corpus(spark, list(enumerate(map("\n".join, documents)))), rare_documents=1)
+    assert [removed for _, removed in tuples(rows, "doc_id n_lines_removed")] == [0, *[0, 20, 30] * 7, 1300]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
     copy = (None, prose(4, 120))

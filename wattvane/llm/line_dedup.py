@@ -5,8 +5,12 @@ the origins of its rare lines. A common line says little about overlap, yet a bl
 so the shortest long-enough block that begins at each line names its origin too. A line thus makes at most two pairs
 in each document that repeats it, however many documents do. Patience diff aligns each pair on line hashes, and the
 later document loses the common blocks that are long enough. Only the last step moves any text.
+
+Both sides of a pair are sections of a few hundred lines, so the work grows linearly with the length of a document.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +30,14 @@ from wattvane.llm.corpus import (
 from wattvane.llm.patience import copied_blocks
 from wattvane.workspace import pin
 
-# A line is rare if at most this many documents hold it.
+# A line is rare if at most this many documents hold it. Each section of a long document counts as one.
 RARE_DOCUMENTS = 100
 # Shorter common blocks, such as a greeting or a licence notice, are taken for coincidence and stay.
 MIN_BLOCK_BYTES = 100
 
+# A section has this many lines for each line of the margin by which it overlaps a neighbour.
+_SECTION_MARGINS = 4
+
 
 def remove_repeated_lines(
     docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_block_bytes: int = MIN_BLOCK_BYTES
@@ -93,10 +100,13 @@ def _aligned_lines(docs: DataFrame, rare_documents: int, min_block_bytes: int) -
         rows = ([cell.values.to_numpy() for cell in row] for row in zip(numbers, lines, sizes, earlier))
         return pa.array([_in_long_blocks(*row, min_block_bytes) for row in rows], pa.list_(pa.int32()))
 
+    def with_margins(start: Column, width: int) -> Column:
+        first = F.greatest(start - min_block_bytes, F.lit(0))
+        return F.slice("line", first + 1, start - first + width + min_block_bytes)
+
     outlines = pin(_outlines(docs, min_block_bytes).dropDuplicates(["key"]))
-    pairs = _paired_stretches(_seen_before(outlines), rare_documents, min_block_bytes).join(
-        outlines.select(F.col("key").alias("origin"), F.col("line").alias("earlier")), "origin"
-    )
+    stretches = _paired_stretches(_seen_before(outlines, min_block_bytes), rare_documents, min_block_bytes)
+    pairs = stretches.join(_sections(outlines, min_block_bytes, "earlier", with_margins), "origin")
     aligned = patience_diff("stretch.number", "stretch.line", "stretch.size", "earlier")
     doomed = pairs.select("key", F.explode(aligned).alias("number"))
     return doomed.groupBy("key").agg(F.collect_set("number").alias("line_numbers"))
@@ -120,27 +130,42 @@ def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     return described.select("key", "lines.line", "lines.size").withColumn("block", block_hashes("line", "size"))
 
 
-def _seen_before(outlines: DataFrame) -> DataFrame:
+def _sections(outlines: DataFrame, margin: int, name: str, content: Callable[[Column, int], Column]) -> DataFrame:
+    """A row per section: ``origin``, its document's key and its first line, and the ``content`` of its lines."""
+    width = _SECTION_MARGINS * margin
+
+    def section(start: Column) -> Column:
+        return F.struct(F.struct("key", start.alias("start")).alias("origin"), content(start, width).alias(name))
+
+    starts = F.sequence(F.lit(0), F.size("line") - 1, F.lit(width))
+    return outlines.where(F.size("line") > 0).select(F.inline(F.transform(starts, section)))
+
+
+def _seen_before(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
     """Each line that an earlier document holds, with its ``origin``, its number of ``documents`` and its block's."""
-    held = outlines.select("key", F.explode(F.array_union("line", F.array_compact("block"))).alias("line"))
-    shared = held.groupBy("line").agg(F.min("key").alias("origin"), F.count("*").alias("documents"))
+
+    def distinct_hashes(start: Column, width: int) -> Column:
+        return F.array_union(F.slice("line", start + 1, width), F.array_compact(F.slice("block", start + 1, width)))
+
+    held = _sections(outlines, min_block_bytes, "line", distinct_hashes).withColumn("line", F.explode("line"))
+    shared = held.groupBy("line").agg(F.min("origin").alias("origin"), F.count("*").alias("documents"))
     shared = pin(shared.where("documents > 1"))
     numbered = outlines.select("key", F.posexplode(F.arrays_zip("line", "size", "block")).alias("number", "entry"))
     return (
         numbered.select("key", "number", "entry.*")
         .join(shared, "line")
-        .where(F.col("origin") != F.col("key"))
+        .where(F.col("origin.key") != F.col("key"))
         .join(shared.select(F.col("line").alias("block"), F.col("origin").alias("block_origin")), "block", "left")
     )
 
 
 def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int) -> DataFrame:
-    """``key, stretch, origin``: runs of consecutive repeated lines, once for each document to align them with.
+    """``key, stretch, origin``: runs of consecutive repeated lines, once for each section to align them with.
 
     A long run is cut into sections, which bounds the work per pair. They overlap by as many lines as a block can
     need to be long enough, so no block falls between two of them.
     """
-    section_lines = 4 * min_block_bytes
+    section_lines = _SECTION_MARGINS * min_block_bytes
     run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("number"))
     first_section = F.floor(F.greatest(F.col("number") - min_block_bytes, F.lit(0)) / section_lines)
     sections = F.sequence(first_section, F.floor(F.col("number") / section_lines))
@@ -152,7 +177,7 @@ def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int
             F.sort_array(F.collect_list(F.struct("number", "line", "size"))).alias("stretch"),
             F.sum("size").alias("size"),
             F.collect_set(F.when(F.col("documents") <= rare_documents, F.col("origin"))).alias("of_rare"),
-            F.collect_set(F.nullif("block_origin", "key")).alias("of_blocks"),
+            F.collect_set(F.when(F.col("block_origin.key") != F.col("key"), F.col("block_origin"))).alias("of_blocks"),
         )
     )
     origins = F.array_union("of_rare", "of_blocks")
