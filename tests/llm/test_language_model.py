@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import tuples
 from tests.llm.samples import ODD_ROWS, corpus, with_clashing_columns, words
-from wattvane.llm import bloom, queries
+from wattvane.llm import bloom, ngram_model, queries
 from wattvane.llm.ngram_model import score_documents, train_ngram_model
 from wattvane.llm.unigram_model import train_unigram_model, unigram_scores
 
@@ -71,6 +72,16 @@ def test_scores_are_near_those_of_exact_counts_and_the_same_without_a_broadcast(
     assert (model.train_tokens, model.vocabulary_size) == (100 * 151, 102) and model.shard_count > 1
 
 
+def test_a_shard_that_every_batch_sends_to_stays_small_and_gets_the_same_filter():
+    texts = (ngram_model.Grams(pa.array([chained_text(seed)]), order=3) for seed in range(500))
+    sent = [row for grams in texts for row in ngram_model._batch_counts(grams, 1)]
+    whole, folded = pa.Table.from_batches(sent), ngram_model._folded(sent, 1, fold_at_bytes=10_000)
+    assert folded.nbytes < whole.nbytes / 30
+    totals = [pa.Table.from_batches(ngram_model._shard_totals(rows, 1)) for rows in (whole, folded)]
+    refolded = ngram_model._folded(totals[1].to_batches(), 1, fold_at_bytes=0)
+    assert ngram_model._filled_shard(refolded) == ngram_model._filled_shard(totals[0])
+
+
 def test_rare_words_score_the_same_by_join_as_by_broadcast(spark):
     model = train_unigram_model(corpus(spark, [(1, "a A a b"), (2, "b c")]))
     docs = corpus(spark, [(1, "a b c c d"), (1, "a b c c d"), (2, None)])

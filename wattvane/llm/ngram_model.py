@@ -54,6 +54,7 @@ SHARD_TEXT_BYTES = 4 << 20
 END_MARK = np.uint64(1)
 
 _SCORED_AT_ONCE_BYTES = 2 << 20
+_FOLDED_AT_BYTES = 32 << 20
 _EMPTY_SHARD = np.zeros(1, np.uint64)
 # Counts travel as packed arrays: of words, of n-grams, or of n-grams spelled as a context's key and a last token.
 _WORDS, _GRAMS, _SPELLED_GRAMS = range(3)
@@ -100,9 +101,9 @@ class Grams:
 def train_ngram_model(docs: DataFrame, order: int = ORDER, shard_text_bytes: int = SHARD_TEXT_BYTES) -> NgramModel:
     """Count every n-gram of every whole ``text``, up to ``order`` tokens, and store the counts in the filter.
 
-    Counts are summed per batch before they are shuffled, and shards are ranges of hashes, so a frequent word or
-    pair weighs no more on its shard than a rare one. A null text is empty and repeated rows count again. An empty
-    table gives a model that knows one token, the unknown one, whose probability is 1.
+    Counts are summed per batch before they are shuffled, and again as they reach their shard, a range of hashes. So
+    a frequent word or pair takes no more memory than a rare one. A null text is empty and repeated rows count again.
+    An empty table gives a model that knows one token, the unknown one, whose probability is 1.
     """
     if order < 1:
         raise ConfigurationError("The order of an n-gram model is at least 1.")
@@ -114,11 +115,14 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER, shard_text_bytes: int
         for batch in batches:
             yield from _batch_counts(Grams(batch["text"], order), shard_count)
 
-    def total_shard(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_shard_totals(rows, shard_count))
+    def total_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _shard_totals(_folded(batches, shard_count), shard_count)
+
+    def fill_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _filled_shard(_folded(batches, shard_count))
 
     totals = texts.mapInArrow(count_batches, _COUNTS_SCHEMA).groupBy("shard").applyInArrow(total_shard, _COUNTS_SCHEMA)
-    filled = totals.groupBy("shard").applyInArrow(_filled_shard, "shard long, words binary, tokens long, types long")
+    filled = totals.groupBy("shard").applyInArrow(fill_shard, "shard long, tokens long, types long, words binary")
     shards = run_steps(docs.sparkSession, lambda: filled)
     tokens, types, size = shards.agg(F.sum("tokens"), F.sum("types"), F.sum(F.length("words"))).first()
     return NgramModel(order, tokens or 0, types or 0, shard_count, size or 0, shards.select("shard", "words"))
@@ -181,6 +185,29 @@ def _batch_counts(grams: Grams, shard_count: int) -> Iterator[pa.RecordBatch]:
         yield _packed(_SPELLED_GRAMS, bloom.shard_of(keys, shard_count), keys=contexts, counts=counts, tails=tails)
 
 
+def _folded(batches: Iterable[pa.RecordBatch], shard_count: int, fold_at_bytes: int = _FOLDED_AT_BYTES) -> pa.Table:
+    """A shard's rows, summed whenever enough have arrived. Every batch of the corpus sends one for a frequent word."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > fold_at_bytes:
+            held = [row.cast(batch.schema) for row in _summed_rows(pa.Table.from_batches(held), shard_count)]
+            size = sum(row.nbytes for row in held)
+            fold_at_bytes = max(fold_at_bytes, 2 * size)
+    return pa.Table.from_batches(held)
+
+
+def _summed_rows(rows: pa.Table, shard_count: int) -> Iterator[pa.RecordBatch]:
+    """The same counts with each key once."""
+    for kind in (_WORDS, _GRAMS):
+        yield _counted(kind, shard_count, *_totals(rows, kind))
+    contexts, counts, tails = _unpacked(rows, _SPELLED_GRAMS)
+    keys, counts, first = _summed(extend_hash(contexts, tails), counts)
+    shards = bloom.shard_of(keys, shard_count)
+    yield _packed(_SPELLED_GRAMS, shards, keys=contexts[first], counts=counts, tails=tails[first])
+
+
 def _shard_totals(rows: pa.Table, shard_count: int) -> Iterator[pa.RecordBatch]:
     """A shard's words and repeated n-grams, and its share of the successor counts, which belong to any shard."""
     yield _counted(_WORDS, shard_count, *_totals(rows, _WORDS))
@@ -190,12 +217,11 @@ def _shard_totals(rows: pa.Table, shard_count: int) -> Iterator[pa.RecordBatch]:
     yield _counted(_GRAMS, shard_count, *np.unique(_successors_key(contexts[first]), return_counts=True))
 
 
-def _filled_shard(rows: pa.Table) -> pa.Table:
+def _filled_shard(rows: pa.Table) -> pa.RecordBatch:
     (words, word_counts), (grams, gram_counts) = _totals(rows, _WORDS), _totals(rows, _GRAMS)
     filled = bloom.build_shard(np.concatenate([words, grams]), np.concatenate([word_counts, gram_counts - 1]))
-    return pa.table(
-        {"shard": rows["shard"][:1], "words": [filled.tobytes()], "tokens": [word_counts.sum()], "types": [len(words)]}
-    )
+    summary = {"shard": rows["shard"][0].as_py(), "tokens": word_counts.sum(), "types": len(words)}
+    return pa.RecordBatch.from_pylist([{**summary, "words": filled.tobytes()}])
 
 
 def _counted(kind: int, shard_count: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
