@@ -6,14 +6,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.building import tuples
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns, words
 from wattvane.llm import queries
 from wattvane.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from wattvane.llm.patience import align, common_blocks, copied_blocks
 
 
 def text_of(letters):
-    """One line of 60 bytes for each letter, so that it takes two to make a block."""
+    """One line of 60 bytes for each letter."""
     return "\n".join(letter * 59 for letter in letters)
 
 
@@ -22,6 +22,11 @@ def deduplicated(spark, *documents, **options):
     return [text[::60] for _, text in tuples(rows, "doc_id text")]
 
 
+def remaining(spark, *texts, **options):
+    rows = remove_repeated_lines(corpus(spark, list(enumerate(texts))), **options)
+    return [text for _, text in tuples(rows, "doc_id text")]
+
+
 def test_unique_lines_anchor_the_alignment_and_repeated_ones_fill_it():
     assert common_blocks("x}A}}By", "}}}A}}Bz") == [(1, 2, 5)]
     assert common_blocks("...AB", "AB...") == [(3, 0, 2)]
@@ -46,16 +51,16 @@ def test_copied_blocks_cover_every_common_run_with_a_line_that_the_origin_holds_
 
 
 def test_blocks_go_although_they_are_reordered_or_quoted_twice(spark):
-    assert deduplicated(spark, "ABCDEF", "EFCDAB", "xABABy", "ACEAB") == ["ABCDEF", "", "xy", "ACE"]
+    assert deduplicated(spark, "ABCDEF", "EFCDAB", "xABABy", "ACEAB") == ["ABCDEF", "", "xy", ""]
 
 
 def test_blocks_go_from_the_later_document_only(spark):
     documents = ["ABCDE", "xBCy", "ABCDE", "pAq", "DEzAB", "FG", "ABFG", "EDC", "mnmn"]
-    assert deduplicated(spark, *documents) == ["ABCDE", "xy", "", "pAq", "z", "FG", "", "EDC", "mnmn"]
+    assert deduplicated(spark, *documents) == ["ABCDE", "xy", "", "pq", "z", "FG", "", "", "mnmn"]
 
 
 def test_a_block_goes_although_each_of_its_lines_appeared_earlier_on_its_own(spark):
-    assert deduplicated(spark, "Ax", "By", "pABq", "rABs") == ["Ax", "By", "pABq", "rs"]
+    assert deduplicated(spark, "Ax", "By", "pABq", "rABs") == ["Ax", "By", "pq", "rs"]
 
 
 def test_a_block_goes_however_many_documents_hold_it(spark):
@@ -63,6 +68,29 @@ def test_a_block_goes_however_many_documents_hold_it(spark):
     assert found == ["aAB", *"bcdefgh"]
 
 
+def test_a_short_line_goes_whether_it_is_rare_or_common(spark):
+    # The sentence and the notice are made up for the test.
+    rare, common = "The mill stood by the river.", "All rights reserved."
+    texts = [f"{rare}\n{common}", f"a\n{rare}\nb", f"c\n{common}\nd", f"{common}\n\ne\n{common}"]
+    assert remaining(spark, *texts, rare_documents=2) == [texts[0], "a\nb", "c\nd", "\ne"]
+
+
+def test_a_short_whole_copy_becomes_empty_and_is_dropped(spark):
+    texts = ["x", "x", "one\n\ntwo\n", "one\n\ntwo\n"]
+    assert remaining(spark, *texts) == ["x", "", "one\n\ntwo\n", ""]
+    assert tuples(drop_repeated_lines(corpus(spark, list(enumerate(texts)))), "doc_id") == [(0,), (2,)]
+
+
+def test_blank_lines_go_with_a_copied_block_and_stay_between_new_lines(spark):
+    texts = ["A\n\nB\n \nC", "p\n\nq\n \nr", "s\nA\n\nB\nt"]
+    assert remaining(spark, *texts) == [*texts[:2], "s\nt"]
+
+
+def test_a_copy_loses_its_blank_lines_although_its_words_have_another_origin(spark):
+    spaced = ["A\n\n\n", "\n\nB", "C" + "\n" * 1500 + "D"]
+    assert remaining(spark, "p\n\nq", "A\nB\nC\nD", *spaced, *spaced, rare_documents=1)[-3:] == ["", "", ""]
+
+
 def test_a_long_copy_with_insertions_keeps_just_those(spark):
     lines = LONG_TEXT.split("\n")
     for place in (9000, 802, 399, 5):
@@ -72,12 +100,11 @@ def test_a_long_copy_with_insertions_keeps_just_those(spark):
 
 
 def test_quotes_go_wherever_they_cross_the_sections_of_a_long_origin(spark):
-    # Lines of five bytes, so that it takes twenty to make a block.
     lines = [f"{number:04}" for number in range(1300)]
     quotes = [lines[start : start + length] for start in (0, 381, 390, 399, 400, 785, 1270) for length in (19, 20, 30)]
     documents = [lines, *quotes, lines[900:] + lines[:900]]
     rows = remove_repeated_lines(corpus(spark, list(enumerate(map("\n".join, documents)))), rare_documents=1)
-    assert [removed for _, removed in tuples(rows, "doc_id n_lines_removed")] == [0, *[0, 20, 30] * 7, 1300]
+    assert [removed for _, removed in tuples(rows, "doc_id n_lines_removed")] == [0, *[19, 20, 30] * 7, 1300]
 
 
 def test_odd_rows_and_an_empty_table(spark):
@@ -92,11 +119,11 @@ def test_odd_rows_and_an_empty_table(spark):
     assert remove_repeated_lines(corpus(spark, [])).isEmpty()
 
 
-def test_the_query_keeps_every_first_occurrence_and_no_later_long_line(spark, corpus_folder, sample_documents):
+def test_the_query_keeps_every_first_occurrence_and_no_later_line_with_a_word(spark, corpus_folder, sample_documents):
     seen, found = set(), tuples(queries.repeated_line_removal(spark, corpus_folder))
     for doc, (_, n_lines, n_removed, text) in zip(sample_documents, found, strict=True):
         before, after = doc["text"].split("\n"), text.split("\n") if text else []
         assert [line for line in after if line not in seen] == [line for line in before if line not in seen]
-        assert not [line for line in after if line in seen and len(line) >= 100]
+        assert not [line for line in after if line in seen and words(line)]
         assert (n_lines, n_removed) == (len(before), len(before) - len(after))
         seen.update(before)

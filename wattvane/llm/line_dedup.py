@@ -1,10 +1,10 @@
 """Delete blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
 Every line has an origin, the earliest document that holds it. A stretch of lines with earlier origins is paired with
-the origins of its rare lines. A common line says little about overlap, yet a block may consist of such lines alone,
-so the shortest long-enough block that begins at each line names its origin too. A line thus makes at most two pairs
-in each document that repeats it, however many documents do. Patience diff aligns each pair on line hashes, and the
-later document loses the common blocks that are long enough. Only the last step moves any text.
+the origins of its rare lines. A block may consist of common lines alone, so every line with a word names its origin
+too, and so does the block that joins it to the blank lines beside it. A line thus makes at most two pairs in each
+document that repeats it, however many documents do. Patience diff aligns each pair on line hashes, and the later
+document loses every common block that holds a word, however short. Only the last step moves any text.
 
 Both sides of a pair are sections of a few hundred lines, so the work grows linearly with the length of a document.
 """
@@ -32,24 +32,25 @@ from wattvane.workspace import pin
 
 # A line is rare if at most this many documents hold it. Each section of a long document counts as one.
 RARE_DOCUMENTS = 100
-# Shorter common blocks, such as a greeting or a licence notice, are taken for coincidence and stay.
-MIN_BLOCK_BYTES = 100
+# A shorter common block of white space alone, such as a paragraph break between new lines, is layout and stays.
+MIN_BLANK_BYTES = 100
 
 # A section has this many lines for each line of the margin by which it overlaps a neighbour.
 _SECTION_MARGINS = 4
 
 
 def remove_repeated_lines(
-    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_block_bytes: int = MIN_BLOCK_BYTES
+    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_blank_bytes: int = MIN_BLANK_BYTES
 ) -> DataFrame:
     """Every row, with the repeated blocks deleted from its ``text``, and ``n_lines`` and ``n_lines_removed`` added.
 
     Lines end at line feeds, are compared exactly by 64-bit hashes, and count one byte for their end. Documents are
     ordered by id, null last, then by a hash of their text. Blocks are judged on the input, and the origin of a line
-    always keeps it, so nothing vanishes from the corpus. A whole copy becomes empty, also if its blocks are reordered
-    or quoted twice. Lines that repeat only within one document stay. Repeated rows are one document and get the same
-    result. A null text stays null and, like an empty one, has no lines. A long text is aligned in sections, and an
-    empty table gives no rows.
+    always keeps it, so nothing vanishes from the corpus. Every later document loses the line if it holds a word.
+    Blank lines go as part of a common block that holds a word or has ``min_blank_bytes``. A whole copy becomes empty,
+    also if its blocks are reordered or quoted twice. Lines that repeat only within one document stay. Repeated rows
+    are one document and get the same result. A null text stays null and, like an empty one, has no lines. A long text
+    is aligned in sections, and an empty table gives no rows.
     """
 
     def results(found: Column) -> dict[str, Column]:
@@ -59,15 +60,15 @@ def remove_repeated_lines(
             "n_lines_removed": F.coalesce(F.array_size(found["line_numbers"]), F.lit(0)).cast("long"),
         }
 
-    return with_findings(docs, document_key(), repeated_lines(docs, rare_documents, min_block_bytes), results)
+    return with_findings(docs, document_key(), repeated_lines(docs, rare_documents, min_blank_bytes), results)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_block_bytes: int = MIN_BLOCK_BYTES
+    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_blank_bytes: int = MIN_BLANK_BYTES
 ) -> DataFrame:
     """Like ``remove_repeated_lines``, but no column is added and a document that loses all its words goes."""
     was_cut = unused_name()
-    doomed = repeated_lines(docs, rare_documents, min_block_bytes)
+    doomed = repeated_lines(docs, rare_documents, min_blank_bytes)
     cut = with_findings(
         docs, document_key(), doomed, lambda found: {"text": _remaining_text(found), was_cut: found.isNotNull()}
     )
@@ -75,11 +76,11 @@ def drop_repeated_lines(
 
 
 def repeated_lines(
-    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_block_bytes: int = MIN_BLOCK_BYTES
+    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, min_blank_bytes: int = MIN_BLANK_BYTES
 ) -> DataFrame:
     """``key, line_numbers`` for each document that loses lines, which are numbered from 0."""
     limit_arrow_batches(docs.sparkSession)
-    return run_steps(docs.sparkSession, lambda: _aligned_lines(docs, rare_documents, max(min_block_bytes, 1)))
+    return run_steps(docs.sparkSession, lambda: _aligned_lines(docs, rare_documents, max(min_blank_bytes, 1)))
 
 
 def _remaining_text(found: Column) -> Column:
@@ -94,40 +95,50 @@ def _lines() -> Column:
     return F.when(whole_text() != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _aligned_lines(docs: DataFrame, rare_documents: int, min_block_bytes: int) -> DataFrame:
+def _aligned_lines(docs: DataFrame, rare_documents: int, min_blank_bytes: int) -> DataFrame:
     @F.arrow_udf("array<int>")
-    def patience_diff(numbers: pa.Array, lines: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = ([cell.values.to_numpy() for cell in row] for row in zip(numbers, lines, sizes, earlier))
-        return pa.array([_in_long_blocks(*row, min_block_bytes) for row in rows], pa.list_(pa.int32()))
+    def patience_diff(numbers: pa.Array, lines: pa.Array, weights: pa.Array, earlier: pa.Array) -> pa.Array:
+        rows = ([cell.values.to_numpy() for cell in row] for row in zip(numbers, lines, weights, earlier))
+        return pa.array([_in_heavy_blocks(*row, min_blank_bytes) for row in rows], pa.list_(pa.int32()))
 
     def with_margins(start: Column, width: int) -> Column:
-        first = F.greatest(start - min_block_bytes, F.lit(0))
-        return F.slice("line", first + 1, start - first + width + min_block_bytes)
+        first = F.greatest(start - min_blank_bytes, F.lit(0))
+        return F.slice("line", first + 1, start - first + width + min_blank_bytes)
 
-    outlines = pin(_outlines(docs, min_block_bytes).dropDuplicates(["key"]))
-    stretches = _paired_stretches(_seen_before(outlines, min_block_bytes), rare_documents, min_block_bytes)
-    pairs = stretches.join(_sections(outlines, min_block_bytes, "earlier", with_margins), "origin")
-    aligned = patience_diff("stretch.number", "stretch.line", "stretch.size", "earlier")
+    outlines = pin(_outlines(docs, min_blank_bytes).dropDuplicates(["key"]))
+    stretches = _paired_stretches(_seen_before(outlines, min_blank_bytes), rare_documents, min_blank_bytes)
+    pairs = stretches.join(_sections(outlines, min_blank_bytes, "earlier", with_margins), "origin")
+    aligned = patience_diff("stretch.number", "stretch.line", "stretch.weight", "earlier")
     doomed = pairs.select("key", F.explode(aligned).alias("number"))
     return doomed.groupBy("key").agg(F.collect_set("number").alias("line_numbers"))
 
 
-def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
-    """Arrays of each ``line``'s hash, its ``size``, and the hash of the shortest long ``block`` from it, if any."""
+def _outlines(docs: DataFrame, min_blank_bytes: int) -> DataFrame:
+    """Arrays of each ``line``'s hash, its ``weight``, and the hash of the ``block`` that begins at it, if any.
+
+    A block goes if it weighs ``min_blank_bytes``. A line with a word does so alone, and a blank line weighs its bytes.
+    The block of a heavy line takes in the light ones after it; that of a light line is the shortest heavy one.
+    """
 
     def describe(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("line"), (F.octet_length(line) + 1).alias("size"))
+        weight = F.when(line.rlike(WORD), min_blank_bytes).otherwise(F.octet_length(line) + 1)
+        return F.struct(F.xxhash64(line).alias("line"), weight.alias("weight"))
 
     @F.arrow_udf("array<long>")
-    def block_hashes(lines: pa.Array, sizes: pa.Array) -> pa.Array:
-        counts, reached = lines.value_lengths().to_numpy(), offsets_of(sizes.flatten().to_numpy())
-        ends, text_ends = np.searchsorted(reached, reached[:-1] + min_block_bytes), np.cumsum(counts).repeat(counts)
-        packed = lines.flatten().to_numpy().view(np.uint8)
-        hashes = hash_slices(packed, 8 * np.arange(len(ends)), 8 * np.minimum(ends, text_ends))
-        return as_lists(pa.array(hashes.view(np.int64), mask=ends > text_ends), offsets_of(counts))
+    def block_hashes(lines: pa.Array, weights: pa.Array) -> pa.Array:
+        counts, reached = lines.value_lengths().to_numpy(), offsets_of(weights.flatten().to_numpy())
+        ends, text_ends = np.searchsorted(reached, reached[:-1] + min_blank_bytes), np.cumsum(counts).repeat(counts)
+        starts, own = np.arange(len(ends)), lines.flatten().to_numpy()
+        heavy = np.flatnonzero(ends == starts + 1)
+        lengths = np.minimum(np.diff(heavy, append=len(ends)), min_blank_bytes)
+        ends[heavy] = np.minimum(heavy + lengths, text_ends[heavy])
+        hashes = hash_slices(own.view(np.uint8), 8 * starts, 8 * np.minimum(ends, text_ends)).view(np.int64)
+        # A block of one line shares that line's hash, so that its origin is looked for only once.
+        hashes = np.where(ends == starts + 1, own, hashes)
+        return as_lists(pa.array(hashes, mask=ends > text_ends), offsets_of(counts))
 
     described = docs.select(document_key().alias("key"), F.transform(_lines(), describe).alias("lines"))
-    return described.select("key", "lines.line", "lines.size").withColumn("block", block_hashes("line", "size"))
+    return described.select("key", "lines.line", "lines.weight").withColumn("block", block_hashes("line", "weight"))
 
 
 def _sections(outlines: DataFrame, margin: int, name: str, content: Callable[[Column, int], Column]) -> DataFrame:
@@ -141,16 +152,16 @@ def _sections(outlines: DataFrame, margin: int, name: str, content: Callable[[Co
     return outlines.where(F.size("line") > 0).select(F.inline(F.transform(starts, section)))
 
 
-def _seen_before(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+def _seen_before(outlines: DataFrame, min_blank_bytes: int) -> DataFrame:
     """Each line that an earlier document holds, with its ``origin``, its number of ``documents`` and its block's."""
 
     def distinct_hashes(start: Column, width: int) -> Column:
         return F.array_union(F.slice("line", start + 1, width), F.array_compact(F.slice("block", start + 1, width)))
 
-    held = _sections(outlines, min_block_bytes, "line", distinct_hashes).withColumn("line", F.explode("line"))
+    held = _sections(outlines, min_blank_bytes, "line", distinct_hashes).withColumn("line", F.explode("line"))
     shared = held.groupBy("line").agg(F.min("origin").alias("origin"), F.count("*").alias("documents"))
     shared = pin(shared.where("documents > 1"))
-    numbered = outlines.select("key", F.posexplode(F.arrays_zip("line", "size", "block")).alias("number", "entry"))
+    numbered = outlines.select("key", F.posexplode(F.arrays_zip("line", "weight", "block")).alias("number", "entry"))
     return (
         numbered.select("key", "number", "entry.*")
         .join(shared, "line")
@@ -159,37 +170,39 @@ def _seen_before(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
     )
 
 
-def _paired_stretches(seen: DataFrame, rare_documents: int, min_block_bytes: int) -> DataFrame:
+def _paired_stretches(seen: DataFrame, rare_documents: int, min_blank_bytes: int) -> DataFrame:
     """``key, stretch, origin``: runs of consecutive repeated lines, once for each section to align them with.
 
     A long run is cut into sections, which bounds the work per pair. They overlap by as many lines as a block can
-    need to be long enough, so no block falls between two of them.
+    need to be heavy enough, so no block falls between two of them.
     """
-    section_lines = _SECTION_MARGINS * min_block_bytes
+    section_lines = _SECTION_MARGINS * min_blank_bytes
     run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("number"))
-    first_section = F.floor(F.greatest(F.col("number") - min_block_bytes, F.lit(0)) / section_lines)
+    first_section = F.floor(F.greatest(F.col("number") - min_blank_bytes, F.lit(0)) / section_lines)
     sections = F.sequence(first_section, F.floor(F.col("number") / section_lines))
+    names_origin = (F.col("documents") <= rare_documents) | (F.col("weight") >= min_blank_bytes)
     stretches = (
         seen.withColumn("run", run)
         .withColumn("section", F.explode(sections))
         .groupBy("key", "run", "section")
         .agg(
-            F.sort_array(F.collect_list(F.struct("number", "line", "size"))).alias("stretch"),
-            F.sum("size").alias("size"),
-            F.collect_set(F.when(F.col("documents") <= rare_documents, F.col("origin"))).alias("of_rare"),
+            F.sort_array(F.collect_list(F.struct("number", "line", "weight"))).alias("stretch"),
+            F.sum("weight").alias("weight"),
+            F.collect_set(F.when(names_origin, F.col("origin"))).alias("of_lines"),
             F.collect_set(F.when(F.col("block_origin.key") != F.col("key"), F.col("block_origin"))).alias("of_blocks"),
         )
     )
-    origins = F.array_union("of_rare", "of_blocks")
-    long_enough = stretches.where(F.col("size") >= min_block_bytes)
-    return long_enough.select("key", "stretch", F.explode(origins).alias("origin"))
+    origins = F.array_union("of_lines", "of_blocks")
+    heavy_enough = stretches.where(F.col("weight") >= min_blank_bytes)
+    return heavy_enough.select("key", "stretch", F.explode(origins).alias("origin"))
 
 
-def _in_long_blocks(
-    numbers: np.ndarray, lines: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, min_block_bytes: int
+def _in_heavy_blocks(
+    numbers: np.ndarray, lines: np.ndarray, weights: np.ndarray, earlier: np.ndarray, min_blank_bytes: int
 ) -> list[int]:
-    """The numbers of the lines in long common blocks. Of each run of unrelated earlier lines one is enough."""
+    """The numbers of the lines in heavy common blocks. Of each run of unrelated earlier lines one is enough."""
     related = np.isin(earlier, lines)
     earlier = earlier[related | np.roll(related, 1)]
     blocks = (slice(start, start + length) for start, _, length in copied_blocks(lines.tolist(), earlier.tolist()))
-    return [number for block in blocks if sizes[block].sum() >= min_block_bytes for number in numbers[block].tolist()]
+    heavy = (block for block in blocks if weights[block].sum() >= min_blank_bytes)
+    return [number for block in heavy for number in numbers[block].tolist()]
