@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.llm.bpe import Vocabulary, encode_documents
+from wattvane.llm.bpe import Vocabulary, decode_documents, encode_documents
 from wattvane.llm.corpus import read_documents, run_stages
 from wattvane.llm.line_dedup import drop_repeated_lines
 from wattvane.llm.mixing import cyclic_weights, mix_sources
@@ -46,9 +46,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, lang, source, n_tokens, token_ids`` for every row. A null or empty text has no tokens."""
-    encoded = encode_documents(docs, Vocabulary.from_rank_file(RANK_FILE))
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """``doc_id, lang, source, n_tokens, token_ids, decoded_sha256`` for every row.
+
+    The digest is that of the text which the ids decode to. A null or empty text has no tokens and decodes as empty.
+    """
+    vocabulary = Vocabulary.from_rank_file(RANK_FILE)
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

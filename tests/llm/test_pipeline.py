@@ -1,6 +1,7 @@
 """Each stage's decisions reach the next, from raw documents to token ids."""
 
 from collections import Counter
+from hashlib import sha256
 
 import corpus_pipeline
 from tests.llm.samples import SCHEMA, corpus, prose
@@ -36,3 +37,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 
     decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), Vocabulary.from_rank_file(RANK_FILE))
     assert sorted(row.decoded for row in decoded.collect()) == sorted(row.text for row in kept["source_mix"])
+
+
+def test_the_last_stage_decodes_its_ids_back_to_the_text(spark, tmp_path):
+    texts = [prose(1, 30), "çödé 😀 漢字", "", None]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    rows = last_stage(spark, corpus(spark, list(enumerate(texts))), str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.decoded_sha256 for row in rows] == [sha256((text or "").encode()).hexdigest() for text in texts]
+    assert [bool(row.token_ids) for row in rows] == [True, True, False, False]
