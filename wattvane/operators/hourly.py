@@ -12,13 +12,25 @@ from pyspark.sql import functions as F
 from wattvane.functions.dates import day_of, hour_index, is_weekend, month_start
 from wattvane.operators.landed import DEMAND_TYPE, figure_records, latest_figures, load_points
 from wattvane.operators.runs import group_by_run
+from wattvane.workspace import task_count
 
 DURATION_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99, 100)
 
 
 def hourly_loads(hourly_points: DataFrame) -> DataFrame:
     """``(series_id, hour_start, load)``: the mean demand of the hour's points, each counted once."""
-    points = load_points(hourly_points).distinct()
+    return _mean_loads(hourly_points, task_count(hourly_points))
+
+
+def loads_by_series(hourly_points: DataFrame) -> DataFrame:
+    """The ``hourly_loads``, ready for windows over a series. More series make more tasks, not larger ones."""
+    tasks = task_count(hourly_points)
+    return _mean_loads(hourly_points, tasks).repartition(tasks, "series_id")
+
+
+def _mean_loads(hourly_points: DataFrame, tasks: int) -> DataFrame:
+    """Copies are rare, so looking for them before the shuffle would hold a whole split in memory for no gain."""
+    points = load_points(hourly_points).repartition(tasks, "series_id", "hour_start").distinct()
     return points.groupBy("series_id", "hour_start").agg(F.avg("demand").alias("load"))
 
 
@@ -32,8 +44,7 @@ def load_profile(hourly_points: DataFrame) -> DataFrame:
     """Each series' typical load by hour of day, for working days and weekends; 1 is its overall mean."""
     weekend = is_weekend(day_of("hour_start"))
     cells = (
-        hourly_loads(hourly_points)
-        .repartition("series_id")
+        loads_by_series(hourly_points)
         .groupBy("series_id", weekend.alias("is_weekend"), F.hour("hour_start").alias("hour_no"))
         .agg(
             F.count("*").alias("hour_count"),
@@ -52,7 +63,7 @@ def daily_peak_and_ramp(hourly_points: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("series_id").orderBy("hour")
     follows_directly = F.col("hour") - F.lag("hour").over(by_hour) == 1
     ramps = (
-        hourly_loads(hourly_points)
+        loads_by_series(hourly_points)
         .withColumn("hour", hour_index("hour_start"))
         .withColumn("ramp", F.when(follows_directly, F.col("load") - F.lag("load").over(by_hour)))
     )
@@ -70,7 +81,7 @@ def load_duration_curve(hourly_points: DataFrame, percents: Sequence[int] = DURA
     """The load that each series reaches or exceeds for the given percentages of its hours."""
     descending = Window.partitionBy("series_id").orderBy(F.desc("load"))
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hourly_loads(hourly_points).withColumns(
+    ranked = loads_by_series(hourly_points).withColumns(
         {
             "place": F.row_number().over(descending),
             "hours_reached": F.count("*").over(descending),
@@ -109,7 +120,7 @@ def coincident_peaks(hourly_points: DataFrame) -> DataFrame:
 
 def stuck_stretches(hourly_points: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of consecutive hours with exactly the same load, the sign of a stuck meter."""
-    loads = hourly_loads(hourly_points).withColumnRenamed("load", "stuck_load")
+    loads = loads_by_series(hourly_points).withColumnRenamed("load", "stuck_load")
     runs = group_by_run(loads, ["series_id", "stuck_load"], hour_index("hour_start")).agg(
         F.min("hour_start").alias("start_hour"),
         F.max("hour_start").alias("end_hour"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.dates import hour_at, hour_index
 from wattvane.functions.parsing import parse_hour
-from wattvane.operators.hourly import hourly_loads
+from wattvane.operators.hourly import loads_by_series
 
 STUCK_HOURS = 6
 SPIKE_RATIO = 3
@@ -25,10 +25,10 @@ def repair_hourly_load(hourly_points: DataFrame) -> DataFrame:
     """
     # Means of whole kilowatt-hours are exact, so that equal loads compare equal.
     in_kilowatt_hours = F.col("demand") * F.when(F.col("value_units") == "kilowatthours", 1.0).otherwise(1000.0)
-    loads = hourly_loads(hourly_points.withColumn("demand", in_kilowatt_hours)).select(
+    loads = loads_by_series(hourly_points.withColumn("demand", in_kilowatt_hours)).select(
         "series_id", hour_index("hour_start").alias("hour"), (F.col("load") / 1000).alias("raw_load")
     )
-    repaired = _with_estimates(_with_missing_hours(_with_verdicts(loads.repartition("series_id"))))
+    repaired = _with_estimates(_with_missing_hours(_with_verdicts(loads)))
     return repaired.select("series_id", hour_at("hour").alias("hour_start"), "raw_load", "verdict", "clean_load")
 
 
