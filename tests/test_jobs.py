@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -18,7 +19,7 @@ from wattvane.sources.exports import read_export_folder
 from wattvane.sources.fetch import RecordedReplies
 from wattvane.sources.files import Location
 from wattvane.sources.tables import scan
-from wattvane.workspace import shared_folder
+from wattvane.workspace import TASK_ROWS_SETTING, shared_folder
 
 # Replies made up for these tests.
 BODIES = {
@@ -218,6 +219,27 @@ def test_the_energy_archive_ignores_repeated_and_older_records(spark, tmp_path):
     assert [scan(spark, tmp_path / name).count() for name in ("undated_history", "undated_records")] == [1, 2]
 
 
+def test_each_write_of_the_energy_archive_shuffles_its_slots_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "60")
+    stored = [(n, "A", day(n % 90 + 1), float(n), "primary") for n in range(180)]
+    energy = table(session, "energy_days", "seq city obs_date demand feed_source", *stored)
+    records = [(n, "R", str(day(n)), value, datetime(2025, 5, 1)) for n, value in ((89, "n/a"), (90, "5"), (91, "6"))]
+    grid = table(session, "grid_records", "record_id respondent period_text value_text received_at", *records)
+    sites = table(session, "sites", "city region_code", ("A", "R"))
+    split_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    with recording_plans() as plans:
+        merged = archive.upsert_energy_archive(energy, grid, sites, tmp_path)
+
+    kept = [(day(n), n + 89.0, "kept") for n in range(1, 89)]
+    changed = [(day(89), None, "updated"), (day(90), 5.0, "updated"), (day(91), 6.0, "inserted")]
+    assert tuples(merged, "obs_date demand merge_action") == kept + changed
+    writes = [plan for plan in plans[session] if "merge_action" in plan]
+    assert [len(re.findall(r"Exchange .*(?:type_code#|part#|SinglePartition)", plan)) for plan in writes] == [1, 1]
+    assert len(merged.inputFiles()) <= 6
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
 def test_a_monthly_rerun_rewrites_whole_trailing_months_only(spark, tmp_path):
     def publish(city, since=None):
         rows = table(spark, "weather_days", "city obs_date", (city, day(1)), (city, day(32)))

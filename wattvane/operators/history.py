@@ -4,16 +4,16 @@
 ``updated`` or ``inserted``. Merging the same data again therefore changes nothing, not even that label.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattvane.operators.joins import join_nulls_equal
 from wattvane.operators.landed import REVISION_ORDER, figure_records, latest_figures
 from wattvane.operators.ordering import Groups, in_group_order, last_per_key
 from wattvane.operators.pairing import without_nan
 from wattvane.operators.sites import for_each_site
 from wattvane.operators.weather import TEMPERATURES
 from wattvane.schemas import CITY_DAY, FALLBACK, FIGURE, PRIMARY, SLOT
+from wattvane.workspace import task_count
 
 _SLOT_VALUES = ["demand", "feed_source", "region_code", "value_units", *REVISION_ORDER]
 
@@ -24,6 +24,11 @@ def _merge_action(is_fresh: Column) -> Column:
     return action.alias("merge_action")
 
 
+def _in_date_ranges(rows: DataFrame, tasks: int) -> DataFrame:
+    """Give each task whole slots of neighbouring dates, so one shuffle serves both the slots and the monthly files."""
+    return rows.repartitionByRange(tasks, "obs_date", *(name for name in SLOT if name != "obs_date"))
+
+
 def initial_weather_archive(weather: DataFrame) -> DataFrame:
     return without_nan(weather).select(*CITY_DAY, *TEMPERATURES, F.lit("kept").alias("merge_action"))
 
@@ -36,8 +41,9 @@ def merge_weather(archive: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def initial_energy_archive(energy: DataFrame) -> DataFrame:
-    """The last stored row of each dated slot. It has no revision mark, so any fresh record beats it."""
-    slots = last_per_key(without_nan(energy).where(F.col("obs_date").isNotNull()), SLOT, ["seq"])
+    """The last stored row of each dated slot, in date ranges. It has no revision mark, so fresh records beat it."""
+    dated = without_nan(energy).where(F.col("obs_date").isNotNull())
+    slots = last_per_key(_in_date_ranges(dated, task_count(energy)), SLOT, ["seq"])
     unmarked = slots.withColumns(
         {"received_at": F.lit(None).cast("timestamp_ntz"), "record_id": F.lit(None).cast("long")}
     )
@@ -55,15 +61,25 @@ def fresh_energy_slots(grid_records: DataFrame, sites: DataFrame) -> DataFrame:
 def merge_energy(archive: DataFrame, fresh: DataFrame) -> DataFrame:
     """Overlay fresh slots on the archive, after dropping the fallback rows of city-days that now have records.
 
-    A record older than the one that an earlier merge stored does not replace it.
+    A record older than the one that an earlier merge stored does not replace it. The rows come in date ranges.
     """
     is_fallback = F.col("feed_source").eqNullSafe(FALLBACK)
     still_needed = archive.where(is_fallback).join(fresh.select(*CITY_DAY).distinct(), CITY_DAY, "left_anti")
     remaining = archive.where(~is_fallback).unionByName(still_needed)
-    merged = join_nulls_equal(remaining, fresh.select(*SLOT, F.struct(*_SLOT_VALUES).alias("fresh")), SLOT, "full")
-    is_fresh = F.col("fresh").isNotNull()
-    wins = is_fresh & (F.struct(*[f"fresh.{name}" for name in REVISION_ORDER]) >= F.struct(*REVISION_ORDER))
-    values = [F.when(wins, F.col(f"fresh.{name}")).otherwise(F.col(name)).alias(name) for name in _SLOT_VALUES]
+    stacked = remaining.withColumn("is_fresh", F.lit(False)).unionByName(
+        fresh.select(*SLOT, *_SLOT_VALUES, F.lit(True).alias("is_fresh")), allowMissingColumns=True
+    )
+
+    slot, is_fresh = Window.partitionBy(*SLOT), F.col("is_fresh")
+    stored = F.first(F.when(~is_fresh, F.struct(*_SLOT_VALUES, "merge_action")), ignorenulls=True)
+    merged = (
+        _in_date_ranges(stacked, task_count(archive, fresh))
+        .withColumns({"stored": stored.over(slot), "has_fresh": F.bool_or(is_fresh).over(slot)})
+        .where(is_fresh | ~F.col("has_fresh"))
+        .withColumn("merge_action", F.col("stored.merge_action"))
+    )
+    wins = F.struct(*REVISION_ORDER) >= F.struct(*[f"stored.{name}" for name in REVISION_ORDER])
+    values = [F.when(wins, F.col(name)).otherwise(F.col(f"stored.{name}")).alias(name) for name in _SLOT_VALUES]
     return merged.select(*SLOT, *values, _merge_action(is_fresh))
 
 
