@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -26,6 +27,27 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    """How many ``rows`` a shuffle moved, and the plan of the ``source`` that fed it."""
+
+    rows: int
+    source: str
+
+
+def shuffles_of(result: DataFrame) -> list[Shuffle]:
+    """Run ``result`` and list its shuffles."""
+
+    def below(node) -> Iterator[Shuffle]:
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node
+        if node.nodeName() == "Exchange":
+            yield Shuffle(node.metrics().apply("shuffleRecordsWritten").value(), node.child().toString())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def recording_plans() -> Iterator[dict[SparkSession, list[str]]]:
     """The plans of all frames that each session writes, pins or collects inside the block."""

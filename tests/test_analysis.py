@@ -1,10 +1,12 @@
 """Merging, quality, correlation and panels on examples small enough to work out by hand."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import day, table, tuples
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffles_of
 from wattvane.operators import correlation, pairing, panels, quality
 from wattvane.operators.energy import primary_or_fallback
 from wattvane.operators.selection import Selection
@@ -126,3 +128,12 @@ def test_the_focus_cities_and_their_dates_reach_every_scan(spark, awkward_folder
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("In(city, [" in scan for scan in scans)
     assert all(f"GreaterThanOrEqual(obs_date,{day(-130)})" in scan for scan in scans if "energy_days" in scan)
+
+
+def test_repeated_slots_are_counted_exactly_without_a_group_for_each(spark):
+    dates = [None, *(date(1970, 1, 1) + timedelta(n) for n in range(-320, 320))]
+    slots = [("A", obs_date, type_code) for obs_date in dates for type_code in ("D", None)]
+    energy = table(spark, "energy_days", "city obs_date type_code", *slots, *slots[::3])
+    profile = quality.city_quality_profile(table(spark, "sites"), table(spark, "weather_days"), energy)
+    assert tuples(profile, "energy_rows undated_rows repeated_rows") == [(1710, 3, 428)]
+    assert 0 < sum(shuffle.rows for shuffle in shuffles_of(profile)) < len(slots) / 20

@@ -173,17 +173,21 @@ def city_quality_profile(sites: DataFrame, weather: DataFrame, energy: DataFrame
             F.count_if(F.col("tmin") > F.col("tmax")).alias("inverted_days"),
         )
     )
+    # One long marks which of 64 days a measure has, so its slots are counted exactly without a group for each.
+    day = F.unix_date("obs_date")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(F.pmod(day, 64), F.lit(0)))
+    measure = [name for name in SLOT if name not in CITY_DAY]
     slot_counts = (
         without_nan(energy)
-        .groupBy(*SLOT)
+        .groupBy("city", *measure, F.floor(day / 64).alias("day_block"))
         .agg(
             rows.alias("energy_rows"),
-            F.when(F.col("obs_date").isNull(), rows).alias("undated_rows"),
+            (rows - F.count("obs_date")).alias("undated_rows"),
             (rows - F.count("demand")).alias("null_demands"),
             F.count_if(energy_outlier()).alias("energy_outliers"),
-            (rows - 1).alias("repeated_rows"),
+            (rows - F.bit_count(F.bit_or(day_bit))).alias("repeated_rows"),
         )
-        .drop(*SLOT[1:])
+        .drop(*measure, "day_block")
     )
     profile = add_up(["city"], sites.select("city", F.lit(1).alias("listed")), weather_counts, slot_counts)
     return profile.withColumn("listed", F.col("listed") > 0)
