@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import day, table, tuples
+from tests.comparing import shuffles_of
 from wattvane.errors import ConvergenceError
 from wattvane.jobs import training
 from wattvane.models import degree_days, high_demand, imputation, load_shapes, panel_effect, slopes, week_ahead
@@ -19,6 +20,7 @@ from wattvane.operators.hourly import hourly_loads
 from wattvane.operators.outlook import forecast_skill, observed_temperatures, region_outlook
 from wattvane.sources.catalog import Catalog
 from wattvane.sources.tables import scan
+from wattvane.workspace import TASK_ROWS_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -291,3 +293,32 @@ def test_the_outlook_takes_the_freshest_known_forecast_less_its_bias(spark):
     assert tuples(outlook, "obs_date outlook_temp") == [(day(1), 60.0), (day(3), 68.0)]
     skill = tuples(forecast_skill(forecasts, observed), "lead_days day_count bias mean_error")
     assert skill == [(1, 2, 8.5, 8.5), (2, 1, -5.0, 5.0), (5, 1, -65.0, 65.0)]
+
+
+def test_forecasts_are_shared_between_tasks_before_they_are_sorted_for_each_origin(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "20")
+    rows = [
+        (7 * station + lead, f"S{station}", str(day(8)), lead, 60.0 + lead, 60.0 + lead, datetime(2025, 1, 8 - lead))
+        for station in range(20)
+        for lead in range(1, 8)
+    ]
+    columns = "forecast_id station_id date_text lead_days tmax tmin received_at"
+    forecasts = table(session, "weather_forecasts", columns, *rows)
+    observed = observed_temperatures(table(session, "station_readings"))
+    sites = table(session, "sites", "city station_id region_code", *[(f"C{n}", f"S{n}", "R") for n in range(20)])
+    outlook = region_outlook(forecasts, observed, sites, [day(1), day(4), day(7)])
+    assert tuples(outlook, "origin outlook_temp") == [(day(1), 67.0), (day(4), 64.0), (day(7), 61.0)]
+    first_shuffles = [shuffle for shuffle in shuffles_of(outlook) if "Exchange" not in shuffle.source]
+    (of_forecasts,) = [shuffle for shuffle in first_shuffles if "forecast_id" in shuffle.source]
+    assert of_forecasts.rows == len(rows) and "Sort" not in of_forecasts.source
+
+
+def test_readings_are_shared_between_small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "40")
+    rows = [(n, f"S{n // 2}", "2025-01-01", ("TMAX", "TMIN")[n % 2], 100) for n in range(480)]
+    readings = table(session, "station_readings", "reading_id station_id date_text datatype reading", *rows, *rows)
+    observed = observed_temperatures(readings).withColumn("task", F.spark_partition_id()).toPandas()
+    assert observed.mean_temp.tolist() == [50.0] * 240
+    assert observed.task.value_counts().max() < len(observed) / 10

@@ -12,6 +12,7 @@ from wattvane.functions.temperature import plausible
 from wattvane.operators.landed import temperature_readings, where_parsed
 from wattvane.operators.ordering import last_per_key
 from wattvane.operators.weather import in_fahrenheit, pivot_observations
+from wattvane.workspace import task_count
 
 _STATION_DAY = ["station_id", "obs_date"]
 _ISSUE_ORDER = ["received_at", "forecast_id"]
@@ -21,7 +22,8 @@ _UNBIASED_DAYS = 5
 
 def observed_temperatures(station_readings: DataFrame) -> DataFrame:
     """``(station_id, obs_date, mean_temp)`` for the days with a plausible highest and lowest temperature."""
-    days = in_fahrenheit(pivot_observations(temperature_readings(station_readings).distinct()))
+    readings = temperature_readings(station_readings).repartition(task_count(station_readings), *_STATION_DAY)
+    days = in_fahrenheit(pivot_observations(readings.distinct()))
     return days.select(*_STATION_DAY, _midpoint().alias("mean_temp")).dropna()
 
 
@@ -72,8 +74,10 @@ def region_means(station_rows: DataFrame, sites: DataFrame, value: str, *keys: s
 
 
 def _usable(weather_forecasts: DataFrame) -> DataFrame:
+    """Gathered by station-day, so that choosing among them, for any number of origins, never sorts a whole split."""
     placed = where_parsed(weather_forecasts, "obs_date", iso_to_date("date_text"))
-    return placed.withColumn("forecast_temp", _midpoint()).dropna(subset=["station_id", "forecast_temp"])
+    usable = placed.withColumn("forecast_temp", _midpoint()).dropna(subset=["station_id", "forecast_temp"])
+    return usable.repartition(task_count(weather_forecasts), *_STATION_DAY)
 
 
 def _midpoint() -> Column:
