@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import tuples
-from tests.llm.samples import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, corpus, prose, with_clashing_columns, words
 from wattvane.llm import queries, substring_dedup
 from wattvane.llm.anchors import find_pieces
 from wattvane.llm.substring_dedup import remove_repeated_substrings
@@ -32,6 +32,15 @@ def brute_force(texts, window):
         yield spans, b"".join(data[before[1] : after[0]] for before, after in gaps)
 
 
+def brute_force_passages(texts, window):
+    """For each text, the positions of the words that lie in a repeated run."""
+    split = [words(text, fold=True) for text in texts]
+    runs = [[hash(tuple(found[at : at + window])) for at in range(len(found) - window + 1)] for found in split]
+    counts = Counter(run for own in runs for run in own)
+    for own in runs:
+        yield sorted({at + step for at, run in enumerate(own) if counts[run] > 1 for step in range(window)})
+
+
 def assert_exact(spark, rows, window, **options):
     found = remove_repeated_substrings(with_clashing_columns(corpus(spark, rows)), window, **options).collect()
     assert len(found) == len(rows)
@@ -96,9 +105,33 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_exact(spark, [], 400)
 
 
+@pytest.mark.parametrize(("window", "max_bucket"), [(1, 500), (20, 3)])
+def test_passages_are_the_words_in_repeated_runs(spark, window, max_bucket):
+    draw = random.Random(window)
+    sources = [prose(seed, 60).split() for seed in range(3)] + [["tick", "tock"] * 30]
+
+    def excerpt():
+        return " ".join([*draw.choice(sources)[draw.randrange(30) :][: draw.randrange(60)], str(draw.random())])
+
+    texts = [None, " \n", *("\t".join(excerpt() for _ in range(draw.randrange(5))) for _ in range(60))]
+    found = substring_dedup.repeated_passages(corpus(spark, list(enumerate(texts))), window, max_bucket).collect()
+    covered = {row.key.id: ([at for span in row.spans for at in range(*span)], row.n_words) for row in found}
+    assert covered == {n: (own, len(own)) for n, own in enumerate(brute_force_passages(texts, window)) if own}
+
+
+def test_a_passage_of_many_words_but_few_bytes_is_counted_and_stays(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"1 {long} 2", f"3 {long} 4", long.upper().replace(" ", "\n"), f"5 {short} 6", f"7 {short} 8", None]
+    corpus(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = tuples(queries.repeated_substring_removal(spark, str(tmp_path)), "doc_id n_removed n_passage_words")
+    assert rows == [(0, 0, 51), (1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+
+
 def test_the_query_on_the_sample_corpus(spark, corpus_folder, sample_documents):
     expected = []
     for doc, (spans, kept) in zip(sample_documents, brute_force([doc["text"] for doc in sample_documents], 400)):
         size = len(doc["text"].encode())
         expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    passages = brute_force_passages([doc["text"] for doc in sample_documents], 51)
+    expected = [(*row, len(covered)) for row, covered in zip(expected, passages, strict=True)]
     assert tuples(queries.repeated_substring_removal(spark, corpus_folder)) == expected

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wattvane.llm import quality_rules
 from wattvane.llm.bpe import Vocabulary, decode_documents, encode_documents
-from wattvane.llm.corpus import document_key, read_documents, read_pages, whole_text
+from wattvane.llm.corpus import document_key, read_documents, read_pages, whole_text, with_findings
 from wattvane.llm.exact_dedup import exact_duplicates
 from wattvane.llm.language_id import learn_languages, predict_languages
 from wattvane.llm.line_dedup import remove_repeated_lines
 from wattvane.llm.mixing import cyclic_weights, mix_sources
 from wattvane.llm.near_dedup import near_duplicates
 from wattvane.llm.ngram_model import score_documents, train_ngram_model
-from wattvane.llm.substring_dedup import remove_repeated_substrings
+from wattvane.llm.substring_dedup import remove_repeated_substrings, repeated_passages
 from wattvane.llm.unigram_model import train_unigram_model, unigram_scores
 from wattvane.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
@@ -93,15 +93,22 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substring_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur more than once, and a digest of the rest."""
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeated_substrings(read_documents(spark, sf_dir)).select(
+    """How much of each document lies in 400-byte strings that occur more than once, and a digest of the rest.
+
+    ``n_passage_words`` counts the words in repeated passages of over 50 words, those too short to be cut included.
+    """
+    docs, n_bytes = read_documents(spark, sf_dir), F.octet_length(whole_text()).cast("long")
+    cut = remove_repeated_substrings(docs).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        document_key().alias("key"),
     )
+    return with_findings(
+        cut, F.col("key"), repeated_passages(docs), lambda found: {"n_passage_words": F.zeroifnull(found["n_words"])}
+    ).drop("key")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

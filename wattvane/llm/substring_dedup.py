@@ -4,9 +4,11 @@ The work is that of Lee et al., "Deduplicating training data makes language mode
 suffix array that Spark partitions. Only suffixes at anchors (see ``anchors``) are sorted, those with one seed in one
 task. A seed that occurs once cannot be part of a repeat, so its text is never shuffled. Hashes only bring pieces
 together: bytes decide what is equal, and the result is exact.
+
+The same search, over texts spelled as the hashes of their words, finds repeats of a least number of words.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattvane.errors import ConfigurationError
 from wattvane.llm.anchors import Pieces, find_pieces, repeated_parts, seed_length
-from wattvane.llm.buffers import bytes_of, run_starts
+from wattvane.llm.buffers import as_binary, bytes_of, chunks, offsets_of, run_starts, word_hashes
 from wattvane.llm.corpus import (
     DOCUMENT_KEY_TYPE,
     document_key,
@@ -28,11 +30,16 @@ from wattvane.llm.corpus import (
 from wattvane.workspace import pin
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 # The pieces of a seed that has more than this many are divided further before they are sorted.
 MAX_BUCKET_PIECES = 500
 
 # Each division keeps together the windows whose anchors lie in one cell of this many offsets.
 _CELL_WIDTHS = (32, 1)
+_WORD_HASH_BYTES = 8
+
+# Turns texts into the bytes that are searched. It runs inside the tasks, so whole texts are shuffled as they are.
+_Spelling = Callable[[pa.Array], pa.Array]
 
 
 def remove_repeated_substrings(
@@ -48,8 +55,7 @@ def remove_repeated_substrings(
     if min_bytes < 1:
         raise ConfigurationError("A repeat has at least one byte.")
     limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
-    spans = run_steps(docs.sparkSession, lambda: _merged(_repeated_spans(texts, min_bytes, max_bucket_pieces)))
+    spans = run_steps(docs.sparkSession, lambda: _merged(_repeated_spans(docs, _as_is, min_bytes, max_bucket_pieces)))
 
     @F.arrow_udf("binary")
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -67,16 +73,49 @@ def remove_repeated_substrings(
     return with_findings(docs, document_key(), spans, results)
 
 
-def _repeated_spans(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
-    """``key, start, end`` of byte ranges that together cover all repeats.
+def repeated_passages(
+    docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS, max_bucket_pieces: int = MAX_BUCKET_PIECES
+) -> DataFrame:
+    """``key``, ``spans`` (maximal word ranges ``start, end``) and their ``n_words``, for each document that has any.
+
+    A word is covered if it lies in a run of ``min_words`` that also begins anywhere else in the input, in any
+    document, however few bytes the run has. Words are compared by 64-bit hashes with A to Z in lower case, and the
+    white space between them does not matter. ``key`` is ``document_key()``.
+    """
+    if min_words < 1:
+        raise ConfigurationError("A passage has at least one word.")
+    limit_arrow_batches(docs.sparkSession)
+
+    def build() -> DataFrame:
+        found = _repeated_spans(docs, _as_word_hashes, min_words * _WORD_HASH_BYTES, max_bucket_pieces)
+        # A match can run on by chance into part of the next word's hash, so only whole words count.
+        start, end = F.ceil(F.col("start") / _WORD_HASH_BYTES), F.floor(F.col("end") / _WORD_HASH_BYTES)
+        return _merged(found.select("key", start.alias("start"), end.alias("end")))
+
+    n_words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return run_steps(docs.sparkSession, build).withColumn("n_words", n_words)
+
+
+def _as_is(texts: pa.Array) -> pa.Array:
+    return texts
+
+
+def _as_word_hashes(texts: pa.Array) -> pa.Array:
+    hashed = map(word_hashes, chunks(texts))
+    return pa.concat_arrays([as_binary(hashes, offsets_of(counts)) for hashes, counts in hashed])
+
+
+def _repeated_spans(docs: DataFrame, spell: _Spelling, window: int, max_bucket: int) -> DataFrame:
+    """``key, start, end`` of byte ranges that together cover all repeats in the texts as ``spell`` gives them.
 
     A crowded bucket is relieved exactly. Identical pieces are repeats as a whole and go on as one. What is left is
     cut into narrower pieces, whose windows have more bytes in common and so get a more telling seed. At last each
     piece is one window, and then no bucket holds two that are equal.
     """
-    places = pin(_places(texts, window))
+    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
+    places = pin(_places(texts, spell, window))
     spans = [places.where(F.col("seed").isNull())]
-    pieces, to_sort = pin(_with_bytes(_with_shared_seeds(places, max_bucket), texts)), []
+    pieces, to_sort = pin(_with_bytes(_with_shared_seeds(places, max_bucket), texts, spell)), []
     for cell_width in (*_CELL_WIDTHS, None):
         to_sort.append(pieces.where(~F.col("crowded")))
         crowded = pieces.where("crowded")
@@ -92,12 +131,12 @@ def _repeated_spans(texts: DataFrame, window: int, max_bucket: int) -> DataFrame
     return reduce(DataFrame.unionByName, (part.select("key", "start", "end") for part in spans))
 
 
-def _places(texts: DataFrame, window: int) -> DataFrame:
+def _places(texts: DataFrame, spell: _Spelling, window: int) -> DataFrame:
     """Where each piece lies in its text and its anchor in it. A known repeat has no ``seed``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = bytes_of(batch["bytes"])
+            data, offsets = bytes_of(spell(batch["bytes"]))
             if parts := list(find_pieces(data, offsets, window)):
                 pieces = Pieces(*map(np.concatenate, zip(*parts)))
                 row = np.searchsorted(offsets, pieces.start, side="right") - 1
@@ -120,13 +159,13 @@ def _with_shared_seeds(pieces: DataFrame, max_bucket: int) -> DataFrame:
     return pieces.join(pin(sizes.select("seed", (F.col("count") > max_bucket).alias("crowded"))), "seed")
 
 
-def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(places: DataFrame, texts: DataFrame, spell: _Spelling) -> DataFrame:
     """Cut the pieces out of their texts. Each text is shuffled once and copied once, however many pieces it has."""
     wanted = places.groupBy("key").agg(F.collect_set(F.struct(*places.drop("key").columns)).alias("places"))
 
     @F.arrow_udf("array<binary>")
     def slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        rows = zip(spell(texts).to_pylist(), starts.to_pylist(), ends.to_pylist())
         return pa.array([[text[a:b] for a, b in zip(*bounds)] for text, *bounds in rows], pa.list_(pa.binary()))
 
     cut = texts.join(wanted, "key").withColumn("bytes", slices("bytes", "places.start", "places.end"))
